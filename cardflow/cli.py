@@ -1,0 +1,194 @@
+"""The command line: one subcommand for each job that a scheduler or an operator starts."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cardflow import settings
+from cardflow.plans.compaction import compact_by_month
+from cardflow.plans.daily import run_daily
+from cardflow.plans.end_to_end import run_all
+from cardflow.plans.exports import export_clean, export_reports
+from cardflow.rates.lookups import current_rate
+from cardflow.reports.standard import REPORT_KEYS
+from cardflow.session import build_session
+from cardflow.sources import tables
+from cardflow.sources.catalog import ReportCatalog
+from cardflow.sources.store import CLEAN_FOLDER, TransactionStore
+from cardflow.sources.topics import (
+    START_POSITIONS,
+    JsonLinesFolder,
+    KafkaTopic,
+    MessageArchive,
+    Source,
+)
+from cardflow.streaming import alerts, hygiene, live_reports, retries, sessions
+from cardflow.streaming.ingest import run_ingest
+from cardflow.streaming.job import wait_for
+from cardflow.streaming.replay import run_replay
+from cardflow.transactions import MODES
+from cardflow.workspace import remove_scratch
+
+QUERY_PACKAGES = "reports rates quality fraud sketches models plans streaming".split()
+
+LIVE_JOBS = {
+    "quarantine": hygiene.Quarantine,
+    "dedupe": hygiene.Deduplicator,
+    "hour-report": live_reports.HourReport,
+    "merchant-report": live_reports.MerchantReport,
+    "channel-fraud-rate": live_reports.ChannelFraudRate,
+    "lag": live_reports.LagMonitor,
+    "high-volume": alerts.HighVolumeAlerts,
+    "use-after-fraud": alerts.UseAfterFraud,
+    "sessions": sessions.CardSessions,
+    "retries": retries.RetryMatches,
+}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in a session of its own, and clear up its scratch tables afterwards."""
+    arguments = parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("cardflow").setLevel(logging.INFO)
+    spark = build_session(f"cardflow {arguments.command}", hive=arguments.hive)
+    try:
+        arguments.run(spark, arguments)
+    finally:
+        remove_scratch(spark)
+        spark.stop()
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of each package's `queries` module, by name."""
+    modules = (import_module(f"cardflow.{package}.queries") for package in QUERY_PACKAGES)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def topic(address: str) -> Source:
+    """Parse 'kafka://SERVERS/TOPIC', 'json:FOLDER' or 'archive:FOLDER'."""
+    kind, _, location = address.partition(":")
+    servers, _, name = location.removeprefix("//").partition("/")
+    if kind == "kafka" and servers and name:
+        return KafkaTopic(servers, name)
+    if kind == "json":
+        return JsonLinesFolder(location)
+    if kind == "archive":
+        return MessageArchive(location)
+    raise argparse.ArgumentTypeError("expected kafka://SERVERS/TOPIC, json:FOLDER or archive:FOLDER")
+
+
+def parser() -> argparse.ArgumentParser:
+    """The parser. A parsed command is run with `arguments.run(spark, arguments)`."""
+    root = argparse.ArgumentParser(prog="cardflow", description=__doc__)
+    root.add_argument("--hive", action="store_true", help="publish in the Hive metastore")
+    commands = root.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run: Callable, *options: str) -> None:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=run)
+        for option in options:
+            subparser.add_argument(option, **_OPTIONS[option])
+
+    publishing = ("--date", "--reports", "--database")
+    pricing = ("--rate", "--rate-lookups")
+    command("replay", _replay, "--csv", "--topic", "--progress", "--interval", "--max-files")
+    command("ingest", _ingest, "--topic", "--store", *pricing, "--start", "--interval", "--console")
+    command("daily", _daily, "--store", *publishing, "--mode", "--big", "--big-per-mille", "--export")
+    command("export", _export, "--store", "--output")
+    command("compact", _compact, "--store", "--output")
+    command("all", _all, "--csv", "--output", *publishing, *pricing)
+    command("live", _live, "job", "--topic", "--output", "--interval")
+    command("query", _query, "query", "--data", "--output")
+    return root
+
+
+_OPTIONS = {
+    "job": {"choices": LIVE_JOBS},
+    "query": {"choices": named_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "--csv": {"required": True, "help": "folder of raw CSV files"},
+    "--data": {"required": True, "help": "folder of the Parquet tables"},
+    "--store": {"required": True, "help": "folder that holds the clean and fraud folders"},
+    "--output": {"required": True, "help": "folder to write to"},
+    "--progress": {"required": True, "help": "folder that records what has been sent"},
+    "--reports": {"required": True, "help": "folder of the report tables"},
+    "--topic": {
+        "required": True,
+        "type": topic,
+        "help": "kafka://SERVERS/TOPIC, json:FOLDER or, for reading only, archive:FOLDER",
+    },
+    "--date": {"required": True, "type": date.fromisoformat, "help": "process date, YYYY-MM-DD"},
+    "--database": {"default": settings.REPORT_DATABASE, "help": "database of the report views"},
+    "--mode": {"choices": MODES, "default": MODES[0]},
+    "--big": {"type": float, "default": settings.BIG_AMOUNT_VND, "help": "large above this, in VND"},
+    "--big-per-mille": {"type": int, "help": "large above this quantile instead, such as 950"},
+    "--export": {"help": "also export the published reports as CSV to this folder"},
+    "--rate": {"type": float, "default": settings.DEFAULT_RATE, "help": "VND per US dollar"},
+    "--rate-lookups": {"help": "take the rate from the latest lookup in this data folder instead"},
+    "--start": {"choices": START_POSITIONS, "default": "latest", "help": "for the very first run"},
+    "--interval": {"help": "keep running with a batch this often, such as '1 minute'"},
+    "--max-files": {"type": int, "help": "files per batch"},
+    "--console": {"action": "store_true", "help": "also print the clean rows"},
+}
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send the lines of new CSV files to a topic as JSON messages."""
+    run_replay(spark, args.csv, args.topic, args.progress, args.interval, args.max_files)
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append a topic's clean and fraud transactions to the store."""
+    options = {"start": args.start, "interval": args.interval, "console": args.console}
+    run_ingest(spark, args.topic, TransactionStore(args.store), _rate(spark, args), **options)
+
+
+def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the six reports for a process date."""
+    catalog = ReportCatalog(spark, args.reports, args.database)
+    stored = TransactionStore(args.store).read(spark)
+    published = run_daily(stored, catalog, args.date, args.mode, args.big, args.big_per_mille)
+    if published and args.export:
+        export_reports(spark, catalog.published(REPORT_KEYS), args.export)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export the clean folder as CSV."""
+    export_clean(spark, TransactionStore(args.store), args.output)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the clean folder's small files into a folder laid out by month."""
+    compact_by_month(spark, TransactionStore(args.store).path(CLEAN_FOLDER), args.output)
+
+
+def _all(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run replay, ingest, the daily reports and the export, one after another."""
+    catalog = ReportCatalog(spark, args.reports, args.database)
+    run_all(spark, args.csv, args.output, catalog, args.date, _rate(spark, args))
+
+
+def _live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a live report or alert table current from a topic."""
+    wait_for([LIVE_JOBS[args.job](spark, args.output).start(args.topic, args.interval)])
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a named query on a data folder and write its result to a new Parquet folder."""
+    named_queries()[args.query](spark, args.data).write.parquet(args.output)
+
+
+def _rate(spark: SparkSession, args: argparse.Namespace) -> float:
+    if args.rate_lookups is None:
+        return args.rate
+    folder = args.rate_lookups
+    return current_rate(tables.rate_replies(spark, folder), tables.rate_pages(spark, folder))

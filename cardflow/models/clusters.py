@@ -38,13 +38,12 @@ def cluster_users(transactions: DataFrame, clusters: int = 5, restarts: int = 4)
     K-means can settle in a poor optimum, so the tightest of several starts is kept.
     """
     users = materialize(user_features(transactions), "user-features")
-    moments = users.agg(
-        F.count("*").alias("users"),
-        *(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES),
-    ).first()
-    if not moments.users:
+    # There cannot be more clusters than users who differ.
+    clusters = users.select(*FEATURES).distinct().limit(clusters).count()
+    if clusters < 2:
         return users.withColumn("cluster", F.lit(0))
 
+    moments = users.agg(*(F.struct(F.avg(f), F.stddev_pop(f)).alias(f) for f in FEATURES)).first()
     scaled = []
     for name in FEATURES:
         mean, spread = moments[name]

@@ -9,6 +9,7 @@ from cardflow.operators.timeline import fill_days
 from cardflow.reports.standard import as_report, tally
 from cardflow.sources import files
 from cardflow.transactions import Period
+from cardflow.workspace import materialize
 
 
 def report_history(transactions: DataFrame, key: str, process_dates: Period) -> DataFrame:
@@ -33,10 +34,17 @@ def backfill(transactions: DataFrame, key: str, process_dates: Period, table: st
     fresh = report_history(transactions, key, process_dates)
     rows = fresh.withColumn("month", month_start("process_date"))
     reader = spark.read.schema(rows.schema)
+    emptied = []
     if files.exists(spark, table):
         first, last = process_dates.first, process_dates.last
-        same_months = reader.parquet(table).where(F.col("month").between(first.replace(day=1), last))
-        rows = rows.unionByName(same_months.where(~F.col("process_date").between(first, last)))
+        stored = reader.parquet(table).where(F.col("month").between(first.replace(day=1), last))
+        carried_over = stored.where(~F.col("process_date").between(first, last))
+        rows = materialize(rows.unionByName(carried_over), "backfill")
+        emptied = stored.select("month").subtract(rows.select("month")).collect()
+
     writer = rows.hint("rebalance", "month").write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(table, mode="overwrite", partitionBy="month")
+    # A dynamic overwrite passes over the months for which it has no rows.
+    for (month,) in emptied:
+        fresh.limit(0).write.parquet(f"{table}/month={month}", mode="overwrite")
     return reader.parquet(table).select(fresh.columns)
