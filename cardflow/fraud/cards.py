@@ -3,20 +3,22 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardflow.functions.aggregates import total
 from cardflow.functions.labels import has_error, is_fraud, is_labelled, is_successful, present
-from cardflow.functions.money import spending, total
+from cardflow.functions.money import spending
 from cardflow.functions.times import DAY, HOUR, MINUTE, slot
 from cardflow.operators.joins import lookup_join
 from cardflow.operators.timeline import (
     asof_join,
     bursts,
     in_overlapping_blocks,
-    trailing_days,
     trailing_sum,
     with_session,
 )
 from cardflow.schema import CARD
+from cardflow.settings import BIG_AMOUNT_VND
 from cardflow.transactions import timed
+from cardflow.workspace import materialize
 
 IN_PERSON_CHANNELS = ("Chip", "Swipe")
 
@@ -73,17 +75,24 @@ def state_hops(transactions: DataFrame, within: int = 2 * HOUR) -> DataFrame:
 def double_charges(transactions: DataFrame, gap: int = 5 * MINUTE) -> DataFrame:
     """Runs of equal charges by one merchant to one card, each within `gap` seconds of the last.
 
-    Rows with the same moment are one charge that was stored twice.
+    Rows with the same moment are one charge that was stored twice. Nearly every charge is alone in
+    its block of time and is dropped after the first shuffle. The sets of moments are bounded by
+    the seconds in a block, however many rows a card has.
     """
     charge = [*CARD, "merchant_name", "amount"]
-    purchases = _card_events(transactions, is_successful() & present("merchant_name"))
-    # The set holds at most one entry for each second of the slot.
-    charges = F.size(F.collect_set("moment")).alias("charges")
-    spans = bursts(purchases.where("amount > 0"), charge, "moment", gap, charges)
+    purchases = _merchant_payments(transactions.where("amount > 0"))
+    repeated = (
+        in_overlapping_blocks(purchases, "moment", gap)
+        .groupBy("block", *charge)
+        .agg(F.collect_set("moment").alias("moments"))
+        .where(F.size("moments") > 1)
+        .select(*charge, F.explode("moments").alias("moment"))
+    )
+    spans = bursts(repeated, charge, "moment", gap, F.size(F.collect_set("moment")).alias("n"))
     return (
         with_session(spans, charge, gap)
         .groupBy(*charge, "session")
-        .agg(*_extent("first_at", "last_at"), F.sum("charges").alias("charge_count"))
+        .agg(*_extent("first_at", "last_at"), F.sum("n").alias("charge_count"))
         .where("charge_count > 1")
         .withColumn("excess_usd", F.expr("amount * (charge_count - 1)"))
         .drop("session")
@@ -93,21 +102,54 @@ def double_charges(transactions: DataFrame, gap: int = 5 * MINUTE) -> DataFrame:
 def match_refunds(transactions: DataFrame, within: int = 60 * DAY) -> DataFrame:
     """Each refund with the latest purchase of the same card, merchant and amount before it.
 
-    `purchase_at` is null if there is none in the last `within` seconds.
+    `purchase_at` is null if there is none in the last `within` seconds. The refunds and the few
+    purchases that could match one are set aside first, and only they are put in time order.
     """
     charge = [*CARD, "merchant_name", "price"]
-    payments = _card_events(transactions, is_successful() & present("merchant_name")).select(
-        *CARD, "merchant_name", "amount", "moment", F.abs("amount").alias("price")
-    )
-    refunds = payments.where("amount < 0")
-    purchases = payments.where("amount > 0").drop("amount")
+    payments = _merchant_payments(transactions).withColumn("price", F.abs("amount"))
+    refunds = materialize(payments.where("amount < 0").select(*charge, "moment"), "refunds")
+    purchases = payments.where("amount > 0").select(*charge, "moment")
     refunded = lookup_join(purchases, refunds.select(charge).distinct(), charge, "left_semi")
-    return asof_join(refunds, refunded, charge, "moment", DAY).selectExpr(
+    matched = asof_join(refunds, materialize(refunded, "purchases"), charge, "moment", DAY)
+    purchase = F.when(F.col("moment") - F.col("mark.moment") <= within, F.col("mark.moment"))
+    return matched.select(
         *CARD,
         "merchant_name",
-        "timestamp_seconds(moment) AS refund_at",
-        "amount",
-        f"if(moment - mark.moment <= {within}, timestamp_seconds(mark.moment), NULL) AS purchase_at",
+        F.timestamp_seconds("moment").alias("refund_at"),
+        (-F.col("price")).alias("amount"),
+        F.timestamp_seconds(purchase).alias("purchase_at"),
+    )
+
+
+def card_testing(
+    transactions: DataFrame,
+    max_probe_usd: float = 2.0,
+    threshold: float = BIG_AMOUNT_VND,
+    within: int = DAY,
+) -> DataFrame:
+    """Large payments made at most `within` seconds after a tiny one went through on the card.
+
+    Thieves try a stolen card on a small amount first. Each large payment is shown with the latest
+    such probe strictly before it. Labels are shown but not used, so this can run before they come.
+    """
+    is_probe = (F.col("amount") > 0) & (F.col("amount") <= max_probe_usd) & ~has_error()
+    is_large = F.col("amount_vnd") > threshold
+    needed = [*CARD, "moment", "merchant_name", "amount", "amount_vnd", "errors", "is_fraud"]
+    events = materialize(_card_events(transactions, is_probe | is_large).select(needed), "events")
+    # A probe counts from the second after it.
+    probes = events.where(is_probe).selectExpr(*CARD, "moment + 1 AS moment", "amount")
+    return (
+        asof_join(events.where(is_large), probes, CARD, "moment", DAY)
+        .where(F.col("moment") - F.col("mark.moment") < within)
+        .select(
+            *CARD,
+            F.timestamp_seconds(F.col("mark.moment") - 1).alias("probe_at"),
+            F.col("mark.amount").alias("probe_usd"),
+            F.timestamp_seconds("moment").alias("paid_at"),
+            "amount",
+            "merchant_name",
+            "is_fraud",
+        )
     )
 
 
@@ -136,62 +178,14 @@ def fraud_episodes(transactions: DataFrame, gap: int = 72 * HOUR) -> DataFrame:
     )
 
 
-def daily_profile(transactions: DataFrame) -> DataFrame:
-    """For each day on which a card is used, its behaviour over the 7 and 30 days before that day.
-
-    Distinct merchants are counted without sets. A visit puts its merchant in view from the next
-    day until it is 30 days old or a newer visit takes over, so the count is a running sum of
-    merchants entering and leaving.
-    """
-    visits = (
-        transactions.where(is_labelled() & present(*CARD, "transaction_date"))
-        .groupBy(*CARD, "merchant_name", "transaction_date")
-        .agg(
-            F.count("*").alias("n"),
-            F.count("errors").alias("errors"),
-            F.count(spending()).alias("purchases"),
-            total(spending()).alias("usd"),
-        )
-    )
-    at_merchant = Window.partitionBy(*CARD, "merchant_name").orderBy("transaction_date")
-    last_in_view = F.least(
-        F.lead("transaction_date").over(at_merchant), F.date_add("transaction_date", 30)
-    )
-    figures = ["n", "errors", "purchases", "usd", "entering"]
-    days = (
-        visits.withColumns({"until": last_in_view, "named": present("merchant_name").cast("int")})
-        .selectExpr(
-            *CARD,
-            f"""stack(3, transaction_date, n, errors, purchases, usd, 0,
-                         date_add(transaction_date, 1), 0L, 0L, 0L, 0D, named,
-                         date_add(until, 1), 0L, 0L, 0L, 0D, -named)
-                AS (transaction_date, {", ".join(figures)})""",
-        )
-        .groupBy(*CARD, "transaction_date")
-        .agg(*(F.sum(figure).alias(figure) for figure in figures))
-    )
-    week, month = (trailing_days(CARD, span, include_today=False) for span in (7, 30))
-    through_today = month.rangeBetween(Window.unboundedPreceding, 0)
-    before_today = month.rangeBetween(Window.unboundedPreceding, -1)
-    last_used = F.max(F.expr("if(n > 0, transaction_date, NULL)")).over(before_today)
-    profiles = days.select(
-        *CARD,
-        "transaction_date",
-        "n",
-        F.sum("n").over(week).alias("count_7d"),
-        F.sum("n").over(month).alias("count_30d"),
-        F.sum("errors").over(month).alias("error_count_30d"),
-        F.sum("entering").over(through_today).alias("merchant_count_30d"),
-        F.try_divide(F.sum("usd").over(month), F.sum("purchases").over(month)).alias("mean_usd_30d"),
-        F.datediff("transaction_date", last_used).alias("idle_days"),
-    )
-    return profiles.where("n > 0").drop("n").fillna(0, ["count_7d", "count_30d", "error_count_30d"])
-
-
 def _card_events(transactions: DataFrame, condition: Column) -> DataFrame:
     return timed(transactions.where(condition & present(*CARD)))
 
 
+def _merchant_payments(transactions: DataFrame) -> DataFrame:
+    return _card_events(transactions, is_successful() & present("merchant_name"))
+
+
 def _extent(start: str, end: str) -> list[Column]:
     return [
         F.timestamp_seconds(F.min("first")).alias(start),

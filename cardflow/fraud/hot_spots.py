@@ -22,12 +22,13 @@ def rank_merchants(transactions: DataFrame) -> DataFrame:
     """Merchants with fraud, placed by the lowest fraud rate that their counts make plausible."""
     tallies = tally(transactions.where(present("merchant_name")), ["merchant_name"])
     frauds = F.col("fraud_count")
+    lowest_share = wilson_lower_bound(frauds, frauds + F.col("transaction_count"))
     rated = tallies.where(frauds > 0).select(
         "merchant_name",
         "transaction_count",
         "fraud_count",
         fraud_rate().alias("fraud_rate"),
-        (100 * wilson_lower_bound(frauds, frauds + F.col("transaction_count"))).alias("cautious_rate"),
+        (100 * lowest_share).alias("cautious_rate"),
     )
     merchants = materialize(rated, "fraud-rates")
     places = value_ranks(merchants, "cautious_rate").selectExpr(

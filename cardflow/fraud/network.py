@@ -31,7 +31,10 @@ def rings(transactions: DataFrame) -> DataFrame:
         cards.select("ring", "holder")
         .unionByName(merchants, allowMissingColumns=True)
         .groupBy("ring")
-        .agg(F.count("holder").alias("ring_cards"), F.count("merchant_name").alias("ring_merchants"))
+        .agg(
+            F.count("holder").alias("ring_cards"),
+            F.count("merchant_name").alias("ring_merchants"),
+        )
     )
     sized = lookup_join(cards, sizes, ["ring"])
     return sized.select("holder.*", "ring", "ring_cards", "ring_merchants")

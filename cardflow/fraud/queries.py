@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardflow.fraud import cards, hot_spots, network, rules
+from cardflow.fraud import cards, hot_spots, network, profiles, rules
 from cardflow.schema import with_history_names
 from cardflow.sources.tables import history
 
@@ -27,6 +27,11 @@ def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_history_names(cards.match_refunds(history(spark, data_dir)))
 
 
+def card_testing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Large payments that follow a tiny trial charge on the same card within a day."""
+    return with_history_names(cards.card_testing(history(spark, data_dir)))
+
+
 def fraud_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's fraud as incidents, with their duration, merchants and loss."""
     return with_history_names(cards.fraud_episodes(history(spark, data_dir)))
@@ -34,7 +39,7 @@ def fraud_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point-in-time features: what was known about a card before each day of its use."""
-    return with_history_names(cards.daily_profile(history(spark, data_dir)))
+    return with_history_names(profiles.daily_profile(history(spark, data_dir)))
 
 
 def merchant_fraud_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,11 +29,6 @@ def parse_dollars(text: Column) -> Column:
     return parse_decimal(F.translate(text, "$,", ""))
 
 
-def total(amount: Column | str) -> Column:
-    """Aggregate: the sum of the amounts, 0 if there are none."""
-    return F.coalesce(F.sum(amount), F.lit(0.0))
-
-
 def spending() -> Column:
     """The dollar amount of a purchase; null for refunds and zero amounts."""
     return F.expr("CASE WHEN amount > 0 THEN amount END")

@@ -6,15 +6,18 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Every white-space character of Unicode; the ideographic space U+3000 is the last.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+
 
 def strip(text: Column) -> Column:
     """`text` without outer white space of any kind; `trim` removes only plain spaces."""
-    return F.regexp_replace(text, r"(?U)^\s++|(?<!\s)\s++\z", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def squeeze(text: Column) -> Column:
     """`text` with single spaces between its words and none around them."""
-    return F.trim(F.regexp_replace(text, r"(?U)\s++", " "))
+    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
 
 
 def normalize_unicode(text: Column, form: str) -> Column:

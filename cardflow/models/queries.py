@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions.labels import is_labelled
-from cardflow.models import scorecard
+from cardflow.models import monitoring, scorecard
 from cardflow.models.anomaly import with_anomaly_score
 from cardflow.models.clusters import cluster_users
 from cardflow.models.forecast import forecast_daily_volume
 from cardflow.schema import TRANSACTION_COLUMNS, with_history_names
 from cardflow.settings import PROCESS_DATE
-from cardflow.sources.tables import history
+from cardflow.sources.messages import decode
+from cardflow.sources.tables import history, messages
 from cardflow.workspace import new_folder
 
 # The fraud model learns from the rows before this day and is applied to the rest.
@@ -22,16 +23,28 @@ _SHOWN = ["user", "card", "transaction_date", "time", "amount", "merchant_name",
 
 
 def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fraud probabilities for later transactions, from a model trained on earlier ones and saved."""
+    """Fraud probabilities for later transactions, from a saved model of the earlier ones."""
     model, later = _trained_on_earlier(spark, data_dir)
-    model.save(spark, new_folder(spark, "fraud-model"))
-    return _shown(later.withColumn("score", model.score()))
+    model.save(new_folder(spark, "fraud-model"))
+    return _shown(model.score(later))
 
 
 def fraud_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-scoring later transactions, each with the three traits that raise it most."""
     model, later = _trained_on_earlier(spark, data_dir)
-    return _shown(scorecard.explain_high_scores(later, model))
+    return _shown(model.explain(later))
+
+
+def fraud_score_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much later fraud the model catches when only its top scores can be looked into."""
+    model, later = _trained_on_earlier(spark, data_dir)
+    return monitoring.gains(model.score(later))
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each trait that the model uses has moved between the history and the feed."""
+    feed = decode(messages(spark, data_dir)).where("readable")
+    return monitoring.drift(history(spark, data_dir), feed)
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
-"""A fraud scorecard: logistic regression over banded traits of a single transaction.
+"""A fraud scorecard: logistic regression over a transaction's traits and its merchant's record.
 
-The traits need no history, so the same model scores stored rows and live messages, with no join
-and no state. Each trait adds its own points to a score, which also explains that score.
+Scoring needs no state, so the same model serves stored rows and live messages. Each trait adds its
+own points to a score, which also explains that score.
 """
 
 import json
@@ -15,99 +15,116 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions.labels import is_fraud, is_labelled
-from cardflow.functions.times import hour_of_day
+from cardflow.models.merchant_records import RECORD_SCHEMA, merchant_records, with_merchant_record
+from cardflow.models.traits import own_traits
+from cardflow.sources.literals import literal_rows
 from cardflow.workspace import materialize
 
-# The size of the model. Rarer trait values, like unseen ones, count as average.
+# The number of weights. Rarer trait values, like unseen ones, count as average.
 MAX_TRAIT_VALUES = 4096
 
 # The pull of every weight towards 0, in rows' worth of evidence.
 PRIOR_STRENGTH = 2.0
 
 
-def traits() -> dict[str, Column]:
-    """What the model sees of a transaction, as readable text. The label is not among it."""
-    amount = F.expr("""
-        CASE WHEN amount < 0 THEN 'refund'
-             WHEN amount < 1 THEN 'under $1'
-             WHEN amount >= 4096 THEN 'from $4096'
-             ELSE '$' || shiftleft(1, int(log2(amount))) || '-' || shiftleft(2, int(log2(amount)))
-        END
-    """)
-    place = F.expr("""
-        CASE WHEN merchant_state IS NULL THEN 'remote'
-             WHEN zip IS NULL THEN 'abroad' ELSE 'domestic' END
-    """)
-    values = {
-        "amount": amount,
-        "category": F.col("mcc"),
-        "channel": F.col("use_chip"),
-        "hour": hour_of_day().cast("string"),
-        "outcome": F.expr("if(errors IS NULL, 'approved', 'declined')"),
-        "place": place,
-    }
-    return {trait: F.coalesce(value, F.lit("unknown")) for trait, value in values.items()}
-
-
 @dataclass(frozen=True)
-class Scorecard:
+class Weights:
     """Log-odds `points` for each trait and value, relative to the trait's average."""
 
     base_rate: float
     intercept: float
     points: dict[str, dict[str, float]]
 
-    def score(self) -> Column:
-        """The probability that the transaction is fraud."""
-        points = (self._points(trait, value) for trait, value in traits().items())
-        return 1 / (1 + F.exp(-sum(points, F.lit(self.intercept))))
-
-    def reasons(self) -> Column:
-        """The traits that raise the score, strongest first: `odds_factor` and `reason` structs."""
-        entries = (
-            F.struct(
-                F.exp(self._points(trait, value)).alias("odds_factor"),
-                F.concat(F.lit(f"{trait}: "), value).alias("reason"),
-            )
-            for trait, value in traits().items()
+    def points_for(self, trait: str, value: Column) -> Column:
+        """The points of a trait's value; 0 for one that training did not see."""
+        table = F.from_json(F.lit(json.dumps(self.points.get(trait, {}))), "map<string, double>")
+        return F.coalesce(F.try_element_at(table, value), F.lit(0.0))
+
+
+@dataclass(frozen=True)
+class Scorecard:
+    """A trained model: its few `weights`, and a table of the `merchants` that have had fraud."""
+
+    weights: Weights
+    merchants: DataFrame
+
+    def score(self, transactions: DataFrame) -> DataFrame:
+        """Add `score`, the probability of fraud, to a batch or a stream."""
+        return self._assess(transactions).select(*transactions.columns, "score")
+
+    def explain(self, transactions: DataFrame, min_lift: float = 10.0, top: int = 3) -> DataFrame:
+        """The transactions whose odds of fraud are `min_lift` times the base odds, and why.
+
+        Adds `score`, and `reason_<i>` with `odds_factor_<i>` for the `top` traits: the factor by
+        which that trait multiplies the odds. They are null where fewer traits raise the score.
+        """
+        odds = min_lift * self.weights.base_rate / (1 - self.weights.base_rate)
+        raising = F.filter("reasons", lambda entry: entry["odds_factor"] > 1)
+        strongest = (
+            F.get("reasons", index)[part].alias(f"{part}_{index + 1}")
+            for index in range(top)
+            for part in ("reason", "odds_factor")
+        )
+        return (
+            self._assess(transactions)
+            .where(F.col("score") >= odds / (1 + odds))
+            .withColumn("reasons", F.sort_array(raising, asc=False))
+            .select(*transactions.columns, "score", *strongest)
         )
-        raising = F.filter(F.array(*entries), lambda entry: entry["odds_factor"] > 1)
-        return F.sort_array(raising, asc=False)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model to `folder` as one line of JSON, replacing an earlier one."""
-        model = spark.range(0, 1, numPartitions=1).select(F.lit(json.dumps(asdict(self))))
-        model.write.mode("overwrite").text(folder)
+    def save(self, folder: str) -> None:
+        """Write the merchants as Parquet and the weights as JSON, replacing an earlier model."""
+        self.merchants.write.parquet(f"{folder}/merchants", mode="overwrite")
+        line = [(json.dumps(asdict(self.weights)),)]
+        weights = literal_rows(self.merchants.sparkSession, ["value"], line)
+        weights.write.mode("overwrite").text(f"{folder}/weights")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Scorecard":
         """The model saved in `folder`."""
-        return cls(**json.loads(spark.read.text(folder).first().value))
-
-    def _points(self, trait: str, value: Column) -> Column:
-        table = F.from_json(F.lit(json.dumps(self.points.get(trait, {}))), "map<string, double>")
-        return F.coalesce(F.try_element_at(table, value), F.lit(0.0))
+        weights = Weights(**json.loads(spark.read.text(f"{folder}/weights").first().value))
+        return cls(weights, spark.read.schema(RECORD_SCHEMA).parquet(f"{folder}/merchants"))
+
+    def _assess(self, transactions: DataFrame) -> DataFrame:
+        """Add `score`, and in `reasons` the `odds_factor` and `reason` of every trait."""
+        described = _with_traits(with_merchant_record(transactions, self.merchants))
+        log_odds, reasons = F.lit(self.weights.intercept), []
+        for trait in _trait_names(described):
+            value = F.col("traits")[trait]
+            points = self.weights.points_for(trait, value)
+            reason = F.concat(F.lit(f"{trait}: "), value)
+            reasons.append(F.struct(F.exp(points).alias("odds_factor"), reason.alias("reason")))
+            log_odds += points
+        score = 1 / (1 + F.exp(-log_odds))
+        return described.withColumns({"score": score, "reasons": F.array(*reasons)})
 
 
 def train(transactions: DataFrame) -> Scorecard:
     """Fit a scorecard to all labelled transactions.
 
     Rows with equal traits and label become one weighted example. That gives the same fit as the
-    rows would, from one scan and on a table whose size does not grow with theirs.
+    rows would, but the solver's passes go over a table whose size does not grow with theirs.
     """
-    described = traits()
-    tokens = F.array(*(F.concat(F.lit(f"{trait}="), trait) for trait in described))
-    examples = materialize(
-        transactions.where(is_labelled())
-        .groupBy(is_fraud().alias("fraud"), *(value.alias(t) for t, value in described.items()))
+    labelled = transactions.where(is_labelled())
+    merchants = materialize(merchant_records(labelled), "merchant-records")
+    described = _with_traits(with_merchant_record(labelled, merchants, training=True))
+    traits = _trait_names(described)
+    tokens = F.array(*(F.concat(F.lit(f"{trait}="), trait) for trait in traits))
+    examples = (
+        described.select("traits.*", is_fraud().alias("fraud"))
+        .groupBy(*traits, "fraud")
         .agg(F.count("*").alias("n"))
-        .select(F.col("fraud").cast("double").alias("label"), tokens.alias("tokens"), "n"),
-        "examples",
+        .select(F.col("fraud").cast("double").alias("label"), tokens.alias("tokens"), "n")
     )
+    return Scorecard(_fit(materialize(examples, "examples")), merchants.drop("folds"))
+
+
+def _fit(examples: DataFrame) -> Weights:
+    """Weights from examples with a `label`, 'trait=value' `tokens` and a row count `n`."""
     rows, frauds = examples.selectExpr("sum(n)", "sum(n * label)").first()
     base_rate = ((frauds or 0) + 1) / ((rows or 0) + 2)
     if not frauds or frauds == rows:
-        return Scorecard(base_rate, math.log(base_rate / (1 - base_rate)), {})
+        return Weights(base_rate, math.log(base_rate / (1 - base_rate)), {})
 
     vocabulary = (
         examples.select(F.explode("tokens").alias("token"), "n")
@@ -123,33 +140,23 @@ def train(transactions: DataFrame) -> Scorecard:
         weightCol="n", regParam=PRIOR_STRENGTH / rows, standardization=False, tol=1e-4
     ).fit(encoder.transform(examples))
 
-    weights, averages = defaultdict(dict), defaultdict(float)
-    for entry, weight in zip(vocabulary, fitted.coefficients.toArray().tolist()):
+    coefficients, averages = defaultdict(dict), defaultdict(float)
+    for entry, coefficient in zip(vocabulary, fitted.coefficients.toArray().tolist()):
         trait, _, value = entry.token.partition("=")
-        weights[trait][value] = weight
-        averages[trait] += weight * entry.n / rows
+        coefficients[trait][value] = coefficient
+        averages[trait] += coefficient * entry.n / rows
     points = {
-        trait: {value: weight - averages[trait] for value, weight in values.items()}
-        for trait, values in weights.items()
+        trait: {value: coefficient - averages[trait] for value, coefficient in values.items()}
+        for trait, values in coefficients.items()
     }
-    return Scorecard(base_rate, fitted.intercept + sum(averages.values()), points)
+    return Weights(base_rate, fitted.intercept + sum(averages.values()), points)
 
 
-def explain_high_scores(
-    transactions: DataFrame, model: Scorecard, min_lift: float = 10.0, reasons: int = 3
-) -> DataFrame:
-    """The transactions whose odds of fraud are `min_lift` times the base odds, and why.
+def _with_traits(rows: DataFrame) -> DataFrame:
+    traits = own_traits() | {"merchant": F.col("merchant_record")}
+    values = F.struct(*(value.alias(trait) for trait, value in traits.items()))
+    return rows.withColumn("traits", values)
 
-    Adds `score`, and `reason_<i>` with `odds_factor_<i>` for the strongest traits: the factor by
-    which that trait multiplies the odds. They are null where fewer traits raise the score.
-    """
-    odds = min_lift * model.base_rate / (1 - model.base_rate)
-    high = transactions.withColumn("score", model.score()).where(F.col("score") >= odds / (1 + odds))
-    return high.withColumn("_reasons", model.reasons()).select(
-        *high.columns,
-        *(
-            F.get("_reasons", index)[part].alias(f"{part}_{index + 1}")
-            for index in range(reasons)
-            for part in ("reason", "odds_factor")
-        ),
-    )
+
+def _trait_names(described: DataFrame) -> list[str]:
+    return described.schema["traits"].dataType.names

@@ -20,19 +20,17 @@ STEPS_PER_PLAN = 5
 def connected_components(links: DataFrame, node: str, via: str) -> DataFrame:
     """Each `node` and its `component`: the smallest node it can reach over shared `via` values.
 
-    In every step each node merges into its neighbour of lowest hash. The graph shrinks by a
-    constant factor even along a chain, so the number of steps is logarithmic (Lacki, Mirrokni and
-    Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018).
+    In every step each node merges into the node of lowest hash within two edges of it. The graph
+    shrinks by a constant factor even along a chain, so the number of steps is logarithmic (Lacki,
+    Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018).
     """
     hubs = links.groupBy(via).agg(F.min(node).alias("b"))
     edges = _simple_edges(lookup_join(links, hubs, [via]).select(F.col(node).alias("a"), "b"))
     merges = []
     while not edges.isEmpty():
-        ends = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
-        ranked = "named_struct('rank', xxhash64({0}, {1}), 'node', {0})"
-        lowest = f"least({ranked.format('a', len(merges))}, {ranked.format('b', len(merges))})"
-        merge = materialize(ends.groupBy("a").agg(F.expr(f"min({lowest}).node AS target")), "merge")
+        merge = materialize(_lowest_within_two_edges(edges, seed=len(merges)), "merge")
         merges.append(merge)
+        # Rename one end and turn the edge around, then do the same again.
         for _ in range(2):
             edges = lookup_join(edges, merge, ["a"]).selectExpr("b AS a", "target AS b")
         edges = _simple_edges(edges)
@@ -121,6 +119,16 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return materialize(undirected.distinct(), "edges")
 
 
+def _lowest_within_two_edges(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node `a` of the edges, the `target` that it merges into."""
+    target = F.col("target")
+    lowest = F.min(F.struct(F.xxhash64(target, F.lit(seed)), target))["target"].alias("target")
+    # Both directions of each edge, and every node as its own neighbour.
+    ends = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (a, b)")
+    nearest = ends.withColumnRenamed("b", "target").groupBy("a").agg(lowest)
+    return lookup_join(ends, nearest.withColumnRenamed("a", "b"), ["b"]).groupBy("a").agg(lowest)
+
+
 def _preceded_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Compose two mappings from `a` to `target`; what `later` does not map stays where it is."""
     onward = later.selectExpr("a AS target", "target AS onward")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cardflow.workspace import materialize
 
-ROWS_PER_SALT = 1_000_000
+ROWS_PER_SALT = 100_000
+MAX_SALTS = 65_536
 MAX_SALTED_KEYS = 10_000
 
 
@@ -53,7 +54,7 @@ def salted_join(
     comes from its input partition: exact copies spread too, and a retried task salts alike.
     Only the `MAX_SALTED_KEYS` largest keys are broadcast; the rest match on salt 0.
     """
-    salts = F.greatest(F.ceil(F.col(row_count) / rows_per_salt), F.lit(1)).cast("int")
+    salts = F.expr(f"int(least(1 + `{row_count}` div {rows_per_salt}, {MAX_SALTS}))")
     summary = materialize(summary.withColumn("_salts", salts), "summary")
     hot = summary.where("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(MAX_SALTED_KEYS)
     salted = (
@@ -66,7 +67,12 @@ def salted_join(
 
 
 def with_overall(rows: DataFrame, **aggregates: Column) -> DataFrame:
-    """Add aggregates over all of `rows` to each row, through a single scalar subquery."""
-    figures = F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    attached = rows.withColumn("_overall", rows.agg(figures).scalar())
-    return attached.select(*rows.columns, "_overall.*")
+    """Add aggregates over all of `rows` to each row, through a single scalar subquery.
+
+    The subquery also takes a checksum of every column. Column pruning then plans it exactly like
+    `rows`, so the two share their shuffles and the source is scanned once.
+    """
+    figures = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    overall = rows.agg(F.struct(*figures, F.max(F.hash(*rows.columns)))).scalar()
+    attached = rows.withColumn("_overall", overall)
+    return attached.select(*rows.columns, *(f"_overall.{name}" for name in aggregates))

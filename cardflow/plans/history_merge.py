@@ -64,8 +64,8 @@ def merged(stored: DataFrame, winners: DataFrame) -> DataFrame:
             "is_fraud": F.coalesce("new_label", "is_fraud"),
         }
     )
-    known = stored.select(IDENTITY).distinct()
-    new_rows = lookup_join(winners, known, IDENTITY, "left_anti", nulls_match=True)
+    known = lookup_join(stored.select(IDENTITY), labels, IDENTITY, "left_semi", nulls_match=True)
+    new_rows = lookup_join(winners, known.distinct(), IDENTITY, "left_anti", nulls_match=True)
     inserted = new_rows.withColumn("action", F.lit("inserted"))
     return old_rows.select(*FIELD_NAMES, "action").unionByName(inserted)
 

@@ -26,32 +26,37 @@ SINGLE_DAYS = (date(2003, 12, 19), date(2003, 12, 20), date(2005, 1, 1))
 # The daily totals are first published with the messages that had arrived by then.
 FIRST_PUBLICATION = datetime(2004, 3, 1, tzinfo=UTC)
 
-_RUN_LOG_SCHEMA = (
-    "process_date date, report string, published boolean, row_count bigint, transaction_total bigint"
-)
+_RUN_LOG_SCHEMA = """
+    process_date date, report string, published boolean, row_count bigint, transaction_total bigint
+"""
 
 
 def daily_analytics_single_day(
     spark: SparkSession, data_dir: str, days: Sequence[date] = SINGLE_DAYS
 ) -> DataFrame:
-    """Single-day runs one after another, and what the views hold after each."""
+    """Single-day runs one after another, and a log of what the views hold after each."""
     transactions = history(spark, data_dir)
-    catalog = ReportCatalog.scratch(spark)
-    run_log = []
+    catalog, run_log = ReportCatalog.scratch(spark), new_folder(spark, "run-log")
+    entries = []
     for day in days:
         published = run_daily(transactions, catalog, day, mode="single-day")
         if views := catalog.published(REPORT_KEYS):
-            run_log += [
-                (day, totals.report, published, totals.key_count, totals.transaction_total)
-                for totals in control_totals(views).collect()
-            ]
-    return spark.createDataFrame(run_log, _RUN_LOG_SCHEMA)
+            entry = control_totals(spark, views).select(
+                F.lit(day).alias("process_date"),
+                "report",
+                F.lit(published).alias("published"),
+                F.col("key_count").alias("row_count"),
+                "transaction_total",
+            )
+            entries.append(f"{run_log}/{len(entries)}")
+            entry.write.parquet(entries[-1])
+    return spark.read.schema(_RUN_LOG_SCHEMA).parquet(*entries)
 
 
 def export_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six reports exported as CSV, and control totals taken from the exported files."""
     reports = all_reports(reported_history(spark, data_dir))
-    return control_totals(export_reports(spark, reports, new_folder(spark, "report-export")))
+    return control_totals(spark, export_reports(spark, reports, new_folder(spark, "report-export")))
 
 
 def backfill_state_report(spark: SparkSession, data_dir: str) -> DataFrame:

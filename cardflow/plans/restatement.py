@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardflow.functions.aggregates import total
 from cardflow.functions.labels import is_successful, present
-from cardflow.functions.money import total
 from cardflow.operators.timeline import on_days_of
 from cardflow.sources.batch_tables import KeyedTable
 from cardflow.sources.messages import decode

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardflow.functions.aggregates import total
 from cardflow.functions.labels import (
     has_error,
     is_fraud,
@@ -10,7 +11,6 @@ from cardflow.functions.labels import (
     is_successful_or_fraud,
     present,
 )
-from cardflow.functions.money import total
 from cardflow.reports.standard import REPORT_KEYS, per_report_key, with_report_keys
 from cardflow.transactions import Period
 

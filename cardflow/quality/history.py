@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.schema import FIELD_NAMES, FIELDS, with_history_names
+from cardflow.sources.literals import literal_rows
 
 
 def profile(transactions: DataFrame) -> DataFrame:
@@ -26,9 +27,8 @@ def profile(transactions: DataFrame) -> DataFrame:
         F.expr("count_if(NOT missing) AS distinct_count"),
         F.expr("max(n) FILTER (WHERE NOT missing) AS top_count"),
     )
-    names = F.posexplode(F.lit([field.history_name for field in FIELDS]))
-    one_row = transactions.sparkSession.range(0, 1, numPartitions=1)
-    columns = one_row.select(names.alias("pos", "column_name"))
+    names = enumerate(field.history_name for field in FIELDS)
+    columns = literal_rows(transactions.sparkSession, ["pos", "column_name"], names)
     return columns.join(figures, "pos", "left").drop("pos").fillna(0)
 
 

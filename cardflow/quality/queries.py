@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardflow.quality import coverage, intake, merchant_names
+from cardflow.quality import coverage, feed, intake, merchant_names
 from cardflow.quality.history import dedupe, profile
 from cardflow.schema import FIELD_NAMES
-from cardflow.settings import PROCESS_DATE
+from cardflow.settings import DEFAULT_RATE, PROCESS_DATE
 from cardflow.sources.messages import decode
-from cardflow.sources.tables import csv_lines, history, messages, reported_history
+from cardflow.sources.store import TransactionStore
+from cardflow.sources.tables import csv_lines, history, messages, reported_history, topic
+from cardflow.streaming.ingest import run_ingest
 from cardflow.transactions import Period
 from cardflow.workspace import new_folder
 
@@ -27,6 +29,18 @@ def csv_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.reconcile(csv_lines(spark, data_dir), messages(spark, data_dir))
 
 
+def label_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that the feed sent as both clean and fraud, so that reports count them twice."""
+    return feed.label_corrections(messages(spark, data_dir))
+
+
+def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed ingested into a new store, and its lost, repeated and stray rows per folder."""
+    store = TransactionStore(new_folder(spark, "store"))
+    run_ingest(spark, topic(spark, data_dir), store, DEFAULT_RATE, start="earliest")
+    return feed.audit_store(messages(spark, data_dir), store.read(spark))
+
+
 def transaction_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, variety and skew of each column of the history."""
     return profile(history(spark, data_dir))

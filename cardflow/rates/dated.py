@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardflow.functions.labels import is_clean, present
-from cardflow.functions.times import DAY, MICROS_PER_SECOND, slot, utc_date
+from cardflow.functions.aggregates import sums, total
+from cardflow.functions.labels import is_clean, is_successful, present
+from cardflow.functions.times import DAY, MICROS_PER_SECOND, month_start, slot, utc_date
 from cardflow.operators.timeline import asof_join, fill_days
-from cardflow.rates.lookups import reply_rates
+from cardflow.rates.lookups import reply_rates, resolve
 from cardflow.settings import DEFAULT_RATE
 from cardflow.transactions import timed
+from cardflow.workspace import materialize
 
 
 def daily_rates(replies: DataFrame) -> DataFrame:
@@ -38,23 +40,76 @@ def daily_rates(replies: DataFrame) -> DataFrame:
 
 def at_dated_rate(transactions: DataFrame, replies: DataFrame) -> DataFrame:
     """Price each clean transaction at the latest usable reply at or before its moment."""
-    # Moments are whole seconds, so a reply counts from the first whole second at or after it.
-    # That leaves at most one rate per second, however many lookups there are.
-    quotes = (
-        reply_rates(replies)
-        .where(present("rate"))
-        .withColumn("micros", F.unix_micros("looked_up_at") + (MICROS_PER_SECOND - 1))
-        .withColumn("moment", slot("micros", MICROS_PER_SECOND))
-        .select("moment", "looked_up_at", "lookup_id", "rate")
-    )
     payments = timed(transactions.where(is_clean())).select("user", "card", "moment", "amount")
-    rate = F.coalesce("mark.rate", F.lit(DEFAULT_RATE))
-    return asof_join(payments, quotes, [], "moment", DAY).select(
+    return _with_known_rate(payments, replies).select(
         "user",
         "card",
         F.timestamp_seconds("moment").alias("occurred_at"),
         "amount",
-        "mark.lookup_id",
-        rate.alias("rate"),
-        (F.col("amount") * rate).alias("amount_vnd"),
+        "lookup_id",
+        "rate",
+        (F.col("amount") * F.col("rate")).alias("amount_vnd"),
+    )
+
+
+def revaluation(
+    transactions: DataFrame, replies: DataFrame, fixed_rate: float = DEFAULT_RATE
+) -> DataFrame:
+    """Each month's successful payments in VND, at one fixed rate and at the rates of their times.
+
+    Payments are added up per second first, so the rates are looked up for seconds, not for rows.
+    """
+    seconds = (
+        timed(transactions.where(is_successful()))
+        .groupBy("moment")
+        .agg(F.count("*").alias("transaction_count"), total("amount").alias("sum_usd"))
+    )
+    return (
+        _with_known_rate(materialize(seconds, "seconds"), replies)
+        .withColumn("transaction_date", utc_date(F.timestamp_seconds("moment")))
+        .groupBy(month_start().alias("month_start"))
+        .agg(
+            *sums("transaction_count", "sum_usd"),
+            F.sum(F.col("sum_usd") * fixed_rate).alias("fixed_vnd"),
+            F.sum(F.col("sum_usd") * F.col("rate")).alias("dated_vnd"),
+            F.sum(F.col("sum_usd") * (fixed_rate - F.col("rate"))).alias("overstated_vnd"),
+        )
+    )
+
+
+def fallback_errors(replies: DataFrame, pages: DataFrame) -> DataFrame:
+    """For each kind of fallback, how far its rates lie from the service's last rate, in percent.
+
+    `compared_count` leaves out the lookups before the service's first usable reply.
+    """
+    fallbacks = resolve(replies, pages).where("source <> 'api'")
+    dated = fallbacks.select("source", "rate", F.unix_seconds("looked_up_at").alias("moment"))
+    compared = asof_join(materialize(dated, "fallbacks"), _quotes(replies), [], "moment", DAY)
+    error = 100 * (F.try_divide("rate", "mark.rate") - 1)
+    return compared.groupBy("source").agg(
+        F.count("*").alias("lookup_count"),
+        F.count(error).alias("compared_count"),
+        F.avg(error).alias("mean_error"),
+        F.max(F.abs(error)).alias("worst_error"),
+    )
+
+
+def _with_known_rate(rows: DataFrame, replies: DataFrame) -> DataFrame:
+    """Add the `lookup_id` and `rate` known at each row's `moment`, or else the default rate."""
+    rate = F.coalesce("mark.rate", F.lit(DEFAULT_RATE)).alias("rate")
+    joined = asof_join(rows, _quotes(replies), [], "moment", DAY)
+    return joined.select(*rows.columns, "mark.lookup_id", rate)
+
+
+def _quotes(replies: DataFrame) -> DataFrame:
+    """The usable replies, each with the first whole second at or after it as its `moment`.
+
+    That leaves at most one rate per second to choose from, however many lookups there are.
+    """
+    return (
+        reply_rates(replies)
+        .where(present("rate"))
+        .withColumn("micros", F.unix_micros("looked_up_at") + (MICROS_PER_SECOND - 1))
+        .withColumn("moment", slot("micros", MICROS_PER_SECOND))
+        .select("moment", "looked_up_at", "lookup_id", "rate")
     )

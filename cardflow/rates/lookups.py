@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions import html
+from cardflow.functions.evaluation import computed_once
 from cardflow.functions.json import whole_object
 from cardflow.functions.money import parse_decimal
 from cardflow.settings import DEFAULT_RATE, PAGE_DEFAULT_RATE
@@ -26,7 +27,8 @@ def board_rows(pages: DataFrame) -> DataFrame:
     `currency` is null for rows that are too short or have no code, `rate` unless it is a number.
     """
     found = F.posexplode(html.table_rows(F.col("html"), BOARD_CLASS)).alias("position", "row")
-    split = pages.select("lookup_id", found).withColumn("cells", html.cells(F.col("row")))
+    rows = pages.select("lookup_id", found)
+    split = rows.withColumn("cells", computed_once(html.cells(F.col("row"))))
     texts = split.withColumns(
         {
             name: html.inner_text(F.get("cells", BOARD_CELLS.index(name)))

@@ -26,3 +26,13 @@ def convert_at_dated_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean transactions in VND at the rate that was known when each took place."""
     priced = dated.at_dated_rate(history(spark, data_dir), rate_replies(spark, data_dir))
     return with_history_names(priced)
+
+
+def fx_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much the reports' one fixed rate misstates each month's takings."""
+    return dated.revaluation(history(spark, data_dir), rate_replies(spark, data_dir))
+
+
+def fx_fallback_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How wrong the rate is when it comes from the bank's page or from a default."""
+    return dated.fallback_errors(rate_replies(spark, data_dir), rate_pages(spark, data_dir))

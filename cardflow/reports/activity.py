@@ -1,14 +1,17 @@
 """How busy users are over time, and how they compare with each other."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from cardflow.functions.aggregates import total
 from cardflow.functions.labels import is_clean, is_successful, present
-from cardflow.functions.money import total
 from cardflow.functions.times import month_start
 from cardflow.operators.joins import salted_join
 from cardflow.operators.ranking import value_ranks
 from cardflow.operators.timeline import trailing_days
+from cardflow.reports.standard import USER_FLAGS, user_days, user_figures, user_flags
 from cardflow.settings import HIGH_VOLUME_COUNT, HIGH_VOLUME_DAYS
 from cardflow.workspace import materialize
 
@@ -69,6 +72,28 @@ def high_volume_periods(
     )
 
 
+def flag_changes(transactions: DataFrame, since: date) -> DataFrame:
+    """The flags of the user report that were 'raised' or 'cleared' by the days after `since`.
+
+    Each daily run replaces the report, so it cannot show what is new. A flag that compares with
+    the average can also change for a user who did nothing. Both reports come from one scan.
+    """
+    daily = materialize(user_days(transactions), "user-days")
+
+    def raised(days: DataFrame, weight: int) -> DataFrame:
+        flags = user_flags(user_figures(days)).unpivot("user", list(USER_FLAGS), "flag", "is_set")
+        return flags.where("is_set").select("user", "flag", F.lit(weight).alias("weight"))
+
+    return (
+        raised(daily, 1)
+        .unionByName(raised(daily.where(F.col("transaction_date") <= since), -1))
+        .groupBy("user", "flag")
+        .agg(F.sum("weight").alias("balance"))
+        .where("balance <> 0")
+        .selectExpr("`user`", "flag", "if(balance > 0, 'raised', 'cleared') AS change")
+    )
+
+
 def cohort_retention(transactions: DataFrame) -> DataFrame:
     """For each month of first payment, the share of its users who pay in each later month."""
     active = _dated_payments(transactions).select("user", month_start().alias("month")).distinct()

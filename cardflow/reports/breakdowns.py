@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardflow.functions.aggregates import sums, total
 from cardflow.functions.labels import (
     fraud_rate,
     has_error,
@@ -13,7 +14,6 @@ from cardflow.functions.labels import (
     is_labelled,
     is_successful,
 )
-from cardflow.functions.money import total
 from cardflow.reports.standard import tally
 
 UNSPECIFIED_REASON = "(unspecified)"
@@ -30,7 +30,7 @@ def by_geography(transactions: DataFrame) -> DataFrame:
     return (
         tally(transactions, place)
         .rollup(*place)
-        .agg(_level(_GEOGRAPHY_LEVELS), *(F.sum(figure).alias(figure) for figure in figures))
+        .agg(_level(_GEOGRAPHY_LEVELS), *sums(*figures))
         .select("level", *place, *figures, fraud_rate().alias("fraud_rate"))
     )
 
@@ -48,11 +48,7 @@ def by_channel_and_category(transactions: DataFrame) -> DataFrame:
         .groupBy(*cell, "user")
         .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
         .cube(*cell)
-        .agg(
-            _level(_CUBE_LEVELS),
-            *(F.sum(name).alias(name) for name in counted),
-            F.count_distinct("user").alias("user_count"),
-        )
+        .agg(_level(_CUBE_LEVELS), *sums(*counted), F.count_distinct("user").alias("user_count"))
         .select("level", *cell, *counted, "user_count", fraud_rate().alias("fraud_rate"))
     )
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardflow.functions.aggregates import total
 from cardflow.functions.labels import is_successful, present
-from cardflow.functions.money import total
 from cardflow.functions.times import month_start
 from cardflow.operators.joins import lookup_join
 from cardflow.operators.ranking import with_running_totals

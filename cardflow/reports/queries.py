@@ -1,9 +1,12 @@
 """The business reports as named queries over a data folder."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardflow.reports import activity, breakdowns, merchants, standard, thresholds, trends
 from cardflow.schema import with_history_names
+from cardflow.settings import PROCESS_DATE
 from cardflow.sources.tables import history, reported_history
 
 
@@ -42,6 +45,12 @@ def user_error_fraud_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_history_names(standard.user_counts(reported_history(spark, data_dir)))
 
 
+def user_flag_changes(spark: SparkSession, data_dir: str, days: int = 31) -> DataFrame:
+    """The users whose flags were raised or cleared in the last month before the process date."""
+    since = PROCESS_DATE - timedelta(days)
+    return activity.flag_changes(reported_history(spark, data_dir), since)
+
+
 def amount_quantile_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quantiles of the amounts, to choose the large-payment threshold from."""
     return thresholds.amount_quantiles(reported_history(spark, data_dir))

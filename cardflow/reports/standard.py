@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardflow.functions.aggregates import sums, total
+from cardflow.functions.evaluation import computed_once
 from cardflow.functions.labels import (
     fraud_rate,
     has_error,
@@ -19,11 +21,11 @@ from cardflow.functions.labels import (
     is_successful_or_fraud,
     present,
 )
-from cardflow.functions.money import total
 from cardflow.functions.times import day_of_week, hour_of_day
 from cardflow.operators.joins import with_overall
 from cardflow.operators.timeline import trailing_days
 from cardflow.settings import BIG_AMOUNT_VND, HIGH_VOLUME_COUNT, HIGH_VOLUME_DAYS
+from cardflow.workspace import materialize
 
 # Each report and the column that it is grouped by.
 REPORT_KEYS = {
@@ -35,38 +37,41 @@ REPORT_KEYS = {
     "day_of_week": "day_of_week",
 }
 
+# `fraud_count` counts fraud rows whatever their errors; the others describe the successful rows.
+FIGURES = ("transaction_count", "sum_amount", "fraud_count", "count_big_amount")
+
+USER_FLAGS = ("is_high_volume_7d", "error_beyond_avg", "fraud_beyond_avg")
+
 
 def all_reports(transactions: DataFrame, threshold: float = BIG_AMOUNT_VND) -> dict[str, DataFrame]:
-    """The six reports by name. `threshold` is the VND amount above which a payment is large."""
+    """The six reports by name. `threshold` is the VND amount above which a payment is large.
+
+    Together they scan the transactions twice. One scan is the user report's. The other runs now
+    and stores tallies per outlet and per hour of the week, from which the other five are summed.
+    """
+    outlet, clock = ["merchant_name", "merchant_city", "merchant_state"], ["day_of_week", "hour"]
+    keyed = with_report_keys(transactions.where(is_successful_or_fraud()))
+    grouped = keyed.groupingSets([outlet, clock], *outlet, *clock)
+    tallies = materialize(grouped.agg(*_figures(threshold)), "tallies")
+
+    def summed_by(key: str) -> DataFrame:
+        return as_report(tallies.where(present(key)).groupBy(key).agg(*sums(*FIGURES)), key)
+
     return {
         "user": by_user(transactions),
-        "hour": by_hour(transactions, threshold),
-        "merchant": by_key(transactions, "merchant_name", threshold),
-        "city": by_key(transactions, "merchant_city", threshold),
-        "state": by_key(transactions, "merchant_state", threshold),
-        "day_of_week": by_day_of_week(transactions),
+        "hour": summed_by("hour").drop("sum_amount"),
+        "merchant": summed_by("merchant_name"),
+        "city": summed_by("merchant_city"),
+        "state": summed_by("merchant_state"),
+        "day_of_week": summed_by("day_of_week").drop("fraud_rate", "count_big_amount"),
     }
 
 
 def tally(
     transactions: DataFrame, keys: Sequence[Column | str], threshold: float = BIG_AMOUNT_VND
 ) -> DataFrame:
-    """Additive figures per key, for a batch or a stream; null keys form groups of their own.
-
-    `transaction_count`, `sum_amount` and `count_big_amount` describe the successful rows, and
-    `fraud_count` counts fraud rows whatever their errors.
-    """
-    paid = F.when(is_successful(), F.col("amount_vnd"))
-    return (
-        transactions.where(is_successful_or_fraud())
-        .groupBy(*keys)
-        .agg(
-            F.count_if(is_successful()).alias("transaction_count"),
-            total(paid).alias("sum_amount"),
-            F.count_if(is_fraud()).alias("fraud_count"),
-            F.count_if(paid > threshold).alias("count_big_amount"),
-        )
-    )
+    """The additive `FIGURES` per key, for a batch or a stream; null keys form groups too."""
+    return transactions.where(is_successful_or_fraud()).groupBy(*keys).agg(*_figures(threshold))
 
 
 def as_report(tallies: DataFrame, *keys: str) -> DataFrame:
@@ -87,7 +92,7 @@ def by_key(transactions: DataFrame, key: str, threshold: float = BIG_AMOUNT_VND)
 
 def by_hour(transactions: DataFrame, threshold: float = BIG_AMOUNT_VND) -> DataFrame:
     """Volume, fraud rate and large payments per hour of the day."""
-    hourly = transactions.withColumn("hour", hour_of_day())
+    hourly = transactions.withColumn("hour", computed_once(hour_of_day()))
     return by_key(hourly, "hour", threshold).drop("sum_amount")
 
 
@@ -104,7 +109,12 @@ def by_user(
     transactions: DataFrame, days: int = HIGH_VOLUME_DAYS, min_count: int = HIGH_VOLUME_COUNT
 ) -> DataFrame:
     """Flag users with a busy week, or with more errors or frauds than the average user."""
-    return with_user_means(user_figures(user_days(transactions), days)).selectExpr(
+    return user_flags(user_figures(user_days(transactions), days), min_count)
+
+
+def user_flags(figures: DataFrame, min_count: int = HIGH_VOLUME_COUNT) -> DataFrame:
+    """From `user_figures`: the user report, with the three `USER_FLAGS`."""
+    return with_user_means(figures).selectExpr(
         "`user`",
         "current_transactions_7d",
         f"current_transactions_7d >= {min_count} AS is_high_volume_7d",
@@ -167,6 +177,16 @@ def per_report_key(transactions: DataFrame, reports: Sequence[str], *keep: str)
     return stacked.where(present("report_key"))
 
 
+def _figures(threshold: float) -> list[Column]:
+    paid = F.when(is_successful(), F.col("amount_vnd"))
+    return [
+        F.count_if(is_successful()).alias("transaction_count"),
+        total(paid).alias("sum_amount"),
+        F.count_if(is_fraud()).alias("fraud_count"),
+        F.count_if(paid > threshold).alias("count_big_amount"),
+    ]
+
+
 def _incidents() -> list[Column]:
     return [
         F.count_if(is_clean() & has_error()).alias("error_count"),

@@ -17,4 +17,5 @@ HIGH_VOLUME_DAYS = 7
 REPORT_START = date(2002, 9, 1)
 PROCESS_DATE = date(2003, 12, 31)
 
-REPORT_DATABASE = "card_reports"
+# The catalog database in which BI tools look for the report views.
+REPORT_DATABASE = "credit_card_analytics"

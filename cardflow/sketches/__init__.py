@@ -1 +1 @@
-"""Estimates from small mergeable summaries, for questions whose exact answer needs a big shuffle."""
+"""Estimates from small mergeable summaries, where the exact answer would need a big shuffle."""

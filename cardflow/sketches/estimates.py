@@ -54,7 +54,8 @@ def heavy_hitters(transactions: DataFrame, share: float = 0.005) -> DataFrame:
     if not SMALLEST_SHARE <= share <= 1:
         raise ValueError(f"share must lie between {SMALLEST_SHARE} and 1")
     dimensions = list(HEAVY_HITTER_COLUMNS)
-    rows = transactions.where(is_labelled()).select(*HEAVY_HITTER_COLUMNS.values()).toDF(*dimensions)
+    labelled = transactions.where(is_labelled())
+    rows = labelled.select(*HEAVY_HITTER_COLUMNS.values()).toDF(*dimensions)
     candidates = (
         rows.freqItems(dimensions, share / 2)
         .toDF(*dimensions)

@@ -131,7 +131,7 @@ class KeyedTable(AppendTable):
 
 
 class PartitionedTable(_BatchFolders):
-    """A large table in whole-numbered partitions, of which a batch replaces some, all or nothing."""
+    """A large table in numbered partitions, of which a batch replaces some, all at once."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         super().__init__(spark, path)

@@ -8,6 +8,7 @@ rejected line stays available word for word.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardflow.functions.evaluation import computed_once
 from cardflow.functions.money import parse_dollars
 from cardflow.schema import FIELD_NAMES, FIELDS
 from cardflow.sources.topics import file_stream
@@ -40,8 +41,7 @@ def parse(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line_text")
     raw = F.when(line.rlike(_WELL_SHAPED), F.from_csv(line, RAW_SCHEMA, {"escape": '"'}))
-    # Behind a generator the line is split once, not again for each filter on its fields.
-    split = lines.withColumn("_raw", F.explode(F.array(raw)))
+    split = lines.withColumn("_raw", computed_once(raw))
     verdict = F.expr(rf"""
         CASE WHEN line_text IN ('', '{HEADER}') THEN 'skipped'
              WHEN _raw IS NULL THEN 'bad_shape'

@@ -3,6 +3,8 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_COPY_BUFFER_BYTES = 1 << 20
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path in its terms."""
@@ -21,7 +23,22 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, hadoop_path = resolve(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(hadoop_path))
+    if len(paths) == 0:
+        return []
+    # The paths come over as one text, '{a,b}'; a call into the JVM for each would be far slower.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    parent = paths[0].toString().rpartition("/")[0]
+    return sorted(f",{listing}".split(f",{parent}/")[1:])
+
+
+def size_up_to(spark: SparkSession, path: str, limit: int) -> int:
+    """The bytes in the files under `path`, or `limit` as soon as that many have been found."""
+    file_system, hadoop_path = resolve(spark, path)
+    listing, size = file_system.listFiles(hadoop_path, True), 0
+    while size < limit and listing.hasNext():
+        size += listing.next().getLen()
+    return min(size, limit)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -37,7 +54,52 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
-    """Refuse a target whose overwriting would touch the source: the same folder, or a nested one."""
+    """Refuse a target whose overwriting would touch the source: the same or a nested folder."""
     first, second = (qualified(spark, path).rstrip("/") + "/" for path in (source, target))
     if first.startswith(second) or second.startswith(first):
         raise ValueError(f"the target {target} overlaps the source {source}")
+
+
+def joins_without_copying(spark: SparkSession, path: str) -> bool:
+    """Whether the storage at `path` can join files by relinking their blocks, as HDFS does."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.hasPathCapability(hadoop_path, "fs.capability.paths.concat")
+
+
+def join_parts(spark: SparkSession, first_line: str, folder: str, target: str) -> None:
+    """Make the new file `target` of `first_line` and the part files in `folder`.
+
+    The file is put together inside `folder`, so `target` appears only once it is complete.
+    """
+    file_system, joined = resolve(spark, f"{folder}/joined")
+    names = [name for name in names_in(spark, folder) if name.startswith("part-")]
+    paths = [resolve(spark, f"{folder}/{name}")[1] for name in names]
+    parts = [path for path in paths if file_system.getFileStatus(path).getLen() > 0]
+    relink = joins_without_copying(spark, folder)
+
+    output = file_system.create(joined, False, _COPY_BUFFER_BYTES)
+    try:
+        output.write(f"{first_line}\n".encode())
+        if not relink:
+            for part in parts:
+                _copy(spark, file_system.open(part, _COPY_BUFFER_BYTES), output)
+    finally:
+        output.close()
+    if relink and parts:
+        file_system.concat(joined, _path_array(spark, parts))
+    if not file_system.rename(joined, resolve(spark, target)[1]):
+        raise OSError(f"could not create {target}")
+
+
+def _copy(spark: SparkSession, source: JavaObject, output: JavaObject) -> None:
+    try:
+        spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, output, _COPY_BUFFER_BYTES)
+    finally:
+        source.close()
+
+
+def _path_array(spark: SparkSession, paths: list[JavaObject]) -> JavaObject:
+    array = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(paths))
+    for index, path in enumerate(paths):
+        array[index] = path
+    return array

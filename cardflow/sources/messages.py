@@ -14,7 +14,13 @@ _TEXT_KEYS = "|".join(field.name for field in FIELDS if field.type == "string")
 _NUMBER_KEYS = "|".join(field.name for field in FIELDS if field.type != "string")
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|NaN|-?Infinity"
 _STRING = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-_MISTYPED = rf'"(?:((?:{_TEXT_KEYS})"\s*+:\s*+)({_NUMBER})|((?:{_NUMBER_KEYS})"\s*+:\s*+){_STRING})'
+
+# Groups: a text field's key (1) and the number it holds (2), or a number field's key (3).
+_MISTYPED = (
+    r'"(?=[a-z])(?:'
+    rf'((?:{_TEXT_KEYS})"\s*+:\s*+)({_NUMBER})'
+    rf'|((?:{_NUMBER_KEYS})"\s*+:\s*+){_STRING})'
+)
 
 
 def encode(transactions: DataFrame) -> DataFrame:

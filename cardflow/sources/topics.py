@@ -21,10 +21,15 @@ class KafkaTopic:
     name: str
     max_messages: int | None = None
     can_seek: ClassVar[bool] = True
+    has_offsets: ClassVar[bool] = True
 
     def stream(self, spark: SparkSession, start: str = "earliest") -> DataFrame:
-        """Subscribe at `start`, which Spark applies only to a query without saved progress."""
+        """Subscribe at `start`, which Spark applies only to a query without saved progress.
+
+        A batch is cut into offset ranges for all cores, even if one partition holds most of it.
+        """
         reader = spark.readStream.format("kafka").options(**self.source_options(start))
+        reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
         return self.as_messages(reader.load())
 
     def source_options(self, start: str) -> dict[str, str]:
@@ -40,7 +45,7 @@ class KafkaTopic:
 
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
-        """Kafka records as messages. The partition fills the offset's top bits to keep it unique."""
+        """Kafka records as messages, with the partition in the top bits of a unique offset."""
         return records.selectExpr(
             "shiftleft(bigint(`partition`), 48) + `offset` AS msg_offset",
             "`timestamp` AS arrived_at",
@@ -60,6 +65,7 @@ class JsonLinesFolder:
     path: str
     max_files: int | None = None
     can_seek: ClassVar[bool] = False
+    has_offsets: ClassVar[bool] = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the folder holds now."""
@@ -84,15 +90,21 @@ class JsonLinesFolder:
 
 @dataclass(frozen=True)
 class MessageArchive:
-    """Parquet files of messages, with the offsets and arrival times they had on the topic."""
+    """Parquet files of messages, with the offsets and arrival times they had on the topic.
+
+    If its files are too few to keep the cores busy, set `partitions` to deal each batch out.
+    """
 
     path: str
     max_files: int | None = None
+    partitions: int | None = None
     can_seek: ClassVar[bool] = False
+    has_offsets: ClassVar[bool] = True
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The archive's files, old and new, each once."""
-        return file_stream(spark, self.max_files).schema(TOPIC_SCHEMA).parquet(self.path)
+        messages = file_stream(spark, self.max_files).schema(TOPIC_SCHEMA).parquet(self.path)
+        return messages.repartition(self.partitions) if self.partitions else messages
 
 
 Source = KafkaTopic | JsonLinesFolder | MessageArchive

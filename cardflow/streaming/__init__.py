@@ -1 +1 @@
-"""Structured Streaming jobs: the CSV replay, the ingest, and reports and alerts on the live feed."""
+"""Structured Streaming jobs: the CSV replay, the ingest, and live reports and alerts."""

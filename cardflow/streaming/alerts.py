@@ -63,6 +63,8 @@ class UseAfterFraud(LiveJob):
     a report that is read late still raises alerts for those that had overtaken it.
     """
 
+    needs_offsets = True
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._events = AppendTable(spark, f"{folder}/events", ["is_report", "arrival"])

@@ -9,6 +9,7 @@ messages or on batch boundaries.
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +30,17 @@ class LiveJob(ABC):
     Started again on the same folder, it resumes without losing or repeating a message.
     """
 
+    # Whether the job tells its messages apart by `msg_offset`, which not every source has.
+    needs_offsets: ClassVar[bool] = False
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
     def start(self, source: Source, interval: str | None = None) -> StreamingQuery:
         """Run a batch every `interval`, such as '1 minute'; without one, catch up and stop."""
+        if self.needs_offsets and not source.has_offsets:
+            raise ValueError(f"{type(self).__name__} needs a source whose messages have offsets")
         feed = as_transactions(decode(source.stream(self.spark)))
         return launch(self._writer(feed), f"{self.folder}/progress", interval)
 

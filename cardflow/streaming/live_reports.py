@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cardflow.functions.labels import fraud_rate, present
+from cardflow.functions.labels import fraud_rate
 from cardflow.functions.times import DAY, HOUR, MICROS_PER_SECOND, moment, utc_date
 from cardflow.reports import standard
 from cardflow.sources.batch_tables import KeyedTable

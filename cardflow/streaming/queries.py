@@ -13,6 +13,7 @@ from cardflow.sources.topics import JsonLinesFolder
 from cardflow.streaming.alerts import HighVolumeAlerts, UseAfterFraud
 from cardflow.streaming.hygiene import Deduplicator, Quarantine
 from cardflow.streaming.ingest import run_ingest
+from cardflow.streaming.job import LiveJob
 from cardflow.streaming.live_reports import ChannelFraudRate, HourReport, LagMonitor, MerchantReport
 from cardflow.streaming.replay import republish
 from cardflow.streaming.retries import RetryMatches
@@ -32,70 +33,75 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both folders of a store after ingesting the feed at the rate of the latest lookup."""
     rate = current_rate(rate_replies(spark, data_dir), rate_pages(spark, data_dir))
     store = TransactionStore(new_folder(spark, "store"))
-    run_ingest(spark, topic(data_dir), store, rate, start="earliest")
+    run_ingest(spark, topic(spark, data_dir), store, rate, start="earliest")
     return store.read(spark).select("folder", *TRANSACTION_COLUMNS)
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages set aside as unreadable, badly labelled or undated, with their sizes."""
-    kept = Quarantine(spark, new_folder(spark, "quarantine")).catch_up(topic(data_dir))
+    kept = _caught_up(spark, data_dir, Quarantine)
     return kept.withColumn("payload_bytes", F.length("payload")).drop("payload")
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's labelled transactions, each stored once however often it was sent."""
-    return Deduplicator(spark, new_folder(spark, "dedupe")).catch_up(topic(data_dir))
+    return _caught_up(spark, data_dir, Deduplicator)
 
 
 def stream_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live report by hour of day."""
-    return HourReport(spark, new_folder(spark, "hour-report")).catch_up(topic(data_dir))
+    return _caught_up(spark, data_dir, HourReport)
 
 
 def stream_merchant_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live merchant table, in which each batch rewrites only the merchants it touches."""
-    return MerchantReport(spark, new_folder(spark, "merchant-report")).catch_up(topic(data_dir))
+    return _caught_up(spark, data_dir, MerchantReport)
 
 
 def stream_window_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's fraud rate over a sliding hour of transaction time."""
-    return ChannelFraudRate(spark, new_folder(spark, "fraud-rate")).catch_up(topic(data_dir))
+    return _caught_up(spark, data_dir, ChannelFraudRate)
 
 
 def stream_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's daily health: volume, unreadable messages and lateness."""
-    return LagMonitor(spark, new_folder(spark, "lag")).catch_up(topic(data_dir))
+    return _caught_up(spark, data_dir, LagMonitor)
 
 
 def stream_high_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and dates at which the feed shows five or more payments within a week."""
-    return HighVolumeAlerts(spark, new_folder(spark, "high-volume")).catch_up(topic(data_dir))
+    return _caught_up(spark, data_dir, HighVolumeAlerts)
 
 
 def stream_use_after_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that went through within a week after fraud was reported on their card."""
-    return UseAfterFraud(spark, new_folder(spark, "use-after-fraud")).catch_up(topic(data_dir))
+    return _caught_up(spark, data_dir, UseAfterFraud)
 
 
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's bursts of activity, split at pauses of over half an hour."""
-    return CardSessions(spark, new_folder(spark, "sessions")).catch_up(topic(data_dir))
+    return _caught_up(spark, data_dir, CardSessions)
 
 
 def stream_retry_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failed payment, with the retry that recovered it within ten minutes, if any."""
-    return RetryMatches(spark, new_folder(spark, "retries")).catch_up(topic(data_dir))
+    return _caught_up(spark, data_dir, RetryMatches)
 
 
 def stream_history_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message held against its user's past: a record amount, or a merchant never used."""
     habits = new_folder(spark, "habits")
     store_habits(history(spark, data_dir), habits)
-    return HistoryCheck(spark, new_folder(spark, "checks"), habits).catch_up(topic(data_dir))
+    return _caught_up(spark, data_dir, HistoryCheck, habits)
 
 
 def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fraud probability for each readable message, from a model trained on the history."""
     model = new_folder(spark, "fraud-model")
-    scorecard.train(history(spark, data_dir)).save(spark, model)
-    return FraudScoring(spark, new_folder(spark, "scoring"), model).catch_up(topic(data_dir))
+    scorecard.train(history(spark, data_dir)).save(model)
+    return _caught_up(spark, data_dir, FraudScoring, model)
+
+
+def _caught_up(spark: SparkSession, data_dir: str, job: type[LiveJob], *inputs: str) -> DataFrame:
+    """The result of a new job of this kind once it has processed the whole archived feed."""
+    return job(spark, new_folder(spark, job.__name__), *inputs).catch_up(topic(spark, data_dir))

@@ -24,6 +24,8 @@ class RetryMatches(LiveJob):
     stream-stream join would instead form all pairs, and hold back the unmatched failures.
     """
 
+    needs_offsets = True
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._attempts = AppendTable(spark, f"{folder}/attempts", ["moment"])
@@ -50,9 +52,10 @@ class RetryMatches(LiveJob):
         retries = lookup_join(
             recent.where("NOT failed"), failures.select(_PAYMENT).distinct(), _PAYMENT, "left_semi"
         ).selectExpr(*_PAYMENT, "countdown", "-msg_offset AS negated_offset", "_batch")
+        wait = F.col("countdown") - F.col("mark.countdown")
         changed = (
             asof_join(failures, retries, _PAYMENT, "countdown", DAY)
-            .withColumn("retry", F.expr(f"if(countdown - mark.countdown <= {MAX_WAIT}, mark, NULL)"))
+            .withColumn("retry", F.when(wait <= MAX_WAIT, F.col("mark")))
             .where(f"{batch} IN (_batch, retry._batch)")
             .selectExpr(
                 "msg_offset",

@@ -43,7 +43,8 @@ class HistoryCheck(LiveJob):
 
     def _check(self, messages: DataFrame, batch: int) -> None:
         messages = self._staged(messages)
-        habits = lookup_join(self._habits, messages.select("user").distinct(), ["user"], "left_semi")
+        senders = messages.select("user").distinct()
+        habits = lookup_join(self._habits, senders, ["user"], "left_semi")
         users = habits.groupBy("user").agg(
             F.sum("payments").alias("payments"), F.max("largest").alias("history_max")
         )
@@ -72,6 +73,6 @@ class FraudScoring(LiveJob):
         return reader.parquet(f"{self.folder}/scores")
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        score = Scorecard.load(self.spark, self._model_folder).score()
-        scores = feed.where("readable").select("msg_offset", "is_fraud", score.alias("score"))
+        model = Scorecard.load(self.spark, self._model_folder)
+        scores = model.score(feed.where("readable")).select("msg_offset", "is_fraud", "score")
         return scores.writeStream.format("parquet").option("path", f"{self.folder}/scores")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cardflow.functions.aggregates import sums, total
 from cardflow.functions.labels import is_fraud, is_labelled, present
-from cardflow.functions.money import total
 from cardflow.functions.times import MINUTE
 from cardflow.operators.joins import lookup_join
 from cardflow.operators.timeline import bursts, with_session
@@ -69,6 +69,6 @@ def _stitched(spans: DataFrame) -> DataFrame:
     return (
         with_session(spans, CARD, SESSION_GAP)
         .groupBy(*CARD, F.col("session").alias("first"))
-        .agg(F.max("last").alias("last"), *(F.sum(name).alias(name) for name in _FIGURES))
+        .agg(F.max("last").alias("last"), *sums(*_FIGURES))
         .withColumn("superseded", F.lit(False))
     )

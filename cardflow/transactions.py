@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardflow.functions.evaluation import computed_once
 from cardflow.functions.labels import present
 from cardflow.functions.times import moment, transaction_date
 from cardflow.settings import DEFAULT_RATE, REPORT_START
@@ -22,7 +23,7 @@ def as_transactions(fields: DataFrame, rate: float = DEFAULT_RATE) -> DataFrame:
 
 def timed(transactions: DataFrame) -> DataFrame:
     """The transactions with a valid date and time, with their `moment` in seconds since 1970."""
-    return transactions.withColumn("moment", moment()).where(present("moment"))
+    return transactions.withColumn("moment", computed_once(moment())).where(present("moment"))
 
 
 @dataclass(frozen=True)

@@ -9,10 +9,15 @@ from cardflow.sources import files
 
 _RUN_FOLDER = f"cardflow-{uuid.uuid4().hex}"
 
+# The run folders that this process has put to use: one for each shared folder that it has seen.
+_own_folders: set[str] = set()
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path on shared storage that nothing has used yet."""
-    return f"{_shared_root(spark)}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex}"
+    run_folder = f"{_shared_root(spark)}/{_RUN_FOLDER}"
+    _own_folders.add(run_folder)
+    return f"{run_folder}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -29,8 +34,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 def remove_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made. Frames that read from it stop working."""
-    file_system, folder = files.resolve(spark, f"{_shared_root(spark)}/{_RUN_FOLDER}")
-    file_system.delete(folder, True)
+    while _own_folders:
+        file_system, folder = files.resolve(spark, _own_folders.pop())
+        file_system.delete(folder, True)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -64,7 +64,8 @@ def _events(rng, start, runs):
             at += timedelta(seconds=rng.choice([0, 1, limit - 1, limit, limit, limit + 1]))
             changes = {key: value for key, value in _fields(rng).items() if rng.random() < 0.15}
             outcome = {"errors": rng.choice([None] * 8 + ["", " ", "Low", "PIN, Low,,PIN"])}
-            events += [(at, usual | changes | outcome | _clock(rng, at))] * rng.choice([1] * 9 + [3])
+            event = (at, usual | changes | outcome | _clock(rng, at))
+            events += [event] * rng.choice([1] * 9 + [3])
     return events
 
 
@@ -82,7 +83,8 @@ def _victims():
 
 
 def _fields(rng):
-    user, card = rng.choice([("417", "0")] * 3 + [("417", "1"), ("41", "70"), ("", ""), ("2", None)])
+    cards = [("417", "0")] * 3 + [("417", "1"), ("41", "70"), ("", ""), ("2", None)]
+    user, card = rng.choice(cards)
     return {
         "user": rng.choice([user] * 8 + [None, str(rng.randrange(20))]),
         "card": card,
@@ -108,7 +110,7 @@ def _clock(rng, at):
 def _messages(rng, events):
     broken = [None, b"", b"[]", b"42", b'{"user": 1, "is_fraud": "No"', b'{"user": "\xff"}']
     lags = [0, 0, 0, 0.5, -30, -40 * DAY, HOUR, HOUR + 0.001, DAY, DAY + 0.001, 20 * DAY]
-    sent = [(at, json.dumps(fields, ensure_ascii=rng.random() < 0.5).encode()) for at, fields in events]
+    sent = [(at, json.dumps(row, ensure_ascii=rng.random() < 0.5).encode()) for at, row in events]
     sent += [(at, payload) for (at, _), payload in zip(events, broken)]
     rng.shuffle(sent)
     return [
@@ -145,7 +147,7 @@ def _replies(rng):
     return [
         {
             "lookup_id": number,
-            "looked_up_at": start + timedelta(days=25 * rng.randrange(20), seconds=rng.randrange(2)),
+            "looked_up_at": start + timedelta(25 * rng.randrange(20), seconds=rng.randrange(2)),
             "body": rng.choice(bodies) % (25000 + number) if number % 9 else None,
         }
         for number in range(60)

@@ -5,9 +5,11 @@ import json
 import pytest
 
 from cardflow import cli
+from cardflow.cli.options import topic
 from cardflow.sources.csv_files import HEADER
 from cardflow.sources.topics import JsonLinesFolder, KafkaTopic, MessageArchive
 from cardflow.streaming.live_reports import HourReport
+from cardflow.streaming.screening import FraudScoring, HistoryCheck
 from tests import awkward_data
 from tests.support import message, rows
 
@@ -35,12 +37,12 @@ def test_stage_by_stage(spark, run, tmp_path):
     reply = {"lookup_id": 1, "body": json.dumps({"rates": {"VND": 25000}})}
     lookups = {"rate_replies": [reply | {"looked_up_at": message(0, None)["arrived_at"]}]}
     awkward_data.write_tables(tmp_path, lookups)
-    run("replay --csv @/csv --topic json:@/topic --progress @/sent")
+    run("replay --csv @/csv --to json:@/topic --progress @/sent")
     run("ingest --topic json:@/topic --store @/store --start earliest --rate-lookups @")
-    run("daily --store @/store --date 2003-03-08 --reports @/tables --database staged --export @/bi")
+    run("daily --store @/store --date 2003-03-08 --reports @/out --database staged --export @/bi")
     run("export --store @/store --output @/export")
     run("compact --store @/store --output @/compact")
-    run("live hour-report --topic json:@/topic --output @/live")
+    run("live hour-report --topic json:@/topic --output @/live --batch-size 1")
 
     assert rows(spark.table("staged.v_merchant")) == [("Shop, Inc.", 1, 25_000_000.0, 50.0, 1)]
     (hours,) = (tmp_path / "bi" / "df_hour_summary").glob("*.csv")
@@ -53,13 +55,32 @@ def test_stage_by_stage(spark, run, tmp_path):
 
 def test_running_everything_twice_changes_no_result(spark, run, tmp_path):
     for _ in range(2):
-        run("all --csv @/csv --output @/system --date 2003-03-09 --reports @/tables --database whole")
+        run("all --csv @/csv --output @/system --date 2003-03-09 --reports @/out --database whole")
         assert rows(spark.table("whole.v_state").select("transaction_count", "sum_amount")) == [
             (2, 1005 * 26000.0)
         ]
         assert spark.read.csv(str(tmp_path / "system" / "export"), header=True).count() == 2
 
 
+def test_the_jobs_around_a_store(spark, run, tmp_path):
+    run("validate --csv @/csv --output @/checked")
+    run("replay --csv @/csv --to json:@/topic --progress @/sent")
+    run("ingest --topic json:@/topic --store @/store --start earliest")
+    run("backfill --store @/store --report city --since 2003-03-08 --date 2003-03-09 --output @/by")
+    run("republish --store @/store --to json:@/again")
+    run("train --store @/store --model @/model")
+    run("screen --topic json:@/again --model @/model --output @")
+
+    files = spark.read.parquet(f"{tmp_path}/checked/files")
+    assert rows(files.select("file_name", "line_count", "accepted_count")) == [("cards.csv", 4, 3)]
+    cities = spark.read.parquet(f"{tmp_path}/by").select("merchant_city", "transaction_count")
+    assert rows(cities) == [("Town", 1), ("Town", 2)]
+    scores = FraudScoring(spark, f"{tmp_path}/scoring", f"{tmp_path}/model").result()
+    assert rows(scores.where("score BETWEEN 0 AND 1")[["is_fraud"]]) == [("No",), ("No",), ("Yes",)]
+    checks = HistoryCheck(spark, f"{tmp_path}/history-check", f"{tmp_path}/model/habits").result()
+    assert rows(checks.select("user", "history_max")) == [("1", 1000.0), ("1", 1000.0), ("2", 5.0)]
+
+
 def test_a_named_query(spark, run, awkward_dir, tmp_path):
     run(f"query weekday_hour_grid --data {awkward_dir} --output @/grid")
     assert spark.read.parquet(str(tmp_path / "grid")).count() == 168
@@ -67,9 +88,9 @@ def test_a_named_query(spark, run, awkward_dir, tmp_path):
 
 def test_topic_addresses():
     servers = "one.example:9092,two.example:9092"
-    assert cli.topic(f"kafka://{servers}/cards") == KafkaTopic(servers, "cards")
-    assert cli.topic("json:hdfs:///feed") == JsonLinesFolder("hdfs:///feed")
-    assert cli.topic("archive:/feed") == MessageArchive("/feed")
+    assert topic(f"kafka://{servers}/cards") == KafkaTopic(servers, "cards")
+    assert topic("json:hdfs:///feed") == JsonLinesFolder("hdfs:///feed")
+    assert topic("archive:/feed") == MessageArchive("/feed")
 
 
 @pytest.mark.parametrize(
@@ -77,6 +98,7 @@ def test_topic_addresses():
     [
         "daily --store s --reports r --date 31/12/2003",
         "ingest --store s --topic kafka://no-topic",
+        "replay --csv c --progress p --to archive:read-only",
         "query no_such_query --data d --output o",
     ],
 )

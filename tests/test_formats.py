@@ -74,7 +74,8 @@ def test_an_unusable_number_is_null_and_the_other_fields_survive(spark):
 
 
 def test_messages_survive_a_round_trip(spark):
-    payments = awkward_payments(['"', "\\", "\n", "\r", " ", "é", "😀", "\0", '"zip": 1', '"year": "'])
+    alphabet = ['"', "\\", "\n", "\r", " ", "é", "😀", "\0", '"zip": 1', '"year": "']
+    payments = awkward_payments(alphabet)
     encoded = encode(transactions(spark, payments))
     expected = [tuple(fields.values()) for fields in payments]
     texts = [text for (text,) in rows(encoded)]
@@ -125,7 +126,8 @@ def test_csv_fields_are_read_as_a_standard_writer_meant_them(spark, quoting):
 def test_lines_are_read_from_files_with_any_line_ending(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(f"{csv_files.HEADER}\r\n{LINE}\r\n".encode("utf-8-sig"))
     parsed = csv_files.parse(csv_files.read_lines(spark, str(tmp_path)))
-    assert rows(parsed.select("file_name", "verdict")) == [("a.csv", "accepted"), ("a.csv", "skipped")]
+    verdicts = rows(parsed.select("file_name", "verdict"))
+    assert verdicts == [("a.csv", "accepted"), ("a.csv", "skipped")]
 
 
 def test_exports_lose_nothing_for_spark_or_another_reader(spark, tmp_path):
@@ -147,5 +149,6 @@ def test_kafka_options_and_offsets(spark):
         "maxOffsetsPerTrigger": "500",
     }
     sent = datetime(2004, 1, 1, tzinfo=UTC)
-    records = frame(spark, "partition offset timestamp value", [(p, 7, sent, b"{}") for p in (0, 1)])
+    same_offset = [(partition, 7, sent, b"{}") for partition in (0, 1)]
+    records = frame(spark, "partition offset timestamp value", same_offset)
     assert rows(topic.as_messages(records).select("msg_offset")) == [(7,), (2**48 + 7,)]

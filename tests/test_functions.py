@@ -88,7 +88,8 @@ def test_inner_text(spark):
 
 def test_table_rows_come_only_from_bodies_of_tables_with_the_class(spark):
     def table(attributes, text):
-        return f"<table {attributes}><thead><tr>h</tr></thead><tbody><tr>{text}</tr></tbody></table>"
+        content = f"<thead><tr>h</tr></thead><tbody><tr>{text}</tr></tbody>"
+        return f"<table {attributes}>{content}</table>"
 
     page = "".join(
         [

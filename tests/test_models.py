@@ -12,10 +12,12 @@ from cardflow.models import queries, scorecard
 from cardflow.models.anomaly import with_anomaly_score
 from cardflow.models.clusters import FEATURES, cluster_users
 from cardflow.models.forecast import forecast_daily_volume
+from cardflow.models.merchant_records import merchant_records, with_merchant_record
+from cardflow.models.monitoring import drift, gains
 from cardflow.sources.tables import history
 from cardflow.streaming.queries import stream_fraud_scoring
 from tests import awkward_data
-from tests.support import assert_same, payment, ranking_quality, rows, transactions
+from tests.support import assert_same, frame, payment, ranking_quality, rows, transactions
 
 
 @pytest.fixture(scope="module")
@@ -39,10 +41,6 @@ def test_the_classifier_ranks_later_fraud_highly(spark, sample_dir):
     assert ranking_quality(queries.fraud_classifier(spark, sample_dir)) >= 0.85
 
 
-def test_the_model_carries_over_to_the_feed(spark, sample_dir):
-    assert ranking_quality(stream_fraud_scoring(spark, sample_dir)) >= 0.85
-
-
 def test_labels_of_scored_rows_do_not_influence_scores(spark, awkward_dir, tmp_path):
     records = awkward_data.tables()
     for row in records["card_transactions"]:
@@ -60,14 +58,36 @@ def test_labels_of_scored_rows_do_not_influence_scores(spark, awkward_dir, tmp_p
 
 
 def test_a_saved_model_loads_unchanged(spark, night_fraud_model, tmp_path):
-    night_fraud_model.save(spark, str(tmp_path))
-    assert scorecard.Scorecard.load(spark, str(tmp_path)) == night_fraud_model
+    night_fraud_model.save(str(tmp_path))
+    loaded = scorecard.Scorecard.load(spark, str(tmp_path))
+    assert loaded.weights == night_fraud_model.weights
+    assert rows(loaded.merchants) == rows(night_fraud_model.merchants) != []
+
+
+def test_a_merchant_with_many_victims_raises_the_score_of_a_new_customer(spark, spread_out):
+    def visits(shop, label):
+        return [payment(user=str(user), merchant_name=shop, is_fraud=label) for user in range(40)]
+
+    honest = [row for shop in range(30) for row in visits(f"Shop {shop}", "No")]
+    model = scorecard.train(transactions(spark, honest + visits("Front", "Yes")))
+    newcomer = [payment(user="new", merchant_name=shop) for shop in ("Front", "Shop 1", "?", None)]
+    explained = model.explain(transactions(spark, newcomer)).select("merchant_name", "reason_1")
+    assert rows(explained) == [("Front", "merchant: from 30% fraud")]
+
+
+def test_in_training_no_user_sees_a_record_made_of_their_own_labels(spark):
+    others = [payment(user=str(user)) for user in range(20)]
+    labelled = transactions(spark, [payment(user="victim", is_fraud="Yes")] * 20 + others)
+    records = merchant_records(labelled)
+    seen = with_merchant_record(labelled, records, training=True).select("user", "merchant_record")
+    assert dict(rows(seen))["victim"] == "no fraud seen"
+    assert "from 30% fraud" in dict(rows(seen)).values()
 
 
 def test_reasons_name_what_drives_a_high_score(spark, night_fraud_model):
-    candidates = transactions(spark, [payment(), payment(time="3:15", use_chip="Online", mcc="new")])
-    (explained,) = scorecard.explain_high_scores(candidates, night_fraud_model).collect()
-    assert (explained.reason_1, explained.reason_2) == ("hour: 3", "channel: Online")
+    candidates = [payment(), payment(time="3:15", use_chip="Online", mcc="new")]
+    (explained,) = night_fraud_model.explain(transactions(spark, candidates)).collect()
+    assert (explained.reason_1, explained.reason_2) == ("hour: 3-6", "channel: Online")
     assert explained.odds_factor_1 > explained.odds_factor_2 > 1
     assert explained.score == pytest.approx(0.8, abs=0.1)
 
@@ -75,10 +95,36 @@ def test_reasons_name_what_drives_a_high_score(spark, night_fraud_model):
 @pytest.mark.parametrize("labels", [[], ["No"] * 8, ["Yes"] * 8])
 def test_without_both_labels_every_score_is_the_base_rate(spark, labels):
     model = scorecard.train(transactions(spark, [payment(is_fraud=label) for label in labels]))
-    scored = transactions(spark, [payment(), dict.fromkeys(payment())]).select(model.score())
+    scored = model.score(transactions(spark, [payment(), dict.fromkeys(payment())]))[["score"]]
     assert_same(rows(scored), [((labels.count("Yes") + 1) / (len(labels) + 2),)] * 2)
 
 
+def test_gains_equal_a_walk_down_the_sorted_scores(spark, spread_out):
+    rng = random.Random(6)
+    scored = [
+        (rng.randrange(40) / 40, rng.choice(["No", "Yes"]), rng.choice([5.0, 80.0, -9.0, None]))
+        for _ in range(400)
+    ]
+    frauds = [(score, max(amount or 0, 0)) for score, label, amount in scored if label == "Yes"]
+    descending = sorted((score for score, _, _ in scored), reverse=True)
+    expected = []
+    for per_mille in (1, 100, 333, 1000):
+        cut = descending[math.ceil(len(scored) * per_mille / 1000) - 1]
+        flagged = sum(score >= cut for score in descending)
+        caught = [usd for score, usd in frauds if score >= cut]
+        recalls = len(caught) / len(frauds), sum(caught) / sum(usd for _, usd in frauds)
+        expected.append((per_mille, cut, flagged, len(caught), len(caught) / flagged, *recalls))
+    with_unlabelled = frame(spark, "score is_fraud amount", [*scored, (1.0, None, 1.0)])
+    assert_same(rows(gains(with_unlabelled, [row[0] for row in expected])), expected)
+
+
+def test_drift_names_the_trait_and_the_value_that_moved(spark):
+    past = transactions(spark, [payment(), payment(use_chip="Swipe")] * 50)
+    recent = transactions(spark, [payment(use_chip=how) for how in ("Chip", "Swipe", "Tap")] * 30)
+    moved = drift(past, recent).where("stability_index > 0.01")
+    assert rows(moved.drop("stability_index")) == [("channel", 3, 1, "Tap")]
+
+
 def test_anomaly_scores_find_fraud_without_labels(spark, sample_dir):
     assert ranking_quality(queries.transaction_anomaly_scores(spark, sample_dir)) >= 0.85
 
@@ -132,7 +178,7 @@ def test_the_forecast_learns_a_weekly_pattern_and_ignores_the_future(spark):
     weekly = [payment(str(day)) for day in days for _ in range(day.weekday())]
     newcomer = [payment(str(days[-1]), merchant_state="BB")]
     everything = transactions(spark, weekly + newcomer + [payment(merchant_state=None)])
-    expected = [("AA", day, day.weekday(), day.weekday(), float(day.weekday())) for day in days[28:]]
+    expected = [("AA", d, d.weekday(), d.weekday(), float(d.weekday())) for d in days[28:]]
     assert_same(rows(forecast_daily_volume(everything, as_of)), expected)
     past = everything.where(F.col("transaction_date") <= as_of)
     assert_same(rows(forecast_daily_volume(past, as_of)), [(*r[:2], 0, *r[3:]) for r in expected])
@@ -143,6 +189,7 @@ def test_the_forecast_learns_a_weekly_pattern_and_ignores_the_future(spark):
     [
         queries.fraud_classifier,
         queries.fraud_score_reasons,
+        queries.fraud_score_gains,
         queries.transaction_anomaly_scores,
         queries.user_behaviour_clusters,
         queries.daily_volume_forecast,

@@ -49,7 +49,8 @@ def links_of(payments, labels):
     return {
         ((row["user"], row["card"]), row["merchant_name"])
         for row in payments
-        if row["is_fraud"] in labels and None not in (row["user"], row["card"], row["merchant_name"])
+        if row["is_fraud"] in labels
+        if None not in (row["user"], row["card"], row["merchant_name"])
     }
 
 
@@ -105,7 +106,8 @@ def test_exposure_hops(spark, spread_out, payments):
             defrauded[card] = defrauded.get(card, False) or row["is_fraud"] == "Yes"
             if row["merchant_name"] is not None and row["day"] != 31:
                 shop_days[row["merchant_name"], row["day"]].add(card)
-    pairs = [pair for cards in shop_days.values() if len(cards) <= 10 for pair in combinations(cards, 2)]
+    quiet = [cards for cards in shop_days.values() if len(cards) <= 10]
+    pairs = [pair for cards in quiet for pair in combinations(cards, 2)]
     hops = distances_from([card for card, hit in defrauded.items() if hit], neighbours_of(pairs))
     assert max(hops.values()) >= 4 and len(hops) < len(defrauded)
     expected = [(*card, hops.get(card)) for card in defrauded]

@@ -13,15 +13,7 @@ from cardflow.operators import timeline
 from cardflow.operators.joins import lookup_join, salted_join
 from cardflow.operators.ranking import exact_quantiles, with_running_totals
 from cardflow.operators.similarity import similar_sets
-from tests.support import (
-    assert_same,
-    configured,
-    executed_plan,
-    frame,
-    payment,
-    rows,
-    transactions,
-)
+from tests.support import assert_same, configured, executed_plan, frame, payment, rows, transactions
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 

@@ -13,6 +13,7 @@ from cardflow.plans.daily import run_daily, stacked
 from cardflow.plans.history_merge import HistoryTable
 from cardflow.plans.incremental import UserFigures
 from cardflow.plans.restatement import DailyTotals
+from cardflow.quality.feed import audit_store
 from cardflow.quality.intake import validate_files
 from cardflow.reports import standard
 from cardflow.schema import FIELD_NAMES, TRANSACTION_COLUMNS
@@ -21,7 +22,16 @@ from cardflow.sources.catalog import ReportCatalog
 from cardflow.sources.store import TransactionStore
 from cardflow.sources.tables import csv_lines, history, messages, reported_history
 from cardflow.transactions import Period
-from tests.support import assert_same, message, payment, rows, table, transactions
+from tests.support import (
+    assert_same,
+    configured,
+    frame,
+    message,
+    payment,
+    rows,
+    table,
+    transactions,
+)
 
 
 @pytest.fixture(scope="module")
@@ -62,13 +72,15 @@ def test_folders_with_nan_amounts_and_undated_fraud_rows_are_readable(spark, tmp
     transactions(spark, [payment(amount=float("nan"))]).write.parquet(str(tmp_path / "data"))
     frauds = transactions(spark, [payment("2002-09-01", is_fraud="Yes")])
     frauds.select(FIELD_NAMES).write.parquet(str(tmp_path / "fraud"))
-    stored = TransactionStore(str(tmp_path)).read(spark).where(Period.ending("2003-03-03").contains())
+    period = Period.ending("2003-03-03")
+    stored = TransactionStore(str(tmp_path)).read(spark).where(period.contains())
     assert rows(standard.by_key(stored, "merchant_state")) == [("AA", 1, 0.0, 50.0, 0)]
 
 
 def test_the_export_is_one_file_unless_too_large_and_replaces_the_last(spark, store, tmp_path):
     expected = rows(store.clean(spark).select(TRANSACTION_COLUMNS))
-    assert rows(exports.export_clean(spark, store, str(tmp_path), max_rows_per_file=300)) == expected
+    in_parts = exports.export_clean(spark, store, str(tmp_path), max_rows_per_file=300)
+    assert rows(in_parts) == expected
     assert len(list(tmp_path.glob("*.csv"))) > 1
     assert rows(exports.export_clean(spark, store, str(tmp_path))) == expected
     (exported,) = tmp_path.glob("*.csv")
@@ -76,6 +88,26 @@ def test_the_export_is_one_file_unless_too_large_and_replaces_the_last(spark, st
         assert next(csv.reader(file)) == TRANSACTION_COLUMNS
 
 
+@pytest.mark.parametrize("name", ['Joe\'s, "Best"', "two\nlines\r"])
+def test_many_tasks_write_the_one_file_and_read_it_if_they_can(spark, name, tmp_path):
+    payments = transactions(spark, [payment(user=str(n), merchant_name=name) for n in range(300)])
+    stored, target = TransactionStore(str(tmp_path / "store")), tmp_path / "a, b"
+    stored.create(payments.repartition(5))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        exported = exports.export_clean(spark, stored, str(target))
+        assert rows(exported) == rows(stored.clean(spark).select(TRANSACTION_COLUMNS))
+        assert (exported.rdd.getNumPartitions() > 1) == ("\n" not in name)
+    assert {path.name for path in target.glob("[!.]*")} == {exports.EXPORT_FILE, "_SUCCESS"}
+
+
+def test_an_empty_clean_folder_is_exported_as_a_header(spark, tmp_path):
+    stored = TransactionStore(str(tmp_path / "store"))
+    stored.create(transactions(spark, [payment(is_fraud="Yes")]))
+    assert rows(exports.export_clean(spark, stored, str(tmp_path / "export"))) == []
+    text = (tmp_path / "export" / exports.EXPORT_FILE).read_text()
+    assert text.splitlines() == [",".join(TRANSACTION_COLUMNS)]
+
+
 def test_a_missing_clean_folder_leaves_the_last_export(spark, tmp_path):
     (tmp_path / "export").mkdir()
     (tmp_path / "export" / "last.csv").write_text("user")
@@ -120,7 +152,7 @@ def test_a_backfill_replaces_only_the_dates_it_covers(spark, tmp_path):
     def run(payments, first, last):
         period = Period(date.fromisoformat(first), date.fromisoformat(last))
         result = backfill(transactions(spark, payments), "merchant_state", period, table_path)
-        return {str(day): count for day, count in rows(result[["process_date", "transaction_count"]])}
+        return {str(day): n for day, n in rows(result[["process_date", "transaction_count"]])}
 
     table_path, early = str(tmp_path / "history"), payment("2003-01-15")
     days = ["2003-02-28", "2003-03-01", "2003-03-02", "2003-03-03"]
@@ -144,7 +176,8 @@ def test_daily_merges_equal_one_run_and_see_only_their_own_day(spark, tmp_path):
     for day in [*list(days)[2:], date(2003, 3, 8)]:
         UserFigures(spark, str(tmp_path)).merge_day(transactions(spark, days[day]), day)
     at_once = standard.user_figures(standard.user_days(everything))
-    assert rows(figures.read().drop("updated_on")) == rows(at_once) == [("1", 12, 0, 7), ("new", 0, 1, 0)]
+    expected = [("1", 12, 0, 7), ("new", 0, 1, 0)]
+    assert rows(figures.read().drop("updated_on")) == rows(at_once) == expected
     with pytest.raises(ValueError, match="already"):
         figures.merge_day(everything, date(2003, 3, 15))
 
@@ -177,3 +210,11 @@ def test_rejected_lines_reach_the_quarantine_word_for_word(spark, awkward_dir, t
     rejected = rows(spark.read.parquet(str(tmp_path)).select("file_name", "line_text", "reason"))
     assert ("c.csv", '1,"open', "bad_shape") in rejected
     assert len(rejected) == counts.selectExpr("sum(bad_shape_count + bad_number_count)").first()[0]
+
+
+def test_the_audit_finds_lost_repeated_and_stray_rows(spark):
+    labels = ["No", "No", "No", "Yes", "no"]
+    sent = [message(offset, payment(is_fraud=label)) for offset, label in enumerate(labels)]
+    stored = frame(spark, "folder msg_offset", [("data", n) for n in (0, 1, 1, 1, 3, 4, None)])
+    audit = audit_store(table(spark, "topic_messages", sent), stored)
+    assert rows(audit) == [("data", 3, 7, 1, 2, 3), ("fraud", 1, 0, 1, 0, 0)]

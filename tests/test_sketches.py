@@ -24,7 +24,7 @@ def data(request, spark, awkward_dir):
         "user": "if(id % 3 = 0, 'hot', string(pmod(hash(id), 60000)))",
         "merchant_name": "'Shop ' || int(log2(1 + pmod(hash(id, 1), 100000)) * 4)",
         "merchant_state": "nullif(string(id % 3), '0')",
-        "transaction_date": "date_add(DATE '2003-01-01', 5 * int(log2(1 + pmod(hash(id, 2), 999))))",
+        "transaction_date": "DATE '2003-01-01' + 5 * int(log2(1 + pmod(hash(id, 2), 999)))",
         "amount_vnd": "double(pmod(hash(id, 3), 5000) * (id % 7 - 1))",
     }
     return numbered.withColumns({name: F.expr(value) for name, value in varied.items()})
@@ -36,14 +36,16 @@ def successful(data, *columns):
 
 def test_state_thresholds(data):
     amounts = defaultdict(list)
-    for state, amount in successful(data.dropna(subset="amount_vnd"), "merchant_state", "amount_vnd"):
+    priced = data.dropna(subset="amount_vnd")
+    for state, amount in successful(priced, "merchant_state", "amount_vnd"):
         amounts[state].append(amount)
     result = rows(estimates.state_thresholds(data))
     assert len(result) == 4 * len(amounts)
     for state, per_mille, count, threshold in result:
         values, rank, slack = amounts[state], count * per_mille / 1000, 0.002 * count + 1
         assert count == len(values) and threshold in values
-        assert bisect_left(values, threshold) - slack <= rank <= bisect_right(values, threshold) + slack
+        assert bisect_left(values, threshold) <= rank + slack
+        assert bisect_right(values, threshold) >= rank - slack
 
 
 def test_merchant_users(data):

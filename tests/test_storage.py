@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cardflow import workspace
-from cardflow.sources import batch_tables
+from cardflow.sources import batch_tables, files
 from cardflow.sources.batch_tables import AppendTable, KeyedTable, PartitionedTable
 from tests.support import frame, rows
 
@@ -73,3 +73,14 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.new_folder(SimpleNamespace(conf={}, sparkContext=context), "numbers")
+
+
+def test_listing_and_sizing_a_folder(spark, tmp_path):
+    folder, names = tmp_path / "a, b", ["_x=1", "one,two", "é {%20}"]
+    assert files.names_in(spark, str(folder)) == []
+    folder.mkdir()
+    assert files.names_in(spark, str(folder)) == []
+    for name in names:
+        (folder / name).write_bytes(b"1234")
+    assert files.names_in(spark, str(folder)) == names
+    assert [files.size_up_to(spark, str(folder), limit) for limit in (5, 99)] == [5, 12]

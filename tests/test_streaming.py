@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cardflow.models import scorecard
 from cardflow.plain_sql import statement
-from cardflow.schema import FIELD_NAMES
+from cardflow.quality.feed import label_corrections
+from cardflow.schema import FIELD_NAMES, IDENTITY
 from cardflow.sources.csv_files import HEADER
 from cardflow.sources.messages import decode
 from cardflow.sources.store import TransactionStore
@@ -18,10 +19,18 @@ from cardflow.sources.topics import JsonLinesFolder, MessageArchive
 from cardflow.streaming import alerts, hygiene, live_reports, retries, screening, sessions
 from cardflow.streaming.ingest import run_ingest
 from cardflow.streaming.job import launch, wait_for
-from cardflow.streaming.queries import history_to_messages
+from cardflow.streaming.queries import history_to_messages, stream_fraud_scoring
 from cardflow.streaming.replay import run_replay
 from tests import awkward_data
-from tests.support import assert_matches_sql, assert_same, deliver, message, payment, rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same,
+    deliver,
+    message,
+    payment,
+    ranking_quality,
+    rows,
+)
 
 JOBS = {
     "stream_dedupe": hygiene.Deduplicator,
@@ -69,10 +78,10 @@ def test_history_check_under_interruptions(spark, awkward_dir, tmp_path):
 
 def test_live_scores_equal_batch_scores(spark, awkward_dir, tmp_path):
     model, saved = scorecard.train(history(spark, awkward_dir)), str(tmp_path / "model")
-    model.save(spark, saved)
+    model.save(saved)
     result = run_with_interruptions(lambda at: screening.FraudScoring(spark, at, saved), tmp_path)
     unlabelled = decode(messages(spark, awkward_dir)).where("readable").drop("is_fraud")
-    assert rows(result.drop("is_fraud")) == rows(unlabelled.select("msg_offset", model.score()))
+    assert rows(result.drop("is_fraud")) == rows(model.score(unlabelled)[["msg_offset", "score"]])
 
 
 def test_the_quarantine_keeps_each_payload_once_and_unchanged(spark, awkward_dir, tmp_path):
@@ -117,7 +126,7 @@ def test_ingest_resumes_at_a_new_rate_without_repeating_or_repricing(spark, tmp_
     deliver(tmp_path / "topic", [message(3, first[0]), message(4, payment(is_fraud="no"))])
     for _ in range(2):
         run_ingest(spark, source, store, 26000, start="latest")
-    stored = store.read(spark).select("msg_offset", "folder", "transaction_date", "time", "amount_vnd")
+    stored = store.read(spark)[["msg_offset", "folder", "transaction_date", "time", "amount_vnd"]]
     assert rows(stored) == [
         (0, "data", date(2002, 9, 1), "06:21:00", 240000.0),
         (1, "fraud", None, "06:21", None),
@@ -170,3 +179,20 @@ def test_the_republished_history_reads_back_as_stored(spark, awkward_dir):
     result = rows(history_to_messages(spark, awkward_dir))
     assert_same([row[1:] for row in result], rows(history(spark, awkward_dir).select(FIELD_NAMES)))
     assert all(json.loads(text) == dict(zip(FIELD_NAMES, fields)) for text, *fields in result)
+
+
+@pytest.mark.parametrize("job", [alerts.UseAfterFraud, retries.RetryMatches])
+def test_jobs_keyed_by_offset_refuse_a_source_without_offsets(spark, job, tmp_path):
+    with pytest.raises(ValueError, match="offsets"):
+        job(spark, str(tmp_path / "job")).start(JsonLinesFolder(str(tmp_path)))
+
+
+def test_live_scores_find_the_fraud_whose_label_was_never_changed(spark, sample_dir):
+    feed = messages(spark, sample_dir)
+    undisputed = decode(feed).join(label_corrections(feed), IDENTITY, "left_anti")
+    scores = stream_fraud_scoring(spark, sample_dir).join(undisputed, "msg_offset", "left_semi")
+    assert ranking_quality(scores) >= 0.9
+
+
+def test_the_model_carries_over_to_the_feed(spark, sample_dir):
+    assert ranking_quality(stream_fraud_scoring(spark, sample_dir)) >= 0.85
