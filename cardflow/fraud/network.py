@@ -71,10 +71,8 @@ def exposure_hops(transactions: DataFrame, max_cards: int = 10) -> DataFrame:
 
 def propagate_risk(transactions: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:
     """Each card's risk, from 0 to 1, after spreading it from defrauded cards over merchants."""
-    links = _links(transactions)
-    seeds = links.groupBy("holder").agg(F.max("fraud").cast("double").alias("seed"))
-    seeded = materialize(lookup_join(links, seeds, ["holder"]).drop("fraud"), "links")
-    risks = graph.diffuse(seeded, "holder", "merchant_name", steps, damping)
+    links = _links(transactions).selectExpr("holder", "merchant_name", "double(fraud) AS seed")
+    risks = graph.diffuse(materialize(links, "links"), "holder", "merchant_name", steps, damping)
     return risks.selectExpr("holder.*", "seed = 1 AS has_fraud", "value AS risk")
 
 

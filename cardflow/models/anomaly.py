@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardflow.functions.labels import present
 from cardflow.functions.times import hour_of_day
 from cardflow.operators.joins import salted_join
+from cardflow.workspace import materialize
 
 # The values of a habit are hashed into this many bins, which bounds the size of a user's profile.
 BINS_PER_HABIT = 1024
@@ -37,11 +38,8 @@ def with_anomaly_score(transactions: DataFrame) -> DataFrame:
         for number, habit in enumerate(habits())
     ]
     rows = transactions.where(present("user")).withColumn("_bins", F.array(*bins))
-    counts = (
-        rows.select("user", F.explode("_bins").alias("bin"))
-        .groupBy("user", "bin")
-        .agg(F.count("*").alias("n"))
-    )
+    seen = rows.select("user", F.explode("_bins").alias("bin"))
+    counts = materialize(seen.groupBy("user", "bin").agg(F.count("*").alias("n")), "habits")
     # At most one row per bin, whatever the data.
     everyone = counts.groupBy("bin").agg(F.sum("n").alias("n"))
     shares = everyone.selectExpr(

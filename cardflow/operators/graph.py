@@ -76,22 +76,28 @@ def hops_from(seeds: DataFrame, links: DataFrame, node: str, via: str) -> DataFr
 
 
 def diffuse(links: DataFrame, node: str, via: str, steps: int, damping: float) -> DataFrame:
-    """Spread the nodes' `seed` values, a column of `links`, and return `node`, `seed` and `value`.
+    """Spread each node's `seed`, the highest on its links, and return `node`, `seed` and `value`.
 
     In a step each `via` takes the mean value of its nodes. Each node then takes `damping` times
-    the mean over its `via`s, and the remaining share from its own seed.
+    the mean over its `via`s, and the remaining share from its own seed. Both sides are numbered
+    first, so that the steps shuffle and sort numbers instead of names.
     """
-    values = links.groupBy(via).agg(F.avg("seed").alias("value"))
-    blended = (1 - damping) * F.col("seed") + damping * F.avg("value")
-    for step in count(1):
-        nodes = lookup_join(links, values, [via]).groupBy(node, "seed").agg(blended.alias("value"))
-        if step >= steps:
-            return nodes
-        spread = lookup_join(links, nodes.drop("seed"), [node])
-        values = spread.groupBy(via).agg(F.avg("value").alias("value"))
-        # Within one plan the steps share the shuffles of the links.
-        if step % STEPS_PER_PLAN == 0:
+    nodes = _numbered(links.groupBy(node).agg(F.max("seed").alias("seed")), "a")
+    vias = _numbered(links.select(via).distinct(), "b")
+    edges = lookup_join(lookup_join(links.drop("seed"), nodes, [node]), vias, [via])
+    edges = materialize(edges.select("a", "b", "seed"), "edges")
+
+    blended = (1 - damping) * F.max("seed") + damping * F.avg("value")
+    sent = edges.withColumn("value", F.col("seed"))
+    values = nodes.select("a", F.col("seed").alias("value"))
+    for step in range(1, steps + 1):
+        means = sent.groupBy("b").agg(F.avg("value").alias("value"))
+        values = lookup_join(edges, means, ["b"]).groupBy("a").agg(blended.alias("value"))
+        # Within one plan the steps share the shuffles of the edges.
+        if step % STEPS_PER_PLAN == 0 and step < steps:
             values = materialize(values, "diffusion")
+        sent = lookup_join(edges, values, ["a"])
+    return nodes.join(values, "a").select(node, "seed", "value")
 
 
 def propagate_labels(
@@ -114,6 +120,11 @@ def propagate_labels(
     return materialize(_heaviest_label(links, via_labels, via, node), "labels"), via_labels
 
 
+def _numbered(rows: DataFrame, number: str) -> DataFrame:
+    """The rows with a unique number each, stored so that every later step sees the same ones."""
+    return materialize(rows.withColumn(number, F.monotonically_increasing_id()), "numbered")
+
+
 def _simple_edges(edges: DataFrame) -> DataFrame:
     undirected = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     return materialize(undirected.distinct(), "edges")

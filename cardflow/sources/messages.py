@@ -1,4 +1,9 @@
-"""The message format: one JSON object with the 15 transaction fields."""
+"""The message format: one JSON object with the 15 transaction fields.
+
+Left to itself, Spark's JSON parser departs from the format in two ways. It respells a number that
+stands in a text field, so that the postal code 12345678.0 becomes 1.2345678E7, and it calls a whole
+message corrupt for one quoted year. The few messages that this may have hit are read a second time.
+"""
 
 from functools import reduce
 from operator import or_
@@ -8,18 +13,18 @@ from pyspark.sql import functions as F
 
 from cardflow.functions.json import whole_object
 from cardflow.functions.money import finite
-from cardflow.schema import FIELD_NAMES, FIELDS
+from cardflow.schema import FIELD_NAMES, FIELD_SCHEMA, FIELDS
+
+_TEXT_FIELDS = [field.name for field in FIELDS if field.type == "string"]
+_NUMBER_FIELDS = {field.name: field.type for field in FIELDS if field.type != "string"}
 
-_TEXT_KEYS = "|".join(field.name for field in FIELDS if field.type == "string")
-_NUMBER_KEYS = "|".join(field.name for field in FIELDS if field.type != "string")
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|NaN|-?Infinity"
 _STRING = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 
 # Groups: a text field's key (1) and the number it holds (2), or a number field's key (3).
 _MISTYPED = (
-    r'"(?=[a-z])(?:'
-    rf'((?:{_TEXT_KEYS})"\s*+:\s*+)({_NUMBER})'
-    rf'|((?:{_NUMBER_KEYS})"\s*+:\s*+){_STRING})'
+    rf'"(?:((?:{"|".join(_TEXT_FIELDS)})"\s*+:\s*+)({_NUMBER})'
+    rf'|((?:{"|".join(_NUMBER_FIELDS)})"\s*+:\s*+){_STRING})'
 )
 
 
@@ -35,15 +40,16 @@ def decode(messages: DataFrame) -> DataFrame:
     A payload is readable if it is one complete UTF-8 JSON object; otherwise all fields are null.
     A field that is absent or unusable, such as a quoted year or a NaN amount, is null by itself.
     """
-    as_text = ", ".join(f"`{name}` string" for name in FIELD_NAMES)
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
-    parsed = messages.withColumn("_json", F.explode_outer(whole_object(_retyped(text), as_text)))
-    typed = parsed.selectExpr(
-        "* EXCEPT (_json)",
-        "_json IS NOT NULL AS readable",
-        *(f"try_cast(_json.`{field.name}` AS {field.type}) AS `{field.name}`" for field in FIELDS),
+    text = F.col("_text")
+    is_sound = F.expr(" AND ".join(["_first IS NOT NULL", *map(_spelled_as_sent, _TEXT_FIELDS)]))
+    reading = F.when(is_sound, F.array("_first")).otherwise(_second_reading(text))
+    return (
+        messages.withColumn("_text", F.try_validate_utf8(F.col("payload").cast("string")))
+        .withColumn("_first", F.explode_outer(whole_object(text, FIELD_SCHEMA)))
+        .withColumn("_fields", F.explode_outer(reading))
+        .select(*messages.columns, F.expr("_fields IS NOT NULL AS readable"), "_fields.*")
+        .withColumn("amount", finite(F.col("amount")))
     )
-    return typed.withColumn("amount", finite(F.col("amount")))
 
 
 def with_text(messages: DataFrame) -> DataFrame:
@@ -58,10 +64,27 @@ def may_contain(word: str) -> Column:
     return reduce(or_, map(text.contains, [word, *sorted(escapes)]))
 
 
-def _retyped(json: Column) -> Column:
-    """Quote the numbers in text fields and blank the strings in number fields.
+def _spelled_as_sent(field: str) -> str:
+    """SQL for: the first reading of a text field is no number, or stands like this in the payload.
 
-    All fields can then be read as text. Left to itself, the parser would respell a postal code
-    such as 12345678.0 as 1.2345678E7, and would call a whole message corrupt for one quoted year.
+    Whatever the parser makes of a number sorts before ':'.
     """
-    return F.regexp_replace(json, _MISTYPED, '"$1$3"$2"')
+    value, sent = f"_first.`{field}`", f"""ltrim(substring_index(_text, '"{field}":', -1))"""
+    return f"""(
+        {value} IS NULL OR {value} >= ':'
+        OR startswith({sent}, {value} || ',') OR startswith({sent}, '"' || {value} || '"')
+    )"""
+
+
+def _second_reading(text: Column) -> Column:
+    """Quote the numbers in text fields, blank the strings in number fields, read all as text."""
+    retyped = F.regexp_replace(text, _MISTYPED, '"$1$3"$2"')
+    as_text = whole_object(retyped, ", ".join(f"`{name}` string" for name in FIELD_NAMES))
+
+    def typed(texts: Column) -> Column:
+        fields = texts
+        for name, number_type in _NUMBER_FIELDS.items():
+            fields = fields.withField(name, texts[name].try_cast(number_type))
+        return fields
+
+    return F.transform(as_text, typed)

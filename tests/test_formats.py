@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import math
 import random
 from datetime import UTC, datetime
 
@@ -50,9 +51,13 @@ def test_only_one_complete_utf8_object_is_readable(spark):
     assert decoded(spark, readable, "readable", "user") == [(True, None)] * len(readable)
 
 
-def test_text_fields_keep_the_spelling_of_other_values(spark):
+@pytest.mark.parametrize(
+    "layout", ['{"zip" : %s}', '{"zip": %s, "mcc": 1}', '{"zip":0,"zip":%s,"mcc":1}']
+)
+def test_text_fields_keep_the_spelling_of_other_values(spark, layout):
     spellings = ["417", "4703.0", "4703.50", "12345678.0", "1e3", "-0", "true", "NaN", "[1,2]"]
-    payloads = [f'{{"zip" : {spelling}}}'.encode() for spelling in spellings]
+    spellings += ["0", "4703.00", "0.0001", "1e999", "0.1234567890123456789", "9" * 30]
+    payloads = [(layout % spelling).encode() for spelling in spellings]
     assert decoded(spark, payloads, "zip") == [(spelling,) for spelling in spellings]
 
 
@@ -73,6 +78,34 @@ def test_an_unusable_number_is_null_and_the_other_fields_survive(spark):
     assert result == [(*numbers, "u") for numbers in expected.values()]
 
 
+def test_random_and_damaged_payloads_are_read_as_the_standard_library_reads_them(spark):
+    class Number(str):
+        """A JSON number, as it was spelled."""
+
+    def expected(text):
+        try:
+            sent = json.loads(text, parse_int=Number, parse_float=Number, parse_constant=Number)
+        except ValueError:
+            return False, None, None, None, None
+        year, amount = (v if isinstance(v, Number) else "" for v in map(sent.get, keys[2:4]))
+        year = int(year) if year.lstrip("-").isdigit() and abs(int(year)) < 2**31 else None
+        amount = float(amount) if math.isfinite(float(amount or "nan")) else None
+        return True, sent.get("user"), sent.get("zip"), year, amount
+
+    rng, keys = random.Random(8), ["user", "zip", "year", "amount", "ZIP", "note"]
+    values = ["7", "-0", "4703.0", "4703.10", "2e3", "3000000000", "NaN", "null"]
+    values += ['""', '"7"', '"4703.0"', '"NaN"', '"a\\"zip\\": 1.50,"', '"\\u0037"']
+    texts = []
+    for _ in range(3000):
+        colon, comma = rng.choice([": ", ":", " :\t"]), rng.choice([", ", ",", " ,"])
+        pairs = (f'"{key}"{colon}{rng.choice(values)}' for key in rng.choices(keys, k=3))
+        text = "{" + comma.join(pairs) + "}"
+        lost = rng.randrange(4 * len(text))
+        texts.append(text[:lost] + text[lost + 1 :])
+    result = decoded(spark, [text.encode() for text in texts], "readable", *keys[:4])
+    assert dict(zip(texts, result)) == {text: expected(text) for text in texts}
+
+
 def test_messages_survive_a_round_trip(spark):
     alphabet = ['"', "\\", "\n", "\r", " ", "é", "😀", "\0", '"zip": 1', '"year": "']
     payments = awkward_payments(alphabet)
