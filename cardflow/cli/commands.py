@@ -64,11 +64,12 @@ def _republish(spark: SparkSession, args: Namespace) -> None:
     republish(_stored(spark, args), args.to)
 
 
-@_command("ingest", "--topic", "--store", *_PRICING, "--start", *_PACING, "--console")
+@_command("ingest", "--topic", "--store", "--by-month", *_PRICING, "--start", *_PACING, "--console")
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Append a topic's clean and fraud transactions to the store."""
     options = {"start": args.start, "interval": args.interval, "console": args.console}
-    run_ingest(spark, _source(args), TransactionStore(args.store), _rate(spark, args), **options)
+    store = TransactionStore(args.store, args.by_month)
+    run_ingest(spark, _source(args), store, _rate(spark, args), **options)
 
 
 @_command("daily", "--store", *_PUBLISHING, "--mode", "--big", "--big-per-mille", "--export")

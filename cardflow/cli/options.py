@@ -70,6 +70,7 @@ OPTIONS = {
     "--csv": {"required": True, "help": "folder of raw CSV files"},
     "--data": {"required": True, "help": "folder of the Parquet tables"},
     "--store": {"required": True, "help": "folder that holds the clean and fraud folders"},
+    "--by-month": {"action": "store_true", "help": "a subfolder per month; same for every run"},
     "--output": {"required": True, "help": "folder to write to"},
     "--progress": {"required": True, "help": "folder that records what has been sent"},
     "--reports": {"required": True, "help": "folder of the report tables"},

@@ -15,6 +15,7 @@ from cardflow.operators.joins import lookup_join
 from cardflow.workspace import materialize
 
 STEPS_PER_PLAN = 5
+STEPS_PER_CASCADE = 8
 
 
 def connected_components(links: DataFrame, node: str, via: str) -> DataFrame:
@@ -43,9 +44,15 @@ def connected_components(links: DataFrame, node: str, via: str) -> DataFrame:
 
 
 def k_core(links: DataFrame, left: str, right: str, k: int) -> DataFrame:
-    """The links that remain when nodes with fewer than `k` links are removed until none is left."""
+    """The links that remain when nodes with fewer than `k` links are removed until none is left.
+
+    Most graphs settle in a few steps. A long chain would lose only its ends in each, so whenever
+    peeling drags on, such chains are removed whole.
+    """
     size = links.count()
-    while True:
+    for step in count(1):
+        if step % STEPS_PER_CASCADE == 0:
+            links = lookup_join(links, _cascade(links, left, right, k), [left], "left_anti")
         for side in (left, right):
             weak = links.groupBy(side).count().where(F.col("count") < k).select(side)
             links = lookup_join(links, weak, [side], "left_anti")
@@ -120,6 +127,19 @@ def propagate_labels(
     return materialize(_heaviest_label(links, via_labels, via, node), "labels"), via_labels
 
 
+def _cascade(links: DataFrame, left: str, right: str, k: int) -> DataFrame:
+    """The `left` nodes tied to a node of under `k` links through nodes that have none to spare."""
+    for side, degree in ((left, "left_degree"), (right, "right_degree")):
+        degrees = links.groupBy(side).agg(F.count("*").alias(degree))
+        links = lookup_join(links, degrees, [side])
+    fragile = materialize(links.where(F.greatest("left_degree", "right_degree") <= k), "fragile")
+    weak = fragile.where(F.least("left_degree", "right_degree") < k).select(left).distinct()
+    components = connected_components(fragile.select(left, right), left, right)
+    falling = components.join(weak, left, "left_semi").select("component").distinct()
+    fallen = lookup_join(components, falling, ["component"], "left_semi")
+    return materialize(fallen.select(left), "fallen")
+
+
 def _numbered(rows: DataFrame, number: str) -> DataFrame:
     """The rows with a unique number each, stored so that every later step sees the same ones."""
     return materialize(rows.withColumn(number, F.monotonically_increasing_id()), "numbered")

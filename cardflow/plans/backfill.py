@@ -14,7 +14,7 @@ from cardflow.workspace import materialize
 
 def report_history(transactions: DataFrame, key: str, process_dates: Period) -> DataFrame:
     """The report by `key` as a cumulative run would have given it on each of the dates."""
-    in_range = transactions.where(Period.ending(process_dates.last).contains() & present(key))
+    in_range = Period.ending(process_dates.last).select(transactions).where(present(key))
     daily = tally(in_range, [key, F.col("transaction_date").alias("process_date")])
     so_far = Window.partitionBy(key).orderBy("process_date")
     figures = [column for column in daily.columns if column not in (key, "process_date")]

@@ -23,7 +23,7 @@ class UserFigures:
 
     def load(self, transactions: DataFrame, through: date) -> None:
         """Start the table from the transactions of the cumulative period ending on `through`."""
-        daily = user_days(transactions.where(Period.ending(through).contains()))
+        daily = user_days(Period.ending(through).select(transactions))
         is_recent = F.col("transaction_date") > through - timedelta(HIGH_VOLUME_DAYS)
         last_week = F.collect_list(F.when(is_recent, F.struct("transaction_date", "payment_count")))
         figures = user_figures(daily, HIGH_VOLUME_DAYS, last_week.alias("last_week"))
@@ -33,7 +33,7 @@ class UserFigures:
         """Add the transactions of `day`. A day merged before is skipped; new days must ascend."""
         if day.toordinal() in self._table.batches():
             return
-        today = user_days(transactions.where(Period(day, day).contains()))
+        today = user_days(Period(day, day).select(transactions))
         known = self._table.read().select("user", F.struct("*").alias("known"))
         last_week = F.expr(f"""
             filter(

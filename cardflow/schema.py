@@ -46,6 +46,9 @@ CARD = ["user", "card"]
 # Transactions have no id; these fields tell one from another.
 IDENTITY = ["user", "card", "year", "month", "day", "time", "amount", "merchant_name"]
 
+# The partition column of folders that are laid out by month; null for rows without a date.
+MONTH_COLUMN = "month_start"
+
 FIELD_SCHEMA = ", ".join(f"`{field.name}` {field.type}" for field in FIELDS)
 HISTORY_SCHEMA = ", ".join(f"{field.history_name} {field.type}" for field in FIELDS)
 TOPIC_SCHEMA = "msg_offset bigint, arrived_at timestamp, payload binary"

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cardflow.concurrency import for_each
 from cardflow.functions.labels import is_clean, is_fraud
 from cardflow.functions.money import finite
-from cardflow.functions.times import padded_time, transaction_date
-from cardflow.schema import FIELD_SCHEMA
+from cardflow.functions.times import month_start, padded_time, transaction_date
+from cardflow.schema import FIELD_SCHEMA, MONTH_COLUMN
+from cardflow.sources.topics import Writer
 
 CLEAN_FOLDER = "data"
 FRAUD_FOLDER = "fraud"
@@ -29,9 +30,14 @@ def fraud_rows(transactions: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TransactionStore:
-    """The clean and the fraud folder under `root`. Rows from a topic keep their `msg_offset`."""
+    """The clean and the fraud folder under `root`. Rows from a topic keep their `msg_offset`.
+
+    With `by_month`, writers give each month a subfolder. That makes more files per batch, but a run
+    for a few days then opens no others. Readers find the layout for themselves.
+    """
 
     root: str
+    by_month: bool = False
 
     def path(self, folder: str) -> str:
         """The path of a folder of the store."""
@@ -39,11 +45,12 @@ class TransactionStore:
 
     def clean(self, spark: SparkSession) -> DataFrame:
         """The clean transactions. Fails at once if the folder is missing."""
-        return self._read(spark, CLEAN_FOLDER)
+        return _with_month(self._read(spark, CLEAN_FOLDER))
 
     def fraud(self, spark: SparkSession) -> DataFrame:
         """The fraud transactions. They are dated here, so files of just the 15 fields work too."""
-        return self._read(spark, FRAUD_FOLDER).withColumn("transaction_date", transaction_date())
+        stored = self._read(spark, FRAUD_FOLDER)
+        return _with_month(stored.withColumn("transaction_date", transaction_date()))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All stored transactions, each with the name of its `folder`."""
@@ -57,8 +64,20 @@ class TransactionStore:
         """
         parts = {CLEAN_FOLDER: clean_rows(transactions), FRAUD_FOLDER: fraud_rows(transactions)}
         spark = transactions.sparkSession
-        for_each(spark, list(parts), lambda folder: parts[folder].write.parquet(self.path(folder)))
+        for_each(spark, list(parts), lambda folder: self.writer(parts[folder], folder).save())
+
+    def writer(self, rows: DataFrame, folder: str) -> Writer:
+        """A writer that is set to put a batch or a stream into one of the two folders."""
+        partitions = [MONTH_COLUMN] if self.by_month else []
+        rows = _with_month(rows) if self.by_month else rows.drop(MONTH_COLUMN)
+        writer = rows.writeStream if rows.isStreaming else rows.write
+        return writer.format("parquet").partitionBy(*partitions).option("path", self.path(folder))
 
     def _read(self, spark: SparkSession, folder: str) -> DataFrame:
         stored = spark.read.schema(_STORED_SCHEMA).parquet(self.path(folder))
         return stored.withColumns({name: finite(F.col(name)) for name in ("amount", "amount_vnd")})
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    month = F.col(MONTH_COLUMN).cast("date") if MONTH_COLUMN in rows.columns else month_start()
+    return rows.withColumn(MONTH_COLUMN, month)

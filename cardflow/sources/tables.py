@@ -10,9 +10,9 @@ from cardflow.sources import files
 from cardflow.sources.topics import MessageArchive
 from cardflow.transactions import Period, as_transactions
 
-# Parsing costs far more than scanning, and a Parquet row group goes to a single task. So a table of
-# raw text with less than the first size per core is dealt out in shares of at least the second.
-_SMALL_BYTES_PER_CORE = 16 << 20
+# Parsing costs far more than scanning, yet Spark gives a task at least 4 MB of Parquet. A table of
+# raw text that would leave half of the cores idle is therefore dealt out in smaller shares.
+_SMALL_BYTES_PER_CORE = 2 << 20
 _MIN_BYTES_PER_TASK = 64 << 10
 
 
@@ -25,7 +25,7 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reported_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part of the history that the cumulative reports for `PROCESS_DATE` cover."""
-    return history(spark, data_dir).where(Period.ending(PROCESS_DATE).contains())
+    return Period.ending(PROCESS_DATE).select(history(spark, data_dir))
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cardflow.functions.evaluation import computed_once
 from cardflow.functions.labels import present
 from cardflow.functions.times import moment, transaction_date
+from cardflow.schema import MONTH_COLUMN
 from cardflow.settings import DEFAULT_RATE, REPORT_START
 
 MODES = ("cumulative", "single-day")
@@ -41,6 +42,13 @@ class Period:
         last = date.fromisoformat(process_date) if isinstance(process_date, str) else process_date
         return cls(REPORT_START if mode == "cumulative" else last, last)
 
+    def select(self, transactions: DataFrame) -> DataFrame:
+        """The transactions of the period. Where they lie in monthly folders, others stay closed."""
+        selected = transactions.where(self.contains())
+        if MONTH_COLUMN not in transactions.columns:
+            return selected
+        return selected.where(F.col(MONTH_COLUMN).between(self.first.replace(day=1), self.last))
+
     def contains(self) -> Column:
         """The transaction is dated within the period.
 

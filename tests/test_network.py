@@ -98,6 +98,16 @@ def test_dense_core(spark, spread_out, payments):
     assert_same(rows(network.dense_core(transactions(spark, payments))), expected)
 
 
+def test_a_long_tail_leaves_the_core_but_a_long_bridge_stays(spark):
+    def loop(shop):
+        return [use(f"{shop} {card}", at) for card in "ab" for at in (shop, f"beside {shop}")]
+
+    bridge = chain("bridge", 40) + loop("bridge shop 000") + loop("bridge shop 040")
+    tail = chain("tail", 400) + [use("knot", "tail shop 000"), use("knot", "bridge shop 020")]
+    core = network.dense_core(transactions(spark, bridge + tail)).where("in_core")
+    assert rows(core.select("merchant_name")) == sorted({(row["merchant_name"],) for row in bridge})
+
+
 def test_exposure_hops(spark, spread_out, payments):
     shop_days, defrauded = defaultdict(set), {}
     for row in payments:

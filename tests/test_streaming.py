@@ -21,6 +21,7 @@ from cardflow.streaming.ingest import run_ingest
 from cardflow.streaming.job import launch, wait_for
 from cardflow.streaming.queries import history_to_messages, stream_fraud_scoring
 from cardflow.streaming.replay import run_replay
+from cardflow.transactions import Period
 from tests import awkward_data
 from tests.support import (
     assert_matches_sql,
@@ -134,6 +135,21 @@ def test_ingest_resumes_at_a_new_rate_without_repeating_or_repricing(spark, tmp_
     ]
 
 
+def test_a_store_by_month_opens_only_the_months_of_a_period(spark, tmp_path):
+    days = ["2003-02-28", "2003-03-02", "2003-03-03", "2003-02-31"]
+    sent = [payment(day) for day in days] + [payment(days[-1], is_fraud="Yes")]
+    deliver(tmp_path / "topic", [message(offset, fields) for offset, fields in enumerate(sent)])
+    store = TransactionStore(str(tmp_path), by_month=True)
+    run_ingest(spark, MessageArchive(str(tmp_path / "topic")), store, 26000, start="earliest")
+    stored = TransactionStore(str(tmp_path)).read(spark)
+    assert stored.count() == len(sent)
+    # Damage made up for the test: opening this file would now fail.
+    (february,) = (tmp_path / "data" / "month_start=2003-02-01").glob("*.parquet")
+    february.write_bytes(bytes(february.stat().st_size))
+    one_day = Period.ending("2003-03-03", "single-day").select(stored)
+    assert rows(one_day.select("msg_offset")) == [(2,)]
+
+
 def test_starting_at_latest_skips_the_backlog_only_once(spark, tmp_path):
     source, store = MessageArchive(str(tmp_path / "topic")), TransactionStore(str(tmp_path))
     for offsets in ([5, 6], [1, 8], [3, 10]):
