@@ -108,9 +108,10 @@ def match_refunds(transactions: DataFrame, within: int = 60 * DAY) -> DataFrame:
     charge = [*CARD, "merchant_name", "price"]
     payments = _merchant_payments(transactions).withColumn("price", F.abs("amount"))
     refunds = materialize(payments.where("amount < 0").select(*charge, "moment"), "refunds")
-    purchases = payments.where("amount > 0").select(*charge, "moment")
+    purchases = payments.where("amount > 0").select(*charge, "moment").distinct()
     refunded = lookup_join(purchases, refunds.select(charge).distinct(), charge, "left_semi")
-    matched = asof_join(refunds, materialize(refunded, "purchases"), charge, "moment", DAY)
+    refunded = materialize(refunded, "purchases")
+    matched = asof_join(refunds, refunded, charge, "moment", DAY, salted=True)
     purchase = F.when(F.col("moment") - F.col("mark.moment") <= within, F.col("mark.moment"))
     return matched.select(
         *CARD,
@@ -139,7 +140,7 @@ def card_testing(
     # A probe counts from the second after it.
     probes = events.where(is_probe).selectExpr(*CARD, "moment + 1 AS moment", "amount")
     return (
-        asof_join(events.where(is_large), probes, CARD, "moment", DAY)
+        asof_join(events.where(is_large), probes, CARD, "moment", DAY, salted=True)
         .where(F.col("moment") - F.col("mark.moment") < within)
         .select(
             *CARD,

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions.labels import fraud_rate, is_fraud, is_successful, present
-from cardflow.operators.joins import lookup_join
+from cardflow.operators.joins import lookup_join, salted_join
 from cardflow.operators.ranking import value_ranks
 from cardflow.operators.timeline import trailing_days
 from cardflow.reports.standard import tally
@@ -40,15 +40,14 @@ def rank_merchants(transactions: DataFrame) -> DataFrame:
 def compromise_points(transactions: DataFrame, days: int = 30, min_victims: int = 2) -> DataFrame:
     """Merchants at which `min_victims` cards paid in the `days` days before their first fraud."""
     dated = transactions.where(present(*CARD, "transaction_date"))
-    first_frauds = (
-        dated.where(is_fraud()).groupBy(CARD).agg(F.min("transaction_date").alias("first_fraud"))
-    )
+    fraud_date = F.when(is_fraud(), F.col("transaction_date"))
+    cards = dated.groupBy(CARD).agg(F.count("*").alias("n"), F.min(fraud_date).alias("first_fraud"))
     visits = dated.where(is_successful() & present("merchant_name")).select(
         *CARD, "merchant_name", "transaction_date"
     )
     shortly_before = F.datediff("first_fraud", "transaction_date").between(1, days)
     return (
-        lookup_join(visits, first_frauds, CARD, "left")
+        salted_join(visits, materialize(cards, "cards"), CARD, "n")
         .groupBy("merchant_name", *CARD)
         .agg(F.max(shortly_before).alias("is_victim"))
         .groupBy("merchant_name")

@@ -55,5 +55,5 @@ def with_anomaly_score(transactions: DataFrame) -> DataFrame:
         )
     )
     surprises = (f"ln(_rows - 1 + {PRIOR_ROWS}) - _evidence[_bins[{i}]]" for i in range(len(bins)))
-    scored = salted_join(rows, profiles, ["user"], "_rows")
+    scored = salted_join(rows, materialize(profiles, "profiles"), ["user"], "_rows")
     return scored.select(*transactions.columns, F.expr(" + ".join(surprises)).alias("score"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardflow.functions.labels import is_fraud, present
 from cardflow.models.traits import banded
-from cardflow.operators.joins import lookup_join
+from cardflow.operators.joins import ROWS_PER_SALT, salted_join
 
 FOLDS = 5
 
@@ -23,7 +23,10 @@ RECORD_SCHEMA = "merchant_name string, n bigint, frauds bigint"
 
 
 def merchant_records(labelled: DataFrame) -> DataFrame:
-    """One row per merchant with fraud: its rows `n` and its `frauds`, in all and in `folds`."""
+    """A merchant's rows `n` and its `frauds`, in all and for each of the `folds`.
+
+    Merchants without fraud are left out, unless they are so large that a join must salt them.
+    """
 
     def counts(among: Column) -> list[Column]:
         return [F.count_if(among).alias("n"), F.count_if(among & is_fraud()).alias("frauds")]
@@ -34,7 +37,7 @@ def merchant_records(labelled: DataFrame) -> DataFrame:
         .withColumn("fold", _fold())
         .groupBy("merchant_name")
         .agg(*counts(F.lit(True)), F.array(*folds).alias("folds"))
-        .where("frauds > 0")
+        .where(f"frauds > 0 OR n >= {ROWS_PER_SALT}")
     )
 
 
@@ -43,7 +46,7 @@ def with_merchant_record(rows: DataFrame, records: DataFrame, training: bool = F
 
     Set `training` for the rows from which `records` were made.
     """
-    joined = lookup_join(rows, records, ["merchant_name"], "left")
+    joined = salted_join(rows, records, ["merchant_name"], "n", "left")
     n, frauds = F.col("n"), F.col("frauds")
     if training:
         own = F.get("folds", _fold())

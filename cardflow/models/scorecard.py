@@ -14,6 +14,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardflow.functions.evaluation import computed_once
 from cardflow.functions.labels import is_fraud, is_labelled
 from cardflow.models.merchant_records import RECORD_SCHEMA, merchant_records, with_merchant_record
 from cardflow.models.traits import own_traits
@@ -43,7 +44,7 @@ class Weights:
 
 @dataclass(frozen=True)
 class Scorecard:
-    """A trained model: its few `weights`, and a table of the `merchants` that have had fraud."""
+    """A trained model: its few `weights`, and the table of the `merchants`' records."""
 
     weights: Weights
     merchants: DataFrame
@@ -155,7 +156,7 @@ def _fit(examples: DataFrame) -> Weights:
 def _with_traits(rows: DataFrame) -> DataFrame:
     traits = own_traits() | {"merchant": F.col("merchant_record")}
     values = F.struct(*(value.alias(trait) for trait, value in traits.items()))
-    return rows.withColumn("traits", values)
+    return rows.withColumn("traits", computed_once(values))
 
 
 def _trait_names(described: DataFrame) -> list[str]:

@@ -1,13 +1,18 @@
-"""Joins of many rows to a table with one row per key, where one key may hold most of the rows."""
+"""Joins of many rows to a table with one row per key, where one key may hold most of the rows.
+
+`lookup_join` is for rows that differ from each other, such as the result of an aggregation. Raw
+rows need `salted_join`: Spark judges skew by compressed bytes, and copies of a row compress to
+almost nothing.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.workspace import materialize
+from cardflow.functions.labels import present
 
-ROWS_PER_SALT = 100_000
+ROWS_PER_SALT = 25_000
 MAX_SALTS = 65_536
 MAX_SALTED_KEYS = 10_000
 
@@ -47,19 +52,21 @@ def salted_join(
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Join rows to a per-key summary of them, spreading each key in proportion to its size.
+    """Join rows to a stored summary of them, spreading each key in proportion to its size.
 
     `row_count` names the summary's count of rows. A key gets one salt, and one copy of its
     summary, for every `rows_per_salt` rows, so ordinary keys cost nothing extra. A row's salt
     comes from its input partition: exact copies spread too, and a retried task salts alike.
-    Only the `MAX_SALTED_KEYS` largest keys are broadcast; the rest match on salt 0.
+    Only the `MAX_SALTED_KEYS` largest keys are broadcast; the rest match on salt 0. Rows with a
+    null key match nothing and are spread freely.
     """
     salts = F.expr(f"int(least(1 + `{row_count}` div {rows_per_salt}, {MAX_SALTS}))")
-    summary = materialize(summary.withColumn("_salts", salts), "summary")
+    summary = summary.withColumn("_salts", salts)
     hot = summary.where("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(MAX_SALTED_KEYS)
+    own_salts = F.coalesce("_salts", F.when(present(*keys), 1).otherwise(MAX_SALTS))
     salted = (
         rows.join(F.broadcast(hot.select(*keys, "_salts")), list(keys), "left")
-        .withColumn("_salt", F.expr("spark_partition_id() % coalesce(_salts, 1)"))
+        .withColumn("_salt", F.spark_partition_id() % own_salts)
         .drop("_salts")
     )
     copies = summary.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))")).drop("_salts")

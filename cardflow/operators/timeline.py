@@ -11,8 +11,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cardflow.functions.aggregates import sums
+from cardflow.functions.labels import present
 from cardflow.functions.times import each_day, slot
-from cardflow.operators.joins import lookup_join
+from cardflow.operators.joins import lookup_join, salted_join
+from cardflow.workspace import materialize
 
 LOOKBACKS_PER_BLOCK = 16
 MAX_LISTED_DAYS = 2000
@@ -103,36 +106,45 @@ def with_session(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
 
 
 def asof_join(
-    rows: DataFrame, marks: DataFrame, keys: Sequence[str], instant: str, block_width: int
+    rows: DataFrame,
+    marks: DataFrame,
+    keys: Sequence[str],
+    instant: str,
+    block_width: int,
+    salted: bool = False,
 ) -> DataFrame:
     """Add `mark`: the key's latest row of `marks` at or before the row's instant, else null.
 
     `mark` is a struct of the instant and the other non-key columns of `marks`. Among marks at one
     instant the greatest wins, comparing those columns in order. Keys and instants must not be
-    null. Distinct instants are answered within blocks of `block_width`, and a second window, over
-    one row per block, hands each block the last mark before it. No pairs of rows are formed.
+    null. Each distinct key and instant is answered once, so no pairs of rows are formed. Set
+    `salted` if `rows` can hold many copies of a row; the answers are then stored on the way.
     """
     at = [*keys, instant]
     details = [column for column in marks.columns if column not in at]
     winners = marks.groupBy(at).agg(F.max(F.struct(instant, *details)).alias("mark"))
-    questions = rows.select(at).distinct().withColumn("asked", F.lit(True))
-    events = winners.withColumn("asked", F.lit(False)).unionByName(questions, True)
-    events = events.withColumn("block", slot(instant, block_width))
+    questions = rows.groupBy(at).agg(F.count("*").alias("_askers"))
+    events = winners.unionByName(questions, allowMissingColumns=True)
+    answers = _carry_marks(events, keys, instant, block_width).where("_askers > 0")
+    if salted:
+        return salted_join(rows, materialize(answers, "answers"), at, "_askers").drop("_askers")
+    return lookup_join(rows, answers.drop("_askers").where(present("mark")), at, "left")
 
-    blocks = events.groupBy(*keys, "block").agg(
-        F.max("mark").alias("mark"), F.max("asked").alias("asked")
-    )
+
+def _carry_marks(events: DataFrame, keys: Sequence[str], instant: str, width: int) -> DataFrame:
+    """Set each event's `mark` to the latest one so far on its key's timeline.
+
+    One window runs within blocks of time. Another, over one row per block, hands each block the
+    last mark before it as an extra event.
+    """
+    events = events.withColumn("block", slot(instant, width))
+    blocks = events.groupBy(*keys, "block").agg(F.max("mark").alias("mark"), *sums("_askers"))
     before = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     inherited = (
         blocks.withColumn("mark", F.max("mark").over(before))
-        .where("asked AND mark IS NOT NULL")
-        .withColumns({instant: F.col("mark")[instant], "asked": F.lit(False)})
+        .where("_askers > 0 AND mark IS NOT NULL")
+        .select(*keys, "block", "mark", F.col("mark")[instant].alias(instant))
     )
-
     so_far = Window.partitionBy(*keys, "block").orderBy(instant)
-    answers = (
-        events.unionByName(inherited)
-        .withColumn("mark", F.max("mark").over(so_far))
-        .where("asked AND mark IS NOT NULL")
-    )
-    return lookup_join(rows, answers.select(*at, "mark"), at, "left")
+    complete = events.unionByName(inherited, allowMissingColumns=True)
+    return complete.withColumn("mark", F.max("mark").over(so_far)).drop("block")

@@ -41,7 +41,7 @@ def daily_rates(replies: DataFrame) -> DataFrame:
 def at_dated_rate(transactions: DataFrame, replies: DataFrame) -> DataFrame:
     """Price each clean transaction at the latest usable reply at or before its moment."""
     payments = timed(transactions.where(is_clean())).select("user", "card", "moment", "amount")
-    return _with_known_rate(payments, replies).select(
+    return _with_known_rate(payments, replies, salted=True).select(
         "user",
         "card",
         F.timestamp_seconds("moment").alias("occurred_at"),
@@ -94,10 +94,10 @@ def fallback_errors(replies: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def _with_known_rate(rows: DataFrame, replies: DataFrame) -> DataFrame:
+def _with_known_rate(rows: DataFrame, replies: DataFrame, salted: bool = False) -> DataFrame:
     """Add the `lookup_id` and `rate` known at each row's `moment`, or else the default rate."""
     rate = F.coalesce("mark.rate", F.lit(DEFAULT_RATE)).alias("rate")
-    joined = asof_join(rows, _quotes(replies), [], "moment", DAY)
+    joined = asof_join(rows, _quotes(replies), [], "moment", DAY, salted)
     return joined.select(*rows.columns, "mark.lookup_id", rate)
 
 

@@ -38,7 +38,8 @@ def with_rolling_count(transactions: DataFrame, days: int = HIGH_VOLUME_DAYS) ->
     )
     in_span = F.sum("payment_count").over(trailing_days(["user"], days))
     counts = daily.select(*user_day, "row_count", in_span.alias("transactions_in_7d"))
-    return salted_join(rows, counts, user_day, "row_count").select(*columns, "transactions_in_7d")
+    counted = salted_join(rows, materialize(counts, "weekly-counts"), user_day, "row_count")
+    return counted.select(*columns, "transactions_in_7d")
 
 
 def high_volume_periods(

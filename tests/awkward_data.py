@@ -36,6 +36,7 @@ def tables(seed=7):
     history += _victims()
     feed = _events(rng, datetime(2004, 1, 17), 25) + _events(rng, datetime(2004, 2, 27), 25)
     resent = [fields | {"is_fraud": rng.choice(["No", "Yes"])} for fields in history[::40]]
+    history += _trial_charges()
     return {
         "card_transactions": [{f.history_name: row[f.name] for f in FIELDS} for row in history],
         "topic_messages": _messages(rng, feed + [(datetime(2004, 1, 15), f) for f in resent]),
@@ -82,6 +83,17 @@ def _victims():
     ]
 
 
+def _trial_charges():
+    """Cards with tiny charges, and a large one from just before them to just over a day after."""
+    start = datetime(2003, 6, 10, 23, 59, 59)
+    probes = [{"amount": 1.0}, {"amount": 1.5}, {"amount": 2.0, "errors": ""}, {"amount": 2.01}]
+    return [
+        payment(str(start + timedelta(seconds=delay)), user="tried", card=str(wait), **changes)
+        for wait in (-1, 0, 1, DAY, DAY + 1)
+        for delay, changes in [*((0, probe) for probe in probes), (wait, {"amount": 900.0})]
+    ]
+
+
 def _fields(rng):
     cards = [("417", "0")] * 3 + [("417", "1"), ("41", "70"), ("", ""), ("2", None)]
     user, card = rng.choice(cards)

@@ -66,6 +66,13 @@ def test_salting_spreads_listed_keys_and_loses_no_row(skewed, monkeypatch, liste
     assert (tasks > 1) == (listed_keys > 0)
 
 
+def test_salting_spreads_null_keys(spark):
+    unnamed = spark.range(0, 1200, numPartitions=12).selectExpr("nullif(id * 0, 0) AS key")
+    joined = salted_join(unnamed, frame(spark, "key n", [(1, 1)]), ["key"], "n", "left")
+    per_task = rows(joined.groupBy(F.spark_partition_id()).count().select("count"))
+    assert len(per_task) > 1 and sum(n for (n,) in per_task) == 1200
+
+
 def test_running_totals_carry_across_slices(spark, rng):
     data = [(hot_key(rng), position, rng.randrange(9)) for position in range(500)]
     result = with_running_totals(frame(spark, "g o w", data), [F.desc("o")], ["w"], ["g"])
@@ -93,12 +100,13 @@ def test_exact_quantiles(spark, rng, count):
     assert_same(rows(result), expected)
 
 
-@pytest.mark.parametrize("block_width", [1, 7, 1000])
-def test_asof_join_whatever_the_block_width(spark, rng, block_width):
+@pytest.mark.parametrize("salted", [False, True])
+@pytest.mark.parametrize("width", [1, 7, 1000])
+def test_asof_join_whatever_the_block_width(spark, rng, width, salted):
     questions = [(hot_key(rng), rng.randrange(-60, 60)) for _ in range(300)]
     marks = [(hot_key(rng), rng.randrange(-50, 50), rng.randrange(99)) for _ in range(60)]
     joined = timeline.asof_join(
-        frame(spark, "k t", questions), frame(spark, "k t v", marks), ["k"], "t", block_width
+        frame(spark, "k t", questions), frame(spark, "k t v", marks), ["k"], "t", width, salted
     )
     expected = [
         (k, t, *max((m[1:] for m in marks if m[0] == k and m[1] <= t), default=(None, None)))
