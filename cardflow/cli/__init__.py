@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 
 from cardflow.cli.commands import COMMANDS
-from cardflow.cli.options import OPTIONS
+from cardflow.cli.options import OPTIONS, setting
 from cardflow.session import build_session
 from cardflow.workspace import remove_scratch
 
@@ -15,7 +15,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cardflow").setLevel(logging.INFO)
-    spark = build_session(f"cardflow {arguments.command}", hive=arguments.hive)
+    spark = build_session(f"cardflow {arguments.command}", arguments.hive, dict(arguments.conf))
     try:
         arguments.run(spark, arguments)
     finally:
@@ -27,6 +27,7 @@ def parser() -> argparse.ArgumentParser:
     """The parser. A parsed command is run with `arguments.run(spark, arguments)`."""
     root = argparse.ArgumentParser(prog="cardflow", description=__doc__)
     root.add_argument("--hive", action="store_true", help="publish in the Hive metastore")
+    root.add_argument("--conf", action="append", default=[], type=setting, help="Spark KEY=VALUE")
     commands = root.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (run, options) in COMMANDS.items():
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

@@ -13,6 +13,7 @@ from cardflow.plans.compaction import compact_by_month
 from cardflow.plans.daily import run_daily
 from cardflow.plans.end_to_end import run_all
 from cardflow.plans.exports import export_clean, export_reports
+from cardflow.plans.incremental import advance_reports
 from cardflow.quality.intake import validate_files
 from cardflow.rates.lookups import current_rate
 from cardflow.reports.standard import REPORT_KEYS
@@ -81,6 +82,13 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
         export_reports(spark, catalog.published(REPORT_KEYS), args.export)
 
 
+@_command("advance", "--store", "--progress", *_PUBLISHING)
+def _advance(spark: SparkSession, args: Namespace) -> None:
+    """Publish the six cumulative reports, reading only the days since the last run."""
+    reports = advance_reports(_stored(spark, args), args.progress, args.date)
+    ReportCatalog(spark, args.reports, args.database).publish(reports)
+
+
 @_command("backfill", "--store", "--report", "--since", "--date", "--output")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Write a cumulative report for every process date of a range to a history table."""

@@ -47,6 +47,12 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def setting(text: str) -> tuple[str, str]:
+    """Parse 'KEY=VALUE'."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def destination(address: str) -> Destination:
     """Parse 'kafka://SERVERS/TOPIC' or 'json:FOLDER'."""
     kind, _, location = address.partition(":")
@@ -72,7 +78,7 @@ OPTIONS = {
     "--store": {"required": True, "help": "folder that holds the clean and fraud folders"},
     "--by-month": {"action": "store_true", "help": "a subfolder per month; same for every run"},
     "--output": {"required": True, "help": "folder to write to"},
-    "--progress": {"required": True, "help": "folder that records what has been sent"},
+    "--progress": {"required": True, "help": "folder that records what earlier runs have done"},
     "--reports": {"required": True, "help": "folder of the report tables"},
     "--model": {"required": True, "help": "folder of the fraud model and the users' habits"},
     "--topic": {

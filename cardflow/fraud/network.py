@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.fraud.hot_spots import wilson_lower_bound
@@ -63,8 +63,15 @@ def exposure_hops(transactions: DataFrame, max_cards: int = 10) -> DataFrame:
         .select("holder", F.struct("merchant_name", "transaction_date").alias("shop_day"))
         .distinct()
     )
-    quiet = visits.groupBy("shop_day").count().where(F.col("count").between(2, max_cards))
-    meetings = lookup_join(visits, quiet.select("shop_day"), ["shop_day"], "left_semi")
+    # One card too many tells that a shop was busy, and Spark drops the rest before the shuffle.
+    shop_day = Window.partitionBy("shop_day")
+    meetings = (
+        visits.withColumn("position", F.row_number().over(shop_day.orderBy("holder")))
+        .where(F.col("position") <= max_cards + 1)
+        .withColumn("cards", F.count("*").over(shop_day))
+        .where(F.col("cards").between(2, max_cards))
+        .select("holder", "shop_day")
+    )
     distances = graph.hops_from(cards.where("fraud"), meetings, "holder", "shop_day")
     return cards.join(distances, "holder", "left").select("holder.*", "hops")
 

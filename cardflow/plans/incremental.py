@@ -1,40 +1,85 @@
-"""Cumulative per-user figures that are advanced one day at a time."""
+"""Cumulative reports that are advanced one day at a time instead of rereading the history.
 
+A day is read once. Merge it when its late rows have arrived, or load a new table now and then.
+"""
+
+from abc import ABC, abstractmethod
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.reports.standard import user_days, user_figures
+from cardflow.concurrency import for_each
+from cardflow.functions.aggregates import sums
+from cardflow.operators.joins import lookup_join
+from cardflow.reports import standard
 from cardflow.settings import HIGH_VOLUME_DAYS
 from cardflow.sources.batch_tables import KeyedTable
 from cardflow.transactions import Period
 
 
-class UserFigures:
-    """A stored table of each user's errors, frauds and busiest week.
+class CumulativeTable(ABC):
+    """Stored figures per key, which each day's transactions update or extend."""
 
-    Each row also keeps the payment counts of the user's last week. That is all a later day needs
-    in order to extend the seven-day count, so a daily run never goes back to old transactions.
-    """
+    keys: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, ["user"])
+        self._table = KeyedTable(spark, path, self.keys)
 
     def load(self, transactions: DataFrame, through: date) -> None:
         """Start the table from the transactions of the cumulative period ending on `through`."""
-        daily = user_days(Period.ending(through).select(transactions))
-        is_recent = F.col("transaction_date") > through - timedelta(HIGH_VOLUME_DAYS)
-        last_week = F.collect_list(F.when(is_recent, F.struct("transaction_date", "payment_count")))
-        figures = user_figures(daily, HIGH_VOLUME_DAYS, last_week.alias("last_week"))
-        self._table.apply(figures.withColumn("updated_on", F.lit(through)), through.toordinal())
+        figures = self._initial(Period.ending(through).select(transactions), through)
+        self._table.apply(figures, through.toordinal())
 
     def merge_day(self, transactions: DataFrame, day: date) -> None:
         """Add the transactions of `day`. A day merged before is skipped; new days must ascend."""
-        if day.toordinal() in self._table.batches():
+        if day.toordinal() not in self._table.batches():
+            changed = self._changed(Period(day, day).select(transactions), self._table.read())
+            self._table.apply(changed, day.toordinal())
+
+    def advance(self, transactions: DataFrame, through: date) -> None:
+        """Bring the table up to `through`: load it if it is new, else merge each missing day."""
+        if not (merged := self._table.batches()):
+            self.load(transactions, through)
             return
-        today = user_days(Period(day, day).select(transactions))
-        known = self._table.read().select("user", F.struct("*").alias("known"))
+        last = date.fromordinal(merged[-1])
+        if through < last:
+            raise ValueError(f"{self._table.path} already reaches {last}, past {through}")
+        for days in range(1, (through - last).days + 1):
+            self.merge_day(transactions, last + timedelta(days))
+
+    @abstractmethod
+    def _initial(self, transactions: DataFrame, through: date) -> DataFrame:
+        """The table's rows for all transactions up to `through`."""
+
+    @abstractmethod
+    def _changed(self, one_day: DataFrame, stored: DataFrame) -> DataFrame:
+        """The new rows of the keys that one day's transactions touch."""
+
+
+class UserFigures(CumulativeTable):
+    """Each user's errors, frauds and busiest week.
+
+    Each row also keeps the payment counts of the user's last week. That is all a later day needs
+    in order to extend the seven-day count, so a daily run never goes back to old transactions.
+    """
+
+    keys = ("user",)
+
+    def read(self) -> DataFrame:
+        """The current figures, and the day on which each user's row last changed."""
+        return self._table.read().select(
+            "user", "error_count", "fraud_count", "current_transactions_7d", "updated_on"
+        )
+
+    def _initial(self, transactions: DataFrame, through: date) -> DataFrame:
+        is_recent = F.col("transaction_date") > through - timedelta(HIGH_VOLUME_DAYS)
+        last_week = F.collect_list(F.when(is_recent, F.struct("transaction_date", "payment_count")))
+        daily = standard.user_days(transactions)
+        figures = standard.user_figures(daily, HIGH_VOLUME_DAYS, last_week.alias("last_week"))
+        return figures.withColumn("updated_on", F.lit(through))
+
+    def _changed(self, one_day: DataFrame, stored: DataFrame) -> DataFrame:
         last_week = F.expr(f"""
             filter(
                 array_append(
@@ -43,8 +88,9 @@ class UserFigures:
                 entry -> datediff(transaction_date, entry.transaction_date) < {HIGH_VOLUME_DAYS}
             )
         """)
-        changed = (
-            today.join(known, "user", "left")
+        return (
+            standard.user_days(one_day)
+            .join(stored.select("user", F.struct("*").alias("known")), "user", "left")
             .withColumn("last_week", last_week)
             .withColumn("week", F.expr("aggregate(last_week.payment_count, 0L, (a, b) -> a + b)"))
             .selectExpr(
@@ -56,10 +102,29 @@ class UserFigures:
                 "transaction_date AS updated_on",
             )
         )
-        self._table.apply(changed, day.toordinal())
+
+
+class ReportTallies(CumulativeTable):
+    """The tallies per outlet and per hour of the week that the other five reports are made of."""
+
+    keys = (*standard.OUTLET, *standard.CLOCK)
 
     def read(self) -> DataFrame:
-        """The current figures, and the day on which each user's row last changed."""
-        return self._table.read().select(
-            "user", "error_count", "fraud_count", "current_transactions_7d", "updated_on"
-        )
+        """The current tallies."""
+        return self._table.read().drop("_batch")
+
+    def _initial(self, transactions: DataFrame, through: date) -> DataFrame:
+        return standard.shared_tallies(transactions)
+
+    def _changed(self, one_day: DataFrame, stored: DataFrame) -> DataFrame:
+        added = standard.shared_tallies(one_day)
+        known = lookup_join(stored.drop("_batch"), added, self.keys, "left_semi", nulls_match=True)
+        return added.unionByName(known).groupBy(*self.keys).agg(*sums(*standard.FIGURES))
+
+
+def advance_reports(transactions: DataFrame, folder: str, through: date) -> dict[str, DataFrame]:
+    """Bring the tables in `folder` up to a process date, and return its six cumulative reports."""
+    spark = transactions.sparkSession
+    users, tallies = UserFigures(spark, f"{folder}/users"), ReportTallies(spark, f"{folder}/tally")
+    for_each(spark, [users, tallies], lambda table: table.advance(transactions, through))
+    return {"user": standard.user_flags(users.read()), **standard.from_tallies(tallies.read())}

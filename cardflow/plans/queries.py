@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.plans.backfill import backfill
-from cardflow.plans.daily import control_totals, run_daily
+from cardflow.plans.daily import control_totals, run_daily, stacked
 from cardflow.plans.exports import export_reports
 from cardflow.plans.history_merge import HistoryTable
-from cardflow.plans.incremental import UserFigures
+from cardflow.plans.incremental import UserFigures, advance_reports
 from cardflow.plans.restatement import DailyTotals, restatements
 from cardflow.reports.standard import REPORT_KEYS, all_reports
 from cardflow.schema import with_history_names
@@ -70,12 +70,18 @@ def incremental_user_report(spark: SparkSession, data_dir: str, daily_runs: int
     transactions = history(spark, data_dir)
     figures = UserFigures(spark, new_folder(spark, "user-figures"))
     figures.load(transactions, PROCESS_DATE - timedelta(daily_runs))
-    for days_left in reversed(range(daily_runs)):
-        figures.merge_day(transactions, PROCESS_DATE - timedelta(days_left))
+    figures.advance(transactions, PROCESS_DATE)
     figures.merge_day(transactions, PROCESS_DATE)
     return with_history_names(figures.read())
 
 
+def incremental_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six cumulative reports, reached from the day before by reading only the last day."""
+    transactions, folder = history(spark, data_dir), new_folder(spark, "cumulative")
+    advance_reports(transactions, folder, PROCESS_DATE - timedelta(1))
+    return stacked(advance_reports(transactions, folder, PROCESS_DATE))
+
+
 def restate_late_days(
     spark: SparkSession, data_dir: str, first_publication: datetime = FIRST_PUBLICATION
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from cardflow.functions.labels import present
 from cardflow.sources import csv_files
 from cardflow.sources.messages import decode
 from cardflow.transactions import as_transactions
+from cardflow.workspace import materialize
 
 _DATED_IDENTITY = ["transaction_date", "user", "card", "time", "amount", "merchant_name"]
 
@@ -14,19 +15,24 @@ _DATED_IDENTITY = ["transaction_date", "user", "card", "time", "amount", "mercha
 def validate_files(lines: DataFrame, quarantine: str) -> DataFrame:
     """Count each file's lines by verdict, and replace `quarantine` with the rejected lines.
 
-    Accepted lines that will reach no report or no total are counted as well.
+    Accepted lines that will reach no report or no total are counted as well. Lines are parsed
+    once, into a narrow table that keeps the text of the rejected ones only.
     """
-    parsed = as_transactions(csv_files.parse(lines))
-    rejected = parsed.where("verdict IN ('bad_shape', 'bad_number')")
-    reasons = rejected.select(*lines.columns, F.col("verdict").alias("reason"))
-    reasons.hint("rebalance").write.parquet(quarantine, mode="overwrite")
-
-    counted = {f"{verdict}_count": f"verdict = '{verdict}'" for verdict in csv_files.VERDICTS}
-    counted["bad_date_count"] = "verdict = 'accepted' AND transaction_date IS NULL"
-    counted["no_amount_count"] = "verdict = 'accepted' AND amount IS NULL"
-    return parsed.groupBy("file_name").agg(
+    is_rejected = F.col("verdict").isin("bad_shape", "bad_number")
+    judged = as_transactions(csv_files.parse(lines)).select(
+        "file_name",
+        "verdict",
+        F.expr("verdict = 'accepted' AND transaction_date IS NULL AS bad_date"),
+        F.expr("verdict = 'accepted' AND amount IS NULL AS no_amount"),
+        F.when(is_rejected, F.struct(*lines.columns)).alias("line"),
+    )
+    judged = materialize(judged, "verdicts")
+    rejected = judged.where(is_rejected).select("line.*", F.col("verdict").alias("reason"))
+    rejected.hint("rebalance").write.parquet(quarantine, mode="overwrite")
+    return judged.groupBy("file_name").agg(
         F.count("*").alias("line_count"),
-        *(F.count_if(F.expr(condition)).alias(name) for name, condition in counted.items()),
+        *(F.count_if(F.col("verdict") == v).alias(f"{v}_count") for v in csv_files.VERDICTS),
+        *(F.count_if(fault).alias(f"{fault}_count") for fault in ("bad_date", "no_amount")),
     )
 
 

@@ -15,7 +15,7 @@ LEGAL_FORMS = ("co", "company", "corp", "corporation", "inc", "jsc", "limited",
 # Shorter names differ by one letter too easily for that to count as a typing error.
 MIN_TYPO_LENGTH = 8
 
-_OUTLET = r"(?s)(?:#\s*|\s(?:no\.?|store|branch)\s*)[0-9]+.*"
+_OUTLET = r"(?s)(?:#\s*|\s(?:no\.?|store|branch)\s*)([0-9]+).*"
 _LEGAL_ENDING = rf"(?: (?:and )?(?:{'|'.join(LEGAL_FORMS)}))+\z"
 
 
@@ -42,7 +42,7 @@ def resolve_businesses(transactions: DataFrame) -> DataFrame:
     A name is reduced to its *stem*: no accents, case or punctuation, no store number or text after
     it, no trailing city and no legal form. Names with one stem and one usual category are one
     business, wherever they trade. Stems that become equal by dropping a letter from either or both
-    are joined as typing errors, but only if category and usual city agree as well.
+    are joined as typing errors, but only if category, usual city and store number agree as well.
 
     Columns: `merchant_name`, `business_name`, `match` ('self', 'same_stem' or 'similar_stem'),
     `row_count`, and the business's `name_count` and `business_row_count`.
@@ -67,7 +67,7 @@ def resolve_businesses(transactions: DataFrame) -> DataFrame:
 
 
 def _stemmed_names(transactions: DataFrame) -> DataFrame:
-    """One row per name: its `row_count`, `stem`, and usual `category` and `city`."""
+    """One row per name: its `row_count`, `stem`, `store_number`, usual `category` and `city`."""
     names = (
         transactions.where(present("merchant_name"))
         .groupBy("merchant_name", "mcc", "merchant_city")
@@ -84,7 +84,8 @@ def _stemmed_names(transactions: DataFrame) -> DataFrame:
         "if(endswith(stem, ' ' || city), left(stem, length(stem) - length(city) - 1), stem)"
     )
     return (
-        folded.withColumn("stem", _words(F.regexp_replace("stem", _OUTLET, "")))
+        folded.withColumn("store_number", F.regexp_extract("stem", _OUTLET, 1))
+        .withColumn("stem", _words(F.regexp_replace("stem", _OUTLET, "")))
         .withColumn("stem", F.regexp_replace(without_city, _LEGAL_ENDING, ""))
         .withColumn("stem", F.expr("if(stem = '', merchant_name, stem)"))
     )
@@ -97,19 +98,21 @@ def _evidence(names: DataFrame) -> DataFrame:
     categorized = lookup_join(names, usual, ["stem"]).withColumn(
         "category", F.coalesce("category", "usual_category")
     )
-    shortened = "xxhash64(left(stem, i) || substring(stem, i + 2))"
-    return categorized.selectExpr(
-        "merchant_name",
-        f"""explode(concat(
-            array(named_struct('category', category, 'scope', stem, 'shortened', bigint(NULL))),
-            if(length(stem) >= {MIN_TYPO_LENGTH} AND city IS NOT NULL AND stem NOT RLIKE '[0-9]',
-               transform(
-                   sequence(0, length(stem)),
-                   i -> named_struct('category', category, 'scope', city, 'shortened', {shortened})
-               ),
-               array())
-        )) AS evidence""",
+    same_stem = categorized.select("merchant_name", _evidence_of("category", "stem"))
+
+    # The last position lies beyond the stem, and so leaves it whole.
+    shortened = F.expr("xxhash64(left(stem, i) || substring(stem, i + 2))").alias("shortened")
+    similar_stem = (
+        categorized.where(f"length(stem) >= {MIN_TYPO_LENGTH} AND stem NOT RLIKE '[0-9]'")
+        .where(present("city"))
+        .withColumn("i", F.expr("explode(sequence(0, length(stem)))"))
+        .select("merchant_name", _evidence_of("category", "city", "store_number", shortened))
     )
+    return same_stem.unionByName(similar_stem)
+
+
+def _evidence_of(*facts: Column | str) -> Column:
+    return F.to_json(F.struct(*facts)).alias("evidence")
 
 
 def _commonest(value: str) -> Column:

@@ -37,7 +37,7 @@ def label_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed ingested into a new store, and its lost, repeated and stray rows per folder."""
     store = TransactionStore(new_folder(spark, "store"))
-    run_ingest(spark, topic(spark, data_dir), store, DEFAULT_RATE, start="earliest")
+    run_ingest(spark, topic(data_dir), store, DEFAULT_RATE, start="earliest")
     return feed.audit_store(messages(spark, data_dir), store.read(spark))
 
 

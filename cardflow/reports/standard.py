@@ -37,6 +37,9 @@ REPORT_KEYS = {
     "day_of_week": "day_of_week",
 }
 
+OUTLET = ["merchant_name", "merchant_city", "merchant_state"]
+CLOCK = ["day_of_week", "hour"]
+
 # `fraud_count` counts fraud rows whatever their errors; the others describe the successful rows.
 FIGURES = ("transaction_count", "sum_amount", "fraud_count", "count_big_amount")
 
@@ -46,19 +49,30 @@ USER_FLAGS = ("is_high_volume_7d", "error_beyond_avg", "fraud_beyond_avg")
 def all_reports(transactions: DataFrame, threshold: float = BIG_AMOUNT_VND) -> dict[str, DataFrame]:
     """The six reports by name. `threshold` is the VND amount above which a payment is large.
 
-    Together they scan the transactions twice. One scan is the user report's. The other runs now
-    and stores tallies per outlet and per hour of the week, from which the other five are summed.
+    Together they scan the transactions twice: once for the user report, and once, right away, for
+    the `shared_tallies` of the other five.
     """
-    outlet, clock = ["merchant_name", "merchant_city", "merchant_state"], ["day_of_week", "hour"]
-    keyed = with_report_keys(transactions.where(is_successful_or_fraud()))
-    grouped = keyed.groupingSets([outlet, clock], *outlet, *clock)
-    tallies = materialize(grouped.agg(*_figures(threshold)), "tallies")
+    tallies = materialize(shared_tallies(transactions, threshold), "tallies")
+    return {"user": by_user(transactions), **from_tallies(tallies)}
+
+
+def shared_tallies(transactions: DataFrame, threshold: float = BIG_AMOUNT_VND) -> DataFrame:
+    """The `FIGURES` per `OUTLET` and, in rows of their own, per `CLOCK` position."""
+    return (
+        with_report_keys(transactions.where(is_successful_or_fraud()))
+        .groupingSets([OUTLET, CLOCK], *OUTLET, *CLOCK)
+        .agg(*_figures(threshold))
+        .dropna("all", subset=[*OUTLET, *CLOCK])
+    )
+
+
+def from_tallies(tallies: DataFrame) -> dict[str, DataFrame]:
+    """The five reports that can be summed up from `shared_tallies`."""
 
     def summed_by(key: str) -> DataFrame:
         return as_report(tallies.where(present(key)).groupBy(key).agg(*sums(*FIGURES)), key)
 
     return {
-        "user": by_user(transactions),
         "hour": summed_by("hour").drop("sum_amount"),
         "merchant": summed_by("merchant_name"),
         "city": summed_by("merchant_city"),

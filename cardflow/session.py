@@ -12,6 +12,11 @@ DEFAULTS = {
     # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot key from
     # the skew-join rule. This keeps the size of outsized blocks exact.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A live report has state for every merchant. RocksDB keeps it on disk instead of the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

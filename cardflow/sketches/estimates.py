@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.functions.labels import is_labelled, is_successful, present
@@ -60,13 +60,14 @@ def heavy_hitters(transactions: DataFrame, share: float = 0.005) -> DataFrame:
         rows.freqItems(dimensions, share / 2)
         .toDF(*dimensions)
         .unpivot([], dimensions, "dimension", "items")
-        .select("dimension", F.explode("items").alias("item"))
+        .select("dimension", F.explode("items").alias("item"), F.lit(True).alias("is_candidate"))
     )
+    # All other items are counted together under null, so that a dimension's counts add up.
     return (
         rows.unpivot([], dimensions, "dimension", "item")
-        .join(F.broadcast(candidates), ["dimension", "item"], "left_semi")
-        .groupBy("dimension", "item")
+        .join(F.broadcast(candidates), ["dimension", "item"], "left")
+        .groupBy("dimension", F.when(F.col("is_candidate"), F.col("item")).alias("item"))
         .agg(F.count("*").alias("count_estimate"))
-        .withColumn("total_count", rows.agg(F.count("*")).scalar())
-        .where(F.col("count_estimate") / F.col("total_count") >= share)
+        .withColumn("total_count", F.sum("count_estimate").over(Window.partitionBy("dimension")))
+        .where(present("item") & (F.col("count_estimate") / F.col("total_count") >= share))
     )

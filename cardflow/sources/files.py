@@ -1,5 +1,7 @@
 """The few file-system calls that DataFrames lack, for any storage that Hadoop can reach."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -72,32 +74,25 @@ def join_parts(spark: SparkSession, first_line: str, folder: str, target: str) -
     The file is put together inside `folder`, so `target` appears only once it is complete.
     """
     file_system, joined = resolve(spark, f"{folder}/joined")
-    names = [name for name in names_in(spark, folder) if name.startswith("part-")]
+    names = ["first-line", *(name for name in names_in(spark, folder) if name.startswith("part-"))]
     paths = [resolve(spark, f"{folder}/{name}")[1] for name in names]
+    with closing(file_system.create(paths[0])) as output:
+        output.write(f"{first_line}\n".encode())
     parts = [path for path in paths if file_system.getFileStatus(path).getLen() > 0]
-    relink = joins_without_copying(spark, folder)
 
-    output = file_system.create(joined, False, _COPY_BUFFER_BYTES)
-    try:
-        output.write(f"{first_line}\n".encode())
-        if not relink:
-            for part in parts:
-                _copy(spark, file_system.open(part, _COPY_BUFFER_BYTES), output)
-    finally:
-        output.close()
-    if relink and parts:
+    if joins_without_copying(spark, folder):
+        file_system.createNewFile(joined)
         file_system.concat(joined, _path_array(spark, parts))
+    else:
+        copy = spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+        with closing(file_system.create(joined)) as output:
+            for part in parts:
+                with closing(file_system.open(part)) as source:
+                    copy(source, output, _COPY_BUFFER_BYTES)
     if not file_system.rename(joined, resolve(spark, target)[1]):
         raise OSError(f"could not create {target}")
 
 
-def _copy(spark: SparkSession, source: JavaObject, output: JavaObject) -> None:
-    try:
-        spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, output, _COPY_BUFFER_BYTES)
-    finally:
-        source.close()
-
-
 def _path_array(spark: SparkSession, paths: list[JavaObject]) -> JavaObject:
     array = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(paths))
     for index, path in enumerate(paths):

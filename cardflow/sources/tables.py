@@ -10,8 +10,8 @@ from cardflow.sources import files
 from cardflow.sources.topics import MessageArchive
 from cardflow.transactions import Period, as_transactions
 
-# Parsing costs far more than scanning, yet Spark gives a task at least 4 MB of Parquet. A table of
-# raw text that would leave half of the cores idle is therefore dealt out in smaller shares.
+# Pages compress very well and are slow to parse, yet Spark gives a task at least 4 MB of Parquet.
+# A table that would leave half of the cores idle is therefore dealt out in smaller shares.
 _SMALL_BYTES_PER_CORE = 2 << 20
 _MIN_BYTES_PER_TASK = 64 << 10
 
@@ -30,19 +30,18 @@ def reported_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived feed: `msg_offset`, `arrived_at` and the raw `payload`."""
-    return _read_for_parsing(spark, data_dir, "topic_messages", schema.TOPIC_SCHEMA)
+    return _read(spark, data_dir, "topic_messages", schema.TOPIC_SCHEMA)
 
 
-def topic(spark: SparkSession, data_dir: str) -> MessageArchive:
+def topic(data_dir: str) -> MessageArchive:
     """The archived feed as a source for streams."""
-    tasks = _parsing_tasks(spark, data_dir, "topic_messages")
     # A file stream needs a folder or a pattern; the braces make a pattern of a single file.
-    return MessageArchive(f"{data_dir}/{{topic_messages.parquet}}", partitions=tasks)
+    return MessageArchive(f"{data_dir}/{{topic_messages.parquet}}")
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw CSV files, one row per line: `file_name`, `line_no` and `line_text`."""
-    return _read_for_parsing(spark, data_dir, "csv_lines", schema.CSV_LINE_SCHEMA)
+    return _read(spark, data_dir, "csv_lines", schema.CSV_LINE_SCHEMA)
 
 
 def rate_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,23 +51,13 @@ def rate_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bank pages saved for lookups: `lookup_id` and `html`. Repeated pages are identical."""
-    return _read_for_parsing(spark, data_dir, "rate_pages", schema.RATE_PAGE_SCHEMA)
+    pages = _read(spark, data_dir, "rate_pages", schema.RATE_PAGE_SCHEMA)
+    cores = spark.sparkContext.defaultParallelism
+    large = cores * _SMALL_BYTES_PER_CORE
+    size = files.size_up_to(spark, f"{data_dir}/rate_pages.parquet", large)
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    return pages.repartition(tasks) if size < large and tasks > 1 else pages
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, columns: str) -> DataFrame:
     return spark.read.schema(columns).parquet(f"{data_dir}/{name}.parquet")
-
-
-def _read_for_parsing(spark: SparkSession, data_dir: str, name: str, columns: str) -> DataFrame:
-    rows = _read(spark, data_dir, name, columns)
-    tasks = _parsing_tasks(spark, data_dir, name)
-    return rows.repartition(tasks) if tasks else rows
-
-
-def _parsing_tasks(spark: SparkSession, data_dir: str, name: str) -> int | None:
-    """Over how many tasks to deal out a table; None if it is tiny, or fills the cores as it is."""
-    cores = spark.sparkContext.defaultParallelism
-    large = cores * _SMALL_BYTES_PER_CORE
-    size = files.size_up_to(spark, f"{data_dir}/{name}.parquet", large)
-    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    return tasks if size < large and tasks > 1 else None

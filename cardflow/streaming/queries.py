@@ -33,7 +33,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both folders of a store after ingesting the feed at the rate of the latest lookup."""
     rate = current_rate(rate_replies(spark, data_dir), rate_pages(spark, data_dir))
     store = TransactionStore(new_folder(spark, "store"))
-    run_ingest(spark, topic(spark, data_dir), store, rate, start="earliest")
+    run_ingest(spark, topic(data_dir), store, rate, start="earliest")
     return store.read(spark).select("folder", *TRANSACTION_COLUMNS)
 
 
@@ -104,4 +104,4 @@ def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _caught_up(spark: SparkSession, data_dir: str, job: type[LiveJob], *inputs: str) -> DataFrame:
     """The result of a new job of this kind once it has processed the whole archived feed."""
-    return job(spark, new_folder(spark, job.__name__), *inputs).catch_up(topic(spark, data_dir))
+    return job(spark, new_folder(spark, job.__name__), *inputs).catch_up(topic(data_dir))

@@ -67,12 +67,14 @@ def test_the_jobs_around_a_store(spark, run, tmp_path):
     run("replay --csv @/csv --to json:@/topic --progress @/sent")
     run("ingest --topic json:@/topic --store @/store --start earliest")
     run("backfill --store @/store --report city --since 2003-03-08 --date 2003-03-09 --output @/by")
+    run("advance --store @/store --progress @/sums --date 2003-03-02 --reports @/r --database sums")
     run("republish --store @/store --to json:@/again")
     run("train --store @/store --model @/model")
     run("screen --topic json:@/again --model @/model --output @")
 
     files = spark.read.parquet(f"{tmp_path}/checked/files")
     assert rows(files.select("file_name", "line_count", "accepted_count")) == [("cards.csv", 4, 3)]
+    assert rows(spark.table("sums.v_hour")) == [(6, 1, 50.0, 1)]
     cities = spark.read.parquet(f"{tmp_path}/by").select("merchant_city", "transaction_count")
     assert rows(cities) == [("Town", 1), ("Town", 2)]
     scores = FraudScoring(spark, f"{tmp_path}/scoring", f"{tmp_path}/model").result()

@@ -23,6 +23,7 @@ def test_outlets_legal_forms_and_typos_join_but_namesakes_do_not(spark, spread_o
     others = [
         *seen("Marlow's Café #99", mcc="7000"),
         *seen("Barlow's Café", merchant_city="Elsewhere"),
+        *seen("Harlow's Café #31"),
         *seen("Ada Fuel", merchant_city=None),
         *seen("Ida Fuel", merchant_city=None),
         *seen("Terminal 21 Diner"),

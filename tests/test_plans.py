@@ -100,6 +100,23 @@ def test_many_tasks_write_the_one_file_and_read_it_if_they_can(spark, name, tmp_
     assert {path.name for path in target.glob("[!.]*")} == {exports.EXPORT_FILE, "_SUCCESS"}
 
 
+@pytest.fixture
+def joining_storage(spark):
+    """Local files through Hadoop's raw file system, which offers the same `concat` as HDFS."""
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+    hadoop.set("fs.file.impl.disable.cache", "true")
+    yield
+    hadoop.unset("fs.file.impl")
+    hadoop.unset("fs.file.impl.disable.cache")
+
+
+def test_storage_that_joins_files_has_no_size_limit(spark, store, joining_storage, tmp_path):
+    exported = exports.export_clean(spark, store, str(tmp_path), max_rows_per_file=1)
+    assert rows(exported) == rows(store.clean(spark).select(TRANSACTION_COLUMNS))
+    assert [path.name for path in tmp_path.glob("*.csv")] == [exports.EXPORT_FILE]
+
+
 def test_an_empty_clean_folder_is_exported_as_a_header(spark, tmp_path):
     stored = TransactionStore(str(tmp_path / "store"))
     stored.create(transactions(spark, [payment(is_fraud="Yes")]))
