@@ -115,10 +115,11 @@ def _all(spark: SparkSession, args: Namespace) -> None:
     run_all(spark, args.csv, args.output, catalog, args.date, _rate(spark, args))
 
 
-@_command("live", "job", "--topic", "--output", *_PACING)
+@_command("live", "job", "--topic", "--output", *_PACING, "--remember")
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Keep a live report or alert table current from a topic."""
-    wait_for([LIVE_JOBS[args.job](spark, args.output).start(_source(args), args.interval)])
+    job = LIVE_JOBS[args.job](spark, args.output, remember_batches=args.remember)
+    wait_for([job.start(_source(args), args.interval)])
 
 
 @_command("train", "--store", "--model")

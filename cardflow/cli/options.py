@@ -100,5 +100,6 @@ OPTIONS = {
     "--start": {"choices": START_POSITIONS, "default": "latest", "help": "for the very first run"},
     "--interval": {"help": "keep running with a batch this often, such as '1 minute'"},
     "--batch-size": {"type": int, "help": "most messages (Kafka) or files (folders) in a batch"},
+    "--remember": {"type": int, "help": "batches after which a message may be forgotten"},
     "--console": {"action": "store_true", "help": "also print the clean rows"},
 }

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardflow.functions.aggregates import total
 from cardflow.functions.labels import has_error, is_fraud, is_labelled, is_successful, present
 from cardflow.functions.money import spending
-from cardflow.functions.times import DAY, HOUR, MINUTE, slot
+from cardflow.functions.times import DAY, HOUR, MINUTE
 from cardflow.operators.joins import lookup_join
 from cardflow.operators.timeline import (
     asof_join,
@@ -160,22 +160,23 @@ def fraud_episodes(transactions: DataFrame, gap: int = 72 * HOUR) -> DataFrame:
     Only purchases that went through add to the loss.
     """
     frauds = _card_events(transactions, is_fraud())
-    loss = total(F.when(~has_error(), spending())).alias("loss")
-    spans = bursts(frauds, CARD, "moment", gap, F.count("*").alias("n"), loss)
-    spans = with_session(spans, CARD, gap)
-    episodes = spans.groupBy(*CARD, "session").agg(
-        *_extent("started_at", "ended_at"),
-        F.sum("n").alias("fraud_count"),
-        F.sum("loss").alias("loss_usd"),
+    figures = [F.count("*").alias("n"), total(F.when(~has_error(), spending())).alias("loss")]
+    visits = bursts(frauds, [*CARD, "merchant_name"], "moment", gap, *figures)
+    visits = materialize(visits, "fraud-visits")
+    spans = visits.groupBy(*CARD, "slot").agg(
+        F.min("first").alias("first"), F.max("last").alias("last")
     )
-    visits = frauds.select(*CARD, slot("moment", gap).alias("slot"), "merchant_name").distinct()
-    merchants = (
-        lookup_join(visits, spans.select(*CARD, "slot", "session"), [*CARD, "slot"])
+    episodes = with_session(spans, CARD, gap).select(*CARD, "slot", "session")
+    return (
+        lookup_join(visits, episodes, [*CARD, "slot"])
         .groupBy(*CARD, "session")
-        .agg(F.count_distinct("merchant_name").alias("merchant_count"))
-    )
-    return episodes.join(merchants, [*CARD, "session"]).select(
-        *CARD, "started_at", "ended_at", "fraud_count", "merchant_count", "loss_usd"
+        .agg(
+            *_extent("started_at", "ended_at"),
+            F.sum("n").alias("fraud_count"),
+            F.count_distinct("merchant_name").alias("merchant_count"),
+            F.sum("loss").alias("loss_usd"),
+        )
+        .drop("session")
     )
 
 

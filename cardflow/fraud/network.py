@@ -124,7 +124,7 @@ def similar_merchants(
 ) -> DataFrame:
     """Every pair of merchants that share at least `min_similarity` of the cards used at either."""
     memberships = _links(transactions).selectExpr("merchant_name AS name", "holder AS element")
-    pairs = similar_sets(memberships, min_similarity, min_cards)
+    pairs = similar_sets(materialize(memberships, "links"), min_similarity, min_cards)
     return pairs.toDF("merchant_a", "merchant_b", "shared_cards", "similarity")
 
 

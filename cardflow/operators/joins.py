@@ -18,11 +18,7 @@ MAX_SALTED_KEYS = 10_000
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    nulls_match: bool = False,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Equi-join, shaped so that adaptive execution can always split a hot key over many tasks.
 
@@ -32,16 +28,8 @@ def lookup_join(
     gives the join shuffles of its own, and a number to sort by. The keys must have the same
     types on both sides.
     """
-    key_hash = F.xxhash64(*keys)
-    left = rows.withColumn("_key_hash", key_hash)
-    right = lookup.withColumn("_key_hash", key_hash)
-    if not nulls_match:
-        return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
-    theirs = {key: f"_lookup_{key}" for key in keys}
-    right = right.withColumnsRenamed({**theirs, "_key_hash": "_their_hash"})
-    equalities = ["_key_hash = _their_hash", *(f"`{key}` <=> {theirs[key]}" for key in keys)]
-    joined = left.join(right, F.expr(" AND ".join(equalities)), how)
-    return joined.drop("_key_hash", "_their_hash", *theirs.values())
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def salted_join(

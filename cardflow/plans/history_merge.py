@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions.labels import is_labelled
-from cardflow.operators.joins import lookup_join
+from cardflow.operators.joins import ROWS_PER_SALT, salted_join
 from cardflow.schema import FIELD_NAMES, FIELD_SCHEMA, IDENTITY
 from cardflow.sources.batch_tables import PartitionedTable
 from cardflow.sources.messages import decode
 from cardflow.workspace import materialize
 
+_DETAILS = [name for name in FIELD_NAMES if name not in IDENTITY]
+
 
 class HistoryTable:
     """The history as a table partitioned by month, of which a merge rewrites those it touches.
@@ -42,11 +44,10 @@ class HistoryTable:
 
 def latest_versions(decoded: DataFrame) -> DataFrame:
     """For each transaction, the fields of its labelled message with the highest offset."""
-    others = [name for name in FIELD_NAMES if name not in IDENTITY]
     return (
         decoded.where(is_labelled())
         .groupBy(IDENTITY)
-        .agg(F.max_by(F.struct(*others), "msg_offset").alias("latest"))
+        .agg(F.max_by(F.struct(*_DETAILS), "msg_offset").alias("latest"))
         .select(*IDENTITY, "latest.*")
     )
 
@@ -54,20 +55,25 @@ def latest_versions(decoded: DataFrame) -> DataFrame:
 def merged(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """Every stored row, 'kept' or 'relabelled', and the winners that match none, 'inserted'.
 
-    This takes two one-sided joins. A full outer join could be neither broadcast nor split by skew.
+    The winners first meet one row per stored transaction. That tells which of them are new, and
+    which transactions have so many copies that the join to the rows must spread them.
     """
-    labels = winners.select(*IDENTITY, F.col("is_fraud").alias("new_label"))
+    # Inside a struct, nulls are equal.
+    identity = F.struct(*IDENTITY).alias("identity")
+    offered = winners.select(identity, F.struct(*_DETAILS).alias("winner"))
+    copies = stored.groupBy(IDENTITY).agg(F.count("*").alias("n")).select(identity, "n")
+    matches = offered.join(copies, "identity", "full").fillna({"n": 0})
+    matches = materialize(matches.where(f"winner IS NOT NULL OR n >= {ROWS_PER_SALT}"), "matches")
+
+    labels = matches.where("n > 0").selectExpr("identity", "n", "winner.is_fraud AS new_label")
     relabelled = F.expr("new_label IS NOT NULL AND new_label IS DISTINCT FROM is_fraud")
-    old_rows = lookup_join(stored, labels, IDENTITY, "left", nulls_match=True).withColumns(
-        {
-            "action": F.when(relabelled, "relabelled").otherwise("kept"),
-            "is_fraud": F.coalesce("new_label", "is_fraud"),
-        }
+    old_rows = (
+        salted_join(stored.select(*FIELD_NAMES, identity), labels, ["identity"], "n", "left")
+        .withColumn("action", F.when(relabelled, "relabelled").otherwise("kept"))
+        .withColumn("is_fraud", F.coalesce("new_label", "is_fraud"))
     )
-    known = lookup_join(stored.select(IDENTITY), labels, IDENTITY, "left_semi", nulls_match=True)
-    new_rows = lookup_join(winners, known.distinct(), IDENTITY, "left_anti", nulls_match=True)
-    inserted = new_rows.withColumn("action", F.lit("inserted"))
-    return old_rows.select(*FIELD_NAMES, "action").unionByName(inserted)
+    new_rows = matches.where("n = 0").selectExpr("identity.*", "winner.*", "'inserted' AS action")
+    return old_rows.select(*FIELD_NAMES, "action").unionByName(new_rows)
 
 
 def _month() -> Column:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from cardflow.concurrency import for_each
 from cardflow.functions.aggregates import sums
-from cardflow.operators.joins import lookup_join
 from cardflow.reports import standard
 from cardflow.settings import HIGH_VOLUME_DAYS
 from cardflow.sources.batch_tables import KeyedTable
@@ -118,8 +117,10 @@ class ReportTallies(CumulativeTable):
 
     def _changed(self, one_day: DataFrame, stored: DataFrame) -> DataFrame:
         added = standard.shared_tallies(one_day)
-        known = lookup_join(stored.drop("_batch"), added, self.keys, "left_semi", nulls_match=True)
-        return added.unionByName(known).groupBy(*self.keys).agg(*sums(*standard.FIGURES))
+        key = F.struct(*self.keys).alias("key")
+        known = stored.select("*", key).join(added.select(key), "key", "left_semi")
+        both = added.unionByName(known.select(added.columns))
+        return both.groupBy(*self.keys).agg(*sums(*standard.FIGURES))
 
 
 def advance_reports(transactions: DataFrame, folder: str, through: date) -> dict[str, DataFrame]:

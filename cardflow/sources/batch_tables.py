@@ -67,11 +67,17 @@ class _BatchFolders:
 
 
 class AppendTable(_BatchFolders):
-    """Rows that only accumulate. Files are sorted by `order`, so filters on it skip most data."""
+    """Rows that accumulate. Files are sorted by `order`, so filters on it skip most data.
 
-    def __init__(self, spark: SparkSession, path: str, order: Sequence[str]) -> None:
+    With `keep_batches`, rows older than that many batches are left behind when folders are merged.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, order: Sequence[str], keep_batches: int | None = None
+    ) -> None:
         super().__init__(spark, path)
         self.order = list(order)
+        self.keep_batches = keep_batches
 
     def apply(self, rows: DataFrame, batch: int) -> bool:
         """Add a batch of rows. Returns False, and does nothing, if it is the last batch again."""
@@ -84,6 +90,8 @@ class AppendTable(_BatchFolders):
         rows = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
         if merged:
             earlier = self._read([self._folder(commit) for commit in merged])
+            if self.keep_batches is not None:
+                earlier = earlier.where(F.col("_batch") >= batch - self.keep_batches)
             rows = self._current(earlier.unionByName(rows)).hint("rebalance")
         self._commit(rows.sortWithinPartitions(self.order).write, Commit(batch, level))
         return True

@@ -1,6 +1,6 @@
 """Alerts raised from the feed. Each is stored once and updated if a late message changes it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -24,10 +24,13 @@ class HighVolumeAlerts(LiveJob):
     anew, which takes the stored counts of the batch's users within a week of its dates.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self._counts = AppendTable(spark, f"{folder}/counts", ["transaction_date"])
-        self._alerts = KeyedTable(spark, f"{folder}/alerts", ["transaction_date", "user"])
+    @property
+    def _counts(self) -> AppendTable:
+        return self._memory("counts", ["transaction_date"])
+
+    @property
+    def _alerts(self) -> KeyedTable:
+        return self._output("alerts", ["transaction_date", "user"])
 
     def result(self) -> DataFrame:
         return self._alerts.read().drop("_batch")
@@ -65,10 +68,13 @@ class UseAfterFraud(LiveJob):
 
     needs_offsets = True
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self._events = AppendTable(spark, f"{folder}/events", ["is_report", "arrival"])
-        self._alerts = KeyedTable(spark, f"{folder}/alerts", ["msg_offset"])
+    @property
+    def _events(self) -> AppendTable:
+        return self._memory("events", ["is_report", "arrival"])
+
+    @property
+    def _alerts(self) -> KeyedTable:
+        return self._output("alerts", ["msg_offset"])
 
     def result(self) -> DataFrame:
         return self._alerts.read().drop("_batch")

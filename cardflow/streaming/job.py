@@ -9,6 +9,7 @@ messages or on batch boundaries.
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardflow.functions.times import DAY, MICROS_PER_SECOND
+from cardflow.sources.batch_tables import AppendTable, KeyedTable
 from cardflow.sources.messages import decode
 from cardflow.sources.topics import Source
 from cardflow.transactions import as_transactions, timed
@@ -24,19 +26,22 @@ from cardflow.transactions import as_transactions, timed
 MAX_LATENESS = DAY
 
 
+@dataclass
 class LiveJob(ABC):
     """A job on the feed that keeps its progress, state and result under one `folder`.
 
-    Started again on the same folder, it resumes without losing or repeating a message.
+    Started again on the same folder, it resumes without losing or repeating a message. A job that
+    compares messages with earlier ones remembers them for good, so that it is exact however late
+    they come. To bound that state, set `remember_batches`; results are never forgotten.
     """
 
+    spark: SparkSession
+    folder: str
+    remember_batches: int | None = field(default=None, kw_only=True)
+
     # Whether the job tells its messages apart by `msg_offset`, which not every source has.
     needs_offsets: ClassVar[bool] = False
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = folder
-
     def start(self, source: Source, interval: str | None = None) -> StreamingQuery:
         """Run a batch every `interval`, such as '1 minute'; without one, catch up and stop."""
         if self.needs_offsets and not source.has_offsets:
@@ -57,6 +62,14 @@ class LiveJob(ABC):
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
         """The query on the stream of messages, each with its decoded transaction columns."""
 
+    def _memory(self, name: str, order: Sequence[str]) -> AppendTable:
+        """A table for what the job remembers of earlier messages."""
+        return AppendTable(self.spark, f"{self.folder}/{name}", order, self.remember_batches)
+
+    def _output(self, name: str, key: Sequence[str]) -> KeyedTable:
+        """A table for results that later messages can change."""
+        return KeyedTable(self.spark, f"{self.folder}/{name}", key)
+
     def _staged(self, rows: DataFrame) -> DataFrame:
         """The current batch's rows, stored so that they are decoded once and their size is known.
 

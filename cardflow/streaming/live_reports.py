@@ -2,7 +2,7 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -21,9 +21,9 @@ class LiveReport(LiveJob):
 
     keys: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self._report = KeyedTable(spark, f"{folder}/report", self.keys)
+    @property
+    def _report(self) -> KeyedTable:
+        return self._output("report", self.keys)
 
     def result(self) -> DataFrame:
         return self._report.read().drop("_batch")

@@ -1,6 +1,6 @@
 """Failed payments and the retries that recovered them, matched from the feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -26,10 +26,13 @@ class RetryMatches(LiveJob):
 
     needs_offsets = True
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self._attempts = AppendTable(spark, f"{folder}/attempts", ["moment"])
-        self._failures = KeyedTable(spark, f"{folder}/failures", ["msg_offset"])
+    @property
+    def _attempts(self) -> AppendTable:
+        return self._memory("attempts", ["moment"])
+
+    @property
+    def _failures(self) -> KeyedTable:
+        return self._output("failures", ["msg_offset"])
 
     def result(self) -> DataFrame:
         return self._failures.read().drop("_batch")

@@ -1,6 +1,8 @@
 """Judging each live message by what was learned from the stored history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -21,6 +23,7 @@ def store_habits(history: DataFrame, folder: str) -> None:
     habits.write.parquet(folder, mode="overwrite")
 
 
+@dataclass
 class HistoryCheck(LiveJob):
     """Whether each labelled message has a record amount or a new merchant for its user.
 
@@ -28,10 +31,11 @@ class HistoryCheck(LiveJob):
     the batch's users, which takes a scan and no shuffle while batches are small.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, habits_folder: str) -> None:
-        super().__init__(spark, folder)
-        self._habits = spark.read.parquet(habits_folder)
-        self._checks = AppendTable(spark, f"{folder}/checks", ["msg_offset"])
+    habits_folder: str
+
+    @property
+    def _checks(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/checks", ["msg_offset"])
 
     def result(self) -> DataFrame:
         return self._checks.read().drop("_batch")
@@ -44,7 +48,8 @@ class HistoryCheck(LiveJob):
     def _check(self, messages: DataFrame, batch: int) -> None:
         messages = self._staged(messages)
         senders = messages.select("user").distinct()
-        habits = lookup_join(self._habits, senders, ["user"], "left_semi")
+        habits = self.spark.read.parquet(self.habits_folder)
+        habits = lookup_join(habits, senders, ["user"], "left_semi")
         users = habits.groupBy("user").agg(
             F.sum("payments").alias("payments"), F.max("largest").alias("history_max")
         )
@@ -61,18 +66,17 @@ class HistoryCheck(LiveJob):
         self._checks.apply(checks, batch)
 
 
+@dataclass
 class FraudScoring(LiveJob):
     """Appends a fraud score for each readable message to `scores`. The model is loaded at start."""
 
-    def __init__(self, spark: SparkSession, folder: str, model_folder: str) -> None:
-        super().__init__(spark, folder)
-        self._model_folder = model_folder
+    model_folder: str
 
     def result(self) -> DataFrame:
         reader = self.spark.read.schema("msg_offset bigint, is_fraud string, score double")
         return reader.parquet(f"{self.folder}/scores")
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        model = Scorecard.load(self.spark, self._model_folder)
+        model = Scorecard.load(self.spark, self.model_folder)
         scores = model.score(feed.where("readable")).select("msg_offset", "is_fraud", "score")
         return scores.writeStream.format("parquet").option("path", f"{self.folder}/scores")

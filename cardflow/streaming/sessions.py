@@ -1,6 +1,6 @@
 """Bursts of activity on a card, kept current from the feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -27,9 +27,9 @@ class CardSessions(LiveJob):
     are still open are in the result, and a busy card's messages never meet in one task.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self._sessions = KeyedTable(spark, f"{folder}/sessions", _KEY)
+    @property
+    def _sessions(self) -> KeyedTable:
+        return self._output("sessions", _KEY)
 
     def result(self) -> DataFrame:
         return self._current().select(

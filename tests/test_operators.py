@@ -49,11 +49,13 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, skewed):
         assert rows(shaped) == rows(plain)
 
 
-def test_null_keys_match_only_on_request(spark):
+def test_null_keys_match_only_inside_a_struct(spark):
     left = frame(spark, "a b", [("x", None), (None, "x"), ("x", "y")])
     right = frame(spark, "a b found", [("x", None, 1), ("x", "y", 2)])
     assert rows(lookup_join(left, right, ["a", "b"])) == [("x", "y", 2)]
-    assert rows(lookup_join(left, right, ["a", "b"], nulls_match=True)) == rows(right)
+    key = F.struct("a", "b").alias("key")
+    packed = lookup_join(left.select(key), right.select(key, "found"), ["key"])
+    assert rows(packed.select("key.*", "found")) == rows(right)
 
 
 @pytest.mark.parametrize("listed_keys", [0, 10])
