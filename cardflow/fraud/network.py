@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.fraud.hot_spots import wilson_lower_bound
@@ -57,20 +57,18 @@ def exposure_hops(transactions: DataFrame, max_cards: int = 10) -> DataFrame:
     Cards are neighbours if they were at one merchant on a day when it saw at most `max_cards`.
     """
     uses = _card_uses(transactions)
-    cards = materialize(uses.groupBy("holder").agg(F.max("fraud").alias("fraud")), "cards")
-    visits = (
-        uses.where(present("merchant_name", "transaction_date"))
-        .select("holder", F.struct("merchant_name", "transaction_date").alias("shop_day"))
-        .distinct()
-    )
+    cards = uses.groupBy(CARD).agg(F.max(is_fraud()).alias("fraud")).select(_holder(), "fraud")
+    cards = materialize(cards, "cards")
+    place = ["transaction_date", "merchant_name"]
+    visits = uses.where(present(*place)).select(*place, *CARD).distinct()
     # One card too many tells that a shop was busy, and Spark drops the rest before the shuffle.
-    shop_day = Window.partitionBy("shop_day")
+    shop_day = Window.partitionBy(place)
     meetings = (
-        visits.withColumn("position", F.row_number().over(shop_day.orderBy("holder")))
+        visits.withColumn("position", F.row_number().over(shop_day.orderBy(CARD)))
         .where(F.col("position") <= max_cards + 1)
         .withColumn("cards", F.count("*").over(shop_day))
         .where(F.col("cards").between(2, max_cards))
-        .select("holder", "shop_day")
+        .select(_holder(), F.struct(*place).alias("shop_day"))
     )
     distances = graph.hops_from(cards.where("fraud"), meetings, "holder", "shop_day")
     return cards.join(distances, "holder", "left").select("holder.*", "hops")
@@ -129,19 +127,22 @@ def similar_merchants(
 
 
 def _card_uses(transactions: DataFrame) -> DataFrame:
-    """Labelled rows with their card as the single column `holder`."""
-    return transactions.where(is_labelled() & present(*CARD)).select(
-        F.struct(*CARD).alias("holder"),
-        "merchant_name",
-        "transaction_date",
-        is_fraud().alias("fraud"),
-    )
+    return transactions.where(is_labelled() & present(*CARD))
+
+
+def _holder() -> Column:
+    """The card as a single column, which is how the graph operators want a node."""
+    return F.struct(*CARD).alias("holder")
 
 
 def _links(transactions: DataFrame) -> DataFrame:
-    """One row per card and merchant, and whether any of its transactions was `fraud`."""
-    uses = _card_uses(transactions).where(present("merchant_name"))
-    return uses.groupBy("holder", "merchant_name").agg(F.max("fraud").alias("fraud"))
+    """One row per card (`holder`) and merchant, and whether any of their rows was `fraud`."""
+    return (
+        _card_uses(transactions.where(present("merchant_name")))
+        .groupBy(*CARD, "merchant_name")
+        .agg(F.max(is_fraud()).alias("fraud"))
+        .select(_holder(), "merchant_name", "fraud")
+    )
 
 
 def _fraud_links(transactions: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardflow.concurrency import for_each
 from cardflow.functions.aggregates import sums, total
 from cardflow.functions.evaluation import computed_once
 from cardflow.functions.labels import (
@@ -49,11 +50,13 @@ USER_FLAGS = ("is_high_volume_7d", "error_beyond_avg", "fraud_beyond_avg")
 def all_reports(transactions: DataFrame, threshold: float = BIG_AMOUNT_VND) -> dict[str, DataFrame]:
     """The six reports by name. `threshold` is the VND amount above which a payment is large.
 
-    Together they scan the transactions twice: once for the user report, and once, right away, for
-    the `shared_tallies` of the other five.
+    Two scans run right away, side by side, and store the figures per user and the
+    `shared_tallies`. The reports are then cheap to sort, write and export.
     """
-    tallies = materialize(shared_tallies(transactions, threshold), "tallies")
-    return {"user": by_user(transactions), **from_tallies(tallies)}
+    summaries = [user_figures(user_days(transactions)), shared_tallies(transactions, threshold)]
+    spark = transactions.sparkSession
+    users, tallies = for_each(spark, summaries, lambda rows: materialize(rows, "report-figures"))
+    return {"user": user_flags(users), **from_tallies(tallies)}
 
 
 def shared_tallies(transactions: DataFrame, threshold: float = BIG_AMOUNT_VND) -> DataFrame:
