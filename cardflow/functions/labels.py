@@ -19,6 +19,11 @@ def is_labelled() -> Column:
     return F.expr("is_fraud IN ('No', 'Yes')")
 
 
+def has_bad_label() -> Column:
+    """Neither clean nor fraudulent. Unlike `~is_labelled()`, this is true for a null label."""
+    return ~F.coalesce(is_labelled(), F.lit(False))
+
+
 def has_error() -> Column:
     """The payment failed. An empty error list is still a failure."""
     return F.expr("errors IS NOT NULL")

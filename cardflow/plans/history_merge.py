@@ -77,8 +77,8 @@ def merged(stored: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def _month() -> Column:
-    """Like 200401, or 0 without a real month, which bounds the partitions whatever the data."""
+    """Like 200401. Implausible dates share partition 0, so typing errors make no folders."""
     return F.expr("""
-        CASE WHEN `year` BETWEEN 1000 AND 9999 AND `month` BETWEEN 1 AND 12
+        CASE WHEN `year` BETWEEN 1980 AND 2079 AND `month` BETWEEN 1 AND 12
              THEN `year` * 100 + `month` ELSE 0 END
     """)

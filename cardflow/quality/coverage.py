@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from cardflow.functions.aggregates import total
 from cardflow.functions.labels import (
+    has_bad_label,
     has_error,
     is_fraud,
-    is_labelled,
     is_successful_or_fraud,
     present,
 )
@@ -22,7 +22,7 @@ def account_for_rows(transactions: DataFrame, period: Period) -> DataFrame:
     are then repeated for each report.
     """
     outcome = (
-        F.when(~F.coalesce(is_labelled(), F.lit(False)), "bad_label")
+        F.when(has_bad_label(), "bad_label")
         .when(~present("transaction_date"), "bad_date")
         .when(~period.contains(), "out_of_range")
         .when(is_fraud(), "fraud")

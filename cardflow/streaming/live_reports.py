@@ -60,7 +60,10 @@ class MerchantReport(LiveReport):
 
 
 class ChannelFraudRate(LiveReport):
-    """The fraud rate per channel over hours of transaction time that start every 15 minutes."""
+    """The fraud rate per channel over hours of transaction time that start every 15 minutes.
+
+    Its state grows by only 96 rows per channel and day, so no hour ever needs to be closed.
+    """
 
     keys = ("window_start", "use_chip")
 

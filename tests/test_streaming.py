@@ -17,7 +17,7 @@ from cardflow.sources.store import TransactionStore
 from cardflow.sources.tables import history, messages
 from cardflow.sources.topics import JsonLinesFolder, MessageArchive
 from cardflow.streaming import alerts, hygiene, live_reports, retries, screening, sessions
-from cardflow.streaming.ingest import run_ingest
+from cardflow.streaming.ingest import run_ingest, start_ingest
 from cardflow.streaming.job import launch, wait_for
 from cardflow.streaming.queries import history_to_messages, stream_fraud_scoring
 from cardflow.streaming.replay import run_replay
@@ -135,6 +135,16 @@ def test_ingest_resumes_at_a_new_rate_without_repeating_or_repricing(spark, tmp_
     ]
 
 
+def test_the_ingest_reports_what_it_skips(spark, tmp_path):
+    sent = [payment(), payment(is_fraud="Yes"), payment(is_fraud=None), b"garbage", None]
+    deliver(tmp_path / "topic", [message(offset, content) for offset, content in enumerate(sent)])
+    source, store = MessageArchive(str(tmp_path / "topic")), TransactionStore(str(tmp_path))
+    clean, fraud = start_ingest(spark, source, store, 26000, start="earliest")
+    wait_for([clean, fraud])
+    skipped = clean.recentProgress[0].observedMetrics["skipped"]
+    assert (skipped.unreadable, skipped.bad_label) == (2, 1)
+
+
 def test_a_store_by_month_opens_only_the_months_of_a_period(spark, tmp_path):
     days = ["2003-02-28", "2003-03-02", "2003-03-03", "2003-02-31"]
     sent = [payment(day) for day in days] + [payment(days[-1], is_fraud="Yes")]
