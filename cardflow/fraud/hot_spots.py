@@ -1,9 +1,10 @@
 """Where and when fraud concentrates."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions.labels import fraud_rate, is_fraud, is_successful, present
+from cardflow.functions.shares import wilson_lower_bound
 from cardflow.operators.joins import lookup_join, salted_join
 from cardflow.operators.ranking import value_ranks
 from cardflow.operators.timeline import trailing_days
@@ -12,12 +13,6 @@ from cardflow.schema import CARD
 from cardflow.workspace import materialize
 
 
-def wilson_lower_bound(hits: Column, trials: Column, z: float = 1.96) -> Column:
-    """The lower end of the Wilson score interval: a share that few trials cannot inflate."""
-    margin = z * F.sqrt(hits / trials * (trials - hits) + z * z / 4)
-    return (hits + z * z / 2 - margin) / (trials + z * z)
-
-
 def rank_merchants(transactions: DataFrame) -> DataFrame:
     """Merchants with fraud, placed by the lowest fraud rate that their counts make plausible."""
     tallies = tally(transactions.where(present("merchant_name")), ["merchant_name"])

@@ -5,8 +5,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardflow.fraud.hot_spots import wilson_lower_bound
 from cardflow.functions.labels import is_fraud, is_labelled, present
+from cardflow.functions.shares import wilson_lower_bound
 from cardflow.operators import graph
 from cardflow.operators.joins import lookup_join
 from cardflow.operators.similarity import similar_sets

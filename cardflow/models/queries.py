@@ -10,6 +10,7 @@ from cardflow.models import monitoring, scorecard
 from cardflow.models.anomaly import with_anomaly_score
 from cardflow.models.clusters import cluster_users
 from cardflow.models.forecast import forecast_daily_volume
+from cardflow.models.rule_mining import best_rules
 from cardflow.schema import TRANSACTION_COLUMNS, with_history_names
 from cardflow.settings import PROCESS_DATE
 from cardflow.sources.messages import decode
@@ -41,6 +42,11 @@ def fraud_score_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.gains(model.score(later))
 
 
+def fraud_rule_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 most precise rules of up to three traits, and how each holds up on later rows."""
+    return best_rules(history(spark, data_dir), SCORING_START)
+
+
 def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each trait that the model uses has moved between the history and the feed."""
     feed = decode(messages(spark, data_dir)).where("readable")

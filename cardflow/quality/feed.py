@@ -1,12 +1,59 @@
-"""Checks on the feed: labels that were corrected later, and what the ingest stored of it."""
+"""Checks on the feed: its keys, its lateness, its corrected labels, and what was stored of it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.functions.labels import is_clean, is_labelled, present
-from cardflow.schema import IDENTITY
+from cardflow.functions.times import utc_date
+from cardflow.schema import FIELD_NAMES, IDENTITY
 from cardflow.sources.messages import decode
 from cardflow.sources.store import CLEAN_FOLDER, FRAUD_FOLDER
+from cardflow.transactions import as_transactions
+
+
+def key_profile(messages: DataFrame) -> DataFrame:
+    """Every top-level key of the readable messages: how often and since when it is sent.
+
+    The ingest ignores keys that it does not know, so a sender that renames one loses data without
+    an error. `status` is 'known', 'wrong_case' for a field that was lost that way, or 'unknown'.
+    """
+    entries = F.from_json(F.col("payload").cast("string"), "map<string, string>")
+    status = (
+        F.when(F.col("key").isin(FIELD_NAMES), "known")
+        .when(F.lower("key").isin(FIELD_NAMES), "wrong_case")
+        .otherwise("unknown")
+    )
+    return (
+        decode(messages)
+        .where("readable")
+        .withColumn("key", F.explode(F.array_distinct(F.map_keys(entries))))
+        .groupBy("key")
+        .agg(
+            status.alias("status"),
+            F.count("*").alias("message_count"),
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
+        )
+    )
+
+
+def completeness(messages: DataFrame) -> DataFrame:
+    """The share of labelled messages that have arrived `days_late` days after their own date.
+
+    It tells how long to wait before reporting on a day. Early messages count as on time. The
+    window is not partitioned: by then there is one row per number of days.
+    """
+    days_late = F.greatest(F.datediff(utc_date("arrived_at"), "transaction_date"), F.lit(0))
+    so_far = Window.orderBy("days_late")
+    in_all = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    arrived = F.sum("message_count")
+    return (
+        as_transactions(decode(messages))
+        .where(is_labelled() & present("transaction_date"))
+        .groupBy(days_late.alias("days_late"))
+        .agg(F.count("*").alias("message_count"))
+        .withColumn("arrived_share", arrived.over(so_far) / arrived.over(in_all))
+    )
 
 
 def label_corrections(messages: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
-"""The state of the stored history: its columns and its repeated rows."""
+"""The state of the stored history: its columns, its addresses and its repeated rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardflow.functions.labels import present
+from cardflow.operators.joins import lookup_join
 from cardflow.schema import FIELD_NAMES, FIELDS, with_history_names
 from cardflow.sources.literals import literal_rows
+from cardflow.workspace import materialize
 
 
 def profile(transactions: DataFrame) -> DataFrame:
@@ -32,6 +35,31 @@ def profile(transactions: DataFrame) -> DataFrame:
     return columns.join(figures, "pos", "left").drop("pos").fillna(0)
 
 
+def place_conflicts(transactions: DataFrame) -> DataFrame:
+    """States and cities that disagree with the commonest complete pair for their postal code.
+
+    Such rows land on the wrong line of the city and state reports, or on none. `conflict` is
+    'missing', 'spelling' if only case or outer spaces differ, or else 'different'.
+    """
+    place = ["merchant_state", "merchant_city"]
+    counts = transactions.where(present("zip")).groupBy("zip", *place).count()
+    counts = materialize(counts.withColumnRenamed("count", "row_count"), "places")
+    commonest = F.min(F.struct(-F.col("row_count"), *place)).alias("usual")
+    usual = counts.where(present(*place)).groupBy("zip").agg(commonest)
+    alike = " AND ".join(f"lower(trim({part})) = lower(trim(usual.{part}))" for part in place)
+    conflict = F.when(~present(*place), "missing").when(F.expr(alike), "spelling")
+    return (
+        lookup_join(counts, usual, ["zip"])
+        .where(" OR ".join(f"{part} IS DISTINCT FROM usual.{part}" for part in place))
+        .select(
+            *counts.columns,
+            F.col("usual.merchant_state").alias("usual_state"),
+            F.col("usual.merchant_city").alias("usual_city"),
+            conflict.otherwise("different").alias("conflict"),
+        )
+    )
+
+
 def dedupe(transactions: DataFrame, target: str) -> DataFrame:
     """Write each distinct transaction once, with its number of `copies`, to a new folder.
 

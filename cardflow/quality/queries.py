@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardflow.quality import coverage, feed, intake, merchant_names
-from cardflow.quality.history import dedupe, profile
+from cardflow.quality.history import dedupe, place_conflicts, profile
 from cardflow.schema import FIELD_NAMES
 from cardflow.settings import DEFAULT_RATE, PROCESS_DATE
 from cardflow.sources.messages import decode
@@ -29,6 +29,16 @@ def csv_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.reconcile(csv_lines(spark, data_dir), messages(spark, data_dir))
 
 
+def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON keys that senders use, including those that the ingest silently ignores."""
+    return feed.key_profile(messages(spark, data_dir))
+
+
+def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a day's transactions has arrived after each further day of waiting."""
+    return feed.completeness(messages(spark, data_dir))
+
+
 def label_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that the feed sent as both clean and fraud, so that reports count them twice."""
     return feed.label_corrections(messages(spark, data_dir))
@@ -46,6 +56,11 @@ def transaction_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame
     return profile(history(spark, data_dir))
 
 
+def postal_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities and states that do not fit their postal code, with the pair that most rows have."""
+    return place_conflicts(history(spark, data_dir))
+
+
 def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history without the exact repeats left by resending, written to a new folder."""
     return dedupe(history(spark, data_dir), new_folder(spark, "deduplicated"))

@@ -40,6 +40,34 @@ def monthly_change(transactions: DataFrame) -> DataFrame:
     return monthly.withColumns(earlier).withColumn("growth", growth)
 
 
+def settlements(transactions: DataFrame) -> DataFrame:
+    """What each merchant is paid for each week, from Monday, in which it has successful rows.
+
+    A week with more refunds than sales pays nothing, and its `owed_usd` is taken from later weeks.
+    So the total paid is always the highest balance reached so far, which needs no recursion. Sums
+    are taken in decimal cents, and are exact.
+    """
+    usd = F.col("amount").try_cast("decimal(28, 2)")
+    weeks = (
+        transactions.where(is_successful() & present("merchant_name", "transaction_date"))
+        .groupBy("merchant_name", F.trunc("transaction_date", "week").alias("week_start"))
+        .agg(
+            F.sum(F.greatest(usd, F.lit(0))).alias("sales_usd"),
+            F.sum(F.greatest(-usd, F.lit(0))).alias("refunds_usd"),
+        )
+    )
+    so_far = Window.partitionBy("merchant_name").orderBy("week_start")
+    settled = (
+        weeks.withColumn("balance", F.sum(F.expr("sales_usd - refunds_usd")).over(so_far))
+        .withColumn("paid", F.greatest(F.max("balance").over(so_far), F.lit(0)))
+        .withColumn("payout_usd", F.col("paid") - F.lag("paid", default=0).over(so_far))
+        .withColumn("owed_usd", F.col("paid") - F.col("balance"))
+    )
+    figures = ("sales_usd", "refunds_usd", "payout_usd", "owed_usd")
+    dollars = (F.col(figure).cast("double") for figure in figures)
+    return settled.select("merchant_name", "week_start", *dollars)
+
+
 def top_per_state(transactions: DataFrame, places: int = 10) -> DataFrame:
     """The merchants with the highest takings in each state, ties going to the smaller name.
 

@@ -101,6 +101,11 @@ def merchant_monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return merchants.monthly_change(history(spark, data_dir))
 
 
+def merchant_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merchant's weekly payout, with refunds beyond its sales carried over to later weeks."""
+    return merchants.settlements(history(spark, data_dir))
+
+
 def top_merchants_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's ten merchants with the highest takings."""
     return merchants.top_per_state(history(spark, data_dir))

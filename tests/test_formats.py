@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 
 import pytest
 
+from cardflow.quality.feed import key_profile
 from cardflow.schema import FIELD_NAMES
 from cardflow.sources import csv_files
 from cardflow.sources.csv_export import read_csv, write_csv
@@ -124,6 +125,16 @@ def test_the_cheap_payload_test_sees_through_escapes(spark):
     assert rows(kept.select("is_fraud")) == [("Yes",)] * 3
 
 
+def test_the_key_profile_tells_lost_fields_from_extra_ones(spark):
+    payloads = [b'{"user": 1, "user": 2, "Amount": NaN}', b'{"trace": {"zip": 1}}', b'{"mcc": 1} x']
+    feed = table(spark, "topic_messages", [message(i, p) for i, p in enumerate(payloads)])
+    assert rows(key_profile(feed).select("key", "status", "message_count")) == [
+        ("Amount", "wrong_case", 1),
+        ("trace", "unknown", 1),
+        ("user", "known", 1),
+    ]
+
+
 def test_verdicts_on_csv_lines(spark):
     expected = {
         LINE: "accepted",

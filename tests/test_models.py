@@ -2,7 +2,9 @@
 
 import math
 import random
+from collections import defaultdict
 from datetime import date, timedelta
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
@@ -14,6 +16,8 @@ from cardflow.models.clusters import FEATURES, cluster_users
 from cardflow.models.forecast import forecast_daily_volume
 from cardflow.models.merchant_records import merchant_records, with_merchant_record
 from cardflow.models.monitoring import drift, gains
+from cardflow.models.rule_mining import best_rules
+from cardflow.models.traits import own_traits
 from cardflow.sources.tables import history
 from cardflow.streaming.queries import stream_fraud_scoring
 from tests import awkward_data
@@ -118,6 +122,27 @@ def test_gains_equal_a_walk_down_the_sorted_scores(spark, spread_out):
     assert_same(rows(gains(with_unlabelled, [row[0] for row in expected])), expected)
 
 
+def test_the_best_rules_equal_those_of_counting_every_combination(spark, awkward_dir):
+    start, traits = date(2003, 10, 1), own_traits()
+    awkward = history(spark, awkward_dir)
+    counts = defaultdict(lambda: np.zeros(4, dtype=int))
+    described = awkward.select("transaction_date", "is_fraud", *traits.values())
+    for day, label, *values in rows(described):
+        if day and label in ("No", "Yes"):
+            terms = [f"{trait}: {value}" for trait, value in zip(traits, values)]
+            for chosen in chain(combinations(terms, 1), combinations(terms, 2)):
+                seen = [1, label == "Yes"]
+                counts[" & ".join(chosen)] += seen + [0, 0] if day < start else [0, 0] + seen
+
+    def cautious(flagged, caught):
+        share, spread = caught / flagged, 1.96**2 / flagged
+        return float(min(np.roots([1 + spread, -2 * share - spread, share**2])))
+
+    rules = [(rule, cautious(*n[:2]), *n.tolist()) for rule, n in counts.items() if n[1]]
+    expected = sorted(rules, key=lambda rule: (-rule[1], len(rule[0]), rule[0]))[:20]
+    assert_same(rows(best_rules(awkward, start, max_traits=2, top=20)), expected)
+
+
 def test_drift_names_the_trait_and_the_value_that_moved(spark):
     past = transactions(spark, [payment(), payment(use_chip="Swipe")] * 50)
     recent = transactions(spark, [payment(use_chip=how) for how in ("Chip", "Swipe", "Tap")] * 30)

@@ -6,7 +6,7 @@ import pytest
 
 from cardflow.plans.daily import stacked
 from cardflow.plans.incremental import advance_reports
-from cardflow.reports import activity, standard
+from cardflow.reports import activity, merchants, standard
 from cardflow.sources.tables import history, reported_history
 from cardflow.transactions import Period
 from tests.support import assert_same, payment, rows, transactions
@@ -67,6 +67,13 @@ def test_a_flag_is_cleared_when_the_average_catches_up(spark):
     ]
 
 
+def test_refunds_beyond_a_weeks_sales_are_taken_from_later_weeks(spark):
+    amounts = {"2003-03-02": 10.1, "2003-03-03": -30.3, "2003-03-12": 20.2, "2003-04-01": 50.5}
+    payments = transactions(spark, [payment(day, amount=usd) for day, usd in amounts.items()])
+    settled = rows(merchants.settlements(payments).select("week_start", "payout_usd", "owed_usd"))
+    assert [row[1:] for row in settled] == [(10.1, 0), (0, 30.3), (0, 10.1), (40.4, 0)]
+
+
 def test_reports_from_shared_tallies_equal_those_made_one_by_one(spark, awkward_dir):
     reported = reported_history(spark, awkward_dir)
     one_by_one = {
