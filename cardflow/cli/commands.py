@@ -18,6 +18,7 @@ from cardflow.quality.intake import validate_files
 from cardflow.rates.lookups import current_rate
 from cardflow.reports.standard import REPORT_KEYS
 from cardflow.sources import csv_files, files, tables
+from cardflow.sources.batch_tables import obsolete_paths
 from cardflow.sources.catalog import ReportCatalog
 from cardflow.sources.store import CLEAN_FOLDER, TransactionStore
 from cardflow.sources.topics import KafkaTopic, Source
@@ -122,6 +123,13 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     wait_for([job.start(_source(args), args.interval)])
 
 
+@_command("obsolete", "folder")
+def _obsolete(spark: SparkSession, args: Namespace) -> None:
+    """Print the paths in a live job's folder that a clean-up may remove."""
+    for path in obsolete_paths(spark, args.folder):
+        print(path)
+
+
 @_command("train", "--store", "--model")
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Learn the fraud model and the users' habits from the store."""

@@ -73,6 +73,7 @@ def topic(address: str) -> Source:
 OPTIONS = {
     "job": {"choices": LIVE_JOBS},
     "query": {"choices": named_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "folder": {"help": "the output folder of a live job"},
     "--csv": {"required": True, "help": "folder of raw CSV files"},
     "--data": {"required": True, "help": "folder of the Parquet tables"},
     "--store": {"required": True, "help": "folder that holds the clean and fraud folders"},

@@ -54,6 +54,8 @@ def exact_quantiles(rows: DataFrame, value: str, per_milles: Sequence[int]) -> D
     Columns: `per_mille`, `quantile`, `count_above` and `value_count`. Unlike the built-in
     `percentile`, this never gathers the distinct values in one task.
     """
+    if not all(0 <= per_mille <= 1000 for per_mille in per_milles):
+        raise ValueError(f"quantiles must lie between 0 and 1000 per mille, not {per_milles}")
     ranks = value_ranks(rows.where(F.col(value).isNotNull()), value)
     wanted = ranks.withColumn("per_mille", F.explode(F.lit(sorted(set(per_milles))))).selectExpr(
         "*",

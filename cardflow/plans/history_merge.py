@@ -10,7 +10,9 @@ from cardflow.sources.batch_tables import PartitionedTable
 from cardflow.sources.messages import decode
 from cardflow.workspace import materialize
 
-_DETAILS = [name for name in FIELD_NAMES if name not in IDENTITY]
+# A row's `msg_offset` is that of the message that last labelled it; null if none has.
+_SCHEMA = f"{FIELD_SCHEMA}, msg_offset bigint, action string"
+_DETAILS = [name for name in [*FIELD_NAMES, "msg_offset"] if name not in IDENTITY]
 
 
 class HistoryTable:
@@ -20,14 +22,15 @@ class HistoryTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = PartitionedTable(spark, path, f"{FIELD_SCHEMA}, action string")
+        self._table = PartitionedTable(spark, path, _SCHEMA)
 
     def load(self, transactions: DataFrame) -> None:
         """Store transactions as they are, replacing the months in which they fall."""
-        self._replace(transactions.select(*FIELD_NAMES, F.lit("kept").alias("action")))
+        unmerged = {"msg_offset": F.lit(None).cast("bigint"), "action": F.lit("kept")}
+        self._replace(transactions.select(FIELD_NAMES).withColumns(unmerged))
 
     def merge(self, messages: DataFrame) -> None:
-        """Apply the labelled messages. Merging the same ones again changes no field."""
+        """Apply labelled messages with offsets. The same or older ones again change no field."""
         winners = materialize(latest_versions(decode(messages)), "winners")
         months = {row[0] for row in winners.select(_month()).distinct().collect()}
         self._replace(merged(self._table.read(months), winners))
@@ -65,15 +68,19 @@ def merged(stored: DataFrame, winners: DataFrame) -> DataFrame:
     matches = offered.join(copies, "identity", "full").fillna({"n": 0})
     matches = materialize(matches.where(f"winner IS NOT NULL OR n >= {ROWS_PER_SALT}"), "matches")
 
-    labels = matches.where("n > 0").selectExpr("identity", "n", "winner.is_fraud AS new_label")
-    relabelled = F.expr("new_label IS NOT NULL AND new_label IS DISTINCT FROM is_fraud")
-    old_rows = (
-        salted_join(stored.select(*FIELD_NAMES, identity), labels, ["identity"], "n", "left")
-        .withColumn("action", F.when(relabelled, "relabelled").otherwise("kept"))
-        .withColumn("is_fraud", F.coalesce("new_label", "is_fraud"))
+    labels = matches.where("n > 0").selectExpr(
+        "identity", "n", "winner.is_fraud AS new_label", "winner.msg_offset AS new_offset"
     )
+    is_newer = F.expr("new_offset > msg_offset OR new_offset IS NOT NULL AND msg_offset IS NULL")
+    relabelled = is_newer & ~F.col("new_label").eqNullSafe(F.col("is_fraud"))
+    changes = {
+        "is_fraud": F.when(relabelled, F.col("new_label")).otherwise(F.col("is_fraud")),
+        "msg_offset": F.greatest("new_offset", "msg_offset"),
+        "action": F.when(relabelled, "relabelled").otherwise("kept"),
+    }
+    old_rows = salted_join(stored.select("*", identity), labels, ["identity"], "n", "left")
     new_rows = matches.where("n = 0").selectExpr("identity.*", "winner.*", "'inserted' AS action")
-    return old_rows.select(*FIELD_NAMES, "action").unionByName(new_rows)
+    return old_rows.withColumns(changes).select(new_rows.columns).unionByName(new_rows)
 
 
 def _month() -> Column:

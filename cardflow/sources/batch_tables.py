@@ -29,6 +29,16 @@ class Commit(NamedTuple):
         return f"{self.batch:012d}-{self.level}"
 
 
+def _live(commits: Sequence[Commit]) -> list[Commit]:
+    """Those of the ascending commits whose rows are not held by a later one."""
+    live: list[Commit] = []
+    for commit in commits:
+        while live and live[-1].level < commit.level:
+            live.pop()
+        live.append(commit)
+    return live
+
+
 class _BatchFolders:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -56,9 +66,12 @@ class _BatchFolders:
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/{commit.name}"
 
+    def _marker(self, commit: Commit) -> str:
+        return f"{self.path}/_commits/{commit.name}"
+
     def _commit(self, writer: DataFrameWriter, commit: Commit) -> None:
         writer.option("partitionOverwriteMode", "static").parquet(self._folder(commit), "overwrite")
-        files.touch(self.spark, f"{self.path}/_commits/{commit.name}")
+        files.touch(self.spark, self._marker(commit))
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -83,7 +96,7 @@ class AppendTable(_BatchFolders):
         """Add a batch of rows. Returns False, and does nothing, if it is the last batch again."""
         if self.has_applied(batch):
             return False
-        live = self._live_commits()
+        live = _live(self._commits())
         level, merged = 0, []
         while len(peers := [c for c in live if c.level == level]) >= FOLDERS_PER_MERGE - 1:
             level, merged = level + 1, merged + peers
@@ -98,32 +111,24 @@ class AppendTable(_BatchFolders):
 
     def read(self) -> DataFrame:
         """The table's rows, each with the number of the `_batch` that brought it."""
-        live = self._live_commits()
+        live = _live(self._commits())
         stored = self._read([self._folder(commit) for commit in live])
         return self._current(stored) if len(live) > 1 else stored
 
     def changes_since(self, batch: int) -> DataFrame:
         """The rows brought by `batch` and later ones, without opening the folders before it."""
-        recent = [commit for commit in self._live_commits() if commit.batch >= batch]
+        recent = [commit for commit in _live(self._commits()) if commit.batch >= batch]
         return self._read([self._folder(c) for c in recent]).where(F.col("_batch") >= batch)
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders that were merged into later ones. They can go once no reader has them open."""
-        live = set(self._live_commits())
-        newest = max(live, default=Commit(-1))
-        return [self._folder(c) for c in self._commits() if c not in live and c < newest]
+    def obsolete_folders(self) -> dict[str, str]:
+        """Folders that were merged into later ones, each with its marker."""
+        commits = self._commits()
+        live = set(_live(commits))
+        return {self._folder(c): self._marker(c) for c in commits if c not in live}
 
     def _current(self, stored: DataFrame) -> DataFrame:
         return stored
 
-    def _live_commits(self) -> list[Commit]:
-        live: list[Commit] = []
-        for commit in self._commits():
-            while live and live[-1].level < commit.level:
-                live.pop()
-            live.append(commit)
-        return live
-
 
 class KeyedTable(AppendTable):
     """One current row per key: a batch updates the keys that the table has and inserts the others.
@@ -161,3 +166,9 @@ class PartitionedTable(_BatchFolders):
         }
         folders = [path for key, path in newest.items() if partitions is None or key in partitions]
         return self.spark.read.schema(self.schema).parquet(*folders)
+
+
+def obsolete_paths(spark: SparkSession, folder: str) -> list[str]:
+    """What the tables directly inside `folder` no longer need. It can go once readers are done."""
+    tables = (AppendTable(spark, f"{folder}/{name}", []) for name in files.names_in(spark, folder))
+    return [path for table in tables for pair in table.obsolete_folders().items() for path in pair]

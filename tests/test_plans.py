@@ -66,6 +66,8 @@ def test_the_daily_run_can_take_its_threshold_from_the_data(spark):
     payments = transactions(spark, [payment(amount=float(amount)) for amount in range(11)])
     run_daily(payments, catalog, "2003-03-03", threshold_per_mille=700)
     assert catalog.read("hour").first().count_big_amount == 3
+    with pytest.raises(ValueError, match="per mille"):
+        run_daily(payments, catalog, "2003-03-03", threshold_per_mille=9500)
 
 
 def test_folders_with_nan_amounts_and_undated_fraud_rows_are_readable(spark, tmp_path):
@@ -222,6 +224,16 @@ def test_merging_twice_changes_nothing_and_spares_other_months(spark, awkward_di
     assert loaded_files & set(merged.read().inputFiles())
 
 
+def test_an_older_message_never_undoes_a_newer_label(spark, tmp_path):
+    merged = HistoryTable(spark, str(tmp_path))
+    merged.load(transactions(spark, [payment(user="known", is_fraud=None)] * 2))
+    for offset, label in [(0, "No"), (10, "Yes"), (0, "No")]:
+        users = enumerate(["known", "new"], start=offset)
+        sent = [message(n, payment(user=user, is_fraud=label)) for n, user in users]
+        merged.merge(table(spark, "topic_messages", sent))
+    assert rows(merged.read().select("is_fraud", "action")) == [("Yes", "kept")] * 3
+
+
 def test_rejected_lines_reach_the_quarantine_word_for_word(spark, awkward_dir, tmp_path):
     counts = validate_files(csv_lines(spark, awkward_dir), str(tmp_path))
     rejected = rows(spark.read.parquet(str(tmp_path)).select("file_name", "line_text", "reason"))

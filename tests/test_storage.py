@@ -1,6 +1,7 @@
 """Tables that change in batches, and the shared scratch folder."""
 
 import random
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -31,6 +32,18 @@ def test_upserts_equal_a_dictionary_across_folder_merges(spark, tmp_path, monkey
     assert len(table.batches()) - len(table.obsolete_folders()) == 3
 
 
+def test_a_table_carries_on_without_its_obsolete_paths(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "FOLDERS_PER_MERGE", 2)
+    table = AppendTable(spark, str(tmp_path / "numbers"), ["n"])
+    (tmp_path / "progress").mkdir()
+    for batch in range(5):
+        table.apply(frame(spark, "n", [(batch,)]), batch)
+        for path in map(Path, batch_tables.obsolete_paths(spark, str(tmp_path))):
+            (shutil.rmtree if path.is_dir() else Path.unlink)(path)
+    assert rows(table.read()) == [(n, n) for n in range(5)]
+    assert table.batches() == [3, 4]
+
+
 def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
     table, one_row = AppendTable(spark, str(tmp_path), ["n"]), frame(spark, "n", [(1,)])
     with pytest.raises(FileNotFoundError):
