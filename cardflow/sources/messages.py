@@ -65,15 +65,20 @@ def may_contain(word: str) -> Column:
 
 
 def _spelled_as_sent(field: str) -> str:
-    """SQL for: the first reading of a text field is no number, or stands like this in the payload.
+    """SQL for: the first reading of a text field was not respelled.
 
-    Whatever the parser makes of a number sorts before ':'.
+    The parser changes only decimals, minus zero, and NaN or infinity, which it puts in quotes.
+    Values that look like these must follow their key, and the payload must have that key once.
     """
     value, sent = f"_first.`{field}`", f"""ltrim(substring_index(_text, '"{field}":', -1))"""
-    return f"""(
-        {value} IS NULL OR {value} >= ':'
-        OR startswith({sent}, {value} || ',') OR startswith({sent}, '"' || {value} || '"')
-    )"""
+    return f"""
+        CASE WHEN {value} < ':' AND contains({value}, '.')
+               OR {value} = '0' AND contains(_text, '-0')
+               OR startswith({value}, '"')
+             THEN substring_index(_text, '"{field}"', 2) = _text
+              AND (startswith({sent}, {value} || ',') OR startswith({sent}, '"' || {value} || '"'))
+             ELSE true END
+    """
 
 
 def _second_reading(text: Column) -> Column:

@@ -53,7 +53,14 @@ def test_only_one_complete_utf8_object_is_readable(spark):
 
 
 @pytest.mark.parametrize(
-    "layout", ['{"zip" : %s}', '{"zip": %s, "mcc": 1}', '{"zip":0,"zip":%s,"mcc":1}']
+    "layout",
+    [
+        '{"zip" : %s}',
+        '{"zip": %s, "mcc": 1}',
+        '{"zip":0,"zip":%s,"mcc":1}',
+        '{"zip": 4703.0, "zip" : %s, "mcc": 1}',
+        '{"zip": %s, "nested": {"zip": 4703.0, "mcc": 1}}',
+    ],
 )
 def test_text_fields_keep_the_spelling_of_other_values(spark, layout):
     spellings = ["417", "4703.0", "4703.50", "12345678.0", "1e3", "-0", "true", "NaN", "[1,2]"]
