@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardflow.sources import files
 
 _RUN_FOLDER = f"cardflow-{uuid.uuid4().hex}"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The run folders that this process has put to use: one for each shared folder that it has seen.
 _own_folders: set[str] = set()
@@ -24,11 +25,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to a scratch table and read them back.
 
     This cuts the lineage in a way that survives the loss of any executor, and gives the planner
-    the true size of the rows, which it needs in order to choose a join strategy.
+    the true size of the rows, which it needs in order to choose a join strategy. The shuffles that
+    led to the table are of no further use, so Spark releases them at once.
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path)
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
