@@ -45,19 +45,15 @@ def main_text(html: str) -> str:
     if articles:
         return _text(nodes, {articles[-1]}, set())
 
+    link_lists = {index for index, node in enumerate(nodes) if _is_link_list(node)} - set(path)
     chosen = set()
     pending = [next((index for index in path if nodes[index].tag == "main"), _BODY)]
     while pending:
         index = pending.pop()
-        if densities[index] >= threshold:
+        if densities[index] >= threshold and index not in link_lists:
             chosen.add(best[index])
             pending += nodes[index].children
-    menus = {
-        index
-        for index, node in enumerate(nodes)
-        if densities[index] < threshold and _is_link_list(node)
-    }
-    return _text(nodes, chosen, menus)
+    return _text(nodes, chosen, {index for index in link_lists if densities[index] < threshold})
 
 
 def composite_density(node: Node, link_share: float) -> float:
