@@ -2,17 +2,18 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 1 << 20
+ROWS_AT_ONCE = 256
 
 
 def row_key(id_column: str = "doc_id", content: str = "text") -> Column:
@@ -29,7 +30,8 @@ def attach(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     names = [name for name in findings.columns if name != "key"]
     wanted, found = _unused_name(), _unused_name()
     packed = findings.select(F.col("key").alias(wanted), F.struct(*names).alias(found))
-    return _unpack(rows.join(packed, key == F.col(wanted), "left").drop(wanted), found, names)
+    joined = rows.withColumn(wanted, key).join(packed, wanted, "left")
+    return _unpack(joined.drop(wanted), found, names)
 
 
 def with_measures(
@@ -60,6 +62,25 @@ def with_measures(
     return _unpack(rows.withColumn(measured, once(column)), measured, result.names)
 
 
+def map_rows(
+    rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], schema: pa.Schema
+) -> DataFrame:
+    """Stream each partition through a generator of tuples, which travel as Arrow batches."""
+
+    def tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                columns = batch.slice(start, ROWS_AT_ONCE).columns
+                yield from zip(*(column.to_pylist() for column in columns), strict=True)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = function(tuples(batches))
+        while some := list(islice(results, ROWS_AT_ONCE)):
+            yield pa.record_batch(list(zip(*some, strict=True)), schema=schema)
+
+    return rows.mapInArrow(run, from_arrow_schema(schema))
+
+
 def slices_by_bytes(values: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
     """Cut texts or binary values into consecutive slices of about equal bytes."""
     return balanced_slices(pc.binary_length(values).fill_null(0).to_numpy(), limit)

@@ -2,15 +2,30 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.llm import decontamination, quality_classifier, quality_rules, recipes, tables
+from cardflow.llm import (
+    decontamination,
+    jaccard_join,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    recipes,
+    spans,
+    tables,
+)
+from cardflow.llm.identifiers import CERTAIN_KINDS
 from cardflow.llm.main_text import with_main_text
+from cardflow.llm.repeated_passages import without_repeats
+from cardflow.llm.shingles import Similarity
 from cardflow.llm.token_counts import with_token_counts
+from cardflow.llm.warc import WebArchive
+from cardflow.workspace import new_folder
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+CLOSE_COPIES = Similarity(words=4, percent=85)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +51,35 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     docs = tables.documents(spark, data_dir).select("doc_id", "text")
     return with_token_counts(docs, path).select(
+        "doc_id", _text_bytes(), "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data, as `kind:start:end`.
+
+    The counts and the digest cover what form alone gives away. `spans` also lists, under the kind
+    `identifier`, what was learned from context.
+    """
+
+    def listing(found: Column) -> Column:
+        def written(span: Column) -> Column:
+            kind = F.when(span["learned"], "identifier").otherwise(span["kind"])
+            return F.concat_ws(":", kind, span["start"], span["end"])
+
+        return F.array_join(F.transform(found, written), ",")
+
+    def count(kind: str) -> Column:
+        own = F.filter(certain, lambda span: span["kind"] == kind)
+        return F.size(own).cast("bigint").alias(f"n_{kind}")
+
+    certain = F.filter("identifiers", lambda span: ~span["learned"])
+    docs = tables.documents(spark, data_dir).select("doc_id", "text")
+    return personal_data.with_identifiers(docs).select(
         "doc_id",
-        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
-        "n_tokens",
-        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+        *map(count, CERTAIN_KINDS),
+        F.sha2(listing(certain), 256).alias("base_sha256"),
+        listing(F.col("identifiers")).alias("spans"),
     )
 
 
@@ -56,6 +96,20 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the crawled pages to a web archive, and fetch each back through the archive's index."""
+    pages = tables.pages(spark, data_dir)
+    archive = WebArchive(new_folder(spark, "archive"))
+    archive.write(pages)
+    return archive.fetch(pages.select("url")).select(
+        "page_id",
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        "refers_to",
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every crawled page as plain text."""
     return with_main_text(tables.pages(spark, data_dir)).select(
@@ -63,6 +117,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of close copies, named by the group's smallest id."""
+    return jaccard_join.components(tables.documents(spark, data_dir), CLOSE_COPIES)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text statistics, and whether they and the calibrated model keep it."""
     docs = tables.documents(spark, data_dir)
@@ -70,3 +129,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality_rules.with_verdicts(docs.select("doc_id", "text"), model)
     statistics = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *statistics, "base_failed", "kept", "probability")
+
+
+def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of what is left without it."""
+    return without_repeats(tables.documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        _text_bytes(),
+        spans.total_length(F.col("removed")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def _text_bytes() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")

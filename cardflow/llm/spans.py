@@ -3,6 +3,7 @@
 A long text may hold very many spans, so nothing here takes time by the square of their number.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -64,7 +65,7 @@ def excerpt(wide: Column, start: Column, end: Column) -> Column:
     """The code points from `start` up to `end` of a `fixed_width` text."""
     part = F.substring(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
     # The decoder swallows a leading byte order mark; give it one that is not from the text.
-    return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), part), "UTF-32")
+    return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
 
 
 def replace(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:

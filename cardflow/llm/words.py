@@ -51,8 +51,8 @@ class Texts:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Texts":
-        """Pack an array of texts that holds no nulls."""
-        ended = pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n")
+        """Pack an array of texts or bytes, with null as empty."""
+        ended = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b"\n")
         _, offsets, data = ended.buffers()
         offsets = np.frombuffer(offsets, np.int32, len(texts) + 1).astype(np.int64)
         return cls(data[: offsets[-1]].to_pybytes(), offsets)
