@@ -26,7 +26,10 @@ LINES_PER_BLOCK = 1_000
 _RANGES = pa.schema({"first_key": pa.string(), "last_key": pa.string(), **BYTE_RANGE})
 _BLOCK_READS = pa.schema({"key": pa.string(), **BYTE_RANGE})
 _ENTRIES = pa.schema({"key": pa.string(), "entry": pa.string()})
-_URL_PARTS = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www[0-9]*\.)?([^/?#:]*)([^/?#]*)([^#]*)"
+# Groups: the host, the port, and the path with its query.
+_URL_PARTS = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www[0-9]*\.)?([^/?#:]*)([^/?#]*)([^#]*)"
+)
 
 
 def url_key(url: Column) -> Column:
@@ -49,7 +52,7 @@ def url_key(url: Column) -> Column:
 
 
 def write_index(entries: DataFrame, folder: str, lines_per_block: int = LINES_PER_BLOCK) -> None:
-    """Index rows of `key` and a one-line `entry`. A key with many entries spans blocks and parts."""
+    """Index rows of `key` and a one-line `entry`. A frequent key spans blocks and parts."""
     lines = entries.select(F.concat_ws(" ", "key", "entry").alias("line"))
     ordered = lines.repartitionByRange("line").sortWithinPartitions("line")
     write = partial(_write_part, folder=folder, lines_per_block=lines_per_block)

@@ -140,8 +140,10 @@ class _Shards:
         guests = visitors.join(demand, "shard").selectExpr(
             "*", "pmod(xxhash64(node), replicas) AS replica", "false AS indexed", "true AS query"
         )
-        hosts = sets.join(demand, "shard").selectExpr(
-            "*", "explode(sequence(0, replicas - 1)) AS replica", "true AS indexed", "false AS query"
+        hosts = (
+            sets.join(demand, "shard")
+            .withColumn("replica", F.expr("explode(sequence(0, replicas - 1))"))
+            .selectExpr("*", "true AS indexed", "false AS query")
         )
         return guests.unionByName(hosts)
 

@@ -22,7 +22,7 @@ EXAMPLES_PER_SHARD = 1_250
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The settings of training: a feature's rate is `alpha / (beta + root of squared gradients)`."""
+    """How to learn: a feature's rate is `alpha / (beta + root of squared gradients)`."""
 
     alpha: float = 0.5
     beta: float = 0.05

@@ -95,14 +95,13 @@ def _outgoing(pieces: _Pieces, suffixes: np.ndarray, contested: pa.Table) -> pa.
     ranks[suffixes] = np.arange(len(suffixes))
     sent = _routed(pieces, anchors.by_core(pieces.texts, window, np.sort(suffixes)), contested)
     counts = sent.lasts - sent.firsts + 1
+    starts = np.repeat(sent.firsts, counts) + count_up(counts)
     limits = zip(sent.firsts.tolist(), sent.lasts.tolist(), strict=True)
     columns = {
         "shard": pieces.rows["shard"].take(pieces.row_at[sent.firsts]),
         "route": pa.array(sent.hashes.view(np.int64)),
         "content": pa.array([data[first : last + window] for first, last in limits], pa.binary()),
-        "ranks": pa.ListArray.from_arrays(
-            np.append(0, np.cumsum(counts)), ranks[np.repeat(sent.firsts, counts) + count_up(counts)]
-        ),
+        "ranks": pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), ranks[starts]),
     }
     table = pieces.ranges(sent.firsts, sent.lasts)
     return pa.table([*table.columns, *columns.values()], [*table.column_names, *columns])

@@ -49,7 +49,8 @@ def with_identifiers(
     given = certain.select("value", "kind")
     if seeds is not None:
         given = given.union(seeds.select("value", "kind").dropna())
-    known = bootstrap(mentions.select(F.explode("patterns").alias("pattern"), "value"), given, trust)
+    occurrences = mentions.select(F.explode("patterns").alias("pattern"), "value")
+    known = bootstrap(occurrences, given, trust)
 
     learned = lookup_join(mentions.where("kind IS NULL").drop("kind"), known, ["value"])
     found = certain.withColumns({"confidence": F.lit(1.0), "learned": F.lit(False)}).unionByName(

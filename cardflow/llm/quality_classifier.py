@@ -25,7 +25,7 @@ def train(
     ngrams: HashedNgrams = HashedNgrams(),
     settings: Ftrl = Ftrl(),
 ) -> TextModel:
-    """Learn `labels.quality` from the texts of at most `max_examples` rows that are not held out."""
+    """Learn `labels.quality` from at most `max_examples` texts that are not held out."""
     examples = logistic.labelled_examples(docs, labels.where(~is_held_out()), max_examples)
     return logistic.fit(examples, ngrams, settings)
 

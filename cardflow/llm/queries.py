@@ -50,9 +50,8 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     docs = tables.documents(spark, data_dir).select("doc_id", "text")
-    return with_token_counts(docs, path).select(
-        "doc_id", _text_bytes(), "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
-    )
+    over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
+    return with_token_counts(docs, path).select("doc_id", _text_bytes(), "n_tokens", over_limit)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def without_repeats(
 
 
 def _suspect_passages(texts: DataFrame, window: int) -> DataFrame:
-    """The passages made of windows whose anchor recurs, each with its least anchor as `likeness`."""
+    """The passages of windows whose anchor recurs, each with its least anchor as `likeness`."""
     owned = texts.withColumn("owner", F.xxhash64("doc_id", "variant"))
     probed = owned.select("owner", "text").mapInArrow(
         partial(_probe_anchors, window=window),
@@ -150,7 +150,8 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         contents = pa.array([texts.data[first : last + window] for first, last in limits])
         passages = Texts.of(contents)
         found, _ = anchors.by_anchor(passages, window)
-        least = np.minimum.reduceat(found.hashes, np.searchsorted(found.firsts, passages.offsets[:-1]))
+        bounds = np.searchsorted(found.firsts, passages.offsets[:-1])
+        least = np.minimum.reduceat(found.hashes, bounds)
         rows = np.searchsorted(texts.offsets, firsts, side="right") - 1
         yield pa.record_batch(
             {

@@ -1,4 +1,4 @@
-"""A generalised suffix automaton: the smallest recogniser of all runs of words in many sequences."""
+"""A generalised suffix automaton: a compact recogniser of all runs of words in many sequences."""
 
 from collections.abc import Iterable, Iterator, Sequence
 

@@ -97,8 +97,8 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     rows = pages.select(page, payload)
     key = row_key("page.page_id", "payload")
     large = rows.where(F.length("payload") >= min_bytes)
-    digests = large.select(key.alias("key"), "page", F.unhex(F.sha2("payload", 256)).alias("digest"))
-    digests = materialize(digests, "digests")
+    digest = F.unhex(F.sha2("payload", 256)).alias("digest")
+    digests = materialize(large.select(key.alias("key"), "page", digest), "digests")
     groups = digests.groupBy("digest").agg(F.max("page").alias("original"), F.count("*").alias("n"))
     copies = lookup_join(digests.drop("page"), groups.where("n > 1"), ["digest"])
     revisits = copies.where("NOT key.id <=> original.page_id").select("key", "original").distinct()

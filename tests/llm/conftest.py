@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 _SCHEMAS = {
-    "documents": dict(doc_id="int64", text="string", lang="string", source="string", n_chars="int64"),
+    "documents": dict(
+        doc_id="int64", text="string", lang="string", source="string", n_chars="int64"
+    ),
     "labels": dict(doc_id="int64", quality="int32", toxic="int32"),
     "benchmark": dict(item_id="int64", text="string"),
     "pages": dict(page_id="int64", url="string", html="string"),

@@ -14,6 +14,7 @@ from tests.llm.corpus import bag, prose
 FIRST, SECOND, CHATTER = (" ".join(prose(seed, 60)) for seed in range(3))
 STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND} <a href=x>more</a></p>"
 TOLD = f"Title\n{FIRST}\nShort.\n{SECOND} more"
+FRAGMENTS = "<p> </p> <a <![ <!-- > </ <script> <li> </div> <nav> &# x".split()
 LINKS = "<ul>" + "".join(f"<li><a href=/{n}>Section {n}</a>" for n in range(8)) + "</ul>"
 
 
@@ -42,7 +43,7 @@ def test_references_are_decoded_and_white_space_is_folded():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <a <![ <!-- > </ <script> <li> </div> <nav> &# x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_gives_tidy_lines(parts):
     lines = main_text(" ".join(parts)).splitlines()
     assert all(line and line == " ".join(line.split()) for line in lines)

@@ -56,7 +56,7 @@ def test_a_shortage_goes_to_siblings_before_ancestors(spark):
 
 def test_each_leaf_takes_the_shortest_prefix_of_its_epochs_that_fills_its_quota(spark, spread_out):
     draw = random.Random(1)
-    names = (["web", "web", "books", None], ["en", "en", "de", None], ["hot"] * 6 + ["a", "b", None])
+    names = ["web", "web", "books", None], ["en", "en", "de", None], ["hot"] * 6 + ["a", "b", None]
     rows = [(n, *map(draw.choice, names), draw.randint(1, 60)) for n in range(1500)]
     unusable = [(-1, "web", "en", "a", None), (-2, "x", "y", "z", 0)]
     recipe = Recipe({"domain": {"books": 3}, "lang": {"de": 2.5}, "source": {"a": 4}}, max_epochs=3)

@@ -23,7 +23,8 @@ def test_each_stage_catches_its_own_case(spark, sample_rows, folder_of):
         -4: f"{fresh[2]} jo@mail.test",
         -5: fresh[0],
     }
-    folder = folder_of(documents=[*rows, *planted.items(), *ODD_ROWS], labels=labels, benchmark=items)
+    rows += [*planted.items(), *ODD_ROWS]
+    folder = folder_of(documents=rows, labels=labels, benchmark=items)
 
     docs, left = tables.documents(spark, folder), []
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -50,7 +50,7 @@ def test_the_classifier_is_accurate_on_held_out_rows(spark, sample_rows, folder_
 def test_held_out_labels_do_not_reach_a_model_trained_in_shards(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(logistic, "EXAMPLES_PER_SHARD", 150)
     docs, labels = tables.documents(spark, sample_dir), tables.labels(spark, sample_dir)
-    wrong = F.when(quality_classifier.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
+    wrong = F.abs(F.col("quality") - quality_classifier.is_held_out().cast("int"))
     model = quality_classifier.train(docs, labels)
     again = quality_classifier.train(docs.repartition(5), labels.withColumn("quality", wrong))
     assert np.count_nonzero(model.weights) > 100
@@ -76,7 +76,8 @@ def test_features_of_a_text_do_not_depend_on_its_batch_and_cover_its_end():
 def test_verdicts_rest_on_exact_statistics_and_an_accurate_model(spark, sample_rows, folder_of):
     labels = sample_rows("labels", "doc_id", "quality")
     rows = sample_rows("documents", "doc_id", "text") + ODD_ROWS
-    rows += [(-1, "a b\n \na b\n \na b\r\n\n"), (-2, "x x x x"), (-3, " ".join(prose(1, 300_000, 90)))]
+    rows += [(-1, "a b\n \na b\n \na b\r\n\n"), (-2, "x x x x")]
+    rows.append((-3, " ".join(prose(1, 300_000, 90))))
     seen = [label for label in labels if not held_out(label[0])] + ODD_LABELS
     found = queries.quality_verdicts(spark, folder_of(documents=rows, labels=seen)).collect()
     assert bag(row[:7] for row in found) == bag(plain_statistics(*row) for row in rows)

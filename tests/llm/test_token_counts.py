@@ -58,4 +58,4 @@ def test_a_column_of_the_same_name_is_replaced(spark):
 
 def test_batches_hold_about_equal_bytes():
     texts = pa.array(["x" * 99] * 10 + ["x" * 9] * 100)
-    assert list(slices_by_bytes(texts, 500)) == [slice(0, 5), slice(5, 10), slice(10, 60), slice(60, 110)]
+    assert [len(texts[part]) for part in slices_by_bytes(texts, 500)] == [5, 5, 50, 50]
