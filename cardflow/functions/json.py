@@ -1,29 +1,40 @@
 """Strict reading of JSON objects."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A word that no sender can know, and that therefore occurs in no text.
+SEAL = f"_{uuid.uuid4().hex[-15:]}"
+
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_malformed"}
+# With NaN the parser also allows several spellings of infinity: a capital I outside any string.
+_BARE_INFINITY = r'^(?:[^"I]++|"(?:[^"\\]++|\\.)*+")*+I'
 
 
 def whole_object(text: Column, schema: str) -> Column:
     """An array that holds `text` parsed with `schema` if it is exactly one complete JSON object.
 
-    Anything else gives an empty array or null. `from_json` alone stops at the first closing brace
-    and ignores what follows, so the text is parsed inside an envelope whose end must be reached.
+    A bare NaN is allowed. Anything else gives null. `from_json` alone stops at the first closing
+    brace and ignores what follows, so the text is parsed inside an envelope, where it must be
+    followed at once by a seal that it cannot forge.
 
     Unpack the result with `inline` or `explode`. Catalyst cannot push filters through those, so
     each text is parsed once rather than once more for every predicate on its fields.
     """
+    is_infinite = (text.contains("INF") | text.contains("Infinity")) & text.rlike(_BARE_INFINITY)
+    content = F.when(~is_infinite, text)
     envelope = F.from_json(
-        F.concat(F.lit('{"_content":['), text, F.lit('],"_closed":true}')),
-        f"_content array<struct<{schema}>>, _closed boolean, _malformed string",
+        F.concat(F.lit(f'{{"{SEAL}":['), content, F.lit(f',{{"{SEAL}":true}}]}}')),
+        f"{SEAL} array<struct<{schema}, {SEAL} boolean>>, _malformed string",
         _OPTIONS,
     )
     return F.flatten(F.transform(F.array(envelope), _sole_content))
 
 
 def _sole_content(envelope: Column) -> Column:
-    content = envelope["_content"]
-    intact = envelope["_closed"] & envelope["_malformed"].isNull()
-    return F.when(intact & (F.size(content) == 1) & F.get(content, 0).isNotNull(), content)
+    content = envelope[SEAL]
+    intact = envelope["_malformed"].isNull() & F.get(content, 1)[SEAL]
+    first = F.get(content, 0)
+    return F.when(intact & first.isNotNull(), F.array(first.dropFields(SEAL)))

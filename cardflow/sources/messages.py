@@ -7,24 +7,26 @@ message corrupt for one quoted year. The few messages that this may have hit are
 
 from functools import reduce
 from operator import or_
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.functions.json import whole_object
+from cardflow.functions.evaluation import computed_once
+from cardflow.functions.json import SEAL, whole_object
 from cardflow.functions.money import finite
 from cardflow.schema import FIELD_NAMES, FIELD_SCHEMA, FIELDS
 
 _TEXT_FIELDS = [field.name for field in FIELDS if field.type == "string"]
 _NUMBER_FIELDS = {field.name: field.type for field in FIELDS if field.type != "string"}
 
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|NaN|-?Infinity"
-_STRING = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|NaN"
+_CHARACTERS = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 
-# Groups: a text field's key (1) and the number it holds (2), or a number field's key (3).
+# Groups: a text field's key (1) and its number (2), or a number field's key (3) and its text (4).
 _MISTYPED = (
     rf'"(?:((?:{"|".join(_TEXT_FIELDS)})"\s*+:\s*+)({_NUMBER})'
-    rf'|((?:{"|".join(_NUMBER_FIELDS)})"\s*+:\s*+){_STRING})'
+    rf'|((?:{"|".join(_NUMBER_FIELDS)})"\s*+:\s*+)"({_CHARACTERS})")'
 )
 
 
@@ -52,6 +54,32 @@ def decode(messages: DataFrame) -> DataFrame:
     )
 
 
+def decode_leniently(messages: DataFrame) -> DataFrame:
+    """Like `decode`, but forgiving three slips of senders in a readable payload.
+
+    Keys match in any ASCII case, the last match counting. So do the two labels, with spaces around
+    them or not. A year, month or day may be a string of one to nine digits.
+    """
+
+    def sent(name: str) -> Column:
+        matches = F.filter("_entries", lambda entry: _ascii_lower(entry["key"]) == name)
+        return F.try_element_at(matches, F.lit(-1))["value"]
+
+    fields = {name: _unmarked(sent(name)) for name in _TEXT_FIELDS}
+    for name in ("year", "month", "day"):
+        digits = F.regexp_replace(sent(name), rf"^{SEAL}{SEAL}([0-9]{{1,9}})\z", "$1")
+        fields[name] = digits.try_cast("int")
+    fields["amount"] = finite(sent("amount").try_cast("double"))
+    label = _ascii_lower(F.trim(fields["is_fraud"]))
+    known = F.when(label == "no", "No").when(label == "yes", "Yes")
+    fields["is_fraud"] = F.coalesce(known, fields["is_fraud"])
+
+    text = _marked(F.when(F.col("readable"), F.col("payload").cast("string")), ignore_case=True)
+    entries = computed_once(F.map_entries(F.from_json(text, "map<string, string>")))
+    judged = decode(messages).select(*messages.columns, "readable", entries.alias("_entries"))
+    return judged.withColumns({name: fields[name] for name in FIELD_NAMES}).drop("_entries")
+
+
 def with_text(messages: DataFrame) -> DataFrame:
     """Each `message` as text beside the 15 fields decoded from it, to inspect what was sent."""
     return decode(messages).select(F.col("payload").cast("string").alias("message"), *FIELD_NAMES)
@@ -82,14 +110,27 @@ def _spelled_as_sent(field: str) -> str:
 
 
 def _second_reading(text: Column) -> Column:
-    """Quote the numbers in text fields, blank the strings in number fields, read all as text."""
-    retyped = F.regexp_replace(text, _MISTYPED, '"$1$3"$2"')
-    as_text = whole_object(retyped, ", ".join(f"`{name}` string" for name in FIELD_NAMES))
+    """Read all fields as text, with the mistyped ones marked, and then give them their types."""
+    as_text = whole_object(_marked(text), ", ".join(f"`{name}` string" for name in FIELD_NAMES))
 
     def typed(texts: Column) -> Column:
-        fields = texts
-        for name, number_type in _NUMBER_FIELDS.items():
-            fields = fields.withField(name, texts[name].try_cast(number_type))
-        return fields
+        values = {name: _unmarked(texts[name]) for name in _TEXT_FIELDS}
+        values |= {name: texts[name].try_cast(kind) for name, kind in _NUMBER_FIELDS.items()}
+        return F.struct(*(values[name].alias(name) for name in FIELD_NAMES))
 
     return F.transform(as_text, typed)
+
+
+def _marked(text: Column, ignore_case: bool = False) -> Column:
+    """Quote a text field's number between two seals, and put two before a number field's text."""
+    pattern = f"(?i){_MISTYPED}" if ignore_case else _MISTYPED
+    return F.regexp_replace(text, pattern, f'"$1$3"{SEAL}$2{SEAL}$4"')
+
+
+def _unmarked(value: Column) -> Column:
+    """A text field without seals. Keys inside a nested value get back what they held."""
+    return F.regexp_replace(value, f'"{SEAL}({_NUMBER}){SEAL}"|{SEAL}', "$1")
+
+
+def _ascii_lower(text: Column) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
