@@ -5,12 +5,9 @@ from pyspark.sql import functions as F
 
 from cardflow.functions.labels import present
 from cardflow.functions.times import hour_of_day
-from cardflow.operators.joins import salted_join
+from cardflow.operators.joins import lookup_join, salted_join
 from cardflow.workspace import materialize
 
-# The values of a habit are hashed into this many bins, which bounds the size of a user's profile.
-BINS_PER_HABIT = 1024
-
 # Everyone's habits weigh as much as this many rows of the user's own, so new users can be scored.
 PRIOR_ROWS = 20
 
@@ -18,7 +15,7 @@ PRIOR_ROWS = 20
 def habits() -> list[Column]:
     """The respects in which users have habits: amount, time of day, channel, category, state."""
     return [
-        F.expr("signum(amount) * ceil(log1p(abs(amount)))"),
+        F.expr("bigint(signum(amount) * ceil(log1p(abs(amount))))"),
         F.floor(hour_of_day() / 3),
         F.col("use_chip"),
         F.col("mcc"),
@@ -30,30 +27,25 @@ def with_anomaly_score(transactions: DataFrame) -> DataFrame:
     """Add `score` to the rows that have a user: their surprise in nats, summed over the habits.
 
     The surprise of a value is minus the log of how often the user's other rows have it, smoothed
-    towards how often anyone's rows have it. All habits share one profile per user, so the rows
-    are joined once.
+    towards how often anyone's rows have it. Rows of a user that agree in all habits are scored as
+    one pattern, so the rows themselves are joined once.
     """
-    bins = [
-        F.pmod(F.hash(habit), F.lit(BINS_PER_HABIT)) + number * BINS_PER_HABIT
-        for number, habit in enumerate(habits())
-    ]
-    rows = transactions.where(present("user")).withColumn("_bins", F.array(*bins))
-    seen = rows.select("user", F.explode("_bins").alias("bin"))
-    counts = materialize(seen.groupBy("user", "bin").agg(F.count("*").alias("n")), "habits")
-    # At most one row per bin, whatever the data.
-    everyone = counts.groupBy("bin").agg(F.sum("n").alias("n"))
-    shares = everyone.selectExpr(
-        "bin", f"n / sum(n) OVER (PARTITION BY bin div {BINS_PER_HABIT}) AS share"
-    )
-    profiles = (
-        counts.join(F.broadcast(shares), "bin")
-        .withColumn("evidence", F.expr(f"ln(n - 1 + {PRIOR_ROWS} * share)"))
-        .groupBy("user")
-        .agg(
-            F.expr(f"sum(n) div {len(bins)} AS _rows"),
-            F.map_from_entries(F.collect_list(F.struct("bin", "evidence"))).alias("_evidence"),
-        )
+    # A value is named after its habit's number, as in '2=Chip'; null is the bare number.
+    values = [F.concat_ws("=", F.lit(number), habit) for number, habit in enumerate(habits())]
+    rows = transactions.where(present("user")).withColumn("_values", F.array(*values))
+    patterns = materialize(rows.groupBy("user", "_values").agg(F.count("*").alias("_n")), "habits")
+    all_rows = patterns.agg(F.sum("_n")).first()[0] or 1
+
+    # Every pattern also has the value '', whose count is that of all the user's rows.
+    parts = patterns.withColumn("value", F.explode(F.array_append("_values", "")))
+    own = parts.groupBy("user", "value").agg(F.sum("_n").alias("own"))
+    shares = own.groupBy("value").agg((F.sum("own") / all_rows).alias("share"))
+    evidence = lookup_join(own, shares, ["value"]).selectExpr(
+        "`user`", "value", f"ln(own - 1 + {PRIOR_ROWS} * share) AS evidence"
     )
-    surprises = (f"ln(_rows - 1 + {PRIOR_ROWS}) - _evidence[_bins[{i}]]" for i in range(len(bins)))
-    scored = salted_join(rows, materialize(profiles, "profiles"), ["user"], "_rows")
-    return scored.select(*transactions.columns, F.expr(" + ".join(surprises)).alias("score"))
+    surprise = F.when(F.col("value") == "", len(values)).otherwise(-1) * F.col("evidence")
+    # A sum of decimals does not depend on the order of its terms.
+    score = F.sum(surprise.cast("decimal(18, 12)")).cast("double").alias("score")
+    scores = lookup_join(parts, evidence, ["user", "value"]).groupBy(patterns.columns).agg(score)
+    scored = salted_join(rows, materialize(scores, "scores"), ["user", "_values"], "_n")
+    return scored.select(*transactions.columns, "score")

@@ -10,6 +10,8 @@ from cardflow.functions.aggregates import sums
 from cardflow.functions.labels import is_fraud, is_labelled, present
 from cardflow.functions.shares import wilson_lower_bound
 from cardflow.models.traits import own_traits
+from cardflow.operators.joins import lookup_join
+from cardflow.workspace import materialize
 
 
 def best_rules(
@@ -20,6 +22,9 @@ def best_rules(
     A rule reads like 'channel: Online & hour: 0-3'. `later_flagged` and `later_caught` show how it
     does from `test_from` on, which has no say in the choice. Rows are counted per full set of
     traits first, so only those counts are repeated for each combination.
+
+    A rule must beat every rule that it extends, down to the one that flags everything. Of rules
+    that flag the very same earlier rows, only the shortest is kept.
     """
     traits = own_traits()
     is_later = F.col("transaction_date") >= test_from
@@ -29,17 +34,39 @@ def best_rules(
         "later_flagged": is_later,
         "later_caught": is_later & is_fraud(),
     }
-    subsets = [s for size in range(1, max_traits + 1) for s in combinations(traits, size)]
-    rule = F.concat_ws(" & ", *(F.concat(F.lit(f"{trait}: "), trait) for trait in traits))
+    subsets = [s for size in range(max_traits + 1) for s in combinations(traits, size)]
+    terms = F.array_compact(F.array(*(F.concat(F.lit(f"{trait}: "), trait) for trait in traits)))
     cautious_share = wilson_lower_bound(F.col("caught"), F.col("flagged"))
-    return (
+    rules = (
         transactions.where(is_labelled() & present("transaction_date"))
         .groupBy(*(value.alias(trait) for trait, value in traits.items()))
         .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
+        .withColumn("extent", F.when(F.col("flagged") > 0, F.xxhash64(*traits)))
         .groupingSets(subsets, *traits)
-        .agg(*sums(*counted))
+        .agg(*sums(*counted), F.bit_xor("extent").alias("extent"))
         .where("caught > 0")
-        .select(rule.alias("rule"), cautious_share.alias("cautious_share"), *counted)
+        .select(terms.alias("terms"), "extent", cautious_share.alias("cautious_share"), *counted)
+    )
+    rules = materialize(rules, "rules")
+    rule = F.array_join("terms", " & ").alias("rule")
+    by_brevity = F.struct(F.size("terms"), F.length(rule), rule, "cautious_share", *counted)
+    return (
+        rules.where("size(terms) > 0")
+        .join(_outdone(rules, max_traits), "terms", "left_anti")
+        .groupBy("extent", "flagged", "caught")
+        .agg(F.min(by_brevity).alias("shortest"))
+        .select(*(f"shortest.{name}" for name in ("rule", "cautious_share", *counted)))
         .orderBy(F.desc("cautious_share"), F.length("rule"), "rule")
         .limit(top)
     )
+
+
+def _outdone(rules: DataFrame, max_traits: int) -> DataFrame:
+    """The `terms` of the rules that are no better than a rule made of some of their terms."""
+    choices = rules.withColumn("choice", F.explode(F.lit(list(range(2**max_traits)))))
+    shortened = choices.where("choice < shiftleft(1, size(terms)) - 1").selectExpr(
+        "terms", "cautious_share", "filter(terms, (term, i) -> getbit(choice, i) = 1) AS fewer"
+    )
+    others = rules.selectExpr("terms AS fewer", "cautious_share AS share_with_fewer")
+    compared = lookup_join(shortened, others, ["fewer"])
+    return compared.where("cautious_share <= share_with_fewer").select("terms")

@@ -9,28 +9,31 @@ import math
 from collections import defaultdict
 from dataclasses import asdict, dataclass
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardflow.functions.evaluation import computed_once
 from cardflow.functions.labels import is_fraud, is_labelled
 from cardflow.models.merchant_records import RECORD_SCHEMA, merchant_records, with_merchant_record
-from cardflow.models.traits import own_traits
+from cardflow.models.traits import FREE_TEXT_TRAITS, own_traits
+from cardflow.operators.joins import lookup_join
+from cardflow.operators.ranking import with_running_totals
 from cardflow.sources.literals import literal_rows
 from cardflow.workspace import materialize
 
-# The number of weights. Rarer trait values, like unseen ones, count as average.
-MAX_TRAIT_VALUES = 4096
-
 # The pull of every weight towards 0, in rows' worth of evidence.
 PRIOR_STRENGTH = 2.0
 
+_POINTS_SCHEMA = "trait string, value string, points double"
+
 
 @dataclass(frozen=True)
 class Weights:
-    """Log-odds `points` for each trait and value, relative to the trait's average."""
+    """Log-odds `points`, relative to a trait's average, for the traits with fixed values."""
 
     base_rate: float
     intercept: float
@@ -44,9 +47,13 @@ class Weights:
 
 @dataclass(frozen=True)
 class Scorecard:
-    """A trained model: its few `weights`, and the table of the `merchants`' records."""
+    """A trained model: its few `weights`, and tables of `text_points` and `merchants`' records.
+
+    The traits that are free text can have any number of values, so their points are joined.
+    """
 
     weights: Weights
+    text_points: DataFrame
     merchants: DataFrame
 
     def score(self, transactions: DataFrame) -> DataFrame:
@@ -74,7 +81,8 @@ class Scorecard:
         )
 
     def save(self, folder: str) -> None:
-        """Write the merchants as Parquet and the weights as JSON, replacing an earlier model."""
+        """Write the tables as Parquet and the weights as JSON, replacing an earlier model."""
+        self.text_points.write.parquet(f"{folder}/points", mode="overwrite")
         self.merchants.write.parquet(f"{folder}/merchants", mode="overwrite")
         line = [(json.dumps(asdict(self.weights)),)]
         weights = literal_rows(self.merchants.sparkSession, ["value"], line)
@@ -84,7 +92,8 @@ class Scorecard:
     def load(cls, spark: SparkSession, folder: str) -> "Scorecard":
         """The model saved in `folder`."""
         weights = Weights(**json.loads(spark.read.text(f"{folder}/weights").first().value))
-        return cls(weights, spark.read.schema(RECORD_SCHEMA).parquet(f"{folder}/merchants"))
+        points = spark.read.schema(_POINTS_SCHEMA).parquet(f"{folder}/points")
+        return cls(weights, points, spark.read.schema(RECORD_SCHEMA).parquet(f"{folder}/merchants"))
 
     def _assess(self, transactions: DataFrame) -> DataFrame:
         """Add `score`, and in `reasons` the `odds_factor` and `reason` of every trait."""
@@ -92,7 +101,13 @@ class Scorecard:
         log_odds, reasons = F.lit(self.weights.intercept), []
         for trait in _trait_names(described):
             value = F.col("traits")[trait]
-            points = self.weights.points_for(trait, value)
+            if trait in FREE_TEXT_TRAITS:
+                own = self.text_points.where(F.col("trait") == trait)
+                own = own.selectExpr(f"value AS _{trait}", f"points AS _{trait}_points")
+                described = described.join(own, value == F.col(f"_{trait}"), "left")
+                points = F.coalesce(f"_{trait}_points", F.lit(0.0))
+            else:
+                points = self.weights.points_for(trait, value)
             reason = F.concat(F.lit(f"{trait}: "), value)
             reasons.append(F.struct(F.exp(points).alias("odds_factor"), reason.alias("reason")))
             log_odds += points
@@ -110,47 +125,62 @@ def train(transactions: DataFrame) -> Scorecard:
     merchants = materialize(merchant_records(labelled), "merchant-records")
     described = _with_traits(with_merchant_record(labelled, merchants, training=True))
     traits = _trait_names(described)
-    tokens = F.array(*(F.concat(F.lit(f"{trait}="), trait) for trait in traits))
     examples = (
-        described.select("traits.*", is_fraud().alias("fraud"))
-        .groupBy(*traits, "fraud")
+        described.select("traits.*", is_fraud().cast("double").alias("label"))
+        .groupBy(*traits, "label")
         .agg(F.count("*").alias("n"))
-        .select(F.col("fraud").cast("double").alias("label"), tokens.alias("tokens"), "n")
+        .withColumn("example", F.monotonically_increasing_id())
     )
-    return Scorecard(_fit(materialize(examples, "examples")), merchants.drop("folds"))
+    return Scorecard(*_fit(materialize(examples, "examples"), traits), merchants.drop("folds"))
 
 
-def _fit(examples: DataFrame) -> Weights:
-    """Weights from examples with a `label`, 'trait=value' `tokens` and a row count `n`."""
+def _fit(examples: DataFrame, traits: list[str]) -> tuple[Weights, DataFrame]:
+    """Weights and text points from numbered examples with traits, a `label` and a row count `n`."""
+    spark = examples.sparkSession
     rows, frauds = examples.selectExpr("sum(n)", "sum(n * label)").first()
     base_rate = ((frauds or 0) + 1) / ((rows or 0) + 2)
     if not frauds or frauds == rows:
-        return Weights(base_rate, math.log(base_rate / (1 - base_rate)), {})
-
-    vocabulary = (
-        examples.select(F.explode("tokens").alias("token"), "n")
-        .groupBy("token")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "token")
-        .take(MAX_TRAIT_VALUES)
-    )
-    encoder = CountVectorizerModel.from_vocabulary(
-        [entry.token for entry in vocabulary], inputCol="tokens", outputCol="features"
+        no_points = spark.read.schema(_POINTS_SCHEMA).parquet()
+        return Weights(base_rate, math.log(base_rate / (1 - base_rate)), {}), no_points
+
+    values = examples.unpivot(["example", "label", "n"], traits, "trait", "value")
+    counted = values.groupBy("trait", "value").agg((F.sum("n") / rows).alias("share"))
+    numbered = with_running_totals(counted.withColumn("one", F.lit(1)), ["trait", "value"], ["one"])
+    vocabulary = materialize(numbered.selectExpr(*counted.columns, "one_before AS index"), "values")
+    encoded = (
+        lookup_join(values, vocabulary, ["trait", "value"])
+        .groupBy("example", "label", "n")
+        .agg(_one_hot(F.sort_array(F.collect_list("index")), vocabulary.count()).alias("features"))
     )
     fitted = LogisticRegression(
         weightCol="n", regParam=PRIOR_STRENGTH / rows, standardization=False, tol=1e-4
-    ).fit(encoder.transform(examples))
-
-    coefficients, averages = defaultdict(dict), defaultdict(float)
-    for entry, coefficient in zip(vocabulary, fitted.coefficients.toArray().tolist()):
-        trait, _, value = entry.token.partition("=")
-        coefficients[trait][value] = coefficient
-        averages[trait] += coefficient * entry.n / rows
-    points = {
-        trait: {value: coefficient - averages[trait] for value, coefficient in values.items()}
-        for trait, values in coefficients.items()
-    }
-    return Weights(base_rate, fitted.intercept + sum(averages.values()), points)
+    ).fit(materialize(encoded, "encoded"))
+
+    raw = fitted.coefficients.toArray()
+    listed = spark.createDataFrame(pa.table({"index": range(len(raw)), "raw": raw}))
+    weighted = materialize(vocabulary.join(listed, "index"), "coefficients")
+    averages = dict(weighted.groupBy("trait").agg(F.expr("sum(raw * share)")).collect())
+    average = F.create_map(*(F.lit(part) for pair in averages.items() for part in pair))
+    centred = F.col("raw") - average[F.col("trait")]
+    points = weighted.select("trait", "value", centred.alias("points"))
+
+    is_free_text, fixed = F.col("trait").isin(*FREE_TEXT_TRAITS), defaultdict(dict)
+    for trait, value, own in points.where(~is_free_text).collect():
+        fixed[trait][value] = own
+    weights = Weights(base_rate, fitted.intercept + sum(averages.values()), dict(fixed))
+    return weights, points.where(is_free_text)
+
+
+def _one_hot(indexes: Column, size: int) -> Column:
+    """A sparse vector with ones at the sorted indexes, read from the JSON of its stored form."""
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        indexes.alias("indices"),
+        F.array_repeat(F.lit(1.0), F.size(indexes)).alias("values"),
+    )
+    wrapped = F.to_json(F.struct(stored.alias("vector")))
+    return F.from_json(wrapped, StructType().add("vector", VectorUDT()))["vector"]
 
 
 def _with_traits(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,9 @@ from cardflow.functions.times import hour_of_day
 AMOUNT_EDGES = [2**power for power in range(13)]
 HOUR_BANDS = [f"{hour - hour % 3}-{hour - hour % 3 + 3}" for hour in range(24)]
 
+# The traits whose values are whatever senders write. All others have a fixed set.
+FREE_TEXT_TRAITS = ("category", "channel")
+
 
 def own_traits() -> dict[str, Column]:
     """The traits that a transaction shows by itself. None is null, and none uses the label."""

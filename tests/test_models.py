@@ -65,6 +65,7 @@ def test_a_saved_model_loads_unchanged(spark, night_fraud_model, tmp_path):
     night_fraud_model.save(str(tmp_path))
     loaded = scorecard.Scorecard.load(spark, str(tmp_path))
     assert loaded.weights == night_fraud_model.weights
+    assert rows(loaded.text_points) == rows(night_fraud_model.text_points) != []
     assert rows(loaded.merchants) == rows(night_fraud_model.merchants) != []
 
 
@@ -79,6 +80,15 @@ def test_a_merchant_with_many_victims_raises_the_score_of_a_new_customer(spark,
     assert rows(explained) == [("Front", "merchant: from 30% fraud")]
 
 
+def test_the_rarest_of_five_thousand_categories_gets_its_own_points(spark):
+    common = [payment(mcc=str(code), merchant_name=None) for code in range(5000)] * 4
+    rare = [payment(mcc="rare", merchant_name=None, is_fraud="Yes")] * 3
+    model = scorecard.train(transactions(spark, common + rare))
+    assert model.text_points.where("trait = 'category'").count() == 5001
+    scores = dict(rows(model.score(transactions(spark, [common[0], rare[0]]))[["mcc", "score"]]))
+    assert scores["rare"] > 2 * scores["0"]
+
+
 def test_in_training_no_user_sees_a_record_made_of_their_own_labels(spark):
     others = [payment(user=str(user)) for user in range(20)]
     labelled = transactions(spark, [payment(user="victim", is_fraud="Yes")] * 20 + others)
@@ -125,24 +135,37 @@ def test_gains_equal_a_walk_down_the_sorted_scores(spark, spread_out):
 def test_the_best_rules_equal_those_of_counting_every_combination(spark, awkward_dir):
     start, traits = date(2003, 10, 1), own_traits()
     awkward = history(spark, awkward_dir)
-    counts = defaultdict(lambda: np.zeros(4, dtype=int))
+    counts, extents = defaultdict(lambda: np.zeros(4, dtype=int)), defaultdict(set)
     described = awkward.select("transaction_date", "is_fraud", *traits.values())
     for day, label, *values in rows(described):
         if day and label in ("No", "Yes"):
             terms = [f"{trait}: {value}" for trait, value in zip(traits, values)]
-            for chosen in chain(combinations(terms, 1), combinations(terms, 2)):
+            for chosen in chain([()], combinations(terms, 1), combinations(terms, 2)):
                 seen = [1, label == "Yes"]
                 counts[" & ".join(chosen)] += seen + [0, 0] if day < start else [0, 0] + seen
+                extents[" & ".join(chosen)] |= {tuple(values)} if day < start else set()
 
     def cautious(flagged, caught):
         share, spread = caught / flagged, 1.96**2 / flagged
         return float(min(np.roots([1 + spread, -2 * share - spread, share**2])))
 
-    rules = [(rule, cautious(*n[:2]), *n.tolist()) for rule, n in counts.items() if n[1]]
+    shares = {rule: cautious(*n[:2]) for rule, n in counts.items() if n[1]}
+    distinct = {}
+    for rule in sorted(shares, key=lambda rule: (rule.count("&"), len(rule), rule)):
+        if rule and all(shares[rule] > shares[part] for part in {"", *rule.split(" & ")} - {rule}):
+            distinct.setdefault(frozenset(extents[rule]), rule)
+    rules = [(rule, shares[rule], *counts[rule].tolist()) for rule in distinct.values()]
     expected = sorted(rules, key=lambda rule: (-rule[1], len(rule[0]), rule[0]))[:20]
     assert_same(rows(best_rules(awkward, start, max_traits=2, top=20)), expected)
 
 
+def test_two_traits_that_say_the_same_give_one_rule(spark):
+    remote = payment(use_chip="Online", merchant_state=None)
+    payments = [payment()] * 50 + [remote] * 5 + [remote | {"is_fraud": "Yes"}] * 20
+    found = best_rules(transactions(spark, payments), date(2004, 1, 1))
+    assert rows(found.select("rule", "flagged", "caught")) == [("place: remote", 25, 20)]
+
+
 def test_drift_names_the_trait_and_the_value_that_moved(spark):
     past = transactions(spark, [payment(), payment(use_chip="Swipe")] * 50)
     recent = transactions(spark, [payment(use_chip=how) for how in ("Chip", "Swipe", "Tap")] * 30)
@@ -162,6 +185,13 @@ def test_what_is_usual_for_one_user_is_unusual_for_another(spark):
     assert scores["day", "03:00"] > 5 * max(scores["day", "12:00"], scores["night", "03:00"])
 
 
+def test_no_unseen_category_passes_for_a_habit(spark):
+    payments = [payment(mcc="usual")] * 100 + [payment(mcc=str(code)) for code in range(5000)]
+    scores = with_anomaly_score(transactions(spark, payments))
+    (usual,), (unseen,) = rows(scores.select("score").distinct())
+    assert unseen > usual + 5 and scores.where(F.col("score") == usual).count() == 100
+
+
 def test_anomaly_scores_are_finite_and_blind_to_labels(spark, spread_out, awkward_dir):
     awkward = history(spark, awkward_dir)
     scores = rows(with_anomaly_score(awkward).drop("is_fraud"))
