@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.operators.joins import lookup_join
-from cardflow.workspace import materialize
+from cardflow.workspace import materialize, new_folder
 
 STEPS_PER_PLAN = 5
 STEPS_PER_CASCADE = 8
@@ -65,21 +65,21 @@ def k_core(links: DataFrame, left: str, right: str, k: int) -> DataFrame:
 def hops_from(seeds: DataFrame, links: DataFrame, node: str, via: str) -> DataFrame:
     """Each `node` that can be reached from a seed, with the fewest `hops` over shared `via` values.
 
-    A breadth-first search whose links shrink as it goes: a node's links are dropped once it has
-    passed its distance on.
+    A breadth-first search. The links are stored once, and each hop writes only the nodes that it
+    reaches. A neighbour of the frontier is new unless it is in one of the last two levels.
     """
-    levels = [seeds.select(node, F.lit(0).alias("hops"))]
-    frontier = seeds.select(node)
+    spark, folder = links.sparkSession, new_folder(links.sparkSession, "hops")
+    links = materialize(links, "links")
+    reader = spark.read.schema(links.select(node).schema)
+    frontier, levels = seeds.select(node).distinct(), []
     for hops in count():
-        marked = lookup_join(links, frontier.withColumn("reached", F.lit(True)), [node], "left")
-        marked = materialize(marked, "search")
-        reached = marked.where("reached")
-        if reached.isEmpty():
-            return reduce(DataFrame.unionByName, levels).distinct()
-        levels.append(reached.select(node, F.lit(hops).alias("hops")))
-        links = marked.where("reached IS NULL").drop("reached")
-        next_door = lookup_join(links, reached.select(via).distinct(), [via], "left_semi")
-        frontier = next_door.select(node).distinct()
+        frontier.write.parquet(f"{folder}/hops={hops}")
+        levels = [*levels[-1:], reader.parquet(f"{folder}/hops={hops}")]
+        if levels[-1].isEmpty():
+            return reader.parquet(folder)
+        doors = lookup_join(links, levels[-1], [node], "left_semi").select(via).distinct()
+        beyond = lookup_join(links, doors, [via], "left_semi").select(node).distinct()
+        frontier = beyond.join(reduce(DataFrame.union, levels), node, "left_anti")
 
 
 def diffuse(links: DataFrame, node: str, via: str, steps: int, damping: float) -> DataFrame:
@@ -107,24 +107,20 @@ def diffuse(links: DataFrame, node: str, via: str, steps: int, damping: float) -
     return nodes.join(values, "a").select(node, "seed", "value")
 
 
-def propagate_labels(
-    links: DataFrame, node: str, via: str, max_steps: int = 30
-) -> tuple[DataFrame, DataFrame]:
+def propagate_labels(links: DataFrame, node: str, via: str) -> tuple[DataFrame, DataFrame]:
     """Communities of a graph whose links have a whole-numbered `weight`: a `label` for each side.
 
     Every `via` starts as its own label. The two sides take turns to adopt the label that weighs
-    most among their neighbours, ties going to the smallest. Taking turns cannot oscillate, as
-    every change raises the weight inside communities or lowers a label.
+    most among their neighbours, until none changes. On a tie a node keeps its label, or else takes
+    the smallest. So every change raises the weight inside communities, and the turns must end.
     """
     via_labels = links.select(via, F.col(via).alias("label")).distinct()
-    for _ in range(max_steps):
-        node_labels = _heaviest_label(links, via_labels, via, node)
-        updated = materialize(_heaviest_label(links, node_labels, node, via), "labels")
-        settled = updated.join(via_labels, [via, "label"], "left_anti").isEmpty()
-        via_labels = updated
-        if settled:
-            break
-    return materialize(_heaviest_label(links, via_labels, via, node), "labels"), via_labels
+    node_labels = links.select(node, F.col(via).alias("label")).where("false")
+    while True:
+        node_labels = _heaviest_label(links, via_labels, via, node_labels, node)
+        via_labels = _heaviest_label(links, node_labels, node, via_labels, via)
+        if via_labels.where("changed").isEmpty():
+            return node_labels.drop("changed"), via_labels.drop("changed")
 
 
 def _cascade(links: DataFrame, left: str, right: str, k: int) -> DataFrame:
@@ -167,11 +163,17 @@ def _preceded_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return followed.selectExpr("a", "coalesce(onward, target) AS target")
 
 
-def _heaviest_label(links: DataFrame, labels: DataFrame, source: str, target: str) -> DataFrame:
-    return (
-        lookup_join(links, labels, [source])
-        .groupBy(target, "label")
-        .agg((-F.sum("weight")).alias("rank"))
+def _heaviest_label(
+    links: DataFrame, offered: DataFrame, source: str, held: DataFrame, target: str
+) -> DataFrame:
+    """Each `target`'s next `label`, and whether it has `changed` from the one that it held."""
+    offers = lookup_join(links, offered, [source])
+    votes = offers.selectExpr(target, "label", "weight", "true AS new")
+    votes = votes.union(held.selectExpr(target, "label", "0", "false"))
+    best = (
+        votes.groupBy(target, "label")
+        .agg((-F.sum("weight")).alias("rank"), F.min("new").alias("changed"))
         .groupBy(target)
-        .agg(F.expr("min(struct(rank, label)).label AS label"))
+        .agg(F.min(F.struct("rank", "changed", "label")).alias("best"))
     )
+    return materialize(best.select(target, "best.label", "best.changed"), "labels")

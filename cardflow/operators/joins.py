@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from cardflow.functions.labels import present
 
 ROWS_PER_SALT = 25_000
-MAX_SALTS = 65_536
-MAX_SALTED_KEYS = 10_000
+MAX_SALTS = 250_000
 
 
 def lookup_join(
@@ -45,12 +44,15 @@ def salted_join(
     `row_count` names the summary's count of rows. A key gets one salt, and one copy of its
     summary, for every `rows_per_salt` rows, so ordinary keys cost nothing extra. A row's salt
     comes from its input partition: exact copies spread too, and a retried task salts alike.
-    Only the `MAX_SALTED_KEYS` largest keys are broadcast; the rest match on salt 0. Rows with a
-    null key match nothing and are spread freely.
+    Rows with a null key match nothing and are spread freely.
+
+    A salt takes more rows if the total would need over `MAX_SALTS`. That bounds the list of salted
+    keys, which is broadcast, and yet every key larger than a salt is on it.
     """
-    salts = F.expr(f"int(least(1 + `{row_count}` div {rows_per_salt}, {MAX_SALTS}))")
-    summary = summary.withColumn("_salts", salts)
-    hot = summary.where("_salts > 1").orderBy(F.desc("_salts"), *keys).limit(MAX_SALTED_KEYS)
+    all_rows = summary.agg(F.sum(row_count)).first()[0] or 0
+    per_salt = max(rows_per_salt, all_rows // MAX_SALTS + 1)
+    summary = summary.withColumn("_salts", F.expr(f"int(1 + `{row_count}` div {per_salt})"))
+    hot = summary.where("_salts > 1")
     own_salts = F.coalesce("_salts", F.when(present(*keys), 1).otherwise(MAX_SALTS))
     salted = (
         rows.join(F.broadcast(hot.select(*keys, "_salts")), list(keys), "left")

@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join of sets that never compares all pairs or holds a set in one row.
+"""An exact Jaccard self-join of sets that never compares all pairs or holds a large set in a row.
 
 It uses prefix, length and position filters (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins
 for Near Duplicate Detection", 2008) with longer prefixes for larger sets (Wang, Li and Feng, "Can
@@ -17,6 +17,9 @@ from cardflow.workspace import materialize
 # The sets that share an element are matched in tiles of about this many, one task each.
 SETS_PER_TILE = 2000
 
+# A set this small may have common elements even in its prefix, so it is joined on two at a time.
+SMALL_SET = 12
+
 
 def similar_sets(
     memberships: DataFrame,
@@ -32,8 +35,8 @@ def similar_sets(
     Each set's elements are ordered rarest first. Similar sets must meet early in that order, so
     the commonest elements, which would pair nearly everything, are never joined on.
     """
-    ranked = _rarest_first(memberships, min_size)
-    candidates = _candidates(ranked, min_similarity, sets_per_tile)
+    ranked = rarest_first(memberships, min_size)
+    candidates = candidate_pairs(ranked, min_similarity, min_size, sets_per_tile)
     of_small = ranked.selectExpr("name AS small", "element")
     of_large = ranked.selectExpr("name AS large", "element")
     to_check = lookup_join(candidates, of_small, ["small"])
@@ -51,7 +54,7 @@ def similar_sets(
     )
 
 
-def _rarest_first(memberships: DataFrame, min_size: int) -> DataFrame:
+def rarest_first(memberships: DataFrame, min_size: int) -> DataFrame:
     """Shared elements with their `frequency`, their set's `size`, and the `rest` from them on."""
     frequencies = memberships.groupBy("element").agg(F.count("*").alias("frequency"))
     counted = lookup_join(memberships, frequencies, ["element"]).withColumn("n", F.lit(1))
@@ -63,30 +66,74 @@ def _rarest_first(memberships: DataFrame, min_size: int) -> DataFrame:
     return materialize(ranked, "ranked-sets")
 
 
-def _candidates(ranked: DataFrame, similarity: Fraction, sets_per_tile: int) -> DataFrame:
-    """Pairs that meet in a quarter of the overlap they need, while the rest can still follow."""
+def candidate_pairs(
+    ranked: DataFrame, similarity: Fraction, min_size: int, sets_per_tile: int = SETS_PER_TILE
+) -> DataFrame:
+    """From `rarest_first`: the `small` and `large` names and total `sizes` of possible pairs.
+
+    Two small sets must meet in a couple of elements, unless one would be enough for them. Other
+    pairs must meet in a quarter of the overlap that they need.
+    """
+    own = _overlap("2 * size", similarity)
+    with_smallest = _overlap(f"size + {min_size}", similarity)
+    least = f"greatest({_ceiling('size', similarity)}, {with_smallest})"
+    needed = _overlap("sizes", similarity)
+
+    fits_larger = f"size >= {_ceiling(str(SMALL_SET + 1), similarity)}"
+    smaller = ranked.where(_is_early("rest", own)).where(f"{fits_larger} OR {own} = 1")
+    larger = ranked.where(_is_early("rest", least)).where(f"size > {SMALL_SET} OR {least} = 1")
+    by_element = (
+        _meetings(smaller, larger, similarity, sets_per_tile)
+        .where(f"size > {SMALL_SET} OR {needed} = 1")
+        .where(_is_early("least(small_rest, rest)", needed))
+        .groupBy("small", "large", "sizes")
+        .agg(F.count("*").alias("meetings"))
+        .where(f"meetings >= {_quarter(needed)}")
+        .drop("meetings")
+    )
+
+    couples = _couples(ranked.where(f"size <= {SMALL_SET} AND rest >= {least} - 1"))
+    met = _meetings(couples.where(f"rest >= {own}"), couples, similarity, sets_per_tile)
+    by_couple = met.where(f"{needed} BETWEEN 2 AND least(small_rest, rest)")
+    return by_element.union(by_couple.select(by_element.columns).distinct())
+
+
+def _couples(prefixes: DataFrame) -> DataFrame:
+    """Every two elements of a small set's prefix as one, whose `rest` counts from the second on."""
+    own = F.sort_array(F.collect_list(F.struct("rest", F.xxhash64("element").alias("hash"))), False)
+    couples = (
+        prefixes.groupBy("name", "size")
+        .agg(own.alias("own"))
+        .selectExpr("*", "posexplode(own) AS (place, second)")
+        .selectExpr("*", "explode(slice(own, 1, place)) AS first")
+        .withColumn("element", F.xxhash64("first.hash", "second.hash"))
+        .selectExpr("name", "size", "element", "second.rest + 1 AS rest")
+    )
+    frequencies = couples.groupBy("element").agg(F.count("*").alias("frequency"))
+    shared = lookup_join(couples, frequencies.where("frequency > 1"), ["element"])
+    return materialize(shared, "couples")
+
+
+def _meetings(
+    smaller: DataFrame, larger: DataFrame, similarity: Fraction, sets_per_tile: int
+) -> DataFrame:
+    """A row for each element that a smaller and a larger set of compatible sizes both show."""
     tiles = f"ceil(frequency / {sets_per_tile})"
-    smaller = ranked.where(_is_early("rest", _overlap("2 * size", similarity))).selectExpr(
+    smaller = smaller.selectExpr(
         "element",
         f"pmod(xxhash64(name), {tiles}) AS tile",
         "name AS small",
         "size AS small_size",
         "rest AS small_rest",
     )
-    larger = ranked.where(_is_early("rest", _ceiling("size", similarity))).selectExpr(
+    larger = larger.selectExpr(
         "element", f"explode(sequence(0L, {tiles} - 1)) AS tile", "name AS large", "size", "rest"
     )
-    needed = _overlap("sizes", similarity)
     return (
         lookup_join(smaller, larger, ["element", "tile"])
         .where("small_size < size OR small_size = size AND small < large")
         .where(f"small_size >= {_ceiling('size', similarity)}")
         .withColumn("sizes", F.expr("small_size + size"))
-        .where(_is_early("least(small_rest, rest)", needed))
-        .groupBy("small", "large", "sizes")
-        .agg(F.count("*").alias("meetings"))
-        .where(f"meetings >= {_quarter(needed)}")
-        .drop("meetings")
     )
 
 

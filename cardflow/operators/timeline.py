@@ -7,6 +7,7 @@ Instants are whole numbers, such as seconds since 1970.
 
 from collections.abc import Sequence
 from datetime import date
+from heapq import nlargest
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from cardflow.operators.joins import lookup_join, salted_join
 from cardflow.workspace import materialize
 
 LOOKBACKS_PER_BLOCK = 16
-MAX_LISTED_DAYS = 2000
+DATE_RANGES = 64
 
 
 def trailing_days(
@@ -33,14 +34,19 @@ def on_days_of(rows: DataFrame, reach: int = 0, day: str = "transaction_date") -
     """A filter that keeps at least the dates within `reach` days of a date in `rows`.
 
     It is made of literals, so a scan can skip all other files. It keeps null dates if `rows` has
-    one. Should `rows` have more than `MAX_LISTED_DAYS` dates, it keeps everything.
+    one. The dates, which the calendar bounds, are split into `DATE_RANGES` at their widest gaps.
     """
-    found = [row[0] for row in rows.select(F.unix_date(day)).distinct().take(MAX_LISTED_DAYS + 1)]
-    if len(found) > MAX_LISTED_DAYS:
-        return F.lit(True)
-    near = {d + shift for d in found if d is not None for shift in range(-reach, reach + 1)}
-    listed = ", ".join(f"date_from_unix_date({number})" for number in sorted(near)) or "NULL"
-    return F.expr(f"`{day}` IN ({listed}) OR {None in found} AND `{day}` IS NULL")
+    found = {row[0] for row in rows.select(F.unix_date(day)).distinct().collect()}
+    days = sorted(found - {None})
+    gaps = (i for i in range(1, len(days)) if days[i] - days[i - 1] > 2 * reach + 1)
+    cuts = sorted(nlargest(DATE_RANGES - 1, gaps, key=lambda i: days[i] - days[i - 1]))
+    ranges = [
+        f"`{day}` BETWEEN date_from_unix_date({days[first] - reach})"
+        f" AND date_from_unix_date({days[stop - 1] + reach})"
+        for first, stop in zip([0, *cuts], [*cuts, len(days)], strict=True)
+        if first < stop
+    ]
+    return F.expr(" OR ".join([*ranges, f"{None in found} AND `{day}` IS NULL"]))
 
 
 def fill_days(

@@ -8,8 +8,9 @@ from statistics import fmean
 import pytest
 
 from cardflow.fraud import network
+from cardflow.operators import graph
 from cardflow.sources.tables import history
-from tests.support import assert_same, payment, rows, transactions
+from tests.support import assert_same, frame, payment, rows, transactions
 
 
 def use(card, merchant, label="Yes", at="2003-03-03"):
@@ -175,6 +176,27 @@ def test_communities_are_not_glued_together_by_a_chain(spark, spread_out):
     assert len(members) == 18 + 7
 
 
+def test_labels_settle_on_a_long_chain_and_on_a_random_network(spark):
+    rng = random.Random(1)
+    weights = {(f"card {n}", f"shop {n + side:03d}"): 1 for n in range(100) for side in (0, 1)}
+    for _ in range(400):
+        weights[f"other {rng.randrange(150)}", f"store {rng.randrange(60)}"] = rng.randint(1, 4)
+    links = frame(spark, "card shop weight", [(*link, weight) for link, weight in weights.items()])
+    cards, shops = graph.propagate_labels(links, "card", "shop")
+    labels, votes = dict(rows(cards) + rows(shops)), defaultdict(Counter)
+    for (card, shop), weight in weights.items():
+        votes[card][labels[shop]] += weight
+        votes[shop][labels[card]] += weight
+    assert all(own[labels[node]] == max(own.values()) for node, own in votes.items())
+
+
+def test_each_hop_writes_only_its_frontier(spark):
+    links = frame(spark, "card shop", [(n, n + side) for n in range(6) for side in (0, 1)])
+    distances = graph.hops_from(frame(spark, "card", [(2,)]), links, "card", "shop")
+    assert rows(distances) == [(card, abs(card - 2)) for card in range(6)]
+    assert spark.read.parquet(*distances.inputFiles()).count() == 6
+
+
 def test_communities_on_sample_data_are_small_and_keep_most_links(spark, sample_dir):
     sample = history(spark, sample_dir)
     largest_ring = network.rings(sample).selectExpr("max(ring_cards)").first()[0]

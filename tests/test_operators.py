@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardflow.operators import timeline
 from cardflow.operators.joins import lookup_join, salted_join
 from cardflow.operators.ranking import exact_quantiles, with_running_totals
-from cardflow.operators.similarity import similar_sets
+from cardflow.operators.similarity import candidate_pairs, rarest_first, similar_sets
 from tests.support import assert_same, configured, executed_plan, frame, payment, rows, transactions
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -58,14 +58,14 @@ def test_null_keys_match_only_inside_a_struct(spark):
     assert rows(packed.select("key.*", "found")) == rows(right)
 
 
-@pytest.mark.parametrize("listed_keys", [0, 10])
-def test_salting_spreads_listed_keys_and_loses_no_row(skewed, monkeypatch, listed_keys):
-    monkeypatch.setattr("cardflow.operators.joins.MAX_SALTED_KEYS", listed_keys)
+@pytest.mark.parametrize("max_salts", [10, 1000])
+def test_salting_spreads_a_hot_key_and_loses_no_row(skewed, monkeypatch, max_salts):
+    monkeypatch.setattr("cardflow.operators.joins.MAX_SALTS", max_salts)
     counts = skewed.groupBy("key").count()
     joined = salted_join(skewed, counts, ["key"], "count", rows_per_salt=5000)
     assert rows(joined) == rows(skewed.join(counts, "key"))
     tasks = joined.select("key", F.spark_partition_id()).distinct().where("key = 0").count()
-    assert (tasks > 1) == (listed_keys > 0)
+    assert tasks > 1
 
 
 def test_salting_spreads_null_keys(spark):
@@ -161,3 +161,18 @@ def test_similar_sets_misses_no_pair(spark, rng, threshold):
     ]
     assert expected
     assert_same(rows(similar_sets(memberships, threshold, min_size=2, sets_per_tile=3)), expected)
+
+
+def test_small_sets_that_share_one_busy_element_are_not_even_candidates(spark):
+    grid = [(a, b, (a + b) % 20) for a in range(20) for b in range(20)]
+    members = [(str(own), f"{axis}:{at}") for own in grid for axis, at in enumerate(own)]
+    ranked = rarest_first(frame(spark, "name element", members), 3)
+    assert candidate_pairs(ranked, Fraction(1, 2), 3).isEmpty()
+
+
+def test_a_filter_on_many_scattered_days_keeps_them_and_still_prunes(spark):
+    calendar = spark.range(50_000).selectExpr("id", "date_from_unix_date(int(id)) transaction_date")
+    scattered = calendar.where("id % 5 = 0 AND id < 15000 OR id = 49000")
+    kept = {day for (day,) in rows(calendar.where(timeline.on_days_of(scattered, 1))[["id"]])}
+    assert kept >= {max(day + step, 0) for (day,) in rows(scattered[["id"]]) for step in (-1, 0, 1)}
+    assert len(kept) < 15_000
