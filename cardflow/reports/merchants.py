@@ -45,7 +45,8 @@ def settlements(transactions: DataFrame) -> DataFrame:
 
     A week with more refunds than sales pays nothing, and its `owed_usd` is taken from later weeks.
     So the total paid is always the highest balance reached so far, which needs no recursion. Sums
-    are taken in decimal cents, and are exact.
+    are taken in decimal cents, and are exact. An amount too large for that is not settled, but
+    shows in `oversized_count`.
     """
     usd = F.col("amount").try_cast("decimal(28, 2)")
     weeks = (
@@ -54,6 +55,7 @@ def settlements(transactions: DataFrame) -> DataFrame:
         .agg(
             F.sum(F.greatest(usd, F.lit(0))).alias("sales_usd"),
             F.sum(F.greatest(-usd, F.lit(0))).alias("refunds_usd"),
+            F.count_if(present("amount") & usd.isNull()).alias("oversized_count"),
         )
     )
     so_far = Window.partitionBy("merchant_name").orderBy("week_start")
@@ -65,7 +67,7 @@ def settlements(transactions: DataFrame) -> DataFrame:
     )
     figures = ("sales_usd", "refunds_usd", "payout_usd", "owed_usd")
     dollars = (F.col(figure).cast("double") for figure in figures)
-    return settled.select("merchant_name", "week_start", *dollars)
+    return settled.select("merchant_name", "week_start", *dollars, "oversized_count")
 
 
 def top_per_state(transactions: DataFrame, places: int = 10) -> DataFrame:
