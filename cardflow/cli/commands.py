@@ -9,19 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from cardflow.cli.options import LIVE_JOBS, named_queries
 from cardflow.models import scorecard
 from cardflow.plans.backfill import backfill
-from cardflow.plans.compaction import compact_by_month
+from cardflow.plans.compaction import compact_store
+from cardflow.plans.cumulative import run_advance
 from cardflow.plans.daily import run_daily
 from cardflow.plans.end_to_end import run_all
 from cardflow.plans.exports import export_clean, export_reports
-from cardflow.plans.incremental import advance_reports
+from cardflow.plans.redrive import redrive
+from cardflow.plans.retention import apply_retention
 from cardflow.quality.intake import validate_files
 from cardflow.rates.lookups import current_rate
 from cardflow.reports.standard import REPORT_KEYS
 from cardflow.sources import csv_files, files, tables
 from cardflow.sources.batch_tables import obsolete_paths
 from cardflow.sources.catalog import ReportCatalog
-from cardflow.sources.store import CLEAN_FOLDER, TransactionStore
+from cardflow.sources.store import TransactionStore
 from cardflow.sources.topics import KafkaTopic, Source
+from cardflow.streaming.follow import follow_files
 from cardflow.streaming.ingest import run_ingest
 from cardflow.streaming.job import wait_for
 from cardflow.streaming.replay import republish, run_replay
@@ -33,8 +36,13 @@ Command = Callable[[SparkSession, Namespace], None]
 # Each command's function and the names of its options, in the order in which help lists them.
 COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 
+# A backlog is taken in batches of this size, so that a failure repeats only one of them.
+MESSAGES_PER_BATCH = 50_000_000
+FILES_PER_BATCH = 1_000
+
 _PACING = ("--interval", "--batch-size")
 _PRICING = ("--rate", "--rate-lookups")
+_SINKS = ("--flat", "--quarantine", "--console")
 _PUBLISHING = ("--date", "--reports", "--database")
 
 
@@ -57,7 +65,20 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 @_command("replay", "--csv", "--to", "--progress", *_PACING)
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Send the lines of new CSV files to a topic as JSON messages."""
-    run_replay(spark, args.csv, args.to, args.progress, args.interval, args.batch_size)
+    max_files = args.batch_size or FILES_PER_BATCH
+    run_replay(spark, args.csv, args.to, args.progress, args.interval, max_files)
+
+
+@_command("follow", "--csv", "--to", "--progress", "--by-header", "--finished")
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Send the lines that have been appended to CSV files, optionally matched by header."""
+    follow_files(spark, args.csv, args.to, args.progress, args.by_header, args.finished)
+
+
+@_command("load", "--data", "--store")
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Add a data folder's history to the store, once."""
+    TransactionStore(args.store).load(tables.history(spark, args.data))
 
 
 @_command("republish", "--store", "--to")
@@ -66,14 +87,20 @@ def _republish(spark: SparkSession, args: Namespace) -> None:
     republish(_stored(spark, args), args.to)
 
 
-@_command("ingest", "--topic", "--store", "--by-month", *_PRICING, "--start", *_PACING, "--console")
+@_command("ingest", "--topic", "--store", *_PRICING, "--start", *_PACING, *_SINKS)
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Append a topic's clean and fraud transactions to the store."""
-    options = {"start": args.start, "interval": args.interval, "console": args.console}
-    store = TransactionStore(args.store, args.by_month)
+    options = {name: getattr(args, name) for name in ("start", "interval", "console", "quarantine")}
+    store = TransactionStore(args.store, by_month=not args.flat)
     run_ingest(spark, _source(args), store, _rate(spark, args), **options)
 
 
+@_command("redrive", "--store", *_PRICING)
+def _redrive(spark: SparkSession, args: Namespace) -> None:
+    """Repair what can be repaired in the store's quarantine, and add it to the store."""
+    redrive(spark, TransactionStore(args.store), _rate(spark, args))
+
+
 @_command("daily", "--store", *_PUBLISHING, "--mode", "--big", "--big-per-mille", "--export")
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Publish the six reports for a process date."""
@@ -85,9 +112,22 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
 
 @_command("advance", "--store", "--progress", *_PUBLISHING)
 def _advance(spark: SparkSession, args: Namespace) -> None:
-    """Publish the six cumulative reports, reading only the days since the last run."""
-    reports = advance_reports(_stored(spark, args), args.progress, args.date)
-    ReportCatalog(spark, args.reports, args.database).publish(reports)
+    """Publish the six cumulative reports, reading only the files stored since the last run."""
+    catalog = ReportCatalog(spark, args.reports, args.database)
+    run_advance(TransactionStore(args.store), args.progress, catalog, args.date)
+
+
+@_command("restore", "--reports", "--database")
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Register published reports in a catalog that does not have their tables and views."""
+    ReportCatalog(spark, args.reports, args.database).restore(REPORT_KEYS)
+
+
+@_command("erase", "--store", "--before", *_PUBLISHING)
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase dormant users from the store, and publish the reports without them."""
+    catalog = ReportCatalog(spark, args.reports, args.database)
+    apply_retention(TransactionStore(args.store), args.before, catalog, args.date)
 
 
 @_command("backfill", "--store", "--report", "--since", "--date", "--output")
@@ -97,16 +137,16 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     backfill(_stored(spark, args), REPORT_KEYS[args.report], dates, args.output)
 
 
-@_command("export", "--store", "--output")
+@_command("export", "--store", "--output", "--in-parts")
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Export the clean folder as one CSV file."""
-    export_clean(spark, TransactionStore(args.store), args.output)
+    """Export the clean rows as one CSV file."""
+    export_clean(spark, TransactionStore(args.store), args.output, args.in_parts)
 
 
-@_command("compact", "--store", "--output")
+@_command("compact", "--store")
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the clean folder's small files into a folder laid out by month."""
-    compact_by_month(spark, TransactionStore(args.store).path(CLEAN_FOLDER), args.output)
+    """Replace the store's small files by few large ones."""
+    compact_store(spark, TransactionStore(args.store))
 
 
 @_command("all", "--csv", "--output", *_PUBLISHING, *_PRICING)
@@ -116,17 +156,18 @@ def _all(spark: SparkSession, args: Namespace) -> None:
     run_all(spark, args.csv, args.output, catalog, args.date, _rate(spark, args))
 
 
-@_command("live", "job", "--topic", "--output", *_PACING, "--remember")
+@_command("live", "job", "--topic", "--output", *_PACING)
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Keep a live report or alert table current from a topic."""
-    job = LIVE_JOBS[args.job](spark, args.output, remember_batches=args.remember)
+    job = LIVE_JOBS[args.job](spark, args.output)
     wait_for([job.start(_source(args), args.interval)])
 
 
 @_command("obsolete", "folder")
 def _obsolete(spark: SparkSession, args: Namespace) -> None:
-    """Print the paths in a live job's folder that a clean-up may remove."""
-    for path in obsolete_paths(spark, args.folder):
+    """Print the paths in a store, a live job's folder or a table that a clean-up may remove."""
+    of_store = TransactionStore(args.folder).obsolete_paths(spark)
+    for path in of_store + obsolete_paths(spark, args.folder):
         print(path)
 
 

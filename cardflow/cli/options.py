@@ -73,11 +73,11 @@ def topic(address: str) -> Source:
 OPTIONS = {
     "job": {"choices": LIVE_JOBS},
     "query": {"choices": named_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
-    "folder": {"help": "the output folder of a live job"},
+    "folder": {"help": "a store, or the folder of a live job or of a table"},
     "--csv": {"required": True, "help": "folder of raw CSV files"},
     "--data": {"required": True, "help": "folder of the Parquet tables"},
     "--store": {"required": True, "help": "folder that holds the clean and fraud folders"},
-    "--by-month": {"action": "store_true", "help": "a subfolder per month; same for every run"},
+    "--flat": {"action": "store_true", "help": "no subfolder per month; same for every run"},
     "--output": {"required": True, "help": "folder to write to"},
     "--progress": {"required": True, "help": "folder that records what earlier runs have done"},
     "--reports": {"required": True, "help": "folder of the report tables"},
@@ -101,6 +101,10 @@ OPTIONS = {
     "--start": {"choices": START_POSITIONS, "default": "latest", "help": "for the very first run"},
     "--interval": {"help": "keep running with a batch this often, such as '1 minute'"},
     "--batch-size": {"type": int, "help": "most messages (Kafka) or files (folders) in a batch"},
-    "--remember": {"type": int, "help": "batches after which a message may be forgotten"},
+    "--quarantine": {"action": "store_true", "help": "keep the messages that no report counts"},
+    "--by-header": {"action": "store_true", "help": "match columns by each file's header"},
+    "--finished": {"action": "store_true", "help": "also send last lines without a line break"},
+    "--in-parts": {"action": "store_true", "help": "write several files, as object stores need"},
+    "--before": {"required": True, "type": date.fromisoformat, "help": "the cut-off date"},
     "--console": {"action": "store_true", "help": "also print the clean rows"},
 }

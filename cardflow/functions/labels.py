@@ -24,6 +24,15 @@ def has_bad_label() -> Column:
     return ~F.coalesce(is_labelled(), F.lit(False))
 
 
+def quarantine_reason() -> Column:
+    """Why no report would count a decoded message; null if nothing is wrong with it."""
+    return (
+        F.when(~F.col("readable"), "unreadable")
+        .when(has_bad_label(), "bad_label")
+        .when(~present("transaction_date"), "bad_date")
+    )
+
+
 def has_error() -> Column:
     """The payment failed. An empty error list is still a failure."""
     return F.expr("errors IS NOT NULL")

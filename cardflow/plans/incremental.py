@@ -1,29 +1,28 @@
-"""Cumulative reports that are advanced one day at a time instead of rereading the history.
+"""Per-user figures that are advanced one day at a time instead of rereading the history.
 
-A day is read once. Merge it when its late rows have arrived, or load a new table now and then.
+A day is read once, so merge it when it is complete. `plans/cumulative.py` takes late rows too.
 """
 
-from abc import ABC, abstractmethod
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.concurrency import for_each
-from cardflow.functions.aggregates import sums
 from cardflow.reports import standard
 from cardflow.settings import HIGH_VOLUME_DAYS
 from cardflow.sources.batch_tables import KeyedTable
 from cardflow.transactions import Period
 
 
-class CumulativeTable(ABC):
-    """Stored figures per key, which each day's transactions update or extend."""
+class UserFigures:
+    """Each user's errors, frauds and busiest week.
 
-    keys: tuple[str, ...]
+    Each row also keeps the payment counts of the user's last week. That is all a later day needs
+    in order to extend the seven-day count, so a daily run never goes back to old transactions.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, self.keys)
+        self._table = KeyedTable(spark, path, ["user"])
 
     def load(self, transactions: DataFrame, through: date) -> None:
         """Start the table from the transactions of the cumulative period ending on `through`."""
@@ -47,24 +46,6 @@ class CumulativeTable(ABC):
         for days in range(1, (through - last).days + 1):
             self.merge_day(transactions, last + timedelta(days))
 
-    @abstractmethod
-    def _initial(self, transactions: DataFrame, through: date) -> DataFrame:
-        """The table's rows for all transactions up to `through`."""
-
-    @abstractmethod
-    def _changed(self, one_day: DataFrame, stored: DataFrame) -> DataFrame:
-        """The new rows of the keys that one day's transactions touch."""
-
-
-class UserFigures(CumulativeTable):
-    """Each user's errors, frauds and busiest week.
-
-    Each row also keeps the payment counts of the user's last week. That is all a later day needs
-    in order to extend the seven-day count, so a daily run never goes back to old transactions.
-    """
-
-    keys = ("user",)
-
     def read(self) -> DataFrame:
         """The current figures, and the day on which each user's row last changed."""
         return self._table.read().select(
@@ -101,31 +82,3 @@ class UserFigures(CumulativeTable):
                 "transaction_date AS updated_on",
             )
         )
-
-
-class ReportTallies(CumulativeTable):
-    """The tallies per outlet and per hour of the week that the other five reports are made of."""
-
-    keys = (*standard.OUTLET, *standard.CLOCK)
-
-    def read(self) -> DataFrame:
-        """The current tallies."""
-        return self._table.read().drop("_batch")
-
-    def _initial(self, transactions: DataFrame, through: date) -> DataFrame:
-        return standard.shared_tallies(transactions)
-
-    def _changed(self, one_day: DataFrame, stored: DataFrame) -> DataFrame:
-        added = standard.shared_tallies(one_day)
-        key = F.struct(*self.keys).alias("key")
-        known = stored.select("*", key).join(added.select(key), "key", "left_semi")
-        both = added.unionByName(known.select(added.columns))
-        return both.groupBy(*self.keys).agg(*sums(*standard.FIGURES))
-
-
-def advance_reports(transactions: DataFrame, folder: str, through: date) -> dict[str, DataFrame]:
-    """Bring the tables in `folder` up to a process date, and return its six cumulative reports."""
-    spark = transactions.sparkSession
-    users, tallies = UserFigures(spark, f"{folder}/users"), ReportTallies(spark, f"{folder}/tally")
-    for_each(spark, [users, tallies], lambda table: table.advance(transactions, through))
-    return {"user": standard.user_flags(users.read()), **standard.from_tallies(tallies.read())}

@@ -7,17 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.plans.backfill import backfill
-from cardflow.plans.daily import control_totals, run_daily, stacked
+from cardflow.plans.daily import control_totals, run_daily
 from cardflow.plans.exports import export_reports
 from cardflow.plans.history_merge import HistoryTable
-from cardflow.plans.incremental import UserFigures, advance_reports
+from cardflow.plans.incremental import UserFigures
+from cardflow.plans.redrive import redrive
 from cardflow.plans.restatement import DailyTotals, restatements
+from cardflow.plans.star_schema import StarSchema
 from cardflow.reports.standard import REPORT_KEYS, all_reports
 from cardflow.schema import with_history_names
-from cardflow.settings import PROCESS_DATE
+from cardflow.settings import DEFAULT_RATE, PROCESS_DATE
 from cardflow.sources.catalog import ReportCatalog
-from cardflow.sources.tables import history, messages, reported_history
-from cardflow.transactions import Period
+from cardflow.sources.messages import decode
+from cardflow.sources.store import TransactionStore
+from cardflow.sources.tables import history, messages, reported_history, topic
+from cardflow.streaming.ingest import run_ingest
+from cardflow.transactions import Period, as_transactions
 from cardflow.workspace import new_folder
 
 # Two busy days before Christmas, then a day after the end of the history.
@@ -75,13 +80,6 @@ def incremental_user_report(spark: SparkSession, data_dir: str, daily_runs: int
     return with_history_names(figures.read())
 
 
-def incremental_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six cumulative reports, reached from the day before by reading only the last day."""
-    transactions, folder = history(spark, data_dir), new_folder(spark, "cumulative")
-    advance_reports(transactions, folder, PROCESS_DATE - timedelta(1))
-    return stacked(advance_reports(transactions, folder, PROCESS_DATE))
-
-
 def restate_late_days(
     spark: SparkSession, data_dir: str, first_publication: datetime = FIRST_PUBLICATION
 ) -> DataFrame:
@@ -101,3 +99,26 @@ def merge_messages_into_history(spark: SparkSession, data_dir: str) -> DataFrame
     table.load(history(spark, data_dir))
     table.merge(messages(spark, data_dir))
     return with_history_names(table.read())
+
+
+def bi_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of a star schema with their cards and outlets, after loading history and feed."""
+    star = StarSchema(spark, new_folder(spark, "star-schema"))
+    star.load(history(spark, data_dir), 1)
+    star.load(as_transactions(decode(messages(spark, data_dir))), 2)
+    return star.read()
+
+
+def redrive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each message of the feed ends up, after an ingest and a repair of its quarantine."""
+    store = TransactionStore(new_folder(spark, "store"))
+    run_ingest(spark, topic(data_dir), store, DEFAULT_RATE, start="earliest", quarantine=True)
+    first_reasons = redrive(spark, store, DEFAULT_RATE).drop("reason")
+    values = ["user", "transaction_date", "amount", "amount_vnd"]
+    stored = store.read(spark).select("msg_offset", F.col("folder").alias("outcome"), *values)
+    waiting = store.quarantined(spark).selectExpr("msg_offset", "reason AS outcome")
+    return (
+        stored.unionByName(waiting, allowMissingColumns=True)
+        .join(first_reasons, "msg_offset", "left")
+        .select("msg_offset", "first_reason", "outcome", *values)
+    )

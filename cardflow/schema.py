@@ -52,6 +52,7 @@ MONTH_COLUMN = "month_start"
 FIELD_SCHEMA = ", ".join(f"`{field.name}` {field.type}" for field in FIELDS)
 HISTORY_SCHEMA = ", ".join(f"{field.history_name} {field.type}" for field in FIELDS)
 TOPIC_SCHEMA = "msg_offset bigint, arrived_at timestamp, payload binary"
+QUARANTINE_SCHEMA = f"{TOPIC_SCHEMA}, reason string"
 CSV_LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 RATE_REPLY_SCHEMA = "lookup_id bigint, looked_up_at timestamp, body string"
 RATE_PAGE_SCHEMA = "lookup_id bigint, html string"

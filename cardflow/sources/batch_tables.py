@@ -80,17 +80,11 @@ class _BatchFolders:
 
 
 class AppendTable(_BatchFolders):
-    """Rows that accumulate. Files are sorted by `order`, so filters on it skip most data.
+    """Rows that accumulate. Files are sorted by `order`, so filters on it skip most data."""
 
-    With `keep_batches`, rows older than that many batches are left behind when folders are merged.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, order: Sequence[str], keep_batches: int | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, order: Sequence[str]) -> None:
         super().__init__(spark, path)
         self.order = list(order)
-        self.keep_batches = keep_batches
 
     def apply(self, rows: DataFrame, batch: int) -> bool:
         """Add a batch of rows. Returns False, and does nothing, if it is the last batch again."""
@@ -103,8 +97,6 @@ class AppendTable(_BatchFolders):
         rows = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
         if merged:
             earlier = self._read([self._folder(commit) for commit in merged])
-            if self.keep_batches is not None:
-                earlier = earlier.where(F.col("_batch") >= batch - self.keep_batches)
             rows = self._current(earlier.unionByName(rows)).hint("rebalance")
         self._commit(rows.sortWithinPartitions(self.order).write, Commit(batch, level))
         return True
@@ -154,21 +146,39 @@ class PartitionedTable(_BatchFolders):
         """Replace the partitions that occur in the `_partition` column of `rows`."""
         batch = self.next_batch()
         numbered = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
-        self._commit(numbered.write.partitionBy("_partition"), Commit(batch))
+        # Without this, every task would write a file for every partition.
+        gathered = numbered.hint("rebalance", "_partition")
+        self._commit(gathered.write.partitionBy("_partition"), Commit(batch))
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of some or all partitions, each with the `_batch` that last wrote it."""
-        newest = {
-            int(name.removeprefix("_partition=")): f"{self._folder(commit)}/{name}"
+        newest = dict(self._versions())
+        folders = [path for key, path in newest.items() if partitions is None or key in partitions]
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def superseded(self) -> list[str]:
+        """The folders of partitions that a later batch has replaced."""
+        versions = self._versions()
+        newest = dict(versions)
+        return [path for key, path in versions if path != newest[key]]
+
+    def _versions(self) -> list[tuple[int, str]]:
+        return [
+            (int(name.removeprefix("_partition=")), f"{self._folder(commit)}/{name}")
             for commit in self._commits()
             for name in files.names_in(self.spark, self._folder(commit))
             if name.startswith("_partition=")
-        }
-        folders = [path for key, path in newest.items() if partitions is None or key in partitions]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        ]
 
 
 def obsolete_paths(spark: SparkSession, folder: str) -> list[str]:
-    """What the tables directly inside `folder` no longer need. It can go once readers are done."""
-    tables = (AppendTable(spark, f"{folder}/{name}", []) for name in files.names_in(spark, folder))
-    return [path for table in tables for pair in table.obsolete_folders().items() for path in pair]
+    """What the table at `folder`, or those directly inside it, no longer need.
+
+    It can go once readers are done.
+    """
+    paths = []
+    for table in (folder, *(f"{folder}/{name}" for name in files.names_in(spark, folder))):
+        for merged_folder, marker in AppendTable(spark, table, []).obsolete_folders().items():
+            paths += [merged_folder, marker]
+        paths += PartitionedTable(spark, table, "").superseded()
+    return paths

@@ -5,7 +5,7 @@ ones, depending on the columns selected; here a line's shape decides whether it
 rejected line stays available word for word.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions.evaluation import computed_once
@@ -19,6 +19,7 @@ VERDICTS = ("skipped", "bad_shape", "bad_number", "accepted")
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _WELL_SHAPED = rf"^{_FIELD}(?:,{_FIELD}){{{len(FIELDS) - 1}}}\z"
+_ANY_WIDTH = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _LINE_COLUMNS = ("_metadata.file_name AS file_name", "value AS line_text")
 
 
@@ -57,3 +58,33 @@ def parse(lines: DataFrame) -> DataFrame:
 def accepted(lines: DataFrame) -> DataFrame:
     """The 15 typed fields of the accepted lines. Impossible dates and odd labels pass."""
     return parse(lines).where("verdict = 'accepted'").select(FIELD_NAMES)
+
+
+def is_other_header() -> Column:
+    """Whether `line_text` names the date's columns, and yet is not the standard header."""
+    line = F.col("line_text")
+    return line.contains("Year") & line.contains("Month") & line.contains("Day") & (line != HEADER)
+
+
+def layout(header: Column) -> list[Column]:
+    """A header's `width`, the `places` of the 15 fields in it from 1, and the `missing` names."""
+    names = F.transform(raw_fields(header), lambda name: F.regexp_replace(name, '^"(.*)"$', "$1"))
+    wanted = F.lit([field.header for field in FIELDS])
+    return [
+        F.size(names).alias("width"),
+        F.transform(wanted, lambda name: F.array_position(names, name).cast("int")).alias("places"),
+        F.array_except(wanted, names).alias("missing"),
+    ]
+
+
+def in_standard_order(lines: DataFrame) -> DataFrame:
+    """The lines that fit their complete `layout`, as `line_text` with the 15 fields in order."""
+    split = lines.withColumn("_fields", computed_once(raw_fields(F.col("line_text"))))
+    chosen = F.transform("places", lambda place: F.element_at("_fields", place))
+    return split.where("size(_fields) = width").select(F.array_join(chosen, ",").alias("line_text"))
+
+
+def raw_fields(line: Column) -> Column:
+    """A line's fields as they are written, quotes included; none if its quotes are amiss."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(line.rlike(_ANY_WIDTH), fields).otherwise(F.array())

@@ -1,12 +1,11 @@
 """The few file-system calls that DataFrames lack, for any storage that Hadoop can reach."""
 
+import uuid
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path in its terms."""
@@ -34,13 +33,34 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f",{listing}".split(f",{parent}/")[1:])
 
 
-def size_up_to(spark: SparkSession, path: str, limit: int) -> int:
-    """The bytes in the files under `path`, or `limit` as soon as that many have been found."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.getFileStatus(hadoop_path).getLen()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     file_system, hadoop_path = resolve(spark, path)
-    listing, size = file_system.listFiles(hadoop_path, True), 0
-    while size < limit and listing.hasNext():
-        size += listing.next().getLen()
-    return min(size, limit)
+    with closing(file_system.open(hadoop_path)) as source:
+        return source.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears complete or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    file_system, hadoop_path = resolve(spark, draft)
+    with closing(file_system.create(hadoop_path)) as output:
+        output.write(text.encode())
+    publish(spark, draft, path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    file_system, target = resolve(spark, path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(resolve(spark, draft)[1], target):
+        raise OSError(f"could not create {path}")
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -60,41 +80,3 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
     first, second = (qualified(spark, path).rstrip("/") + "/" for path in (source, target))
     if first.startswith(second) or second.startswith(first):
         raise ValueError(f"the target {target} overlaps the source {source}")
-
-
-def joins_without_copying(spark: SparkSession, path: str) -> bool:
-    """Whether the storage at `path` can join files by relinking their blocks, as HDFS does."""
-    file_system, hadoop_path = resolve(spark, path)
-    return file_system.hasPathCapability(hadoop_path, "fs.capability.paths.concat")
-
-
-def join_parts(spark: SparkSession, first_line: str, folder: str, target: str) -> None:
-    """Make the new file `target` of `first_line` and the part files in `folder`.
-
-    The file is put together inside `folder`, so `target` appears only once it is complete.
-    """
-    file_system, joined = resolve(spark, f"{folder}/joined")
-    names = ["first-line", *(name for name in names_in(spark, folder) if name.startswith("part-"))]
-    paths = [resolve(spark, f"{folder}/{name}")[1] for name in names]
-    with closing(file_system.create(paths[0])) as output:
-        output.write(f"{first_line}\n".encode())
-    parts = [path for path in paths if file_system.getFileStatus(path).getLen() > 0]
-
-    if joins_without_copying(spark, folder):
-        file_system.createNewFile(joined)
-        file_system.concat(joined, _path_array(spark, parts))
-    else:
-        copy = spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
-        with closing(file_system.create(joined)) as output:
-            for part in parts:
-                with closing(file_system.open(part)) as source:
-                    copy(source, output, _COPY_BUFFER_BYTES)
-    if not file_system.rename(joined, resolve(spark, target)[1]):
-        raise OSError(f"could not create {target}")
-
-
-def _path_array(spark: SparkSession, paths: list[JavaObject]) -> JavaObject:
-    array = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Path, len(paths))
-    for index, path in enumerate(paths):
-        array[index] = path
-    return array

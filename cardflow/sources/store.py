@@ -1,6 +1,18 @@
-"""The two Parquet folders that the ingest fills and the reports read."""
-
+"""The Parquet folders that the ingest and batch loads fill, and that the reports read.
+
+The ingest appends to `data`, `fraud` and `quarantine` under the store's root. Readers of a stream's
+folder see only the stream's files, so every batch job writes such folders of its own, a segment.
+A segment counts once its marker exists, which lists the files that it replaces. Nothing is changed
+or deleted in place. One batch job may write at a time, beside the ingest.
+"""
+
+import re
+import uuid
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +21,24 @@ from cardflow.concurrency import for_each
 from cardflow.functions.labels import is_clean, is_fraud
 from cardflow.functions.money import finite
 from cardflow.functions.times import month_start, padded_time, transaction_date
-from cardflow.schema import FIELD_SCHEMA, MONTH_COLUMN
+from cardflow.schema import FIELD_SCHEMA, MONTH_COLUMN, QUARANTINE_SCHEMA
+from cardflow.sources import files
 from cardflow.sources.topics import Writer
 
 CLEAN_FOLDER = "data"
 FRAUD_FOLDER = "fraud"
+QUARANTINE_FOLDER = "quarantine"
+TRANSACTION_FOLDERS = (CLEAN_FOLDER, FRAUD_FOLDER)
+SEGMENTS = "segments"
+
+# The kinds of segment that hold no new transactions, only stored ones written again.
+COMPACTION = "compaction"
+ERASURE = "erasure"
 
+_MARKER = "_replaces"
 _STORED_SCHEMA = f"{FIELD_SCHEMA}, transaction_date date, amount_vnd double, msg_offset bigint"
+# A file's name within the store. Groups: the path of its folder, and the kind of its segment.
+_FILE_NAME = re.compile(rf"((?:{SEGMENTS}/([^/]+)-[0-9a-f]+/)?[^/]+)/")
 
 
 def clean_rows(transactions: DataFrame) -> DataFrame:
@@ -28,54 +51,164 @@ def fraud_rows(transactions: DataFrame) -> DataFrame:
     return transactions.where(is_fraud()).drop("amount_vnd")
 
 
+def segment_kind(name: str) -> str | None:
+    """The kind of segment that a file of the store lies in; None for a file of the ingest."""
+    return _FILE_NAME.match(name)[2]
+
+
 @dataclass(frozen=True)
 class TransactionStore:
-    """The clean and the fraud folder under `root`. Rows from a topic keep their `msg_offset`.
+    """The clean and fraud transactions under `root`. Rows from a topic keep their `msg_offset`.
 
-    With `by_month`, writers give each month a subfolder. That makes more files per batch, but a run
-    for a few days then opens no others. Readers find the layout for themselves.
+    Writers give each month a subfolder, so that a run for a few days opens no others. Turn
+    `by_month` off only to go on ingesting into folders without them. Readers take either layout.
     """
 
     root: str
-    by_month: bool = False
+    by_month: bool = True
 
-    def path(self, folder: str) -> str:
-        """The path of a folder of the store."""
-        return f"{self.root}/{folder}"
+    def path(self, name: str) -> str:
+        """The path of a folder or file of the store."""
+        return f"{self.root}/{name}"
 
     def clean(self, spark: SparkSession) -> DataFrame:
-        """The clean transactions. Fails at once if the folder is missing."""
-        return _with_month(self._read(spark, CLEAN_FOLDER))
+        """The clean transactions. Fails at once if there is no clean folder."""
+        return self.located(spark, [CLEAN_FOLDER]).drop("folder", "file")
 
     def fraud(self, spark: SparkSession) -> DataFrame:
-        """The fraud transactions. They are dated here, so files of just the 15 fields work too."""
-        stored = self._read(spark, FRAUD_FOLDER)
-        return _with_month(stored.withColumn("transaction_date", transaction_date()))
+        """The fraud transactions."""
+        return self.located(spark, [FRAUD_FOLDER]).drop("folder", "file")
+
+    def quarantined(self, spark: SparkSession) -> DataFrame:
+        """The messages that an ingest with a quarantine set aside, each with its `reason`."""
+        return self.located(spark, [QUARANTINE_FOLDER]).drop("folder", "file")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All stored transactions, each with the name of its `folder`."""
-        clean = self.clean(spark).withColumn("folder", F.lit(CLEAN_FOLDER))
-        return clean.unionByName(self.fraud(spark).withColumn("folder", F.lit(FRAUD_FOLDER)))
-
-    def create(self, transactions: DataFrame) -> None:
-        """Fill a new store from a batch, such as the history.
-
-        Keep streams out of such a store: readers of a stream's folder see only the stream's files.
-        """
-        parts = {CLEAN_FOLDER: clean_rows(transactions), FRAUD_FOLDER: fraud_rows(transactions)}
-        spark = transactions.sparkSession
-        for_each(spark, list(parts), lambda folder: self.writer(parts[folder], folder).save())
+        return self.located(spark).drop("file")
+
+    def located(
+        self, spark: SparkSession, folders: Sequence[str] = TRANSACTION_FOLDERS
+    ) -> DataFrame:
+        """The current rows of some folders, each with its `folder` and the name of its `file`."""
+        replaced = self.replaced_files(spark)
+        touched = _by_folder(replaced)
+        parts = []
+        for folder in self._folders(spark, folders):
+            if folder not in touched:
+                parts.append(self._scan(spark, folder, [folder]))
+            elif current := self._files_in(spark, folder) - replaced:
+                parts.append(self._scan(spark, folder, current))
+        return reduce(DataFrame.unionByName, parts or [self._scan(spark, folders[0], [])])
+
+    def read_files(self, spark: SparkSession, names: Collection[str]) -> DataFrame:
+        """The rows of some of the store's files, each with its `folder`."""
+        groups = _by_folder(names) or {CLEAN_FOLDER: []}
+        parts = (self._scan(spark, folder, own) for folder, own in groups.items())
+        return reduce(DataFrame.unionByName, parts).drop("file")
+
+    def current_files(self, spark: SparkSession) -> set[str]:
+        """The names of the files that `read` reads."""
+        folders = self._folders(spark, TRANSACTION_FOLDERS)
+        listed = set().union(*(self._files_in(spark, folder) for folder in folders))
+        return listed - self.replaced_files(spark)
+
+    def replaced_files(self, spark: SparkSession) -> set[str]:
+        """The names of the files that segments have taken the place of."""
+        markers = (self.path(f"{segment}/{_MARKER}") for segment in self.segments(spark))
+        return {name for marker in markers for name in files.read_text(spark, marker).splitlines()}
+
+    def segments(self, spark: SparkSession, kind: str | None = None) -> list[str]:
+        """The names of the complete segments, or of those of one kind."""
+        names = files.names_in(spark, self.path(SEGMENTS))
+        chosen = (f"{SEGMENTS}/{n}" for n in names if kind in (None, n.rpartition("-")[0]))
+        return [name for name in chosen if files.exists(spark, self.path(f"{name}/{_MARKER}"))]
+
+    def obsolete_paths(self, spark: SparkSession) -> list[str]:
+        """Replaced files and unfinished segments. They can go while no batch job is running."""
+        begun = {f"{SEGMENTS}/{name}" for name in files.names_in(spark, self.path(SEGMENTS))}
+        names = self.replaced_files(spark) | begun - set(self.segments(spark))
+        return [path for path in map(self.path, sorted(names)) if files.exists(spark, path)]
+
+    def load(self, transactions: DataFrame, name: str = "history") -> None:
+        """Add a batch such as the history, all at once. A second load of one name adds nothing."""
+        spark, kind = transactions.sparkSession, f"load-{name}"
+        if not self.segments(spark, kind):
+            parts = {CLEAN_FOLDER: clean_rows(transactions), FRAUD_FOLDER: fraud_rows(transactions)}
+            self.commit(spark, self.write_segment(spark, kind, parts))
+
+    def write_segment(self, spark: SparkSession, kind: str, parts: Mapping[str, DataFrame]) -> str:
+        """Write the folders of a new segment in files of even size, and return its name."""
+        segment = f"{SEGMENTS}/{kind}-{uuid.uuid4().hex}"
+        target = TransactionStore(self.path(segment))
+
+        def write(folder: str) -> None:
+            rows = parts[folder]
+            if folder in TRANSACTION_FOLDERS:
+                rows = _with_month(rows).hint("rebalance", MONTH_COLUMN)
+                rows = rows.sortWithinPartitions(MONTH_COLUMN, "transaction_date")
+            target.writer(rows, folder).save()
+
+        for_each(spark, list(parts), write)
+        return segment
+
+    def commit(self, spark: SparkSession, segment: str, replacing: Collection[str] = ()) -> None:
+        """Let readers see a written segment, in the place of some files."""
+        files.write_text(spark, self.path(f"{segment}/{_MARKER}"), "\n".join(sorted(replacing)))
+
+    def rewrite(self, kind: str, names: Collection[str], kept: DataFrame) -> None:
+        """Replace files by the rows `kept` from them, once the counts show that none was lost."""
+        spark = kept.sparkSession
+        parts = {f: kept.where(F.col("folder") == f).drop("folder") for f in TRANSACTION_FOLDERS}
+        segment = self.write_segment(spark, kind, parts)
+        expected, written = kept.count(), TransactionStore(self.path(segment)).read(spark).count()
+        if written != expected:
+            raise RuntimeError(f"{self.path(segment)} has {written} rows instead of {expected}")
+        self.commit(spark, segment, names)
 
     def writer(self, rows: DataFrame, folder: str) -> Writer:
-        """A writer that is set to put a batch or a stream into one of the two folders."""
-        partitions = [MONTH_COLUMN] if self.by_month else []
-        rows = _with_month(rows) if self.by_month else rows.drop(MONTH_COLUMN)
+        """A writer that is set to put a batch or a stream into a folder under the root."""
+        partitions = [MONTH_COLUMN] if self.by_month and folder in TRANSACTION_FOLDERS else []
+        rows = _with_month(rows) if partitions else rows.drop(MONTH_COLUMN)
         writer = rows.writeStream if rows.isStreaming else rows.write
         return writer.format("parquet").partitionBy(*partitions).option("path", self.path(folder))
 
-    def _read(self, spark: SparkSession, folder: str) -> DataFrame:
-        stored = spark.read.schema(_STORED_SCHEMA).parquet(self.path(folder))
-        return stored.withColumns({name: finite(F.col(name)) for name in ("amount", "amount_vnd")})
+    def _folders(self, spark: SparkSession, kinds: Sequence[str]) -> list[str]:
+        """The folders of these names. If there is none, the missing one, so that reading fails."""
+        prefixes = ["", *(f"{segment}/" for segment in self.segments(spark))]
+        found = []
+        for kind in kinds:
+            folders = (prefix + kind for prefix in prefixes)
+            found += [name for name in folders if files.exists(spark, self.path(name))] or [kind]
+        return found
+
+    def _files_in(self, spark: SparkSession, folder: str) -> set[str]:
+        listed = spark.read.schema(_STORED_SCHEMA).parquet(self.path(folder)).inputFiles()
+        return {f"{folder}/{unquote(uri).rpartition(f'/{folder}/')[2]}" for uri in listed}
+
+    def _scan(self, spark: SparkSession, folder: str, names: Collection[str]) -> DataFrame:
+        kind = folder.rpartition("/")[2]
+        schema = QUARANTINE_SCHEMA if kind == QUARANTINE_FOLDER else _STORED_SCHEMA
+        reader = spark.read.schema(schema)
+        if names:
+            reader = reader.option("basePath", self.path(folder))
+        rows = reader.parquet(*map(self.path, sorted(names)))
+        inside = F.substring_index("_metadata.file_path", f"/{kind}/", -1)
+        columns = {"folder": F.lit(kind), "file": F.concat(F.lit(f"{folder}/"), inside)}
+        if kind == QUARANTINE_FOLDER:
+            return rows.withColumns(columns)
+        columns |= {name: finite(F.col(name)) for name in ("amount", "amount_vnd")}
+        if kind == FRAUD_FOLDER and MONTH_COLUMN not in rows.columns:
+            # Only a folder without months can hold files of just the 15 fields.
+            columns["transaction_date"] = transaction_date()
+        return _with_month(rows.withColumns(columns))
+
+
+def _by_folder(names: Collection[str]) -> dict[str, list[str]]:
+    groups = defaultdict(list)
+    for name in names:
+        groups[_FILE_NAME.match(name)[1]].append(name)
+    return groups
 
 
 def _with_month(rows: DataFrame) -> DataFrame:

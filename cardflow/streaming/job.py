@@ -8,8 +8,8 @@ messages or on batch boundaries.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,12 +32,11 @@ class LiveJob(ABC):
 
     Started again on the same folder, it resumes without losing or repeating a message. A job that
     compares messages with earlier ones remembers them for good, so that it is exact however late
-    they come. To bound that state, set `remember_batches`; results are never forgotten.
+    they come.
     """
 
     spark: SparkSession
     folder: str
-    remember_batches: int | None = field(default=None, kw_only=True)
 
     # Whether the job tells its messages apart by `msg_offset`, which not every source has.
     needs_offsets: ClassVar[bool] = False
@@ -64,7 +63,7 @@ class LiveJob(ABC):
 
     def _memory(self, name: str, order: Sequence[str]) -> AppendTable:
         """A table for what the job remembers of earlier messages."""
-        return AppendTable(self.spark, f"{self.folder}/{name}", order, self.remember_batches)
+        return AppendTable(self.spark, f"{self.folder}/{name}", order)
 
     def _output(self, name: str, key: Sequence[str]) -> KeyedTable:
         """A table for results that later messages can change."""
@@ -86,12 +85,18 @@ def launch(writer: DataStreamWriter, progress: str, interval: str | None) -> Str
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
-def wait_for(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+def wait_for(
+    queries: Sequence[StreamingQuery], meanwhile: Callable[[], None] = lambda: None
+) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error.
+
+    `meanwhile` is called every few seconds, and once more at the end.
+    """
     running = list(queries)
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+            meanwhile()
     finally:
         for query in running:
             query.stop()

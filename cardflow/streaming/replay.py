@@ -1,12 +1,17 @@
 """Putting transactions on a topic: from raw CSV files, or from the stored history."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardflow.sources import csv_files
+from cardflow.sources import csv_files, files
 from cardflow.sources.messages import encode
 from cardflow.sources.topics import Destination
 from cardflow.streaming.job import launch, wait_for
 
+logger = logging.getLogger(__name__)
+
 
 def run_replay(
     spark: SparkSession,
@@ -20,11 +25,41 @@ def run_replay(
 
     Files must be complete when they appear in the folder. Large ones are split over tasks. With an
     `interval` the folder is watched for good, and `max_files` per batch then sets the pace.
+
+    Fields go by position. A warning tells of files with another header, and of files that changed
+    after they were sent; `follow_files` handles both kinds.
     """
-    messages = encode(csv_files.accepted(csv_files.stream_lines(spark, csv_folder, max_files)))
-    wait_for([launch(destination.sink(messages.writeStream), progress, interval)])
+    _warn_of_changed_files(spark, csv_folder, progress)
+    suspect = F.min(F.when(csv_files.is_other_header(), F.col("file_name"))).alias("file_name")
+    lines = csv_files.stream_lines(spark, csv_folder, max_files).observe("other_header", suspect)
+    messages = encode(csv_files.accepted(lines))
+    query, reported = launch(destination.sink(messages.writeStream), progress, interval), set()
+
+    def warn_of_other_headers() -> None:
+        batches = (batch.observedMetrics.get("other_header") for batch in query.recentProgress)
+        for name in {found.file_name for found in batches if found} - {None} - reported:
+            logger.warning("%s has another header; its fields were read by position", name)
+            reported.add(name)
+
+    wait_for([query], meanwhile=warn_of_other_headers)
 
 
 def republish(transactions: DataFrame, destination: Destination) -> None:
     """Send one message for each stored transaction, for instance to fill a new topic."""
     destination.sink(encode(transactions).write.mode("append")).save()
+
+
+def _warn_of_changed_files(spark: SparkSession, csv_folder: str, progress: str) -> None:
+    """Hold the files' times against those that the stream noted when it took them."""
+    log = f"{progress}/sources/0"
+    if not files.names_in(spark, log):
+        return
+    sent = spark.read.schema("path string, timestamp bigint").json(log)
+    sent = sent.selectExpr("url_decode(replace(path, '+', '%2B')) AS path", "timestamp")
+    present = spark.read.format("binaryFile").load(csv_folder, recursiveFileLookup=True)
+    plain_path = F.regexp_replace("path", ":/+", ":/")
+    both = sent.withColumn("path", plain_path).join(present.withColumn("path", plain_path), "path")
+    changed = both.where("unix_millis(modificationTime) > timestamp")
+    count, example = changed.agg(F.count_distinct("path"), F.min("path")).first()
+    if count:
+        logger.warning("%d files changed after they were sent, such as %s", count, example)

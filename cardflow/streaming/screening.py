@@ -2,33 +2,61 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cardflow.functions.labels import is_labelled, is_successful, present
 from cardflow.models.scorecard import Scorecard
 from cardflow.operators.joins import lookup_join
+from cardflow.sources import files
 from cardflow.sources.batch_tables import AppendTable
 from cardflow.streaming.job import LiveJob
+from cardflow.workspace import materialize
 
+VISITS_PER_BUCKET = 1_000_000
 
-def store_habits(history: DataFrame, folder: str) -> None:
-    """Reduce the history to what `HistoryCheck` needs: one row per user and merchant."""
-    habits = (
+_HABIT_SCHEMAS = {
+    "users": "`user` string, payments bigint, history_max double, bucket int",
+    "visits": "`user` string, merchant_name string, bucket int",
+}
+
+
+def store_habits(
+    history: DataFrame, folder: str, visits_per_bucket: int = VISITS_PER_BUCKET
+) -> None:
+    """Reduce the history to what `HistoryCheck` needs: each user's figures and merchants.
+
+    Both tables have a subfolder for each bucket of users, and as many buckets as their size needs.
+    """
+    visits = (
         history.where(is_successful() & present("user"))
         .groupBy("user", "merchant_name")
         .agg(F.count("*").alias("payments"), F.max("amount").alias("largest"))
     )
-    habits.write.parquet(folder, mode="overwrite")
+    visits = materialize(visits, "visits")
+    users = visits.groupBy("user").agg(
+        F.sum("payments").alias("payments"), F.max("largest").alias("history_max")
+    )
+    buckets = visits.count() // visits_per_bucket + 1
+    tables = {"users": users, "visits": visits.select("user", "merchant_name")}
+    for name, rows in tables.items():
+        placed = rows.withColumn("bucket", _bucket(buckets)).hint("rebalance", "bucket")
+        writer = placed.write.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{folder}/{name}", mode="overwrite", partitionBy="bucket")
+    files.write_text(history.sparkSession, f"{folder}/visits/_buckets", str(buckets))
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("user"), F.lit(buckets)).cast("int")
 
 
 @dataclass
 class HistoryCheck(LiveJob):
     """Whether each labelled message has a record amount or a new merchant for its user.
 
-    A stream-static join would shuffle all habits for every batch. Here they are first cut down to
-    the batch's users, which takes a scan and no shuffle while batches are small.
+    A stream-static join would shuffle all habits for every batch. Here a batch opens only the
+    buckets of its own users, and cuts them down to those users before any shuffle.
     """
 
     habits_folder: str
@@ -48,12 +76,8 @@ class HistoryCheck(LiveJob):
     def _check(self, messages: DataFrame, batch: int) -> None:
         messages = self._staged(messages)
         senders = messages.select("user").distinct()
-        habits = self.spark.read.parquet(self.habits_folder)
-        habits = lookup_join(habits, senders, ["user"], "left_semi")
-        users = habits.groupBy("user").agg(
-            F.sum("payments").alias("payments"), F.max("largest").alias("history_max")
-        )
-        visited = habits.select("user", "merchant_name", F.lit(True).alias("visited"))
+        users, visits = self._habits_of(senders)
+        visited = visits.withColumn("visited", F.lit(True))
         checked = lookup_join(messages, users, ["user"], "left")
         checks = lookup_join(checked, visited, ["user", "merchant_name"], "left").selectExpr(
             "msg_offset",
@@ -65,6 +89,16 @@ class HistoryCheck(LiveJob):
         )
         self._checks.apply(checks, batch)
 
+    def _habits_of(self, senders: DataFrame) -> list[DataFrame]:
+        buckets = int(files.read_text(self.spark, f"{self.habits_folder}/visits/_buckets"))
+        needed = [row[0] for row in senders.select(_bucket(buckets)).distinct().collect()]
+        opened = F.expr(f"bucket IN ({', '.join(map(str, needed)) or 'NULL'})")
+        tables = (
+            self.spark.read.schema(schema).parquet(f"{self.habits_folder}/{name}").where(opened)
+            for name, schema in _HABIT_SCHEMAS.items()
+        )
+        return [lookup_join(rows.drop("bucket"), senders, ["user"], "left_semi") for rows in tables]
+
 
 @dataclass
 class FraudScoring(LiveJob):

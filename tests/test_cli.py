@@ -39,16 +39,16 @@ def test_stage_by_stage(spark, run, tmp_path):
     awkward_data.write_tables(tmp_path, lookups)
     run("replay --csv @/csv --to json:@/topic --progress @/sent")
     run("ingest --topic json:@/topic --store @/store --start earliest --rate-lookups @")
+    run("compact --store @/store")
     run("daily --store @/store --date 2003-03-08 --reports @/out --database staged --export @/bi")
     run("export --store @/store --output @/export")
-    run("compact --store @/store --output @/compact")
     run("live hour-report --topic json:@/topic --output @/live --batch-size 1")
 
     assert rows(spark.table("staged.v_merchant")) == [("Shop, Inc.", 1, 25_000_000.0, 50.0, 1)]
     (hours,) = (tmp_path / "bi" / "df_hour_summary").glob("*.csv")
     assert hours.read_text().splitlines()[1:] == ["6,1,50.0,1"]
     assert spark.read.csv(str(tmp_path / "export"), header=True).count() == 2
-    assert spark.read.parquet(str(tmp_path / "compact")).count() == 2
+    assert spark.read.parquet(*map(str, tmp_path.glob("store/segments/*/data"))).count() == 2
     live = HourReport(spark, str(tmp_path / "live")).result()
     assert rows(live) == [(6, 1, 50.0, 1), (7, 1, 0.0, 0)]
 
@@ -83,6 +83,22 @@ def test_the_jobs_around_a_store(spark, run, tmp_path):
     assert rows(checks.select("user", "history_max")) == [("1", 1000.0), ("1", 1000.0), ("2", 5.0)]
 
 
+def test_the_upkeep_of_a_store(spark, run, tmp_path, capsys):
+    with (tmp_path / "csv" / "cards.csv").open("a") as file:
+        file.write(f"\n{LINES[2].replace('No', 'NO')}\n")
+    awkward_data.write_tables(tmp_path, {})
+    run("load --data @ --store @/store")
+    run("follow --csv @/csv --to json:@/topic --progress @/sent --by-header")
+    run("ingest --topic json:@/topic --store @/store --start earliest --quarantine")
+    run("redrive --store @/store")
+    run("erase --store @/store --before 2003-03-05 --date 2003-03-09 --reports @/r --database kept")
+    run("restore --reports @/r --database reopened")
+    run("obsolete @/store")
+    assert rows(spark.table("reopened.v_hour")) == [(7, 2, 0.0, 0)]
+    folders = [line.split("/store/")[1].split("/")[0] for line in capsys.readouterr().out.split()]
+    assert folders == ["data", "fraud", "quarantine"]
+
+
 def test_a_named_query(spark, run, awkward_dir, tmp_path):
     run(f"query weekday_hour_grid --data {awkward_dir} --output @/grid")
     assert spark.read.parquet(str(tmp_path / "grid")).count() == 168

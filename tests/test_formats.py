@@ -10,10 +10,11 @@ from datetime import UTC, datetime
 import pytest
 
 from cardflow.quality.feed import key_profile
+from cardflow.rates.lookups import reply_rates
 from cardflow.schema import FIELD_NAMES
 from cardflow.sources import csv_files
-from cardflow.sources.csv_export import read_csv, write_csv
-from cardflow.sources.messages import decode, encode, may_contain
+from cardflow.sources.csv_export import write_csv
+from cardflow.sources.messages import decode, decode_leniently, encode, may_contain
 from cardflow.sources.topics import KafkaTopic
 from tests.support import assert_same, frame, message, payment, rows, table, transactions
 
@@ -46,9 +47,12 @@ def test_only_one_complete_utf8_object_is_readable(spark):
         *(b'{"user": 1', b'{"user": 1,}', b'{"user": 1} x', b'{"user": 1}}', b'{"user": 1}]}'),
         *(b'{"user": 1}{"user": 2}', b'{"user": 1},{"user": 2}', b"{'user': 1}", b'{"user": 01}'),
         *(b'{"user": "\xff"}', b'{"user": "a\nb"}', b'{"user": 1, "year": "\\x"}', b'{"user": 1.}'),
+        *(b'{"is_fraud":"No"}],"x":[{"b":2}', b'{"is_fraud":"No"}],"_closed":true} junk'),
+        *(b'{"amount":+INF,"is_fraud":"No"}', b'{"amount": -Infinity}', b'{"x": [-INF]}'),
     ]
     assert decoded(spark, unreadable, "readable", "user") == [(False, None)] * len(unreadable)
     readable = [b"{}", b' {\n"USER": 1} ', b'{"amount": NaN}', b'{"other": {"user": 1}}']
+    readable.append(b'{"note": "\\" +INF, Infinity"}')
     assert decoded(spark, readable, "readable", "user") == [(True, None)] * len(readable)
 
 
@@ -69,6 +73,33 @@ def test_text_fields_keep_the_spelling_of_other_values(spark, layout):
     assert decoded(spark, payloads, "zip") == [(spelling,) for spelling in spellings]
 
 
+def test_keys_inside_a_nested_value_keep_their_types(spark):
+    nested = ['{"user":417}', '{"year":"2004","zip":1.50,"day":""}']
+    payloads = [f'{{"merchant_name":{value},"year":"2004"}}'.encode() for value in nested]
+    assert decoded(spark, payloads, "merchant_name", "year") == [(value, None) for value in nested]
+
+
+def test_a_rate_reply_must_be_one_whole_object(spark):
+    good = '{"rates":{"VND":25000}}'
+    bodies = [good, good + '],"x":[{}', good + '],"_closed":true} junk', good[:-1] + ',"x":+INF}']
+    lookups = [{"lookup_id": number, "body": body} for number, body in enumerate(bodies)]
+    replies = table(spark, "rate_replies", lookups)
+    assert [row[-1] for row in rows(reply_rates(replies))] == [25000.0, None, None, None]
+
+
+def test_a_lenient_reading_forgives_case_spaces_and_quoted_dates_only(spark):
+    expected = {
+        '{"USER": 4.50, "Year": "0007", "IS_FRAUD": " yES ", "amount": 2}': ("4.50", 7, 2.0, "Yes"),
+        '{"user":"a","User":"b","year":1,"YEAR":" 2","amount":"2"}': ("b", None, None, None),
+        '{"year": "1234567890", "is_fraud": "no\\t", "x": {"USER": 1}}': (None, None, None, "no\t"),
+        '{"user":{"YEAR":"1"},"year":-3,"\u0130S_FRAUD": "No"}': ('{"YEAR":"1"}', -3, None, None),
+        '{"user": "cut", "is_fraud": "no"': (None, None, None, None),
+    }
+    feed = table(spark, "topic_messages", [message(n, t.encode()) for n, t in enumerate(expected)])
+    found = decode_leniently(feed).select("msg_offset", "user", "year", "amount", "is_fraud")
+    assert [row[1:] for row in rows(found)] == list(expected.values())
+
+
 def test_an_unusable_number_is_null_and_the_other_fields_survive(spark):
     expected = {
         '"year": 2004, "amount": 3': (2004, 3.0),
@@ -184,8 +215,7 @@ def test_lines_are_read_from_files_with_any_line_ending(spark, tmp_path):
 def test_exports_lose_nothing_for_spark_or_another_reader(spark, tmp_path):
     payments = awkward_payments(['"', ",", " ", "\t", "\\", "\n", "\r", "é", "😀", "#", "null"])
     fields = transactions(spark, payments).select(FIELD_NAMES)
-    write_csv(fields.coalesce(1), str(tmp_path))
-    assert_same(rows(read_csv(spark, str(tmp_path), fields.schema)), rows(fields))
+    assert_same(rows(write_csv(fields.coalesce(1), str(tmp_path)).read(spark)), rows(fields))
     with next(tmp_path.glob("*.csv")).open(encoding="utf-8", newline="") as file:
         names = [row["merchant_name"] for row in csv.DictReader(file)]
     assert sorted(names) == sorted(fields["merchant_name"] for fields in payments)

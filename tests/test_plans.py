@@ -17,7 +17,8 @@ from cardflow.quality.feed import audit_store
 from cardflow.quality.intake import validate_files
 from cardflow.reports import standard
 from cardflow.schema import FIELD_NAMES, TRANSACTION_COLUMNS
-from cardflow.sources.batch_tables import KeyedTable
+from cardflow.sources import joining
+from cardflow.sources.batch_tables import KeyedTable, obsolete_paths
 from cardflow.sources.catalog import ReportCatalog
 from cardflow.sources.store import TransactionStore
 from cardflow.sources.tables import csv_lines, history, messages, reported_history
@@ -37,7 +38,7 @@ from tests.support import (
 @pytest.fixture(scope="module")
 def store(spark, awkward_dir, tmp_path_factory):
     stored = TransactionStore(str(tmp_path_factory.mktemp("store")))
-    stored.create(history(spark, awkward_dir))
+    stored.load(history(spark, awkward_dir))
     return stored
 
 
@@ -79,32 +80,34 @@ def test_folders_with_nan_amounts_and_undated_fraud_rows_are_readable(spark, tmp
     assert rows(standard.by_key(stored, "merchant_state")) == [("AA", 1, 0.0, 50.0, 0)]
 
 
-def test_the_export_is_one_file_unless_too_large_and_replaces_the_last(spark, store, tmp_path):
+def test_the_export_is_one_file_unless_asked_and_replaces_the_last(spark, store, tmp_path):
     expected = rows(store.clean(spark).select(TRANSACTION_COLUMNS))
-    in_parts = exports.export_clean(spark, store, str(tmp_path), max_rows_per_file=300)
-    assert rows(in_parts) == expected
+    in_parts = exports.export_clean(spark, store, str(tmp_path), in_parts=True)
+    assert rows(in_parts.read(spark)) == expected
     assert len(list(tmp_path.glob("*.csv"))) > 1
-    assert rows(exports.export_clean(spark, store, str(tmp_path))) == expected
+    assert rows(exports.export_clean(spark, store, str(tmp_path)).read(spark)) == expected
     (exported,) = tmp_path.glob("*.csv")
     with exported.open(encoding="utf-8", newline="") as file:
         assert next(csv.reader(file)) == TRANSACTION_COLUMNS
 
 
-@pytest.mark.parametrize("name", ['Joe\'s, "Best"', "two\nlines\r"])
-def test_many_tasks_write_the_one_file_and_read_it_if_they_can(spark, name, tmp_path):
-    payments = transactions(spark, [payment(user=str(n), merchant_name=name) for n in range(300)])
+@pytest.mark.parametrize("name", ['Joe\'s, "Best"', "two\nlines\r", '"\n\n""\r\n",\n'])
+def test_many_tasks_write_and_read_the_one_file(spark, name, tmp_path):
+    names = [name, "plain", "", None]
+    payments = [payment(month=1 + n % 12, merchant_name=names[n % 7 % 4]) for n in range(300)]
     stored, target = TransactionStore(str(tmp_path / "store")), tmp_path / "a, b"
-    stored.create(payments.repartition(5))
+    stored.load(transactions(spark, payments))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        exported = exports.export_clean(spark, stored, str(target))
+        exported = exports.export_clean(spark, stored, str(target)).read(spark)
         assert rows(exported) == rows(stored.clean(spark).select(TRANSACTION_COLUMNS))
-        assert (exported.rdd.getNumPartitions() > 1) == ("\n" not in name)
+        assert exported.rdd.getNumPartitions() > 1
     assert {path.name for path in target.glob("[!.]*")} == {exports.EXPORT_FILE, "_SUCCESS"}
 
 
 @pytest.fixture
-def joining_storage(spark):
+def joining_storage(spark, monkeypatch):
     """Local files through Hadoop's raw file system, which offers the same `concat` as HDFS."""
+    monkeypatch.setattr(joining, "_mount_path", lambda *_: None)
     hadoop = spark._jsc.hadoopConfiguration()
     hadoop.set("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
     hadoop.set("fs.file.impl.disable.cache", "true")
@@ -113,16 +116,24 @@ def joining_storage(spark):
     hadoop.unset("fs.file.impl.disable.cache")
 
 
-def test_storage_that_joins_files_has_no_size_limit(spark, store, joining_storage, tmp_path):
-    exported = exports.export_clean(spark, store, str(tmp_path), max_rows_per_file=1)
+def test_storage_that_relinks_blocks_joins_the_parts(spark, store, joining_storage, tmp_path):
+    exported = exports.export_clean(spark, store, str(tmp_path)).read(spark)
     assert rows(exported) == rows(store.clean(spark).select(TRANSACTION_COLUMNS))
     assert [path.name for path in tmp_path.glob("*.csv")] == [exports.EXPORT_FILE]
 
 
+def test_storage_that_cannot_join_is_refused_before_writing(spark, store, monkeypatch, tmp_path):
+    monkeypatch.setattr(joining, "_mount_path", lambda *_: None)
+    (tmp_path / "last.csv").write_text("user")
+    with pytest.raises(ValueError, match="cannot join"):
+        exports.export_clean(spark, store, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["last.csv"]
+
+
 def test_an_empty_clean_folder_is_exported_as_a_header(spark, tmp_path):
     stored = TransactionStore(str(tmp_path / "store"))
-    stored.create(transactions(spark, [payment(is_fraud="Yes")]))
-    assert rows(exports.export_clean(spark, stored, str(tmp_path / "export"))) == []
+    stored.load(transactions(spark, [payment(is_fraud="Yes")]))
+    assert rows(exports.export_clean(spark, stored, str(tmp_path / "export")).read(spark)) == []
     text = (tmp_path / "export" / exports.EXPORT_FILE).read_text()
     assert text.splitlines() == [",".join(TRANSACTION_COLUMNS)]
 
@@ -224,6 +235,17 @@ def test_merging_twice_changes_nothing_and_spares_other_months(spark, awkward_di
     assert loaded_files & set(merged.read().inputFiles())
 
 
+def test_a_merge_writes_few_files_and_lists_the_months_that_it_supersedes(spark, tmp_path):
+    merged = HistoryTable(spark, str(tmp_path))
+    payments = [payment(month=month, user=str(n)) for month in (1, 2, 3) for n in range(40)]
+    merged.load(transactions(spark, payments).repartition(6))
+    sent = [message(n, fields | {"is_fraud": "Yes"}) for n, fields in enumerate(payments[40:])]
+    merged.merge(table(spark, "topic_messages", sent))
+    assert len(merged.read().inputFiles()) == 3
+    superseded = [path.removeprefix(str(tmp_path)) for path in obsolete_paths(spark, str(tmp_path))]
+    assert superseded == [f"/000000000000-0/_partition={month}" for month in (200302, 200303)]
+
+
 def test_an_older_message_never_undoes_a_newer_label(spark, tmp_path):
     merged = HistoryTable(spark, str(tmp_path))
     merged.load(transactions(spark, [payment(user="known", is_fraud=None)] * 2))

@@ -58,16 +58,6 @@ def test_a_batch_counts_once_and_only_when_complete(spark, tmp_path):
         table.apply(one_row, 0)
 
 
-def test_old_rows_are_forgotten_but_never_before_their_time(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batch_tables, "FOLDERS_PER_MERGE", 2)
-    table = AppendTable(spark, str(tmp_path), ["n"], keep_batches=2)
-    for batch in range(8):
-        table.apply(frame(spark, "n", [(batch,)]), batch)
-        kept = [n for n, _ in rows(table.read())]
-        assert kept[-3:] == list(range(batch + 1))[-3:]
-    assert kept == [5, 6, 7]
-
-
 def test_partitions_are_replaced_all_or_nothing(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), "text string")
     table.replace(frame(spark, "_partition text", [(1, "kept"), (2, "old"), (2, "old")]))
@@ -106,4 +96,4 @@ def test_listing_and_sizing_a_folder(spark, tmp_path):
     for name in names:
         (folder / name).write_bytes(b"1234")
     assert files.names_in(spark, str(folder)) == names
-    assert [files.size_up_to(spark, str(folder), limit) for limit in (5, 99)] == [5, 12]
+    assert files.size(spark, str(folder / names[2])) == 4
