@@ -6,8 +6,7 @@ from collections.abc import Sequence
 
 from cardflow.cli.commands import COMMANDS
 from cardflow.cli.options import OPTIONS, setting
-from cardflow.session import build_session
-from cardflow.workspace import remove_scratch
+from cardflow.session import job_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -15,12 +14,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cardflow").setLevel(logging.INFO)
-    spark = build_session(f"cardflow {arguments.command}", arguments.hive, dict(arguments.conf))
-    try:
+    name, settings = f"cardflow {arguments.command}", dict(arguments.conf)
+    with job_session(name, arguments.hive, settings) as spark:
         arguments.run(spark, arguments)
-    finally:
-        remove_scratch(spark)
-        spark.stop()
 
 
 def parser() -> argparse.ArgumentParser:

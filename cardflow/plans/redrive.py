@@ -1,7 +1,6 @@
 """Repairing quarantined messages whose only fault is case, spacing or quoting."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardflow.functions.labels import quarantine_reason
 from cardflow.schema import TRANSACTION_COLUMNS

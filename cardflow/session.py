@@ -1,9 +1,12 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from cardflow.workspace import remove_scratch
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -28,3 +31,16 @@ def build_session(
     """Get or create a session. With `hive`, published tables go to the cluster's metastore."""
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(settings or {})})
     return (builder.enableHiveSupport() if hive else builder).getOrCreate()
+
+
+@contextmanager
+def job_session(
+    app_name: str, hive: bool = False, settings: Mapping[str, str] | None = None
+) -> Iterator[SparkSession]:
+    """A session for one job, which is stopped afterwards and leaves no scratch tables behind."""
+    spark = build_session(app_name, hive, settings)
+    try:
+        yield spark
+    finally:
+        remove_scratch(spark)
+        spark.stop()
