@@ -24,8 +24,8 @@ EXAMPLES_PER_SHARD = 1_250
 class Ftrl:
     """How to learn: a feature's rate is `alpha / (beta + root of squared gradients)`."""
 
-    alpha: float = 0.5
-    beta: float = 0.05
+    alpha: float = 8.0
+    beta: float = 1.0
     l1: float = 0.001
     l2: float = 0.01
     epochs: int = 3
