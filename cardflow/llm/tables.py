@@ -1,28 +1,30 @@
 """The text tables of a data folder, each stored as `<name>.parquet`, a file or a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-
-DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-LABEL_SCHEMA = "doc_id bigint, quality int, toxic int"
-BENCHMARK_SCHEMA = "item_id bigint, text string"
-PAGE_SCHEMA = "page_id bigint, url string, html string"
+from pyspark.sql import functions as F
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus."""
-    return spark.read.schema(DOCUMENT_SCHEMA).parquet(f"{data_dir}/documents.parquet")
+    types = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string"}
+    return _read(spark, data_dir, "documents", **types, n_chars="bigint")
 
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judgements on some of the documents; `quality` is 1 for a good one and 0 for junk."""
-    return spark.read.schema(LABEL_SCHEMA).parquet(f"{data_dir}/labels.parquet")
+    return _read(spark, data_dir, "labels", doc_id="bigint", quality="int")
 
 
 def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test items that must not leak into training data."""
-    return spark.read.schema(BENCHMARK_SCHEMA).parquet(f"{data_dir}/benchmark.parquet")
+    return _read(spark, data_dir, "benchmark", item_id="string", text="string")
 
 
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawled web pages."""
-    return spark.read.schema(PAGE_SCHEMA).parquet(f"{data_dir}/pages.parquet")
+    return _read(spark, data_dir, "pages", page_id="bigint", url="string", html="string")
+
+
+def _read(spark: SparkSession, data_dir: str, table: str, **types: str) -> DataFrame:
+    stored = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    return stored.select(*(F.col(name).cast(kind) for name, kind in types.items()))
