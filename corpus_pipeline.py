@@ -1,8 +1,13 @@
 """From crawled documents to a training mixture, in five stages.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. It
+reads whole texts and ignores columns other than `DOCUMENT_COLUMNS`. A null text counts as empty,
+and other nulls pass through. A repeated row is judged like any copy, so the second stage keeps it
+once. No documents in means no documents out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +19,7 @@ from cardflow.llm import (
     recipes,
     tables,
 )
+from cardflow.session import job_session
 from cardflow.workspace import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -43,7 +49,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mixture: a row for each `epoch` in which a document is read."""
+    """The training mixture: a row for each `epoch` that reads a document, which must have words."""
     return recipes.training_mixture(docs.select(*DOCUMENT_COLUMNS))
 
 
@@ -64,6 +70,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline on a data folder and write the mixture as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of the Parquet tables")
+    parser.add_argument("--output", required=True, help="new folder to write to")
+    arguments = parser.parse_args()
+    with job_session("corpus pipeline") as spark:
+        run(spark, arguments.data).write.parquet(arguments.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring `n_chars` up to date after texts have changed; a null text keeps what it had."""
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
+
+
+if __name__ == "__main__":
+    main()
