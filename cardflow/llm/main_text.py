@@ -31,7 +31,12 @@ def with_main_text(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    """The blocks of one page's article, in page order."""
+    """The blocks of one page's article, in page order.
+
+    The least density on the path from the best subtree to the body is the threshold. Every node
+    that reaches it gives its own best subtree, completed to a whole `article` element if in one.
+    The search keeps within the `article` or `main` element that holds the best subtree of all.
+    """
     nodes = parse(html)
     _add_up(nodes)
     _spread_furniture(nodes)
@@ -41,17 +46,15 @@ def main_text(html: str) -> str:
 
     path = _path_to_body(nodes, best[_BODY])
     threshold = min(densities[index] for index in path)
-    articles = [index for index in path if nodes[index].tag == "article"]
-    if articles:
-        return _text(nodes, {articles[-1]}, set())
-
     link_lists = {index for index, node in enumerate(nodes) if _is_link_list(node)} - set(path)
-    chosen = set()
-    pending = [next((index for index in path if nodes[index].tag == "main"), _BODY)]
+    articles = _enclosing_articles(nodes)
+    main = next((index for index in path if nodes[index].tag == "main"), _BODY)
+
+    chosen, pending = set(), [articles.get(path[0], main)]
     while pending:
         index = pending.pop()
         if densities[index] >= threshold and index not in link_lists:
-            chosen.add(best[index])
+            chosen.add(articles.get(best[index], best[index]))
             pending += nodes[index].children
     return _text(nodes, chosen, {index for index in link_lists if densities[index] < threshold})
 
@@ -110,6 +113,15 @@ def _path_to_body(nodes: list[Node], index: int) -> list[int]:
     return path
 
 
+def _enclosing_articles(nodes: list[Node]) -> dict[int, int]:
+    """The outermost `article` element of each node that lies in one."""
+    articles = {}
+    for index, node in enumerate(nodes):
+        if node.parent in articles or node.tag == "article":
+            articles[index] = articles.get(node.parent, index)
+    return articles
+
+
 def _is_link_list(node: Node) -> bool:
     return node.links > 1 and 2 * node.link_characters > node.characters
 

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cardflow.llm import queries
-from cardflow.llm.main_text import main_text
+from cardflow.llm.main_text import main_text, with_main_text
 from tests.llm.corpus import bag, prose
 
 FIRST, SECOND, CHATTER = (" ".join(prose(seed, 60)) for seed in range(3))
@@ -60,3 +60,8 @@ def test_the_query_gives_the_articles_of_the_sample(spark, sample_rows, folder_o
         text = "\n".join(" ".join(block.split()) for block in blocks if block.strip())
         expected.append((page_id, url, text, len(text)))
     assert bag(queries.page_texts(spark, folder_of(pages=rows)).collect()) == bag(expected)
+
+
+def test_a_column_named_text_is_replaced(spark):
+    pages = spark.sql("SELECT 7 AS text, '<p>new' AS html, 'kept' AS other")
+    assert with_main_text(pages).first() == ("new", "<p>new", "kept")

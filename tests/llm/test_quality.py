@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cardflow.llm import logistic, quality_classifier, quality_rules, queries, tables
 from cardflow.llm.logistic import sigmoid
-from tests.llm.corpus import ODD_ROWS, bag, prose
+from tests.llm.corpus import ODD_ROWS, bag, frame, prose
+from tests.support import executed_plan
 
 ODD_LABELS = [(None, 1), (9001, 0), (9004, 1), (9004, 0), (9005, None), (9003, 7), (123456, 1)]
 
@@ -96,3 +97,14 @@ def test_calibration_recovers_the_true_odds():
     assert quality_rules.platt_scaling(margins, labels) == pytest.approx((0.3, -1), abs=0.05)
     assert quality_rules.platt_scaling(margins, np.ones(20_000)) == (1, 0)
     assert 0 < quality_rules.platt_scaling(margins[:4000], 1.0 * (margins[:4000] > 0))[0] < 100
+
+
+def test_results_replace_columns_of_their_own_names_and_a_filter_scores_once(spark):
+    model = logistic.TextModel(quality_rules.WORDS_AND_CHARACTERS, np.zeros(1 << 18))
+    clashing = {name: F.lit("own") for name in ("score", "predicted", "kept", "n_words")}
+    docs = frame(spark, [(None, None)]).withColumns(clashing)
+    scored = quality_classifier.with_scores(docs, model).where("predicted = 1")
+    assert scored.select(*clashing).first() == (0.5, 1, "own", "own")
+    assert executed_plan(scored).count("ArrowEvalPython") == 1
+    judged = quality_rules.with_verdicts(docs, model)
+    assert judged.select(*clashing).first() == ("own", "own", False, 0)
