@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from cardflow.llm import screening
 from cardflow.llm.frames import row_key, slices_by_bytes
-from cardflow.llm.words import NOT_SPACE, Texts, ngrams, run_heads
+from cardflow.llm.words import NOT_SPACE, Texts, mix, ngrams, run_heads
 from cardflow.workspace import materialize
 
+# Sets are cut into this many parts for every shingle in which they may differ.
+PARTS_PER_DIFFERENCE = 1.3
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -27,9 +30,9 @@ class Similarity:
         if self.words < 1 or not 0 < self.percent <= 100:
             raise ValueError(f"{self} needs at least one word and a percentage from 1 to 100")
 
-    def least_overlap(self, size: np.ndarray) -> np.ndarray:
-        """The shingles that a set must share with any set that it links to."""
-        return -(-self.percent * size // 100)
+    def most_differences(self, total_size: int) -> int:
+        """The shingles that only one of two linked sets can have, given their summed sizes."""
+        return (100 - self.percent) * total_size // (100 + self.percent)
 
     def required_overlap(self, size: int, other_size: np.ndarray) -> np.ndarray:
         """The shingles that sets of two sizes must share in order to link."""
@@ -54,6 +57,27 @@ def shingle_sets(values: pa.Array, size: int) -> list[np.ndarray]:
     return [members[run_heads(members)] for members in sets]
 
 
+def part_hashes(members: np.ndarray, similarity: Similarity) -> Iterator[tuple[np.ndarray, int]]:
+    """Ways to cut a set into parts: each part's hash, and how many a linked set must share.
+
+    Parts are equal ranges of hashes, and a shingle that only one set has spoils only one part. Two
+    sets are cut alike for the size class of the larger. Unlike single shingles, which nearly all
+    recur in a large corpus, the several unrelated shingles of a part seldom meet again by chance.
+    """
+    size = len(members)
+    largest_partner = 100 * size // similarity.percent
+    totals = np.append(np.uint64(0), np.cumsum(members))
+    top = 0
+    while top < largest_partner:
+        top += top // 2 + 1
+        if top >= size:
+            count = int(PARTS_PER_DIFFERENCE * similarity.most_differences(2 * top)) + 1
+            edges = np.arange(count, dtype=np.uint64) * np.uint64((2**64 - 1) // count)
+            sums = np.diff(totals[np.searchsorted(members, edges)], append=totals[-1:])
+            spoilt = similarity.most_differences(size + min(top, largest_partner))
+            yield sums + mix(edges + np.uint64(count)), count - spoilt
+
+
 def profile(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """A stored row for each document: its `key`, and its set's `size`, `digest` and `shingles`.
 
@@ -85,29 +109,23 @@ def profile(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _suspects(keyed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The owners whose smallest hashes recur often enough for a link.
-
-    Each set shows as many of its smallest hashes as it can afford to miss, and a tenth of its size
-    besides. The smallest shingles that two linked sets share are then shown by both.
-    """
+    """The owners of which enough `part_hashes` recur for a link."""
 
     def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _with_sets(batches, similarity):
-            sizes = np.array([len(members) for members in sets])
-            least = similarity.least_overlap(sizes)
-            shown = np.minimum(sizes - least + 1 + sizes // 10, sizes)
-            yield screening.probes(
-                np.concatenate([members[:n] for members, n in zip(sets, shown, strict=True)]),
-                owner=np.repeat(batch["owner"].to_numpy(), shown),
-                needed=np.repeat(1 + least // 10, shown),
-            )
+            owned = zip(batch["owner"].to_pylist(), sets, strict=True)
+            cuts = [(owner, *cut) for owner, own in owned for cut in part_hashes(own, similarity)]
+            if cuts:
+                owners, hashes, needed = zip(*cuts, strict=True)
+                counts = [len(own) for own in hashes]
+                payload = {"owner": np.repeat(owners, counts), "needed": np.repeat(needed, counts)}
+                yield screening.probes(np.concatenate(hashes), **payload)
 
     probed = keyed.select("owner", "text").mapInArrow(
         show, f"{screening.PROBE_COLUMNS}, owner bigint, needed bigint"
     )
-    enough = (F.count("*") >= F.min("needed")).alias("suspect")
-    judged = screening.recurring(probed).groupBy("owner").agg(enough)
-    return materialize(judged.where("suspect"), "suspects")
+    enough = screening.recurring(probed).groupBy("owner", "needed").count().where("count >= needed")
+    return materialize(enough.selectExpr("owner", "true AS suspect").distinct(), "suspects")
 
 
 def _with_sets(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardflow.llm import jaccard_join, queries
 from cardflow.llm.shard_search import ShardSearch
-from cardflow.llm.shingles import Similarity
+from cardflow.llm.shingles import Similarity, part_hashes
 from cardflow.llm.t_occurrence import InvertedIndex
 from tests.llm.corpus import ODD_ROWS, bag, edited, frame, prose
 
@@ -72,6 +72,20 @@ def test_divide_skip_finds_what_counting_finds(seed):
         assert list(found) == [pair for pair in counts if pair[1] >= threshold]
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85, 100])
+def test_the_screen_passes_both_sets_of_the_weakest_links(percent):
+    draw, similarity = np.random.default_rng(percent), Similarity(percent=percent)
+    for union in range(1, 600):
+        members = draw.integers(0, 2**64, union, np.uint64)
+        shared = -(-percent * union // 100)
+        split = draw.choice([shared, (shared + union) // 2])
+        pair = members[:split], np.delete(members, slice(shared, split))
+        cuts = [list(part_hashes(np.sort(own), similarity)) for own in pair]
+        for own, other in (cuts, cuts[::-1]):
+            seen = np.concatenate([hashes for hashes, _ in other])
+            assert any(np.isin(hashes, seen).sum() >= needed > 0 for hashes, needed in own)
+
+
 def test_a_crowd_of_near_copies_costs_one_match_each(monkeypatch):
     matches, search = [], InvertedIndex.divide_skip
 
@@ -93,13 +107,13 @@ def test_a_crowd_of_near_copies_costs_one_match_each(monkeypatch):
 
 def test_components_are_exact_across_many_small_shards(spark, spread_out):
     rows, similarity = crowded_rows(), Similarity(4, 85)
-    found = jaccard_join.components(frame(spark, rows), similarity, shard_shingles=1000)
+    found = jaccard_join.components(frame(spark, rows), similarity, shard_shingles=4500)
     assert bag(found.collect()) == bag(plain_components(rows, similarity))
 
 
 def test_every_link_between_different_sets_is_listed_once(spark):
     rows = [row for row in crowded_rows() if row[0] is not None and 0 <= row[0] < 9000]
-    pairs, members = jaccard_join.similar_pairs(frame(spark, rows), shard_shingles=2000)
+    pairs, members = jaccard_join.similar_pairs(frame(spark, rows), shard_shingles=9000)
     sets = {name: shingles(dict(rows)[doc_id], 5) for doc_id, name in members.collect()}
     names, values = list(sets), list(sets.values())
     expected = [
