@@ -23,8 +23,8 @@ from cardflow.operators.joins import lookup_join
 from cardflow.workspace import materialize
 
 SHARD_SHINGLES = 250_000
-# What a set costs a shard besides its shingles, in shingles.
-_SET_OVERHEAD = 100
+# What a set costs a shard besides its own shingles, as it may be compared with every other set.
+_SET_OVERHEAD = 1_000
 
 
 def components(
