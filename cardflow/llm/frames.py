@@ -40,7 +40,8 @@ def with_measures(
     """Add the columns in `schema`, which `measure` computes from an Arrow array of texts.
 
     Only `column` travels to Python. `measure` gets batches of about `BATCH_BYTES`, so its memory
-    follows the longest text and not the partition. Null texts arrive as empty ones.
+    follows the longest text and not the partition. Null texts arrive as empty ones, and bytes that
+    are not UTF-8 as U+FFFD.
     """
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result))
@@ -59,7 +60,8 @@ def with_measures(
     # Otherwise a filter on one of the results would make the optimizer run the function twice.
     once = measure_all.asNondeterministic()
     measured = _unused_name()
-    return _unpack(rows.withColumn(measured, once(column)), measured, result.names)
+    added = rows.withColumn(measured, once(F.make_valid_utf8(column)))
+    return _unpack(added, measured, result.names)
 
 
 def map_rows(

@@ -79,7 +79,7 @@ def _add_up(nodes: list[Node]) -> None:
 
 
 def _spread_furniture(nodes: list[Node]) -> None:
-    """Pass the mark down, but lift it from wrappers such as `<div class="has-sidebar">`.
+    """Pass the mark down, but lift it from wrappers such as a form around the whole page.
 
     A wrapper holds the main element, or an article with a title, or a title with paragraphs and
     most of the page's text.

@@ -36,6 +36,9 @@ _FURNITURE_WORDS = frozenset(
     "sidebar social sponsor sponsored subscribe toolbar".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names that tell what an element has or is about, such as `has-sidebar`, and not what it is.
+_QUALIFIER = re.compile(r"\b(?:category|has|no|tag|with)-\S*")
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -60,9 +63,11 @@ class Node:
 def parse(html: str) -> list[Node]:
     """The nodes of any text, however broken or deeply nested, in page order with the body first."""
     builder = _TreeBuilder()
-    # Browsers read a marked section as a comment, whereas the parser may refuse it.
-    builder.feed(html.replace("<![", "<! ["))
-    builder.close()
+    # The parser may refuse these two. Browsers read them as a comment and as an unknown character.
+    builder.feed(_ABSURD_REFERENCE.sub("\ufffd", html.replace("<![", "<! [")))
+    # A last tag flushes the text. Closing the parser instead would turn a tag or comment that the
+    # page leaves unfinished into text, and take quadratic time over it.
+    builder.feed("<br>")
     builder.end_run()
     return builder.nodes
 
@@ -127,7 +132,8 @@ class _TreeBuilder(HTMLParser):
         marks = {tag} & _FURNITURE_TAGS
         if attributes:
             names = " ".join(attributes.get(name) or "" for name in ("role", "class", "id"))
-            marks |= {word.lower() for word in _NAME_WORD.findall(names)} & _FURNITURE_WORDS
+            words = _NAME_WORD.findall(_QUALIFIER.sub("", names))
+            marks |= {word.lower() for word in words} & _FURNITURE_WORDS
         if self._open_tags["article"]:
             # An article's own header holds its title.
             marks -= {"header"}

@@ -92,7 +92,7 @@ class WebArchive:
 
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     """Each `page`, its `payload`, and the `original` that it revisits, if any."""
-    page = F.struct(F.col("page_id").cast("bigint").alias("page_id"), "url").alias("page")
+    page = F.expr("struct(bigint(page_id) AS page_id, make_valid_utf8(url) AS url) AS page")
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     rows = pages.select(page, payload)
     key = row_key("page.page_id", "payload")

@@ -17,7 +17,7 @@ ODD_ROWS = [
     (9004, "The same row twice"),
     (9005, "one id"),
     (9005, "two texts"),
-    (-9006, "﻿Ünï cödé 漢字 🙂 \x00 \xa0 İẞ"),
+    (-9006, "\ufeffÜnï cödé 漢字 🙂 \x00 \xa0 İẞ"),
 ]
 
 

@@ -78,7 +78,7 @@ def test_the_query_matches_every_window_on_the_sample(spark, sample_rows, folder
 
 
 def test_contaminated_documents_go_and_lesser_hits_are_cut_out(spark):
-    filler = "﻿é🙂 " * 19
+    filler = "\ufeffé🙂 " * 19
     rows = [(1, f"{filler}SECRET"), (2, f"{filler}(secret) {filler}rest"), (3, None), (4, "clean")]
     docs = frame(spark, rows).withColumns({"contaminated": F.lit("own"), "row": F.lit(0)})
     kept = decontamination.decontaminate(docs, frame(spark, [(1, "Secret.")], ITEMS))

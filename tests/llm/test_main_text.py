@@ -30,8 +30,9 @@ LINKS = "<ul>" + "".join(f"<li><a href=/{n}>Section {n}</a>" for n in range(8))
         f"<article>{STORY}<div class=adSlot>{CHATTER}</div><form>Name <input></form></article>",
         f"<title>x</title><script>'</p>'</script><p hidden>{CHATTER}<div>{STORY}<svg><g>y</svg>",
         f"<div>{LINKS}</div>{'<div>' * 20_000}{STORY}",
+        f"<div class='post tag-cookies'>{STORY}</div><aside>{CHATTER * 3}</aside>",
     ],
-    ids=["divs", "table", "flat", "comments", "article", "wrapped", "inner", "unread", "deep"],
+    ids="divs table flat comments article wrapped inner unread deep topic".split(),
 )
 def test_only_the_article_stays(page):
     assert main_text(page) == TOLD
@@ -40,6 +41,12 @@ def test_only_the_article_stays(page):
 def test_references_are_decoded_and_white_space_is_folded():
     page = "<article><header><h1> A &amp;\n B</h1></header><p>x<b>y</b>\t&#233;&lt;i&gt;<br>z"
     assert main_text(page) == "A & B\nxy é<i>\nz"
+    assert main_text(f"<![odd]>&#{'9' * 5000};") == "\ufffd"
+
+
+@pytest.mark.parametrize("unfinished", ["<a ", "<!--", '<a b="', "</", "<script>"])
+def test_markup_that_a_page_leaves_unfinished_is_dropped(unfinished):
+    assert main_text(f"<p>Cut short{unfinished * 50_000}") == "Cut short"
 
 
 @settings(deadline=None, database=None)

@@ -30,7 +30,7 @@ def whole_counts(name, texts):
 @pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cutting_at_every_safe_place_changes_no_count(name):
     parts = [" ", " ", " ", "\n", "\r", "the", "A", "'s", "▁", "é", "漢", "🙂", "12", ".", "<s>"]
-    parts += ["<|endoftext|>", "́", "\xa0", "ing"]
+    parts += ["<|endoftext|>", "\u0301", "\xa0", "ing"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=n % 120)) for n in range(600)]
     counter = TokenCounter(path_of(name), piece_characters=1)
@@ -59,3 +59,9 @@ def test_a_column_of_the_same_name_is_replaced(spark):
 def test_batches_hold_about_equal_bytes():
     texts = pa.array(["x" * 99] * 10 + ["x" * 9] * 100)
     assert [len(texts[part]) for part in slices_by_bytes(texts, 500)] == [5, 5, 50, 50]
+
+
+def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark):
+    docs = spark.sql("SELECT string(X'61FF') AS text")
+    counted = with_token_counts(docs, path_of("byte_bpe_50k.json"))
+    assert [counted.first().n_tokens] == whole_counts("byte_bpe_50k.json", ["a\ufffd"])
