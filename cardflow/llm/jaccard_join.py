@@ -201,9 +201,9 @@ def _shared_parts(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     distinct = profiles.where("shingles IS NOT NULL").drop("key").dropDuplicates(["digest"])
     sets = materialize(distinct.withColumn("id", F.monotonically_increasing_id()), "sets")
     postings = sets.select("id", F.explode("shingles").alias("shingle"))
-    frequencies = postings.groupBy("shingle").count().where("count > 1")
+    frequencies = materialize(postings.groupBy("shingle").count().where("count > 1"), "counts")
     shared = (
-        lookup_join(postings, frequencies, ["shingle"])
+        postings.join(frequencies, "shingle")
         .groupBy("id")
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shingles"),

@@ -17,6 +17,8 @@ from cardflow.workspace import materialize
 
 # Sets are cut into this many parts for every shingle in which they may differ.
 PARTS_PER_DIFFERENCE = 1.3
+# Up to this many suspects, about 100 MB, go to the texts. Beyond it the texts are shuffled to them.
+MAX_BROADCAST_SUSPECTS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -125,7 +127,8 @@ def _suspects(keyed: DataFrame, similarity: Similarity) -> DataFrame:
         show, f"{screening.PROBE_COLUMNS}, owner bigint, needed bigint"
     )
     enough = screening.recurring(probed).groupBy("owner", "needed").count().where("count >= needed")
-    return materialize(enough.selectExpr("owner", "true AS suspect").distinct(), "suspects")
+    suspects = materialize(enough.selectExpr("owner", "true AS suspect").distinct(), "suspects")
+    return F.broadcast(suspects) if suspects.count() <= MAX_BROADCAST_SUSPECTS else suspects
 
 
 def _with_sets(
