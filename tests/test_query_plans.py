@@ -40,7 +40,8 @@ def test_the_means_of_the_user_report_reuse_its_shuffles(spark, final_plan, awkw
 
 def test_filters_on_fields_do_not_parse_a_message_again(spark, final_plan, awkward_dir):
     plan = final_plan(by_hour(as_transactions(decode(messages(spark, awkward_dir)))))
-    assert (plan.count("from_json"), plan.count("RLIKE")) == (2, 1)
+    # Each of the two readings has one pattern, for infinities, and the time has the third.
+    assert (plan.count("from_json"), plan.count("RLIKE"), plan.count("2[0-3]")) == (2, 3, 1)
 
 
 @pytest.mark.parametrize(
