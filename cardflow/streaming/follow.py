@@ -27,10 +27,10 @@ def follow_files(
 ) -> DataFrame:
     """Send one message for each accepted line that has been added since the last run.
 
-    A last line without a line break may still be being written, and waits unless the files are
-    declared `finished`. With `by_header`, a file's first line names its columns: unknown ones are
-    ignored, and a file that lacks any sends nothing. Returns the `path` and the `missing` headers
-    of those files.
+    Files may only grow. A last line without a line break may still be being written, and waits
+    unless the files are declared `finished`. With `by_header`, a file's first line names its
+    columns: unknown ones are ignored, and a file that lacks any sends nothing. Returns the `path`
+    and the `missing` headers of those files.
 
     A run stores its messages and how far it has read each file in one step. A stream then delivers
     the stored messages, so a stop at any point neither loses nor repeats a line.

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,12 +32,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(spark):
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -46,6 +44,19 @@ def remove_scratch(spark: SparkSession) -> None:
         file_system.delete(folder, True)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Only a thread that found the setting off turns it off again, so it cannot be left on."""
+    was_off = spark.conf.get(_RELEASE_SHUFFLES) == "false"
+    if was_off:
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_RELEASE_SHUFFLES, "false")
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
