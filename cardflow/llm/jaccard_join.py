@@ -48,7 +48,7 @@ def drop_near_duplicates(
     packed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
     kept = packed.join(counted.where("count = 1"), "key", "left_semi")
     repeated = materialize(counted.where("count > 1"), "leaders")
-    once = packed.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+    once = lookup_join(packed, repeated, ["key"], "left_semi").dropDuplicates(["key"])
     return kept.unionByName(once).select("row.*")
 
 
@@ -137,11 +137,11 @@ class _Shards:
         visitors = materialize(visits.distinct().join(sets.drop("shard"), "node"), "visitors")
         demand = visitors.groupBy("shard").agg(self._parts_needed().alias("replicas"))
         demand = materialize(demand, "demand")
-        guests = visitors.join(demand, "shard").selectExpr(
+        guests = lookup_join(visitors, demand, ["shard"]).selectExpr(
             "*", "pmod(xxhash64(node), replicas) AS replica", "false AS indexed", "true AS query"
         )
         hosts = (
-            sets.join(demand, "shard")
+            lookup_join(sets, demand, ["shard"])
             .withColumn("replica", F.expr("explode(sequence(0, replicas - 1))"))
             .selectExpr("*", "true AS indexed", "false AS query")
         )

@@ -117,7 +117,7 @@ def _cut_offs(sizes: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
     plan = quotas.selectExpr(
         "path", "quota", "int(quota div supply) AS full_epochs", "quota % supply AS rest"
     )
-    partial = sizes.join(plan.where("rest > 0"), "path")
+    partial = lookup_join(sizes, plan.where("rest > 0"), ["path"])
     places = partial.groupBy("path", "rest", _draw(seed).alias("draw"))
     ordered = with_running_totals(
         places.agg(F.sum("tokens").alias("tokens")), ["draw"], ["tokens"], ["path"]

@@ -7,7 +7,7 @@ wrote it was committed, and so made it into the index and the `manifest`.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain
 
 import pyarrow as pa
@@ -24,6 +24,10 @@ from cardflow.sources import files
 from cardflow.workspace import materialize
 
 FILE_BYTES = 1 << 30
+# One task reads all the wanted records in such a stretch of a file, in order.
+STRIPE_BYTES = 1 << 20
+# Each task keeps the originals that it read last, as very many pages may revisit the same one.
+CACHED_ORIGINALS = 16
 
 _PLACE = "struct<file: string, offset: bigint, length: bigint>"
 _ENTRY = f"url string, place {_PLACE}, original {_PLACE}"
@@ -86,7 +90,8 @@ class WebArchive:
         entries = found.select(F.from_json("entry", _ENTRY).alias("entry")).select("entry.*")
         # The entries are small and their records large, so the partitions must not be merged.
         tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ordered = entries.repartition(tasks, "place").sortWithinPartitions("place")
+        stripe = F.expr(f"place.offset div {STRIPE_BYTES}")
+        ordered = entries.repartition(tasks, "place.file", stripe).sortWithinPartitions("place")
         return map_rows(ordered, partial(_read_records, folder=f"{folder}/warc"), _CAPTURES)
 
 
@@ -136,10 +141,14 @@ def _write_files(rows: Iterator[tuple], folder: str, date: str, file_bytes: int)
 
 def _read_records(entries: Iterator[tuple], folder: str) -> Iterator[tuple]:
     with Folder(folder) as stored:
+
+        def read(file: str, offset: int, length: int) -> Record:
+            return Record.unpack(stored.read(file, offset, length))
+
+        read_original = lru_cache(CACHED_ORIGINALS)(read)
         for url, place, original in entries:
-            record = Record.unpack(stored.read(*place.values()))
-            source = Record.unpack(stored.read(*original.values())) if original else record
-            payload = source.payload()
+            record = read(**place)
+            payload = (read_original(**original) if original else record).payload()
             digest = warc_records.digest(payload)
             if record.fields["WARC-Payload-Digest"] != f"sha1:{digest}":
                 raise ValueError(f"the payload of the record at {place} does not match its digest")
