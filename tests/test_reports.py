@@ -4,9 +4,10 @@ from datetime import date
 
 import pytest
 
+from cardflow.plans.cumulative import advance_reports
 from cardflow.plans.daily import stacked
-from cardflow.plans.incremental import advance_reports
 from cardflow.reports import activity, merchants, standard
+from cardflow.sources.store import TransactionStore
 from cardflow.sources.tables import history, reported_history
 from cardflow.transactions import Period
 from tests.support import assert_same, payment, rows, transactions
@@ -88,12 +89,16 @@ def test_reports_from_shared_tallies_equal_those_made_one_by_one(spark, awkward_
     assert_same(rows(stacked(together)), rows(stacked(one_by_one)))
 
 
-def test_advancing_reads_only_the_new_days_and_never_goes_back(spark, awkward_dir, tmp_path):
+def test_advancing_reads_no_file_twice_and_never_goes_back(spark, awkward_dir, tmp_path):
     everything, last = history(spark, awkward_dir), date(2003, 12, 21)
-    advance_reports(everything, str(tmp_path), date(2003, 12, 19))
-    new_days = Period(date(2003, 12, 20), last).select(everything)
+    store, figures = TransactionStore(str(tmp_path / "store")), str(tmp_path / "figures")
+    store.load(everything)
+    advance_reports(spark, store, figures, date(2003, 12, 19))
+    for path in (tmp_path / "store").rglob("*.parquet"):
+        # Damage made up for the test: opening this file would now fail.
+        path.write_bytes(bytes(path.stat().st_size))
     expected = rows(stacked(standard.all_reports(Period.ending(last).select(everything))))
     for _ in range(2):
-        assert_same(rows(stacked(advance_reports(new_days, str(tmp_path), last))), expected)
+        assert_same(rows(stacked(advance_reports(spark, store, figures, last))), expected)
     with pytest.raises(ValueError, match="already reaches"):
-        advance_reports(everything, str(tmp_path), date(2003, 12, 20))
+        advance_reports(spark, store, figures, date(2003, 12, 20))
