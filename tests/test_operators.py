@@ -132,7 +132,7 @@ def test_a_long_span_holds_the_spans_inside_it_together(spark):
     assert rows(sessions) == [(0, 0), (5, 0), (90, 0), (110, 0), (122, 122)]
 
 
-def test_the_day_filter_keeps_nearby_and_null_dates_or_everything(spark, monkeypatch):
+def test_the_day_filter_keeps_nearby_and_null_dates(spark, monkeypatch):
     february = transactions(spark, [payment(f"2003-02-{day}") for day in range(1, 30)])
     wanted = february.where("day IN (5, 20, 29)")
 
@@ -141,8 +141,8 @@ def test_the_day_filter_keeps_nearby_and_null_dates_or_everything(spark, monkeyp
 
     assert kept(timeline.on_days_of(wanted, reach=1)) == [4, 5, 6, 19, 20, 21, 29]
     assert kept(timeline.on_days_of(wanted.where("false"))) == []
-    monkeypatch.setattr(timeline, "MAX_LISTED_DAYS", 2)
-    assert kept(timeline.on_days_of(wanted)) == list(range(1, 30))
+    monkeypatch.setattr(timeline, "DATE_RANGES", 1)
+    assert kept(timeline.on_days_of(wanted)) == [*range(5, 21), 29]
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 5), Fraction(1, 2), Fraction(4, 5)])
