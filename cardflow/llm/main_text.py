@@ -2,7 +2,8 @@
 
 The method is that of Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011).
 Density cannot tell an article from other link-free prose, so blocks that the page itself marks as
-furniture (menus, footers, adverts, comments and the like) are never chosen.
+furniture (menus, footers, adverts, comments and the like) are never chosen. Where a page marks
+nothing, its layout bounds the search.
 """
 
 import math
@@ -11,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cardflow.llm.frames import with_measures
-from cardflow.llm.page_tree import Node, parse
-
-_BODY = 0
+from cardflow.llm.page_layout import Layout
+from cardflow.llm.page_tree import BODY, Node, parse, path_to_body
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
@@ -35,27 +35,33 @@ def main_text(html: str) -> str:
 
     The least density on the path from the best subtree to the body is the threshold. Every node
     that reaches it gives its own best subtree, completed to a whole `article` element if in one.
-    The search keeps within the `article` or `main` element that holds the best subtree of all.
+    The search keeps within the story that holds the best subtree of all, and out of threads. Short
+    blocks between the headline and what is chosen, such as subheadings, belong to the story too.
     """
     nodes = parse(html)
     _add_up(nodes)
     _spread_furniture(nodes)
-    link_share = max(nodes[_BODY].link_characters, 1) / max(nodes[_BODY].characters, 1)
+    link_share = max(nodes[BODY].link_characters, 1) / max(nodes[BODY].characters, 1)
     densities = [0.0 if node.furniture else composite_density(node, link_share) for node in nodes]
-    best = _best_subtrees(nodes, densities)
+    layout = Layout(nodes)
+    best = _best_subtrees(nodes, densities, layout.threads)
 
-    path = _path_to_body(nodes, best[_BODY])
+    path = path_to_body(nodes, best[layout.narrowed(best[BODY])])
     threshold = min(densities[index] for index in path)
     link_lists = {index for index, node in enumerate(nodes) if _is_link_list(node)} - set(path)
     articles = _enclosing_articles(nodes)
-    main = next((index for index in path if nodes[index].tag == "main"), _BODY)
+    story = [articles[path[0]]] if path[0] in articles else layout.story(path)
 
-    chosen, pending = set(), [articles.get(path[0], main)]
+    chosen, pending, avoided = set(), list(story), link_lists | layout.threads
     while pending:
         index = pending.pop()
-        if densities[index] >= threshold and index not in link_lists:
+        if densities[index] >= threshold and index not in avoided:
             chosen.add(articles.get(best[index], best[index]))
             pending += nodes[index].children
+    if layout.headline and story != [BODY]:
+        told = _below(nodes, set(story), avoided)
+        span = range(layout.headline, max(chosen, default=BODY))
+        chosen |= {index for index in told if index in span and nodes[index].text}
     return _text(nodes, chosen, {index for index in link_lists if densities[index] < threshold})
 
 
@@ -85,34 +91,27 @@ def _spread_furniture(nodes: list[Node]) -> None:
     most of the page's text.
     """
     held = [{node.tag} & {"main", "article", "h1", "p"} for node in nodes]
-    for index in range(len(nodes) - 1, _BODY, -1):
+    for index in range(len(nodes) - 1, BODY, -1):
         held[nodes[index].parent] |= held[index]
     for node, tags in zip(nodes[1:], held[1:], strict=True):
         if node.furniture:
-            dominant = 2 * node.characters > nodes[_BODY].characters and node.tag != "header"
+            dominant = 2 * node.characters > nodes[BODY].characters and node.tag != "header"
             wraps = "main" in tags or tags >= {"article", "h1"} or dominant and tags >= {"h1", "p"}
             node.furniture = not wraps
         node.furniture |= nodes[node.parent].furniture
 
 
-def _best_subtrees(nodes: list[Node], densities: list[float]) -> list[int]:
+def _best_subtrees(nodes: list[Node], densities: list[float], ignored: set[int]) -> list[int]:
     """For each node, the one at or below it whose children's densities have the greatest sum."""
-    sums = [sum(densities[child] for child in node.children) for node in nodes]
+    sums = [sum(densities[i] for i in node.children if i not in ignored) for node in nodes]
     best = list(range(len(nodes)))
-    for index in range(len(nodes) - 1, _BODY, -1):
+    for index in range(len(nodes) - 1, BODY, -1):
         parent = nodes[index].parent
         if sums[best[index]] > sums[best[parent]]:
             best[parent] = best[index]
     return best
 
 
-def _path_to_body(nodes: list[Node], index: int) -> list[int]:
-    path = [index]
-    while path[-1] != _BODY:
-        path.append(nodes[path[-1]].parent)
-    return path
-
-
 def _enclosing_articles(nodes: list[Node]) -> dict[int, int]:
     """The outermost `article` element of each node that lies in one."""
     articles = {}
@@ -126,9 +125,15 @@ def _is_link_list(node: Node) -> bool:
     return node.links > 1 and 2 * node.link_characters > node.characters
 
 
-def _text(nodes: list[Node], chosen: set[int], dropped: set[int]) -> str:
+def _below(nodes: list[Node], roots: set[int], dropped: set[int]) -> set[int]:
+    """The subtrees of `roots`, without furniture and without the subtrees of `dropped`."""
     kept = set()
     for index, node in enumerate(nodes):
-        if (index in chosen or node.parent in kept) and not node.furniture and index not in dropped:
+        if (index in roots or node.parent in kept) and not node.furniture and index not in dropped:
             kept.add(index)
-    return "\n".join(nodes[index].text for index in sorted(kept) if nodes[index].text)
+    return kept
+
+
+def _text(nodes: list[Node], chosen: set[int], dropped: set[int]) -> str:
+    kept = sorted(_below(nodes, chosen, dropped))
+    return "\n".join(nodes[index].text for index in kept if nodes[index].text)

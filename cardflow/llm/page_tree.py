@@ -5,6 +5,9 @@ from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+# The place of the body among a page's nodes.
+BODY = 0
+
 # Elements that begin a new block of text. All others are markup within a block.
 _BLOCKS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset "
@@ -57,6 +60,7 @@ class Node:
     link_characters: int = 0
     tags: int = 0
     links: int = 0
+    classes: str = ""
     children: list[int] = field(default_factory=list)
 
 
@@ -72,11 +76,19 @@ def parse(html: str) -> list[Node]:
     return builder.nodes
 
 
+def path_to_body(nodes: list[Node], index: int) -> list[int]:
+    """A node and all nodes above it."""
+    path = [index]
+    while path[-1] != BODY:
+        path.append(nodes[path[-1]].parent)
+    return path
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("body", -1)]
-        self._open = [0]
+        self._open = [BODY]
         self._open_tags: Counter[str] = Counter()
         self._run: list[str] = []
         self._run_link_characters = 0
@@ -137,7 +149,8 @@ class _TreeBuilder(HTMLParser):
         if self._open_tags["article"]:
             # An article's own header holds its title.
             marks -= {"header"}
-        node = Node(tag, self._open[-1], bool(marks) or _is_hidden(attributes), tags=1)
+        furniture = bool(marks) or _is_hidden(attributes)
+        node = Node(tag, self._open[-1], furniture, tags=1, classes=attributes.get("class") or "")
         self._open.append(self._add(node))
         self._open_tags[tag] += 1
 

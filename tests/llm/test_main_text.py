@@ -16,6 +16,9 @@ STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND} <a href=x>more</a
 TOLD = f"Title\n{FIRST}\nShort.\n{SECOND} more"
 FRAGMENTS = "<p> </p> <a <![ <!-- > </ <script> <li> </div> <nav> &# x".split()
 LINKS = "<ul>" + "".join(f"<li><a href=/{n}>Section {n}</a>" for n in range(8)) + "</ul>"
+NOTICE = f"<div class=a1><p>{CHATTER[:150]}</p><button>Fine</button></div>"
+POST = f"<div class=c2><div><a href=/u>Reader</a>, 3 May</div><p>{CHATTER}</p></div>"
+THREAD = f"<div class=c1><h3>Views</h3>{POST * 40}</div>"
 
 
 @pytest.mark.parametrize(
@@ -38,6 +41,29 @@ def test_only_the_article_stays(page):
     assert main_text(page) == TOLD
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"{NOTICE}<div>{LINKS}</div><div class=b><div>{STORY}</div><div>{CHATTER}</div></div>",
+        f"{LINKS}<div class=b>{STORY}</div>{THREAD}{NOTICE}",
+        f"{NOTICE}<div><h1>Title</h1><div>{STORY.partition('</h1>')[2]}</div>{THREAD}</div>",
+        f"<table><tr><td>{LINKS}{CHATTER}<td>{STORY}<tr><td>{CHATTER[:90]}</table>",
+        f"{LINKS}<div class=b>{STORY.replace('<p>Short', f'</div>{NOTICE}<div class=b><p>Short')}",
+    ],
+    ids="sidebar thread inner-thread table interrupted".split(),
+)
+def test_furniture_goes_even_if_nothing_marks_it(page):
+    assert main_text(page) == TOLD
+
+
+@pytest.mark.parametrize("title", ["h1", "h2", "p"])
+def test_an_article_in_sections_stays_whole(title):
+    sections = "".join(f"<div><{title}>Part</{title}>{f'<p>{FIRST}' * n}</div>" for n in (1, 9, 2))
+    page = f"{LINKS}<div><h1>Title</h1><p>{SECOND}</p><div>{sections}</div></div>"
+    lines = ["Title", SECOND, *(line for n in (1, 9, 2) for line in ["Part", *[FIRST] * n])]
+    assert main_text(page).splitlines() == lines
+
+
 def test_references_are_decoded_and_white_space_is_folded():
     page = "<article><header><h1> A &amp;\n B</h1></header><p>x<b>y</b>\t&#233;&lt;i&gt;<br>z"
     assert main_text(page) == "A & B\nxy é<i>\nz"
