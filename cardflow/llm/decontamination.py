@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cardflow.llm import spans
 from cardflow.llm.frames import attach, row_key, with_measures
 from cardflow.llm.suffix_automaton import SuffixAutomaton
+from cardflow.llm.window_screen import WindowScreen
 from cardflow.llm.words import LETTER_OR_DIGIT, Spans, Texts, byte_class
 from cardflow.workspace import materialize
 
@@ -26,6 +27,7 @@ MAX_COVERAGE_PERCENT = 5
 AUTOMATON_TEXT_BYTES = 2 << 20
 
 _CONTINUES_CHARACTER = byte_class(rb"[\x80-\xBF]")
+_LISTS = ("item_ids", "hit_words", "hit_spans")
 _MATCHES = (
     "n_words bigint, longest_match bigint, item_ids array<string>, "
     "hit_words array<struct<start: bigint, end: bigint>>, "
@@ -107,16 +109,14 @@ def with_overlap(
 
     Null texts have no words. An item with a null id hits words but is not listed, and items with
     one id are listed once. Items are dealt to automata of about `automaton_text_bytes` of text.
-    Each costs one scan of the corpus; with a single one nothing is shuffled.
+    A single one takes one scan of the corpus. Any more take two: a screen picks the texts that may
+    hold a window, and only those are streamed through the automata.
     """
     volumes = _volumes(items, automaton_text_bytes)
     if len(volumes) == 1:
         matched = _with_matches(docs, volumes[0], window)
     else:
-        keyed = docs.select(row_key().alias("key"), "text")
-        found = (_with_matches(keyed, volume, window).drop("text") for volume in volumes)
-        stored = reduce(DataFrame.union, (materialize(part, "matches") for part in found))
-        matched = attach(docs, row_key(), _combined(stored))
+        matched = _with_screened_matches(docs, WindowScreen.of(items, window), volumes, window)
     n_hit = spans.total_length(F.col("hit_words"))
     covered = (n_hit > 0) & (100 * n_hit >= max_coverage_percent * F.col("n_words"))
     return matched.withColumns({"n_hit": n_hit, "contaminated": covered})
@@ -148,13 +148,34 @@ def _with_matches(docs: DataFrame, volume: DataFrame, window: int) -> DataFrame:
     return with_measures(docs, "text", matcher.match, _MATCHES)
 
 
+def _with_screened_matches(
+    docs: DataFrame, screen: WindowScreen, volumes: list[DataFrame], window: int
+) -> DataFrame:
+    def count_words(texts: pa.Array) -> list[np.ndarray]:
+        return [Texts.of(texts).runs(LETTER_OR_DIGIT).counts()]
+
+    def hits(volume: DataFrame) -> DataFrame:
+        found = _with_matches(suspects, volume, window).where("longest_match > 0")
+        return materialize(found.drop("text", "n_words"), "matches")
+
+    keyed = docs.select(row_key().alias("key"), "text")
+    judged = with_measures(keyed, "text", lambda texts: [screen.passes(texts)], "suspect boolean")
+    suspects = materialize(judged.where("suspect").drop("suspect"), "suspects")
+    findings = _combined(reduce(DataFrame.union, map(hits, volumes)))
+    counted = with_measures(docs, "text", count_words, "n_words bigint")
+    without_hits = {"longest_match": F.lit(0), **dict.fromkeys(_LISTS, F.array())}
+    return attach(counted, row_key(), findings).withColumns(
+        {name: F.coalesce(name, value) for name, value in without_hits.items()}
+    )
+
+
 def _combined(matches: DataFrame) -> DataFrame:
     def gathered(name: str) -> Column:
         return F.array_sort(F.array_distinct(F.flatten(F.collect_set(name))))
 
     together = matches.groupBy("key").agg(
-        *(F.max(name).alias(name) for name in ("n_words", "longest_match")),
-        *(gathered(name).alias(name) for name in ("item_ids", "hit_words", "hit_spans")),
+        F.max("longest_match").alias("longest_match"),
+        *(gathered(name).alias(name) for name in _LISTS),
     )
     merged = {name: spans.merged(F.col(name)) for name in ("hit_words", "hit_spans")}
     return materialize(together.withColumns(merged), "matches")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardflow.llm import decontamination, queries
 from cardflow.llm.suffix_automaton import SuffixAutomaton
+from cardflow.llm.window_screen import WindowScreen
 from tests.llm.corpus import ODD_ROWS, bag, frame, prose
 
 ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string()})
@@ -64,6 +65,31 @@ def test_overlap_is_exact_with_one_automaton_or_several(spark, automaton_text_by
     assert bag(found.collect()) == bag(plain_overlap(rows + ODD_ROWS, items, 6))
 
 
+@pytest.mark.parametrize("window", [1, 6, 13])
+def test_the_screen_passes_every_window_and_hardly_anything_else(spark, window):
+    items = [prose(n, 1 + n, vocabulary=10**9) for n in range(40)]
+    texts = [None, "?!", *map(" ".join, items)]
+    screen = WindowScreen.of(frame(spark, list(enumerate(texts)), ITEMS), window)
+    leaks = [
+        ", ".join(["before", *item[start : start + window], "after"]).upper()
+        for item in items
+        for start in range(max(len(item) - window + 1, 1))
+    ]
+    assert screen.passes(pa.array(leaks)).all()
+    clean = ["", *(" ".join(prose(100 + n, 300)) for n in range(200))]
+    assert screen.passes(pa.array(clean)).mean() < 0.05
+
+
+def test_one_automaton_and_several_give_the_same_columns(spark):
+    items = frame(spark, [(n, " ".join(prose(n, 20))) for n in range(4)], ITEMS)
+    rows = [(1, " ".join(["é", *prose(0, 15), "and", *prose(3, 20)])), *ODD_ROWS]
+    docs = frame(spark, rows).withColumns({"suspect": F.lit("own"), "key": F.lit(0)})
+    one = decontamination.with_overlap(docs, items)
+    several = decontamination.with_overlap(docs, items, automaton_text_bytes=200)
+    assert several.dtypes == one.dtypes
+    assert bag(several.collect()) == bag(one.collect())
+
+
 def test_the_query_matches_every_window_on_the_sample(spark, sample_rows, folder_of):
     items = sample_rows("benchmark", "item_id", "text")
     rows = sample_rows("documents", "doc_id", "text") + ODD_ROWS
