@@ -18,8 +18,14 @@ from cardflow.llm.frames import balanced_slices, with_measures
 PIECE_CHARACTERS = 512
 ENCODER_BATCH_BYTES = 128 << 10
 
+# Letters that no normaliser turns into white space: Latin, Greek, Cyrillic, Hebrew, Arabic,
+# Devanagari, kana, Han and Hangul.
+_PLAIN_LETTER = (
+    r"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F\u0391-\u03A1\u03A3-\u03CE\u0400-\u045F"
+    r"\u05D0-\u05EA\u0621-\u064A\u0905-\u0939\u3041-\u3096\u30A1-\u30FA\u4E00-\u9FA5\uAC00-\uD7A3]"
+)
 # A lone space between two plain letters: no normaliser or word splitter looks across it.
-_SAFE_SPACE = re.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])")
+_SAFE_SPACE = re.compile(rf"(?<={_PLAIN_LETTER}) (?={_PLAIN_LETTER})")
 _SPACE_MARK = "▁"
 
 

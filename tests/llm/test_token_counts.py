@@ -31,10 +31,11 @@ def whole_counts(name, texts):
 def test_cutting_at_every_safe_place_changes_no_count(name):
     parts = [" ", " ", " ", "\n", "\r", "the", "A", "'s", "▁", "é", "漢", "🙂", "12", ".", "<s>"]
     parts += ["<|endoftext|>", "\u0301", "\xa0", "ing"]
+    parts += ["İ", "ŉ", "ΟΣ", "да", "\u05d0", "\u0644", "क", "の", "한"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=n % 120)) for n in range(600)]
     counter = TokenCounter(path_of(name), piece_characters=1)
-    assert len(list(counter.pieces("one two three"))) == 3
+    assert len(list(counter.pieces("one été два τρία 漢字 한글"))) == 6
     assert counter.count(pa.array(texts)).tolist() == whole_counts(name, texts)
 
 
