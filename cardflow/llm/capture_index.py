@@ -2,12 +2,13 @@
 
 Lines of a URL key and an entry are sorted and stored in compressed blocks. Each part file ends
 with a sparse directory that has one row per block, and a small table lists the parts. A lookup
-finds parts and then blocks by binary search, and reads only those byte ranges.
+finds parts and then blocks by binary search, and reads only those byte ranges. It goes by the start
+of a line, which may name one URL or a whole site.
 """
 
 import gzip
 import json
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain, groupby, islice
@@ -24,8 +25,10 @@ LINES_PER_BLOCK = 1_000
 
 # The table of parts and a part's directory both list byte ranges with the keys that they span.
 _RANGES = pa.schema({"first_key": pa.string(), "last_key": pa.string(), **BYTE_RANGE})
-_BLOCK_READS = pa.schema({"key": pa.string(), **BYTE_RANGE})
+_BLOCK_READS = pa.schema({"prefix": pa.string(), **BYTE_RANGE})
 _ENTRIES = pa.schema({"key": pa.string(), "entry": pa.string()})
+# What may follow a host in a key: its path, a subdomain or a port.
+_AFTER_HOST = "),:"
 # Groups: the host, the port, and the path with its query.
 _URL_PARTS = (
     r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www[0-9]*\.)?([^/?#:]*)([^/?#]*)([^#]*)"
@@ -51,6 +54,17 @@ def url_key(url: Column) -> Column:
     )
 
 
+def url_prefix(url: Column) -> Column:
+    """How the lines of one URL start."""
+    return F.concat(url_key(url), F.lit(" "))
+
+
+def site_prefixes(host: Column) -> Column:
+    """The ways in which the lines of a host and of its subdomains start."""
+    reversed_host = F.regexp_extract(url_key(host), "^[^):]*", 0)
+    return F.array(*(F.concat(reversed_host, F.lit(mark)) for mark in _AFTER_HOST))
+
+
 def write_index(entries: DataFrame, folder: str, lines_per_block: int = LINES_PER_BLOCK) -> None:
     """Index rows of `key` and a one-line `entry`. A frequent key spans blocks and parts."""
     lines = entries.select(F.concat_ws(" ", "key", "entry").alias("line"))
@@ -59,14 +73,16 @@ def write_index(entries: DataFrame, folder: str, lines_per_block: int = LINES_PE
     map_rows(ordered, write, _RANGES).write.parquet(f"{folder}/parts")
 
 
-def look_up(keys: DataFrame, folder: str) -> DataFrame:
-    """Every `key` and `entry` in the index for the distinct keys; none for a key that it lacks.
+def look_up(prefixes: DataFrame, folder: str) -> DataFrame:
+    """For each distinct `prefix`, the `key` and `entry` of every line that starts with it.
 
-    Only the list of parts, one row per partition of the sort, is sent to every task.
+    Only the list of parts, one row per partition of the sort, is sent to every task. The blocks of
+    one prefix are read by many tasks.
     """
-    listed = keys.sparkSession.read.parquet(f"{folder}/parts")
+    listed = prefixes.sparkSession.read.parquet(f"{folder}/parts")
     parts = sorted(tuple(part) for part in listed.collect())
-    wanted = keys.select("key").distinct().repartitionByRange("key").sortWithinPartitions("key")
+    distinct = prefixes.select("prefix").distinct()
+    wanted = distinct.repartitionByRange("prefix").sortWithinPartitions("prefix")
     reads = map_rows(wanted, partial(_find_blocks, folder=folder, parts=parts), _BLOCK_READS)
     by_block = reads.hint("rebalance", "file", "offset").sortWithinPartitions("file", "offset")
     return map_rows(by_block, partial(_find_entries, folder=folder), _ENTRIES)
@@ -86,29 +102,35 @@ def _write_part(rows: Iterator[tuple], folder: str, lines_per_block: int) -> Ite
     yield directory[0][0], directory[-1][1], name, *place
 
 
-def _find_blocks(keys: Iterator[tuple], folder: str, parts: list[tuple]) -> Iterator[tuple]:
+def _find_blocks(prefixes: Iterator[tuple], folder: str, parts: list[tuple]) -> Iterator[tuple]:
     loaded, directory = None, []
     with Folder(folder) as files:
-        for (key,) in keys:
-            for part in _spanning(parts, key):
+        for (prefix,) in prefixes:
+            for part in _spanning(parts, prefix):
                 if part != loaded:
                     loaded, directory = part, json.loads(gzip.decompress(files.read(*part)))
-                yield from ((key, *block) for block in _spanning(directory, key))
+                yield from ((prefix, *block) for block in _spanning(directory, prefix))
 
 
 def _find_entries(reads: Iterator[tuple], folder: str) -> Iterator[tuple]:
     with Folder(folder) as files:
         for block, own in groupby(reads, itemgetter(1, 2, 3)):
             lines = gzip.decompress(files.read(*block)).decode().split("\n")[:-1]
-            for key, *_ in own:
-                found = lines[bisect_left(lines, f"{key} ") : bisect_left(lines, f"{key}!")]
-                yield from ((key, line.partition(" ")[2]) for line in found)
+            for prefix, *_ in own:
+                found = lines[bisect_left(lines, prefix) : bisect_left(lines, _beyond(prefix))]
+                yield from (tuple(line.split(" ", 1)) for line in found)
+
+
+def _spanning(ranges: Sequence[Sequence], prefix: str) -> list[Sequence]:
+    """The file, offset and length of the sorted ranges that may hold lines with `prefix`."""
+    first = bisect_left(ranges, prefix, key=lambda found: f"{found[1]} ")
+    stop = bisect_left(ranges, _beyond(prefix), key=lambda found: f"{found[0]} ")
+    return [found[2:] for found in ranges[first:stop]]
 
 
-def _spanning(ranges: Sequence[Sequence], key: str) -> list[Sequence]:
-    """The file, offset and length of the sorted ranges whose keys enclose `key`."""
-    first = bisect_left(ranges, key, key=itemgetter(1))
-    return [found[2:] for found in ranges[first : bisect_right(ranges, key, key=itemgetter(0))]]
+def _beyond(prefix: str) -> str:
+    """The least text that sorts after all those that start with `prefix`."""
+    return prefix[:-1] + chr(ord(prefix[-1]) + 1)
 
 
 def _append(output: pa.NativeFile, text: str) -> tuple[int, int]:

@@ -1,4 +1,4 @@
-"""Web archives: pages written as WARC files, and read back by URL through a capture index.
+"""Web archives: pages written as WARC files, and read back by URL or site through a capture index.
 
 Tasks write and read the files on shared storage themselves. A file counts only if the attempt that
 wrote it was committed, and so made it into the index and the `manifest`.
@@ -84,12 +84,23 @@ class WebArchive:
         repeats), `payload_digest` and `payload`. A revisit gets its original's payload. A payload
         that does not match its digest fails the job.
         """
-        folder = files.qualified(urls.sparkSession, self.folder)
-        keys = urls.select(url_key(F.col("url")).alias("key"))
-        found = capture_index.look_up(keys, f"{folder}/index")
+        prefixes = urls.select(capture_index.url_prefix(F.col("url")).alias("prefix"))
+        return self._read(self._look_up(prefixes))
+
+    def fetch_sites(self, hosts: DataFrame) -> DataFrame:
+        """Like `fetch`, for every capture on a `host` or its subdomains. A null host has none."""
+        prefix = F.explode(capture_index.site_prefixes(F.col("host"))).alias("prefix")
+        return self._read(self._look_up(hosts.where("host <> ''").select(prefix)).distinct())
+
+    def _look_up(self, prefixes: DataFrame) -> DataFrame:
+        folder = files.qualified(prefixes.sparkSession, self.folder)
+        return capture_index.look_up(prefixes, f"{folder}/index")
+
+    def _read(self, found: DataFrame) -> DataFrame:
+        folder = files.qualified(found.sparkSession, self.folder)
         entries = found.select(F.from_json("entry", _ENTRY).alias("entry")).select("entry.*")
         # The entries are small and their records large, so the partitions must not be merged.
-        tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         stripe = F.expr(f"place.offset div {STRIPE_BYTES}")
         ordered = entries.repartition(tasks, "place.file", stripe).sortWithinPartitions("place")
         return map_rows(ordered, partial(_read_records, folder=f"{folder}/warc"), _CAPTURES)

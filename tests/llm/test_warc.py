@@ -74,6 +74,18 @@ def test_lookups_cross_blocks_and_parts_and_read_only_their_records(spark, sprea
         archive.fetch(frame(spark, [(rows[30][1],)], URLS)).collect()
 
 
+def test_a_site_is_fetched_with_its_subdomains_and_no_look_alike(spark, spread_out, tmp_path):
+    inside = ["a.test", "www.a.test", "a.test:8080", "blog.a.test", "x.blog.a.test"]
+    outside = ["a-b.test", "ab.test", "a0.test", "test", "a.test.other"]
+    rows = [(n, f"http://{(inside + outside)[n % 10]}/{n}", f"page {n % 7}") for n in range(120)]
+    archive = WebArchive(str(tmp_path / "archive"))
+    archive.write(frame(spark, [*rows, (-1, None, "no url")], PAGES), lines_per_block=5)
+    asked = [("A.test",), ("blog.a.test",), ("absent.test",), ("",), (None,)]
+    found = archive.fetch_sites(frame(spark, asked, pa.schema({"host": pa.string()})))
+    told = [(row.page_id, row.url, row.payload.decode()) for row in found.collect()]
+    assert bag(told) == bag(row for row in rows if row[0] % 10 < len(inside))
+
+
 def test_url_keys_reverse_the_host(spark):
     keys = {
         "https://me@WWW.Blog.Example.org:443/A/b?z=1&a=2#top": "org,example,blog)/a/b?a=2&z=1",
