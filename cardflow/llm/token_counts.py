@@ -3,8 +3,9 @@
 import json
 import os
 import re
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterator
+from functools import cache, cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,15 +19,14 @@ from cardflow.llm.frames import balanced_slices, with_measures
 PIECE_CHARACTERS = 512
 ENCODER_BATCH_BYTES = 128 << 10
 
-# Letters that no normaliser turns into white space: Latin, Greek, Cyrillic, Hebrew, Arabic,
-# Devanagari, kana, Han and Hangul.
-_PLAIN_LETTER = (
-    r"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F\u0391-\u03A1\u03A3-\u03CE\u0400-\u045F"
+# Characters that no normaliser joins to a neighbour or turns into white space: digits, and Latin,
+# Greek, Cyrillic, Hebrew, Arabic, Devanagari, kana, Han and Hangul letters.
+_PLAIN = (
+    r"[0-9A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F\u0391-\u03A1\u03A3-\u03CE\u0400-\u045F"
     r"\u05D0-\u05EA\u0621-\u064A\u0905-\u0939\u3041-\u3096\u30A1-\u30FA\u4E00-\u9FA5\uAC00-\uD7A3]"
 )
-# A lone space between two plain letters: no normaliser or word splitter looks across it.
-_SAFE_SPACE = re.compile(rf"(?<={_PLAIN_LETTER}) (?={_PLAIN_LETTER})")
-_SPACE_MARK = "▁"
+# The last character of a word and the white space or punctuation after it.
+_WORD_END = re.compile(rf'{_PLAIN}[\t\n\r ",.;、。，]')
 
 
 class SentencePieceEncoder:
@@ -35,8 +35,12 @@ class SentencePieceEncoder:
     def __init__(self, content: bytes) -> None:
         self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
         pieces = self._model.id_to_piece(list(range(self._model.get_piece_size())))
-        self.splits_at_spaces = not any(_SPACE_MARK in p.lstrip(_SPACE_MARK) for p in pieces)
-        self.adds_leading_space = self._model.normalize("a").startswith(_SPACE_MARK)
+        self._neighbours = {pair for piece in pieces for pair in pairwise(piece)}
+
+    def separates(self, last: str, mark: str) -> bool:
+        """Whether no piece of the vocabulary holds the two characters, once normalised."""
+        word, longer = self._model.normalize(last), self._model.normalize(last + mark + last)
+        return longer[:-2] == word and tuple(longer[-3:-1]) not in self._neighbours
 
     def lengths(self, texts: list[str]) -> list[int]:
         """The number of tokens in each text."""
@@ -53,9 +57,13 @@ class JsonEncoder:
         self._model.no_truncation()
         self._model.no_padding()
         added = json.loads(content).get("added_tokens", [])
-        reaches_over = any(" " in token["content"] or token["rstrip"] for token in added)
-        apart = self._words("one two") + self._words(" three four")
-        self.splits_at_spaces = not reaches_over and self._words("one two three four") == apart
+        self._added = [token["content"].lower() for token in added]
+
+    def separates(self, last: str, mark: str) -> bool:
+        """Whether words are split between the two characters, and no added token reaches there."""
+        word = self._words(last)
+        reached = any(last.lower() + mark in token + mark for token in self._added)
+        return not reached and self._words(last + mark + last)[: len(word)] == word
 
     def lengths(self, texts: list[str]) -> list[int]:
         """The number of tokens in each text."""
@@ -84,7 +92,7 @@ class TokenCounter:
         self._piece_characters = piece_characters
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        """The tokens of each text: the sum over its pieces, encoded in batches of equal bytes."""
+        """Each text's tokens: those of its pieces, in batches of equal bytes, less the overlaps."""
         cut = [list(self.pieces(text)) for text in texts.to_pylist()]
         pieces = [piece for own in cut for piece in own]
         sizes = np.array([len(piece.encode()) for piece in pieces], np.int64)
@@ -92,18 +100,32 @@ class TokenCounter:
         for batch in balanced_slices(sizes, ENCODER_BATCH_BYTES):
             lengths[batch] = self._encoder.lengths(pieces[batch])
         counts = np.array([len(own) for own in cut], np.int64)
-        return np.add.reduceat(lengths, np.cumsum(counts) - counts)
+        shared = [sum(self._tokens_of(piece[0]) for piece in own[1:]) for own in cut]
+        return np.add.reduceat(lengths, np.cumsum(counts) - counts) - np.array(shared, np.int64)
 
     def pieces(self, text: str) -> Iterator[str]:
-        """Cut a long text where no token can span the cut. Without such a place it stays whole."""
-        encoder, start = self._encoder, 0
-        while encoder.splits_at_spaces and (
-            space := _SAFE_SPACE.search(text, start + self._piece_characters)
-        ):
-            yield text[start : space.start()]
-            start = space.end() if encoder.adds_leading_space else space.start()
+        """Cut a long text where no token can span the cut. Without such a place it stays whole.
+
+        Each piece repeats the last character of the one before. Whatever the tokenizer does at the
+        start of a text, such as adding or stripping a space, then befalls that character alone.
+        """
+        start, position = 0, self._piece_characters
+        while end := _WORD_END.search(text, position):
+            position = end.end()
+            if self._separates(*end[0]):
+                yield text[start : end.start() + 1]
+                start, position = end.start(), end.start() + self._piece_characters
         yield text[start:]
 
+    @cached_property
+    def _separates(self) -> Callable[[str, str], bool]:
+        return cache(self._encoder.separates)
+
+    @cached_property
+    def _tokens_of(self) -> Callable[[str], int]:
+        encoder = self._encoder
+        return cache(lambda character: encoder.lengths([character])[0])
+
     @cached_property
     def _encoder(self) -> SentencePieceEncoder | JsonEncoder:
         # Spark gives each task one core.

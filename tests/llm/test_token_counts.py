@@ -14,6 +14,8 @@ from cardflow.llm.frames import slices_by_bytes
 from cardflow.llm.token_counts import TokenCounter, with_token_counts
 from tests.llm.corpus import ODD_ROWS, bag, frame, prose
 
+TOKENIZERS = ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"]
+
 
 def path_of(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -27,18 +29,36 @@ def whole_counts(name, texts):
     return [len(model.encode(text, add_special_tokens=False)) for text in texts]
 
 
-@pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("name", TOKENIZERS)
 def test_cutting_at_every_safe_place_changes_no_count(name):
     parts = [" ", " ", " ", "\n", "\r", "the", "A", "'s", "▁", "é", "漢", "🙂", "12", ".", "<s>"]
     parts += ["<|endoftext|>", "\u0301", "\xa0", "ing"]
     parts += ["İ", "ŉ", "ΟΣ", "да", "\u05d0", "\u0644", "क", "の", "한"]
+    parts += ["\t", '"', ",", ";", "、", "。", "，", "\u0338", "\u11a8"]
     draw = random.Random(1)
-    texts = ["".join(draw.choices(parts, k=n % 120)) for n in range(600)]
+    texts = ["".join(draw.choices(parts, k=n % 120)) for n in range(6000)]
     counter = TokenCounter(path_of(name), piece_characters=1)
     assert len(list(counter.pieces("one été два τρία 漢字 한글"))) == 6
     assert counter.count(pa.array(texts)).tolist() == whole_counts(name, texts)
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+@pytest.mark.parametrize("unit", ["1024 ", "word\n", "3.14,", '{"key":"value"}', "漢字の文章。"])
+def test_texts_without_spaces_between_letters_are_cut_too(name, unit):
+    text, counter = unit * 2000, TokenCounter(path_of(name), piece_characters=100)
+    assert max(map(len, counter.pieces(text))) <= 100 + len(unit)
+    assert counter.count(pa.array([text])).tolist() == whole_counts(name, [text])
+
+
+def test_no_cut_falls_inside_or_right_after_an_added_token(tmp_path):
+    model = tokenizers.Tokenizer.from_file(path_of("byte_bpe_50k.json"))
+    model.add_tokens(["New York", "1,5", tokenizers.AddedToken("stop", rstrip=True)])
+    model.save(path := str(tmp_path / "extended.json"))
+    text, counter = "in New York, 1,5 miles on, stop  here. " * 20, TokenCounter(path, 1)
+    assert len(list(counter.pieces(text))) > 20
+    assert counter.count(pa.array([text])).tolist() == [len(model.encode(text))]
+
+
 def test_the_query_counts_whole_texts(spark, sample_rows, folder_of):
     rows = sample_rows("documents", "doc_id", "text") + ODD_ROWS
     rows += [(-1, " ".join(prose(1, 200_000))), (-2, "漢" * 50_000)]
