@@ -3,12 +3,12 @@
 Lines of a URL key and an entry are sorted and stored in compressed blocks. Each part file ends
 with a sparse directory that has one row per block, and a small table lists the parts. A lookup
 finds parts and then blocks by binary search, and reads only those byte ranges. It goes by the start
-of a line, which may name one URL or a whole site.
+of a line, which may name one URL or a whole site, or be empty for all captures.
 """
 
 import gzip
 import json
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain, groupby, islice
@@ -117,22 +117,18 @@ def _find_entries(reads: Iterator[tuple], folder: str) -> Iterator[tuple]:
         for block, own in groupby(reads, itemgetter(1, 2, 3)):
             lines = gzip.decompress(files.read(*block)).decode().split("\n")[:-1]
             for prefix, *_ in own:
-                found = lines[bisect_left(lines, prefix) : bisect_left(lines, _beyond(prefix))]
+                stop = bisect_right(lines, prefix, key=itemgetter(slice(len(prefix))))
+                found = lines[bisect_left(lines, prefix) : stop]
                 yield from (tuple(line.split(" ", 1)) for line in found)
 
 
 def _spanning(ranges: Sequence[Sequence], prefix: str) -> list[Sequence]:
     """The file, offset and length of the sorted ranges that may hold lines with `prefix`."""
     first = bisect_left(ranges, prefix, key=lambda found: f"{found[1]} ")
-    stop = bisect_left(ranges, _beyond(prefix), key=lambda found: f"{found[0]} ")
+    stop = bisect_right(ranges, prefix, key=lambda found: f"{found[0]} "[: len(prefix)])
     return [found[2:] for found in ranges[first:stop]]
 
 
-def _beyond(prefix: str) -> str:
-    """The least text that sorts after all those that start with `prefix`."""
-    return prefix[:-1] + chr(ord(prefix[-1]) + 1)
-
-
 def _append(output: pa.NativeFile, text: str) -> tuple[int, int]:
     """Write a text as one gzip member, and return its offset and length."""
     offset = output.tell()

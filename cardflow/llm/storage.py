@@ -1,4 +1,4 @@
-"""Files on shared storage as tasks see them: written whole, and read by byte range."""
+"""Files on shared storage as tasks see them: written whole, read through or by byte range."""
 
 import uuid
 from collections.abc import Iterator
@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyarrow import fs
 
 MAX_OPEN_FILES = 32
+READ_AHEAD_BYTES = 8 << 20
+CHUNK_BYTES = 32 << 10
 BYTE_RANGE = {"file": pa.string(), "offset": pa.int64(), "length": pa.int64()}
 
 
@@ -40,6 +42,12 @@ class Folder:
             yield name, output
         self._storage.move(f"{path}.open", path)
 
+    def chunks(self, name: str) -> Iterator[bytes]:
+        """A file from start to end, a little at a time."""
+        path = f"{self._path}/{name}"
+        with self._storage.open_input_stream(path, None, READ_AHEAD_BYTES) as stream:
+            yield from iter(lambda: stream.read(CHUNK_BYTES), b"")
+
     def read(self, name: str, offset: int, length: int) -> bytes:
         """A range of a file. The files read last stay open."""
         file = self._open.pop(name, None) or self._storage.open_input_file(f"{self._path}/{name}")

@@ -1,7 +1,8 @@
 """Web archives: pages written as WARC files, and read back by URL or site through a capture index.
 
 Tasks write and read the files on shared storage themselves. A file counts only if the attempt that
-wrote it was committed, and so made it into the index and the `manifest`.
+wrote it was committed, and so made it into the index and the `manifest`. The files of other
+crawlers are indexed where they lie, and then read in the same way.
 """
 
 from collections.abc import Iterator
@@ -11,7 +12,7 @@ from functools import lru_cache, partial
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.llm import capture_index, warc_records
@@ -31,8 +32,9 @@ CACHED_ORIGINALS = 16
 
 _PLACE = "struct<file: string, offset: bigint, length: bigint>"
 _ENTRY = f"url string, place {_PLACE}, original {_PLACE}"
-_WRITTEN = pa.schema(
-    {"url": pa.string(), "record_id": pa.string(), "refers_to": pa.string(), **BYTE_RANGE}
+# A revisit `refers_to` one of the `names` of a response.
+_STORED = pa.schema(
+    {"url": pa.string(), "names": pa.list_(pa.string()), "refers_to": pa.string(), **BYTE_RANGE}
 )
 _CAPTURES = pa.schema(
     {
@@ -73,16 +75,29 @@ class WebArchive:
         date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
         write = partial(_write_files, folder=f"{folder}/warc", date=date, file_bytes=file_bytes)
         planned = _with_originals(pages, min_revisit_bytes)
-        written = materialize(map_rows(planned, write, _WRITTEN), "captures")
-        written.groupBy("file").count().write.parquet(f"{folder}/manifest")
-        capture_index.write_index(_entries(written), f"{folder}/index", lines_per_block)
+        _write_catalog(map_rows(planned, write, _STORED), folder, lines_per_block)
+
+    def index(self, spark: SparkSession, lines_per_block: int = LINES_PER_BLOCK) -> None:
+        """Index the `*.warc.gz` files that a crawler has put in `warc`, without changing them.
+
+        Tasks stream through whole files, holding one record at a time. Responses and revisits are
+        indexed; a revisit finds its original in any file by record id, or by payload digest if it
+        names none. A damaged or cut file fails the job, which names it.
+        """
+        if "index" in files.names_in(spark, self.folder):
+            raise FileExistsError(f"{self.folder} has an index already")
+        folder = files.qualified(spark, self.folder)
+        listed = spark.read.load(f"{folder}/warc", "binaryFile", pathGlobFilter="*.warc.gz")
+        names = listed.select(F.substring_index("path", "/", -1))
+        scan = partial(_scan_files, folder=f"{folder}/warc")
+        _write_catalog(map_rows(names, scan, _STORED), folder, lines_per_block)
 
     def fetch(self, urls: DataFrame) -> DataFrame:
         """Every capture that has the `url_key` of a `url`, once, by range reads.
 
         The columns are `page_id`, `url`, `record_type`, `refers_to` (the page that a revisit
-        repeats), `payload_digest` and `payload`. A revisit gets its original's payload. A payload
-        that does not match its digest fails the job.
+        repeats), `payload_digest` and `payload`. A revisit gets its original's payload, or null
+        if that is not in the archive. A payload that does not match its digest fails the job.
         """
         prefixes = urls.select(capture_index.url_prefix(F.col("url")).alias("prefix"))
         return self._read(self._look_up(prefixes))
@@ -92,6 +107,10 @@ class WebArchive:
         prefix = F.explode(capture_index.site_prefixes(F.col("host"))).alias("prefix")
         return self._read(self._look_up(hosts.where("host <> ''").select(prefix)).distinct())
 
+    def fetch_all(self, spark: SparkSession) -> DataFrame:
+        """Like `fetch`, for every capture in the archive."""
+        return self._read(self._look_up(spark.sql("SELECT '' AS prefix")))
+
     def _look_up(self, prefixes: DataFrame) -> DataFrame:
         folder = files.qualified(prefixes.sparkSession, self.folder)
         return capture_index.look_up(prefixes, f"{folder}/index")
@@ -121,14 +140,19 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     return attach(rows, key, materialize(revisits, "revisits"))
 
 
-def _entries(written: DataFrame) -> DataFrame:
+def _write_catalog(records: DataFrame, folder: str, lines_per_block: int) -> None:
+    stored = materialize(records, "captures")
+    stored.groupBy("file").count().write.parquet(f"{folder}/manifest")
+    capture_index.write_index(_entries(stored), f"{folder}/index", lines_per_block)
+
+
+def _entries(stored: DataFrame) -> DataFrame:
     """Index entries. That of a revisit also tells where its original lies."""
-    placed = written.withColumn("place", F.struct(*BYTE_RANGE))
+    placed = stored.withColumn("place", F.struct(*BYTE_RANGE))
     responses, revisits = placed.where("refers_to IS NULL"), placed.where("refers_to IS NOT NULL")
-    originals = responses.groupBy(F.col("record_id").alias("refers_to")).agg(
-        F.min("place").alias("original")
-    )
-    resolved = lookup_join(revisits, originals, ["refers_to"])
+    named = responses.select(F.explode("names").alias("refers_to"), "place")
+    originals = named.groupBy("refers_to").agg(F.min("place").alias("original"))
+    resolved = lookup_join(revisits, originals, ["refers_to"], "left")
     entries = responses.unionByName(resolved, allowMissingColumns=True).select(
         url_key(F.col("url")).alias("key"),
         F.to_json(F.struct("url", "place", "original")).alias("entry"),
@@ -143,13 +167,28 @@ def _write_files(rows: Iterator[tuple], folder: str, date: str, file_bytes: int)
             for page, payload, original in chain([first], rows):
                 record = warc_records.capture(page, payload, original, date)
                 length = output.write(record.pack())
-                ids = record.fields["WARC-Record-ID"], record.fields.get("WARC-Refers-To")
+                ids = [record.fields["WARC-Record-ID"]], record.fields.get("WARC-Refers-To")
                 yield page["url"], *ids, name, offset, length
                 offset += length
                 if offset >= file_bytes:
                     break
 
 
+def _scan_files(names: Iterator[tuple], folder: str) -> Iterator[tuple]:
+    for (name,) in names:
+        try:
+            for record, *place in warc_records.scan(Folder(folder).chunks(name)):
+                # Version 1.0 allowed angle brackets around the address.
+                url = (record.field("WARC-Target-URI") or "").strip("<>")
+                kind, declared = record.field("WARC-Type"), record.field("WARC-Payload-Digest")
+                if kind == "response":
+                    yield url, [record.field("WARC-Record-ID"), declared], None, name, *place
+                elif kind == "revisit":
+                    yield url, [], record.field("WARC-Refers-To") or declared, name, *place
+        except ValueError as error:
+            raise ValueError(f"cannot index {name}: {error}") from error
+
+
 def _read_records(entries: Iterator[tuple], folder: str) -> Iterator[tuple]:
     with Folder(folder) as stored:
 
@@ -159,10 +198,14 @@ def _read_records(entries: Iterator[tuple], folder: str) -> Iterator[tuple]:
         read_original = lru_cache(CACHED_ORIGINALS)(read)
         for url, place, original in entries:
             record = read(**place)
-            payload = (read_original(**original) if original else record).payload()
-            digest = warc_records.digest(payload)
-            if record.fields["WARC-Payload-Digest"] != f"sha1:{digest}":
-                raise ValueError(f"the payload of the record at {place} does not match its digest")
+            kind, declared = record.field("WARC-Type"), record.field("WARC-Payload-Digest")
+            payload = digest = None
+            if original or kind == "response":
+                response = read_original(**original) if original else record
+                payload = response.payload()
+                digest = warc_records.digest(payload)
+                if declared != f"sha1:{digest}" and response.contradicts(declared):
+                    raise ValueError(f"the payload at {place} does not match its digest")
             page_id = record.number(warc_records.PAGE_ID)
             refers_to = record.number(warc_records.REFERS_TO_PAGE_ID)
-            yield page_id, url, record.fields["WARC-Type"], refers_to, digest, payload
+            yield page_id, url, kind, refers_to, digest, payload

@@ -1,9 +1,12 @@
-"""Single records of the WARC 1.1 format, each compressed as a gzip member of its own."""
+"""Single WARC records, each a gzip member of its own. Version 1.1 is written, and 1.0 read too."""
 
 import base64
 import gzip
 import hashlib
+import re
 import uuid
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -14,6 +17,11 @@ PAGE_ID = "Page-ID"
 REFERS_TO_PAGE_ID = "Refers-To-Page-ID"
 
 _BLANK_LINE = b"\r\n\r\n"
+_GZIP_FRAMING = zlib.MAX_WBITS | 16
+_FOLD = re.compile(r"\r\n[ \t]+")
+_CHUNKED = re.compile(rb"\ntransfer-encoding:[ \t]*chunked", re.IGNORECASE)
+_CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
+_DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 
 @dataclass(frozen=True)
@@ -26,13 +34,20 @@ class Record:
     @classmethod
     def unpack(cls, member: bytes) -> "Record":
         """Read one gzip member. Raises `ValueError` unless it is exactly one record."""
-        head, _, rest = gzip.decompress(member).partition(_BLANK_LINE)
-        version, *lines = head.decode().split("\r\n")
-        fields = dict(line.split(": ", 1) for line in lines)
-        length = int(fields.pop("Content-Length", -1))
-        if not version.startswith("WARC/1.") or rest[length:] != _BLANK_LINE:
+        return cls.parse(gzip.decompress(member))
+
+    @classmethod
+    def parse(cls, content: bytes) -> "Record":
+        """Like `unpack`, for a record that is no longer compressed."""
+        head, _, rest = content.partition(_BLANK_LINE)
+        version, *lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\r\n")
+        named = (line.partition(":") for line in lines)
+        block, ending = rest[: -len(_BLANK_LINE)], rest[-len(_BLANK_LINE) :]
+        record = cls({name: value.strip() for name, _, value in named}, block)
+        complete = ending == _BLANK_LINE and record.number("Content-Length") == len(block)
+        if not version.startswith("WARC/1.") or not complete:
             raise ValueError("not a complete WARC record")
-        return cls(fields, rest[:length])
+        return record
 
     def pack(self) -> bytes:
         """The record as a gzip member."""
@@ -42,12 +57,56 @@ class Record:
         return gzip.compress(whole, COMPRESSION_LEVEL, mtime=0)
 
     def payload(self) -> bytes:
-        """What follows the HTTP headers."""
-        return self.block.partition(_BLANK_LINE)[2]
-
-    def number(self, field: str) -> int | None:
-        """A whole-numbered field, or None if the record lacks it."""
-        return int(self.fields[field]) if field in self.fields else None
+        """The HTTP body, with its chunks joined. A content coding such as gzip is part of it."""
+        head, _, body = self.block.partition(_BLANK_LINE)
+        return _joined_chunks(body) if _CHUNKED.search(head) else body
+
+    def contradicts(self, declared: str | None) -> bool:
+        """Whether an `algorithm:value` digest is not the payload's. An unknown kind cannot tell.
+
+        Crawlers write the value in base 16 or 32, and some take it before joining the chunks.
+        """
+        algorithm, _, value = (declared or "").partition(":")
+        algorithm = algorithm.lower().replace("-", "")
+        if algorithm not in _DIGEST_ALGORITHMS:
+            return False
+        bodies = self.payload(), self.block.partition(_BLANK_LINE)[2]
+        sums = (hashlib.new(algorithm, body).digest() for body in bodies)
+        spelled = (encode(own) for own in sums for encode in (base64.b32encode, base64.b16encode))
+        return value.upper().rstrip("=") not in (own.decode().rstrip("=") for own in spelled)
+
+    def field(self, name: str) -> str | None:
+        """A field's value whatever the case of its name, or None if the record lacks it."""
+        wanted = name.lower()
+        return next((value for own, value in self.fields.items() if own.lower() == wanted), None)
+
+    def number(self, name: str) -> int | None:
+        """A whole-numbered field, or None if the record has no such number."""
+        value = self.field(name) or ""
+        return int(value) if value.removeprefix("-").isdecimal() else None
+
+
+def scan(chunks: Iterator[bytes]) -> Iterator[tuple[Record, int, int]]:
+    """Each record of a file that arrives in chunks, with the offset and length of its member.
+
+    Raises `ValueError` if the file is damaged or cut off, or was compressed as a whole.
+    """
+    offset, length, parts = 0, 0, []
+    inflater = zlib.decompressobj(_GZIP_FRAMING)
+    for chunk in chunks:
+        while chunk:
+            try:
+                parts.append(inflater.decompress(chunk))
+            except zlib.error as error:
+                raise ValueError(f"the record at byte {offset} is damaged") from error
+            length += len(chunk) - len(inflater.unused_data)
+            chunk = inflater.unused_data
+            if inflater.eof:
+                yield Record.parse(b"".join(parts)), offset, length
+                offset, length, parts = offset + length, 0, []
+                inflater = zlib.decompressobj(_GZIP_FRAMING)
+    if length:
+        raise ValueError(f"the record at byte {offset} is cut off")
 
 
 def digest(payload: bytes) -> str:
@@ -92,6 +151,18 @@ def capture(page: dict, payload: bytes, original: dict | None, date: str) -> Rec
     return Record({name: str(value) for name, value in fields.items() if value is not None}, block)
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """A chunked body's content. Some crawlers join it and keep the header; such a body stays."""
+    chunks, position = [], 0
+    while head := _CHUNK_HEAD.match(body, position):
+        size = int(head[1], 16)
+        if size == 0:
+            return b"".join(chunks)
+        chunks.append(body[head.end() : head.end() + size])
+        position = min(head.end() + size + len(b"\r\n"), len(body))
+    return body
+
+
 def _record_id(*traits: object) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, repr(traits))}>"
 

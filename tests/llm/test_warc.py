@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 import re
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from cardflow.llm import queries
+from cardflow.llm import queries, warc_records
 from cardflow.llm.capture_index import url_key
 from cardflow.llm.warc import WebArchive
 from tests.llm.corpus import bag, frame
@@ -34,6 +35,14 @@ ODD_PAGES = [
 ]
 
 
+def crawled(kind, url, body=b"", headers=b"", fields=""):
+    """A made-up record in the manner of another crawler: version 1.0, lower-case names."""
+    block = b"HTTP/1.1 200 OK\r\n" + headers + b"\r\n" + body
+    head = f"WARC/1.0\r\nwarc-type:{kind}\r\nwarc-target-uri:\r\n <{url}>\r\n{fields}"
+    head += f"content-length: {len(block)}"
+    return gzip.compress(b"\r\n\r\n".join([head.encode(), block, b""]))
+
+
 def test_the_query_reads_back_every_page(spark, sample_rows, folder_of):
     rows = sample_rows("pages", "page_id", "url", "html") + ODD_PAGES
     expected = []
@@ -86,6 +95,64 @@ def test_a_site_is_fetched_with_its_subdomains_and_no_look_alike(spark, spread_o
     assert bag(told) == bag(row for row in rows if row[0] % 10 < len(inside))
 
 
+def test_the_files_of_another_crawler_are_indexed_where_they_lie(spark, spread_out, tmp_path):
+    large, chunks = random.Random(1).randbytes(200_000), b"3;note\r\none\r\n4\r\n two\r\n0\r\n\r\n"
+    chunked = b"Transfer-Encoding: chunked\r\n"
+    of_large = f"WARC-Payload-Digest: sha256:{hashlib.sha256(large).hexdigest()}\r\n"
+    of_chunks = f"WARC-Payload-Digest: sha1:{warc_records.digest(chunks)}\r\n"
+    first = [
+        crawled("request", "http://a.test/large"),
+        crawled("response", "http://a.test/large", large, fields=of_large),
+        crawled("response", "http://a.test/chunks", chunks, chunked, of_chunks),
+        crawled("response", "http://a.test/joined", b"face", chunked, "WARC-Record-ID: <x:1>\r\n"),
+    ]
+    second = [
+        crawled("revisit", "http://b.test/by-digest", fields=of_large),
+        crawled("revisit", "http://b.test/by-id", fields="WARC-Refers-To: <x:1>\r\n"),
+        crawled("revisit", "http://b.test/elsewhere", fields="WARC-Refers-To: <x:2>\r\n"),
+    ]
+    (folder := tmp_path / "a crawl" / "warc").mkdir(parents=True)
+    for name, members in {"first 100%": first, "second": second, "empty": []}.items():
+        (folder / f"{name}.warc.gz").write_bytes(b"".join(members))
+    (folder / "third.warc.gz.open").write_bytes(first[1][:50])
+
+    archive = WebArchive(str(folder.parent))
+    archive.index(spark, lines_per_block=2)
+    assert bag(archive.fetch_all(spark).select("url", "record_type", "payload").collect()) == [
+        ("http://a.test/chunks", "response", b"one two"),
+        ("http://a.test/joined", "response", b"face"),
+        ("http://a.test/large", "response", large),
+        ("http://b.test/by-digest", "revisit", large),
+        ("http://b.test/by-id", "revisit", b"face"),
+        ("http://b.test/elsewhere", "revisit", None),
+    ]
+    with pytest.raises(FileExistsError):
+        archive.index(spark)
+
+
+def test_a_cut_file_is_named_and_nothing_is_indexed(spark, tmp_path):
+    (tmp_path / "warc").mkdir()
+    (tmp_path / "warc" / "cut.warc.gz").write_bytes(crawled("response", "http://a.test/")[:-5])
+    with pytest.raises(PythonException, match="cut.warc.gz: the record at byte 0 is cut off"):
+        WebArchive(str(tmp_path)).index(spark)
+    assert [path.name for path in tmp_path.iterdir()] == ["warc"]
+
+
+@pytest.mark.parametrize("size", [1, 7, 10_000])
+def test_a_scan_finds_every_member_however_the_file_arrives(size):
+    members = [crawled("response", f"http://a.test/{n}", b"x" * n) for n in range(20)]
+    file = b"".join(members)
+    found = warc_records.scan(file[start : start + size] for start in range(0, len(file), size))
+    assert [file[offset : offset + length] for _, offset, length in found] == members
+
+
+def test_only_a_wrong_digest_of_a_known_kind_contradicts_a_payload():
+    record = warc_records.Record.unpack(crawled("response", "http://a.test/", b"page"))
+    assert record.contradicts(f"SHA-1:{warc_records.digest(b'other page')}")
+    for declared in (None, "unknown:00", f"md5:{hashlib.md5(b'page').hexdigest()}"):
+        assert not record.contradicts(declared)
+
+
 def test_url_keys_reverse_the_host(spark):
     keys = {
         "https://me@WWW.Blog.Example.org:443/A/b?z=1&a=2#top": "org,example,blog)/a/b?a=2&z=1",
