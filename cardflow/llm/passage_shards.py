@@ -52,10 +52,11 @@ def index_shard(passages: pa.Table, contested: pa.Table, window: int) -> pa.Tabl
 
     Those are the first copies of the windows whose `core` is contested. They leave in stretches
     with the `ranks` of their windows, routed by core, or singly if the core is `crowded`.
+    Suffixes that share a whole window are copies in any order, so refinement need not part them.
     """
     pieces = _Pieces(passages, window)
-    order = suffix_array(pieces.texts.data, pieces.room)
-    heads = common_prefixes(pieces.texts.data, pieces.room, order) < window
+    order = suffix_array(pieces.texts.data, pieces.room, window)
+    heads = common_prefixes(pieces.texts.data, pieces.room, order, window) < window
     whole = pieces.room[order] >= window
     order, heads = order[whole], heads[whole]
 

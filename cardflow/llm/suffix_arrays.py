@@ -13,12 +13,13 @@ from cardflow.llm.words import run_heads
 _BITS = 21
 MAX_LENGTH = (1 << _BITS) - 1
 _FIRST_DEPTH = 4
-_LANE_LENGTH = 128
+# Not a power of two, at which the lanes would compete for the same few lines of the cache.
+_LANE_LENGTH = 251
 _COMPARED_AT_ONCE = (8, 64, 512)
 
 
-def suffix_array(data: bytes, room: np.ndarray) -> np.ndarray:
-    """The positions in the order of their suffixes.
+def suffix_array(data: bytes, room: np.ndarray, enough: int = MAX_LENGTH) -> np.ndarray:
+    """The positions in the order of their suffixes; those that share `enough` bytes may tie.
 
     Larsson and Sadakane's refinement ("Faster Suffix Sorting", 2007): suffixes that agree up to a
     depth form a group, which is sorted by the groups found that deep inside them. That doubles the
@@ -30,46 +31,59 @@ def suffix_array(data: bytes, room: np.ndarray) -> np.ndarray:
     symbols = np.frombuffer(data + bytes(_FIRST_DEPTH), np.uint8) + np.int16(1)
     keys = np.zeros(len(data), np.int64)
     for shift in range(_FIRST_DEPTH):
-        keys = keys << 9 | symbols[shift : shift + len(data)] * (room > shift)
+        keys <<= 9
+        keys |= symbols[shift : shift + len(data)] * (room > shift)
 
     order, groups = np.empty(len(data), np.int64), np.empty(len(data), np.int32)
     unsorted, depth = places, _FIRST_DEPTH
     while len(unsorted):
-        keys = keys << _BITS | unsorted
+        keys <<= _BITS
+        keys |= unsorted
         keys.sort()
-        unsorted = keys & MAX_LENGTH
-        heads = run_heads(keys >> _BITS)
+        order[places] = unsorted = keys & MAX_LENGTH
+        if depth >= enough:
+            break
+        keys >>= _BITS
+        heads = run_heads(keys)
         if depth == _FIRST_DEPTH:
             # Suffixes that agree up to their separators are ordered by position.
             heads |= room[unsorted] < _FIRST_DEPTH
-        numbers = np.maximum.accumulate(places * heads)
-        order[places], groups[unsorted] = unsorted, numbers
+        np.maximum.accumulate(np.multiply(places, heads, out=keys), out=keys)
+        groups[unsorted] = keys.astype(np.int32)
 
-        tied = np.flatnonzero(~(heads & np.append(heads[1:], True)))
-        places, unsorted = places[tied], unsorted[tied]
-        keys = numbers[tied] << _BITS | groups[unsorted + depth]
+        tied = ~(heads & np.append(heads[1:], True))
+        places, unsorted, keys = places[tied], unsorted[tied], keys[tied]
+        keys <<= _BITS
+        keys |= groups[depth:].take(unsorted)
         depth *= 2
     return order
 
 
-def common_prefixes(data: bytes, room: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """For each entry of a suffix array, the bytes that it shares with the entry before it.
+def common_prefixes(
+    data: bytes, room: np.ndarray, order: np.ndarray, enough: int = MAX_LENGTH
+) -> np.ndarray:
+    """For each entry of a suffix array, the bytes up to `enough` shared with the entry before it.
 
     Kasai et al. (2001): in text order each suffix shares at most one byte less than the last did,
     so comparing resumes from there. The text is cut into lanes that all take their steps at once.
     """
-    before = np.empty_like(order)
+    before = np.empty(len(order), np.int32)
     before[order] = np.roll(order, 1)
-    limits = np.minimum(room, room[before])
+    room = np.minimum(room, enough).astype(np.int32)
+    limits = np.minimum(room, room.take(before))
+    new_neighbour = before != np.roll(before, 1) + 1
     padded = np.frombuffer(data + bytes(_COMPARED_AT_ONCE[-1]), np.uint8)
     views = [sliding_window_view(padded, width) for width in _COMPARED_AT_ONCE]
-    shared = np.empty(len(data), np.int64)
+    shared = np.empty(len(data), np.int32)
     known = np.zeros(len(data) // _LANE_LENGTH + 1, np.int64)
     for step in range(min(_LANE_LENGTH, len(data))):
         own = np.arange(step, len(data), _LANE_LENGTH)
-        other, limit, known = before[own], limits[own], np.maximum(known[: len(own)] - 1, 0)
-        lanes = np.flatnonzero((known < limit) & (padded[own + known] == padded[other + known]))
-        attempt = 0
+        other, limit, known = before[own], limits[own], known[: len(own)]
+        # Tied suffixes may be out of order, so their match carries over only to the same neighbour.
+        known = np.where((known == enough) & new_neighbour[own], 0, np.maximum(known - 1, 0))
+        grows = (known < limit) & (padded[own + known] == padded[other + known])
+        known += grows
+        lanes, attempt = np.flatnonzero(grows & (known < limit)), 0
         while len(lanes):
             view, done = views[min(attempt, len(views) - 1)], known[lanes]
             differs = view[own[lanes] + done] != view[other[lanes] + done]

@@ -54,6 +54,20 @@ def test_suffixes_are_sorted_and_their_common_prefixes_right(contents):
     assert common_prefixes(texts.data, room, order).tolist() == expected
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(passages, st.sampled_from([1, 4, 5, 8, 16, 31, 100]))
+def test_refining_to_a_depth_is_exact_up_to_that_depth(contents, depth):
+    texts = Texts.of(pa.array(contents + contents[:1]))
+    room = anchors.room(texts)
+    windows = [texts.data[place : place + min(left, depth)] for place, left in enumerate(room)]
+    order = suffix_array(texts.data, room, depth)
+    assert sorted(order) == list(range(len(windows)))
+    assert [windows[place] for place in order] == sorted(windows)
+    neighbours = zip(order, np.roll(order, 1), strict=True)
+    expected = [len(os.path.commonprefix([windows[a], windows[b]])) for a, b in neighbours]
+    assert common_prefixes(texts.data, room, order, depth).tolist() == expected
+
+
 def test_a_route_that_spans_batches_keeps_only_its_earliest_window():
     ids = [5, 9, 2, 7, 1, 3]
     common = dict(variant=0, start=0, route=0, content=b"12345678", ranks=[0])
