@@ -1,16 +1,24 @@
 """How unusual a transaction is for its user, learned without any label."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import add, and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions.labels import present
 from cardflow.functions.times import hour_of_day
+from cardflow.operators.counting import count_in_portions, hash_among
 from cardflow.operators.joins import lookup_join, salted_join
 from cardflow.workspace import materialize
 
 # Everyone's habits weigh as much as this many rows of the user's own, so new users can be scored.
 PRIOR_ROWS = 20
 
+# A profile is one row, so it may hold only this many values: the commonest over all users.
+PROFILE_VALUES = 2048
+
 
 def habits() -> list[Column]:
     """The respects in which users have habits: amount, time of day, channel, category, state."""
@@ -27,25 +35,62 @@ def with_anomaly_score(transactions: DataFrame) -> DataFrame:
     """Add `score` to the rows that have a user: their surprise in nats, summed over the habits.
 
     The surprise of a value is minus the log of how often the user's other rows have it, smoothed
-    towards how often anyone's rows have it. Rows of a user that agree in all habits are scored as
-    one pattern, so the rows themselves are joined once.
+    towards how often anyone's rows have it. What each value adds to a score is gathered in one
+    profile per user, so the rows themselves are joined once. A row with a value that is too rare
+    for the profiles gets the same score by looking its values up one by one.
     """
-    # A value is named after its habit's number, as in '2=Chip'; null is the bare number.
-    values = [F.concat_ws("=", F.lit(number), habit) for number, habit in enumerate(habits())]
-    rows = transactions.where(present("user")).withColumn("_values", F.array(*values))
-    patterns = materialize(rows.groupBy("user", "_values").agg(F.count("*").alias("_n")), "habits")
-    all_rows = patterns.agg(F.sum("_n")).first()[0] or 1
-
-    # Every pattern also has the value '', whose count is that of all the user's rows.
-    parts = patterns.withColumn("value", F.explode(F.array_append("_values", "")))
-    own = parts.groupBy("user", "value").agg(F.sum("_n").alias("own"))
-    shares = own.groupBy("value").agg((F.sum("own") / all_rows).alias("share"))
-    evidence = lookup_join(own, shares, ["value"]).selectExpr(
-        "`user`", "value", f"ln(own - 1 + {PRIOR_ROWS} * share) AS evidence"
-    )
-    surprise = F.when(F.col("value") == "", len(values)).otherwise(-1) * F.col("evidence")
+    named = {f"_habit_{number}": habit for number, habit in enumerate(habits())}
+    users_rows = transactions.where(present("user"))
+    terms, common = _terms(users_rows.withColumns(named), list(named))
+    values = _values(habits())
+    if len(common) < PROFILE_VALUES:
+        scored = _by_profile(users_rows, values, terms)
+    else:
+        listed = {f"_value_{number}": value for number, value in enumerate(values)}
+        rows = users_rows.withColumns(listed)
+        fits = reduce(and_, (hash_among([name], common) for name in listed))
+        usual = _by_profile(rows.where(fits), values, terms.where(hash_among(["_value"], common)))
+        scored = usual.unionByName(_one_by_one(rows.where(~fits), values, terms))
+    return scored.select(*transactions.columns, F.col("_score").cast("double").alias("score"))
+
+
+def _values(shown: Sequence[Column | str]) -> list[Column]:
+    """A value is named after its habit's number, as in '2=Chip'; null is the bare number.
+
+    Every row also has the value '', whose count is that of all the user's rows.
+    """
+    return [F.lit(""), *(F.concat_ws("=", F.lit(n), habit) for n, habit in enumerate(shown))]
+
+
+def _terms(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[int]]:
+    """Per user and `_value`, its rows `_n` and `_term` of the score; and common values' hashes."""
+    own = count_in_portions(rows, ["user"], _value=F.explode(F.array(*_values(columns))))
+    own = materialize(own.withColumnRenamed("count", "_n"), "habits")
+    totals = materialize(own.groupBy("_value").agg(F.sum("_n").alias("total")), "habit-totals")
+    ranked = totals.orderBy(F.desc("total")).limit(PROFILE_VALUES)
+    commonest = ranked.select("total", F.xxhash64("_value").alias("hash")).collect()
+    all_rows = commonest[0].total if commonest else 1
+
+    evidence = F.ln(F.col("_n") - 1 + PRIOR_ROWS * (F.col("total") / all_rows))
+    surprise = F.when(F.col("_value") == "", len(columns)).otherwise(-1) * evidence
     # A sum of decimals does not depend on the order of its terms.
-    score = F.sum(surprise.cast("decimal(18, 12)")).cast("double").alias("score")
-    scores = lookup_join(parts, evidence, ["user", "value"]).groupBy(patterns.columns).agg(score)
-    scored = salted_join(rows, materialize(scores, "scores"), ["user", "_values"], "_n")
-    return scored.select(*transactions.columns, "score")
+    term = surprise.cast("decimal(18, 12)").alias("_term")
+    terms = lookup_join(own, totals, ["_value"]).select("user", "_value", "_n", term)
+    return terms, [value.hash for value in commonest]
+
+
+def _by_profile(rows: DataFrame, values: Sequence[Column], terms: DataFrame) -> DataFrame:
+    profile = F.map_from_entries(F.collect_list(F.struct("_value", "_term")))
+    profiles = terms.groupBy("user").agg(profile.alias("_profile"), F.max("_n").alias("_n"))
+    # Maps take far more room in memory than in their files, by which Spark would pick a broadcast.
+    joined = salted_join(rows, materialize(profiles, "profiles"), ["user"], "_n", strategy="merge")
+    score = reduce(add, (F.col("_profile")[value] for value in values))
+    return joined.select(*rows.columns, score.alias("_score"))
+
+
+def _one_by_one(rows: DataFrame, values: Sequence[Column], terms: DataFrame) -> DataFrame:
+    terms, scored = materialize(terms, "terms"), rows.withColumn("_score", F.lit(0))
+    for value in values:
+        joined = salted_join(scored.withColumn("_value", value), terms, ["user", "_value"], "_n")
+        scored = joined.select(*rows.columns, F.expr("_score + _term AS _score"))
+    return scored

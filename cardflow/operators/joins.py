@@ -38,6 +38,7 @@ def salted_join(
     row_count: str,
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    strategy: str | None = None,
 ) -> DataFrame:
     """Join rows to a stored summary of them, spreading each key in proportion to its size.
 
@@ -47,7 +48,8 @@ def salted_join(
     Rows with a null key match nothing and are spread freely.
 
     A salt takes more rows if the total would need over `MAX_SALTS`. That bounds the list of salted
-    keys, which is broadcast, and yet every key larger than a salt is on it.
+    keys, which is broadcast, and yet every key larger than a salt is on it. `strategy` is a join
+    hint for the summary; without one, Spark chooses.
     """
     all_rows = summary.agg(F.sum(row_count)).first()[0] or 0
     per_salt = max(rows_per_salt, all_rows // MAX_SALTS + 1)
@@ -60,6 +62,7 @@ def salted_join(
         .drop("_salts")
     )
     copies = summary.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))")).drop("_salts")
+    copies = copies.hint(strategy) if strategy else copies
     return lookup_join(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from bisect import bisect_left, bisect_right
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -9,6 +10,7 @@ from datetime import UTC, datetime
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from cardflow.schema import FIELDS
 from cardflow.transactions import as_transactions
@@ -134,6 +136,35 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark, action):
+    """Call `action` and return the bytes that the stages of its jobs wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(status.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
+def varied_transactions(spark, count, **changes):
+    """Many different payments of 50 users in March 2003; `changes` are SQL over the row's `id`."""
+    varied = {
+        "user": "string(id % 50)",
+        "day": "1 + pmod(hash(id, 1), 28)",
+        "time": "printf('%02d:%02d', pmod(hash(id, 2), 24), pmod(hash(id, 3), 60))",
+        "amount": "(1 + id) / 100",
+    }
+    fields = {name: F.lit(value) for name, value in payment().items()}
+    fields |= {name: F.expr(sql) for name, sql in (varied | changes).items()}
+    typed = (fields[field.name].cast(field.type).alias(field.name) for field in FIELDS)
+    return as_transactions(spark.range(count, numPartitions=4).select(*typed))
+
+
 @contextmanager
 def configured(spark, settings):
     """Change session settings for the length of a block."""
