@@ -7,7 +7,7 @@ from cardflow.functions.aggregates import total
 from cardflow.functions.labels import has_error, is_fraud, is_labelled, is_successful, present
 from cardflow.functions.money import spending
 from cardflow.functions.times import DAY, HOUR, MINUTE
-from cardflow.operators.joins import lookup_join
+from cardflow.operators.joins import lookup_join, possible_matches
 from cardflow.operators.timeline import (
     asof_join,
     bursts,
@@ -103,13 +103,14 @@ def match_refunds(transactions: DataFrame, within: int = 60 * DAY) -> DataFrame:
     """Each refund with the latest purchase of the same card, merchant and amount before it.
 
     `purchase_at` is null if there is none in the last `within` seconds. The refunds and the few
-    purchases that could match one are set aside first, and only they are put in time order.
+    purchases that could match one are set aside first; only they are shuffled and put in order.
     """
     charge = [*CARD, "merchant_name", "price"]
     payments = _merchant_payments(transactions).withColumn("price", F.abs("amount"))
     refunds = materialize(payments.where("amount < 0").select(*charge, "moment"), "refunds")
-    purchases = payments.where("amount > 0").select(*charge, "moment").distinct()
-    refunded = lookup_join(purchases, refunds.select(charge).distinct(), charge, "left_semi")
+    purchases = payments.where("amount > 0").select(*charge, "moment")
+    candidates = possible_matches(purchases, refunds, charge).distinct()
+    refunded = lookup_join(candidates, refunds.select(charge).distinct(), charge, "left_semi")
     refunded = materialize(refunded, "purchases")
     matched = asof_join(refunds, refunded, charge, "moment", DAY, salted=True)
     purchase = F.when(F.col("moment") - F.col("mark.moment") <= within, F.col("mark.moment"))
