@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions.labels import present
+from cardflow.operators.counting import count_in_portions
 from cardflow.operators.joins import lookup_join
 from cardflow.schema import FIELD_NAMES, FIELDS, with_history_names
 from cardflow.sources.literals import literal_rows
@@ -65,7 +66,7 @@ def dedupe(transactions: DataFrame, target: str) -> DataFrame:
 
     Returns the folder's rows, under the history's column names. Fails if `target` exists.
     """
-    distinct = transactions.groupBy(FIELD_NAMES).agg(F.count("*").alias("copies"))
+    distinct = count_in_portions(transactions, FIELD_NAMES).withColumnRenamed("count", "copies")
     rows = with_history_names(distinct)
     rows.write.parquet(target)
     return transactions.sparkSession.read.schema(rows.schema).parquet(target)
