@@ -10,6 +10,9 @@ from cardflow.schema import TOPIC_SCHEMA
 
 START_POSITIONS = ("earliest", "latest")
 
+# One task has to read a whole gzip file, so the files are kept short.
+MESSAGES_PER_FILE = 50_000
+
 Writer = DataFrameWriter | DataStreamWriter
 
 
@@ -60,7 +63,7 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class JsonLinesFolder:
-    """A folder of text files with one message a line. Lines have no offset."""
+    """A folder of text files, plain or gzip, with one message a line. Lines have no offset."""
 
     path: str
     max_files: int | None = None
@@ -76,8 +79,12 @@ class JsonLinesFolder:
         return self._as_messages(file_stream(spark, self.max_files).text(self.path))
 
     def sink(self, writer: Writer) -> Writer:
-        """Point a batch or stream writer of `value` at the folder. Delivery is exactly once."""
-        return writer.format("text").option("path", self.path)
+        """Point a batch or stream writer of `value` at the folder. Delivery is exactly once.
+
+        The files are compressed, since most of a message is the keys that every other one has too.
+        """
+        options = {"compression": "gzip", "maxRecordsPerFile": MESSAGES_PER_FILE}
+        return writer.format("text").options(path=self.path, **options)
 
     @staticmethod
     def _as_messages(lines: DataFrame) -> DataFrame:
