@@ -66,6 +66,9 @@ def salted_join(
     )
     copies = summary.withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))")).drop("_salts")
     copies = copies.hint(strategy) if strategy else copies
+    # The salt gives the join shuffles of its own, so a key that is a number needs no hash with it.
+    if dict(rows.dtypes)[keys[0]] == "bigint":
+        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
     return lookup_join(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 

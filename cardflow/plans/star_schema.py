@@ -1,6 +1,6 @@
 """A fact table of transactions with card and outlet dimensions, for BI tools."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.concurrency import for_each
@@ -17,6 +17,7 @@ DIMENSIONS = {
     "outlet": ["merchant_name", "merchant_city", "merchant_state", "zip", "mcc"],
 }
 FACT_COLUMNS = ["transaction_date", "amount_vnd", "use_chip", "errors", "is_fraud"]
+FINGERPRINT_SEEDS = 16
 
 
 class StarSchema:
@@ -35,6 +36,7 @@ class StarSchema:
         """Add the labelled rows as facts. A load that has run is skipped; new ones must ascend.
 
         Members are stored before the facts that refer to them, so a stopped load can run again.
+        On the way to their keys, facts carry a fingerprint of each member instead of its texts.
         """
         if load_no in self._facts.batches():
             return
@@ -42,8 +44,11 @@ class StarSchema:
         facts = transactions.where(is_labelled()).select(*FACT_COLUMNS, *members)
         names = list(DIMENSIONS)
         keys = for_each(facts.sparkSession, names, lambda name: self._keys(facts, name, load_no))
-        for name, keyed in zip(names, keys, strict=True):
-            facts = salted_join(facts, keyed, [name], "count").drop(name, "count")
+        facts = facts.select(*FACT_COLUMNS, *(fingerprint for fingerprint, _ in keys))
+        for name, (_, keyed) in zip(names, keys, strict=True):
+            # A task's share of the keys is small, and hashing it spares the facts a sort.
+            joined = salted_join(facts, keyed, [name], "count", strategy="shuffle_hash")
+            facts = joined.drop(name, "count")
         self._facts.apply(facts, load_no)
 
     def read(self) -> DataFrame:
@@ -57,8 +62,12 @@ class StarSchema:
             columns += members.columns
         return joined.select(columns)
 
-    def _keys(self, facts: DataFrame, name: str, load_no: int) -> DataFrame:
-        """Store the new members of a dimension; return the load's with their key and `count`."""
+    def _keys(self, facts: DataFrame, name: str, load_no: int) -> tuple[Column, DataFrame]:
+        """Store the new members of a dimension; return a fingerprint, and the load's members by it.
+
+        Each comes with its key and `count`. A fingerprint that one of them shares with any other
+        member is given up for that of the next seed, so no fact can get a wrong key.
+        """
         table, key = self._dimensions[name], f"{name}_key"
 
         def stored() -> DataFrame:
@@ -72,4 +81,18 @@ class StarSchema:
         numbered = with_running_totals(new.select(name, F.lit(1).alias("n")), [name], ["n"])
         members = numbered.selectExpr(f"n_before + {last_key + 1} AS {key}", f"{name}.*")
         table.apply(members, load_no)
-        return materialize(used.join(stored(), name), "keys")
+
+        both = stored().unionByName(used, allowMissingColumns=True)
+        figures = [F.max(key).alias(key), F.sum("count").alias("count"), F.count(key).alias("n")]
+        for seed in range(FINGERPRINT_SEEDS):
+            fingerprint = _fingerprint(name, seed).alias(name)
+            keyed = materialize(both.groupBy(fingerprint).agg(*figures).where("count > 0"), "keys")
+            if keyed.where("n > 1").isEmpty():
+                return fingerprint, keyed.where("n = 1").drop("n")
+        raise RuntimeError(f"{table.path} holds a member more than once")
+
+
+def _fingerprint(name: str, seed: int) -> Column:
+    """64 bits for the member in column `name`. The hash skips nulls, so their places are added."""
+    fields = [F.col(name)[field] for field in DIMENSIONS[name]]
+    return F.xxhash64(F.lit(seed), *fields, *(field.isNull() for field in fields))
