@@ -1,11 +1,12 @@
 """A retention limit: erasing the transactions of users who have long been inactive."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.functions.aggregates import total
+from cardflow.functions.aggregates import sums, total
 from cardflow.functions.labels import present
 from cardflow.operators.joins import ROWS_PER_SALT, salted_join
 from cardflow.reports.standard import all_reports
@@ -33,12 +34,16 @@ def erase_dormant(spark: SparkSession, store: TransactionStore, cut_off: date) -
     # Active users matter only if they are so large that the joins must spread them.
     users = materialize(users.where(f"dormant OR n >= {ROWS_PER_SALT}"), "users")
 
-    erased = salted_join(stored, users, ["user"], "n").where("dormant")
-    per_file = materialize(erased.groupBy(*_GROUP, "file").count(), "erased")
-    if names := [row.file for row in per_file.select("file").distinct().collect()]:
-        judged = salted_join(store.read_files(spark, names), users, ["user"], "n", "left")
-        store.rewrite(ERASURE, names, judged.where("dormant IS NOT TRUE").drop("dormant", "n"))
-    return per_file.groupBy(_GROUP).agg(F.sum("count").alias("erased_count"))
+    # A dormant user has no row from the cut-off on, so the folders of later months stay closed.
+    searched = stored.where(~present(MONTH_COLUMN) | (F.col(MONTH_COLUMN) < cut_off))
+    per_file = (
+        salted_join(searched, users, ["user"], "n", "left")
+        .groupBy(*_GROUP, "file")
+        .agg(F.count_if("dormant").alias("erased_count"), F.count("*").alias("row_count"))
+    )
+    per_file = materialize(per_file.where("erased_count > 0"), "erased")
+    _rewrite_without_dormant(spark, store, users, per_file)
+    return per_file.groupBy(_GROUP).agg(*sums("erased_count"))
 
 
 def apply_retention(
@@ -61,3 +66,26 @@ def apply_retention(
     both = erased.unionByName(figures, allowMissingColumns=True)
     totals = (F.sum(name).alias(name) for name in both.columns if name not in _GROUP)
     return both.groupBy(_GROUP).agg(*totals).fillna(0)
+
+
+def _rewrite_without_dormant(
+    spark: SparkSession, store: TransactionStore, users: DataFrame, per_file: DataFrame
+) -> None:
+    """Replace the files that `per_file` names, reading each of them once."""
+    kept_count = F.expr("sum(row_count - erased_count) AS kept_count")
+    touched = per_file.groupBy("folder", "file").agg(kept_count).collect()
+    if not touched:
+        return
+
+    def kept_in(folder: str) -> DataFrame:
+        rows = store.read_files(spark, [row.file for row in touched if row.folder == folder])
+        judged = salted_join(rows, users, ["user"], "n", "left").withColumn("folder", F.lit(folder))
+        return judged.where("dormant IS NOT TRUE").drop("dormant", "n")
+
+    # No filter gets past a salted join. With a join for each folder, its writer skips the other.
+    kept = reduce(DataFrame.unionByName, map(kept_in, sorted({row.folder for row in touched})))
+    names = [row.file for row in touched]
+    # A file outside the monthly folders may also hold later months, which were not counted.
+    all_counted = all(f"/{MONTH_COLUMN}=" in name for name in names)
+    expected = sum(row.kept_count for row in touched) if all_counted else None
+    store.rewrite(ERASURE, names, kept, expected=expected)

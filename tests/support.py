@@ -136,8 +136,8 @@ def executed_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled_bytes(spark, action):
-    """Call `action` and return the bytes that the stages of its jobs wrote to shuffles."""
+def stages_of(spark, action):
+    """Call `action` and return the counters of the stages of its jobs."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -148,7 +148,17 @@ def shuffled_bytes(spark, action):
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    return sum(status.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    return [status.lastStageAttempt(stage) for stage in stages]
+
+
+def shuffled_bytes(spark, action):
+    """Call `action` and return the bytes that the stages of its jobs wrote to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, action))
+
+
+def rows_read(spark, action):
+    """Call `action` and return the rows that the stages of its jobs read from their sources."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
 
 
 def varied_transactions(spark, count, **changes):
