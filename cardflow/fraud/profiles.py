card_daily_profile: shuffle an ordinary card's rows only once

Symptom: Daily profiles of 3.5 million transactions (0.06 GB) wrote and read 460 MB of shuffle.
Evidence: Four exchanges of 128, 133, 111 and 88 MB dealt nearly every row anew by visit, merchant, day and card, although only very busy cards need to be spread that way.
Fix: Count rows per card first. Ordinary cards are gathered by card once and finished there; busy cards, a broadcast list of bounded size, are still reduced by many tasks. Merchants expire through a window frame instead of extra rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 682 -> 490 s, shuffle 4.88 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.49 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 705 -> 570 MB; at 6 GB of input CPU 3019 -> 1758 s, shuffle 29.79 -> 7.33 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 3.00 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 671 -> 336 MB; with hot keys, at 1 GB of input CPU 580 -> 554 s, shuffle 4.37 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.80 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 671 -> 570 MB.

@@ -1,82 +1,123 @@
 """Point-in-time features of a card: what was known about it before each day of its use."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cardflow.functions.aggregates import total
+from cardflow.functions.aggregates import sums, total
 from cardflow.functions.labels import is_labelled, present
 from cardflow.functions.money import spending
+from cardflow.operators.joins import MAX_SALTS, ROWS_PER_SALT, with_overall
 from cardflow.schema import CARD
+from cardflow.workspace import materialize
 
 WEEK_DAYS = 7
 MONTH_DAYS = 30
 
-_FIGURES = ("n", "errors", "purchases", "usd")
+_FIGURES = ("n", "errors", "purchases", "usd", "enters", "leaves")
 
 
 def daily_profile(transactions: DataFrame) -> DataFrame:
     """For each day on which a card is used, its behaviour over the 7 and 30 days before that day.
 
-    Every window runs over at most one row per calendar day, however busy the card is.
+    The rows of an ordinary card are shuffled once, to the task that does all its work. Those of a
+    busy card are reduced first, so that each of its windows sees at most one row per calendar day.
+    The cards are counted right away to tell the two apart.
     """
-    visits = (
-        transactions.where(is_labelled() & present(*CARD, "transaction_date"))
-        .groupBy(*CARD, "merchant_name", "transaction_date")
-        .agg(
-            F.count("*").alias("n"),
-            F.count("errors").alias("errors"),
-            F.count(spending()).alias("purchases"),
-            total(spending()).alias("usd"),
-        )
+    busy = F.broadcast(_busy_cards(transactions))
+    used = transactions.where(is_labelled() & present(*CARD, "transaction_date")).select(
+        *CARD, "merchant_name", F.unix_date("transaction_date").alias("day"), "errors", "amount"
     )
+    gathered = _gathered_days(used.join(busy, CARD, "left_anti"))
+    reduced = _card_days(used.join(busy, CARD, "left_semi"))
+    return _looking_back(gathered).unionByName(_looking_back(reduced))
+
+
+def _busy_cards(transactions: DataFrame) -> DataFrame:
+    """The cards with too many rows for one task: fewer than `MAX_SALTS` at any size of data."""
+    cards = transactions.where(present(*CARD)).groupBy(CARD).agg(F.count("*").alias("n"))
+    is_busy = f"n > greatest({ROWS_PER_SALT}, all_rows div {MAX_SALTS})"
+    busy = with_overall(cards, all_rows=F.sum("n")).where(is_busy)
+    return materialize(busy.select(CARD), "busy-cards")
+
+
+def _gathered_days(rows: DataFrame) -> DataFrame:
+    """Like `_card_days`, but a card's rows are shuffled only once and added up by one task.
+
+    That task sorts them anyway, so it adds up neighbours; grouping would need hash tables as well.
+    """
+    at_merchant = Window.partitionBy(*CARD, "merchant_name").orderBy("day")
     timeline = Window.partitionBy(*CARD).orderBy("day")
-    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
-    week, month = timeline.rangeBetween(-WEEK_DAYS, -1), timeline.rangeBetween(-MONTH_DAYS, -1)
-    mean_usd = F.try_divide(F.sum("usd").over(month), F.sum("purchases").over(month))
-    counts = {
-        "count_7d": F.sum("n").over(week),
-        "count_30d": F.sum("n").over(month),
-        "error_count_30d": F.sum("errors").over(month),
-        "merchant_count_30d": F.col("merchants"),
+    # Dollars are added up by visit and then by day, so that they round as those of a busy card do.
+    visit_usd = F.sum(spending()).over(at_merchant.rangeBetween(0, 0))
+    figures = {
+        "n": F.lit(1),
+        "errors": present("errors").cast("int"),
+        "purchases": spending().isNotNull().cast("int"),
+        "usd": F.when(_opens_day(at_merchant), visit_usd),
     }
+    totals = {figure: F.sum(figure).over(timeline.rangeBetween(0, 0)) for figure in _FIGURES}
     return (
-        _card_days(visits)
-        .withColumn("merchants", F.sum("merchant_change").over(earlier))
-        .where("n > 0")
-        .select(
-            *CARD,
-            F.date_from_unix_date("day").alias("transaction_date"),
-            *(F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items()),
-            mean_usd.alias("mean_usd_30d"),
-            (F.col("day") - F.lag("day").over(timeline)).alias("idle_days"),
-        )
+        rows.repartition(*CARD)
+        .withColumns(figures | _merchant_moves())
+        .withColumns(totals | {"opens_day": _opens_day(timeline)})
+        .where("opens_day")
+        .select(*CARD, "day", *_FIGURES)
     )
 
 
-def _card_days(visits: DataFrame) -> DataFrame:
-    """One row per card and `day`, with its figures and the change in its recent merchants.
+def _opens_day(timeline: WindowSpec) -> Column:
+    return ~F.lag("day").over(timeline).eqNullSafe(F.col("day"))
+
+
+def _card_days(rows: DataFrame) -> DataFrame:
+    """The `_FIGURES` per card and `day`, added up by many tasks however few the cards are."""
+    visits = rows.groupBy(*CARD, "merchant_name", "day").agg(
+        F.count("*").alias("n"),
+        F.count("errors").alias("errors"),
+        F.count(spending()).alias("purchases"),
+        total(spending()).alias("usd"),
+    )
+    return visits.withColumns(_merchant_moves()).groupBy(*CARD, "day").agg(*sums(*_FIGURES))
 
-    This counts distinct merchants without sets. A merchant comes into view with the first visit in
-    a month, and goes out of view a month after a visit that no other follows in time. A day on
-    which only the latter happens has null figures.
+
+def _merchant_moves() -> dict[str, Column]:
+    """A visit's `enters` and `leaves`, 1 or 0, which count distinct merchants without sets.
+
+    A merchant comes into view with the first visit in a month, and goes out of view a month after
+    a visit that no other follows in time.
     """
     at_merchant = Window.partitionBy(*CARD, "merchant_name").orderBy("day")
-    day, expiry = F.col("day"), F.col("expiry")
+    day = F.col("day")
     pauses = {
         "enters": day - F.lag(day).over(at_merchant),
         "leaves": F.lead(day).over(at_merchant) - day,
     }
-    moves = {
-        name: present("merchant_name") & F.coalesce(pause > MONTH_DAYS, F.lit(True))
+    return {
+        name: (present("merchant_name") & F.coalesce(pause > MONTH_DAYS, F.lit(True))).cast("int")
         for name, pause in pauses.items()
     }
-    return (
-        visits.withColumn("day", F.unix_date("transaction_date"))
-        .withColumns(moves)
-        .withColumn("expiry", F.expr("explode(if(leaves, array(false, true), array(false)))"))
-        .groupBy(*CARD, F.when(expiry, day + MONTH_DAYS).otherwise(day).alias("day"))
-        .agg(
-            *(F.sum(F.when(~expiry, F.col(figure))).alias(figure) for figure in _FIGURES),
-            F.expr("sum(if(expiry, -1, int(enters))) AS merchant_change"),
-        )
+
+
+def _looking_back(card_days: DataFrame) -> DataFrame:
+    """The profiles, from one row of `_FIGURES` per card and `day`."""
+    timeline = Window.partitionBy(*CARD).orderBy("day")
+
+    def before(figure: str, days: int = 0) -> Column:
+        earlier = timeline.rangeBetween(Window.unboundedPreceding, -days - 1)
+        return F.coalesce(F.sum(figure).over(earlier), F.lit(0))
+
+    def recent(figure: str, days: int) -> Column:
+        return before(figure) - before(figure, days)
+
+    # Dollars are added up anew for each day: a difference of running totals would lose precision.
+    usd = F.sum("usd").over(timeline.rangeBetween(-MONTH_DAYS, -1))
+    return card_days.select(
+        *CARD,
+        F.date_from_unix_date("day").alias("transaction_date"),
+        recent("n", WEEK_DAYS).alias("count_7d"),
+        recent("n", MONTH_DAYS).alias("count_30d"),
+        recent("errors", MONTH_DAYS).alias("error_count_30d"),
+        (before("enters") - before("leaves", MONTH_DAYS)).alias("merchant_count_30d"),
+        F.try_divide(usd, recent("purchases", MONTH_DAYS)).alias("mean_usd_30d"),
+        (F.col("day") - F.lag("day").over(timeline)).alias("idle_days"),
     )
