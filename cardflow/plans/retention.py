@@ -1,9 +1,10 @@
 """A retention limit: erasing the transactions of users who have long been inactive."""
 
+from collections.abc import Collection
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions.aggregates import sums, total
@@ -17,22 +18,23 @@ from cardflow.transactions import Period
 from cardflow.workspace import materialize
 
 _GROUP = ["folder", MONTH_COLUMN]
+# What Spark writes in a folder's name for a null month.
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
-def erase_dormant(spark: SparkSession, store: TransactionStore, cut_off: date) -> DataFrame:
+def erase_dormant(
+    spark: SparkSession, store: TransactionStore, cut_off: date, summary: DataFrame | None = None
+) -> DataFrame:
     """Erase every row of the users whose latest valid date is before `cut_off`.
 
     Only the files that hold such a row are written again, and they are replaced all at once; the
     store then lists the old ones for removal. Returns the `erased_count` per folder and month.
+    `summary` is for `apply_retention`, which has already judged the users by this `cut_off`.
     """
     stored = store.located(spark)
-    users = (
-        stored.where(present("user"))
-        .groupBy("user")
-        .agg((F.max("transaction_date") < cut_off).alias("dormant"), F.count("*").alias("n"))
-    )
-    # Active users matter only if they are so large that the joins must spread them.
-    users = materialize(users.where(f"dormant OR n >= {ROWS_PER_SALT}"), "users")
+    if summary is None:
+        summary = _judge_users(stored.groupBy("user").agg(*_activity()), cut_off)
+    users = summary.where(present("user")).select("user", "dormant", F.col("row_count").alias("n"))
 
     # A dormant user has no row from the cut-off on, so the folders of later months stay closed.
     searched = stored.where(~present(MONTH_COLUMN) | (F.col(MONTH_COLUMN) < cut_off))
@@ -53,21 +55,65 @@ def apply_retention(
 
     The reports are replaced even if nothing remains, as the old ones name the erased users. The
     result has the erased rows, and the remaining rows, users and dollars, per folder and month.
+
+    The scan that finds the dormant users also totals each month. Files never change in place, so
+    only the months that have lost or gained a file since then are read again.
     """
     spark = catalog.spark
-    erased = erase_dormant(spark, store, cut_off)
+    files_before = store.current_files(spark)
+    summary = _judge_users(_user_and_month_totals(store.read(spark)), cut_off)
+    erased = erase_dormant(spark, store, cut_off, summary)
     remaining = store.read(spark)
     catalog.publish(all_reports(Period.ending(process_date).select(remaining)))
-    figures = remaining.groupBy(_GROUP).agg(
+
+    changed = _in_months_of(files_before ^ store.current_files(spark))
+    changed_months = remaining.where(changed).groupBy(_GROUP)
+    figures = changed_months.agg(
         F.count("*").alias("row_count"),
         F.count_distinct("user").alias("user_count"),
         total("amount").alias("sum_usd"),
     )
-    both = erased.unionByName(figures, allowMissingColumns=True)
+    unchanged = summary.where(present("folder") & ~changed).select(figures.columns)
+    both = erased.unionByName(figures.union(unchanged), allowMissingColumns=True)
     totals = (F.sum(name).alias(name) for name in both.columns if name not in _GROUP)
     return both.groupBy(_GROUP).agg(*totals).fillna(0)
 
 
+def _activity() -> list[Column]:
+    return [F.max("transaction_date").alias("last_date"), F.count("*").alias("row_count")]
+
+
+def _user_and_month_totals(rows: DataFrame) -> DataFrame:
+    """The figures of each user and, in rows of their own, those of each folder and month."""
+    return (
+        rows.groupBy(*_GROUP, "user")
+        .agg(*_activity(), F.sum("amount").alias("sum_usd"))
+        .groupingSets([["user"], _GROUP], "user", *_GROUP)
+        .agg(
+            F.max("last_date").alias("last_date"),
+            F.sum("row_count").alias("row_count"),
+            F.count("user").alias("user_count"),
+            total("sum_usd").alias("sum_usd"),
+        )
+    )
+
+
+def _judge_users(totals: DataFrame, cut_off: date) -> DataFrame:
+    """Store the totals, marking the `dormant` users. Rows that are about no user are kept."""
+    judged = totals.withColumn("dormant", F.col("last_date") < cut_off).drop("last_date")
+    # Active users matter only if they are so large that the joins must spread them.
+    needed = f"`user` IS NULL OR dormant OR row_count >= {ROWS_PER_SALT}"
+    return materialize(judged.where(needed), "summary")
+
+
+def _in_months_of(names: Collection[str]) -> Column:
+    """A filter for the months of some files. One outside the monthly folders may hold any."""
+    months = {name.partition(f"/{MONTH_COLUMN}=")[2].partition("/")[0] for name in names}
+    if "" in months:
+        return F.lit(True)
+    return F.coalesce(F.col(MONTH_COLUMN).cast("string"), F.lit(_NO_MONTH)).isin(sorted(months))
+
+
 def _rewrite_without_dormant(
     spark: SparkSession, store: TransactionStore, users: DataFrame, per_file: DataFrame
 ) -> None:

@@ -4,7 +4,8 @@ from datetime import date
 
 import pytest
 
-from cardflow.plans.retention import erase_dormant
+from cardflow.plans.retention import apply_retention, erase_dormant
+from cardflow.sources.catalog import ReportCatalog
 from cardflow.sources.store import TransactionStore, clean_rows, fraud_rows
 from tests.support import payment, rows, rows_read, transactions, varied_transactions
 
@@ -14,6 +15,11 @@ def store(tmp_path):
     return TransactionStore(str(tmp_path / "store"))
 
 
+def accounts(spark, store):
+    catalog = ReportCatalog.scratch(spark)
+    return rows(apply_retention(store, date(2003, 1, 1), catalog, date(2003, 12, 31)))
+
+
 def test_an_erasure_reads_recent_months_once_and_rewrites_from_one_reading(spark, store):
     old = varied_transactions(
         spark, 1000, year="2002", user="string(id % 51)", is_fraud="if(id % 2 = 0, 'No', 'Yes')"
@@ -65,3 +71,46 @@ def test_an_erasure_that_loses_a_row_replaces_nothing(spark, store, monkeypatch)
     with pytest.raises(RuntimeError, match="has 0 rows instead of 1"):
         erase_dormant(spark, store, date(2003, 1, 1))
     assert store.current_files(spark) == before
+
+
+def test_months_that_an_erasure_leaves_alone_are_not_totalled_again(spark, store):
+    store.load(varied_transactions(spark, 10_000, year="2004", amount="1"))
+    store.load(transactions(spark, [payment("2002-12-31", user="gone")]), "old")
+    found = []
+    assert 10_000 < rows_read(spark, lambda: found.extend(accounts(spark, store))) < 10_000 + 500
+    assert found == [
+        ("data", date(2002, 12, 1), 1, 0, 0, 0.0),
+        ("data", date(2004, 3, 1), 0, 10_000, 50, 10_000.0),
+    ]
+
+
+@pytest.mark.parametrize("by_month", [True, False])
+@pytest.mark.parametrize("erased", [0, 2])
+def test_accounts_keep_nulls_and_repeats(spark, tmp_path, by_month, erased):
+    payments = [payment(day, user="gone") for day in ("2002-12-31", "2002-02-31")] * erased
+    for day in ("2002-12-31", "2002-02-31", "2003-01-01"):
+        payments += [payment(day, user=user) for user in ("1", "1", "", None)]
+    payments += [payment("2003-02-01", user=None, amount=None, is_fraud="Yes")]
+    store = TransactionStore(str(tmp_path), by_month)
+    store.load(transactions(spark, payments))
+    assert accounts(spark, store) == [
+        ("data", None, erased, 4, 2, 40.0),
+        ("data", date(2002, 12, 1), erased, 4, 2, 40.0),
+        ("data", date(2003, 1, 1), 0, 4, 2, 40.0),
+        ("fraud", date(2003, 2, 1), 0, 1, 0, 0.0),
+    ]
+
+
+def test_accounts_include_rows_that_arrive_during_an_erasure(spark, store, monkeypatch):
+    store.load(transactions(spark, [payment("2002-12-31", user="gone"), payment()]))
+    commit = TransactionStore.commit
+
+    def ingest_and_commit(*arguments):
+        store.writer(clean_rows(transactions(spark, [payment(user="new")])), "data").save()
+        commit(*arguments)
+
+    monkeypatch.setattr(TransactionStore, "commit", ingest_and_commit)
+    assert accounts(spark, store) == [
+        ("data", date(2002, 12, 1), 1, 0, 0, 0.0),
+        ("data", date(2003, 3, 1), 0, 2, 2, 20.0),
+    ]
